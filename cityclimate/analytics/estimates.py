@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import within_provinces
 from cityclimate.functions.comfort import is_comfortable
-from cityclimate.functions.dates import year_month
+from cityclimate.functions.dates import count_days_of_month, year_month
 from cityclimate.operators.filters import where_known
 from cityclimate.operators.ordering import top_per_group
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.reshape import side_by_side
+from cityclimate.storage.scratch import checkpoint, materialize
 
 # A quantile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 1000
@@ -38,13 +39,15 @@ def distinct_comfort_days(observations: DataFrame, provinces: DataFrame) -> Data
     ``observations`` are parsed and dated. A city month's distinct days fit one bit mask, so city
     days are exact and add up. Cities do not add up over months, and come from merged sketches.
     """
-    city_months = observations.groupBy("city", F.trunc("date", "month").alias("month"), is_comfortable().alias("kept"))
-    masks = city_months.agg(F.count("*").alias("rows"), F.expr("bit_or(shiftleft(1L, day(date))) AS dates"))
-    by_province = within_provinces(masks.where("kept"), provinces).groupBy("province", "month")
+    marked = observations.withColumn("comfortable_date", F.when(is_comfortable(), F.col("date")))
+    city_months = marked.groupBy("city", F.trunc("date", "month").alias("month")).agg(
+        F.count("comfortable_date").alias("rows"), count_days_of_month("comfortable_date").alias("days")
+    )
+    by_province = within_provinces(city_months.where("rows > 0"), provinces).groupBy("province", "month")
     cells = by_province.agg(
         F.sum("rows").alias("rows"),
         F.hll_sketch_agg("city", DISTINCT_PRECISION).alias("cities"),
-        F.sum(F.bit_count("dates")).alias("city_days"),
+        F.sum("days").alias("city_days"),
     )
     totals = cells.cube("province", "month").agg(
         F.sum("rows").alias("row_count"),
@@ -72,15 +75,20 @@ def sample_per_month(observations: DataFrame, provinces: DataFrame, size: int =
     """``size`` rows from every province and month: those whose ``row_id`` has the least hash.
 
     That draw is uniform and does not depend on how the rows are ordered or split. ``observations``
-    are parsed and dated; no task sends more than ``size`` of them per group.
+    are parsed and dated. The pass that counts the groups also notes each city's least hash: once
+    ``size`` cities are at or below a hash, no row above it can be drawn, so few rows need sorting.
     """
     group = ["province", "month"]
-    rows = observations.select("row_id", "city", F.trunc("date", "month").alias("month"))
-    city_months = within_provinces(rows.groupBy("city", "month").count(), provinces)
-    sizes = city_months.groupBy(*group).agg(F.sum("count").alias("group_rows"))
-    tickets = within_provinces(rows, provinces, "row_id").withColumn("ticket", F.xxhash64(F.lit(seed), "row_id"))
-    drawn = top_per_group(tickets, group, ["ticket", "row_id"], size)
-    numbered = drawn.withColumn("draw", F.row_number().over(Window.partitionBy(*group).orderBy("row_id")))
-    return numbered.join(sizes, group).select(
-        "province", year_month("month").alias("year_month"), "draw", "row_id", "group_rows"
+    rows = observations.select(
+        "row_id", "city", F.trunc("date", "month").alias("month"), F.xxhash64(F.lit(seed), "row_id").alias("ticket")
+    )
+    counted = rows.groupBy("city", "month").agg(F.count("*").alias("rows"), F.min("ticket").alias("cutoff"))
+    city_months = checkpoint(within_provinces(counted, provinces))
+    sizes = city_months.groupBy(*group).agg(F.sum("rows").alias("group_rows"))
+    cutoffs = top_per_group(city_months, group, ["cutoff"], size).where(f"rank = {size}").select(*group, "cutoff")
+    groups = materialize(side_by_side([sizes, cutoffs], *group))
+    entered = within_provinces(rows, provinces, "row_id").join(groups, group).where("cutoff IS NULL OR ticket <= cutoff")
+    draw = F.row_number().over(Window.partitionBy(*group).orderBy("row_id"))
+    return top_per_group(entered, group, ["ticket"], size).select(
+        "province", year_month("month").alias("year_month"), draw.alias("draw"), "row_id", "group_rows"
     )

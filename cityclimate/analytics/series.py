@@ -18,9 +18,23 @@ def by_date() -> WindowSpec:
     return Window.partitionBy("city").orderBy("date")
 
 
-def calendar_days(first: int, last: int) -> str:
-    """The SQL window over a city's rows from ``first`` to ``last`` calendar days after this one."""
-    return f"(PARTITION BY city ORDER BY date RANGE BETWEEN {first} FOLLOWING AND {last} FOLLOWING)"
+def calendar_days(first: int | None, last: int) -> str:
+    """The SQL window over a city's rows from ``first`` to ``last`` calendar days after this one.
+
+    Negative numbers lie before it, and a ``first`` of None is the start of the city's record.
+    """
+    start = "UNBOUNDED PRECEDING" if first is None else f"{first} FOLLOWING"
+    return f"(PARTITION BY city ORDER BY date RANGE BETWEEN {start} AND {last} FOLLOWING)"
+
+
+def running_difference(aggregate: str, first: int, last: int) -> str:
+    """A ``sum`` or ``count`` over ``calendar_days(first, last)``, as the difference of two running totals.
+
+    Spark evaluates a sliding frame afresh for each row, but only extends a running one. The price
+    is that a huge value blurs all later sums, so this suits bounded values and first estimates.
+    """
+    through, before = (f"{aggregate} OVER {calendar_days(None, day)}" for day in (last, first - 1))
+    return f"({through} - coalesce({before}, 0))"
 
 
 def run_number(holds: Column) -> Column:
@@ -77,41 +91,40 @@ def moving_means(days: DataFrame) -> DataFrame:
     )
 
 
+def _may_stand_out(column: str, reach: int, z_limit: float) -> str:
+    """A quick test that no anomaly fails: the z-score from running totals, with room for their error."""
+    n = f"({running_difference(f'count({column})', -reach, reach)} - 1)"
+    total = f"({running_difference(f'sum({column})', -reach, reach)} - {column})"
+    squares = f"({running_difference(f'sum({column} * {column})', -reach, reach)} - {column} * {column})"
+    slack = f"1e-9 * sum({column} * {column}) OVER {calendar_days(None, reach)}"
+    mean = f"try_divide({total}, {n})"
+    ordinary = f"pow({column} - {mean}, 2) * ({n} - 1) + {slack} < {z_limit**2}D * ({squares} - {total} * {mean})"
+    return f"(NOT ({ordinary}) OR {slack} = double('inf'))"
+
+
 def anomalies(days: DataFrame, reach: int = 15, min_context: int = 10, z_limit: float = 3.0) -> DataFrame:
     """The highs and lows more than ``z_limit`` deviations from those within ``reach`` days of them.
 
-    The days before and the days after are summarised apart and then pooled. Taking the day back
-    out of one sum instead would let the very outliers sought here swamp their context.
+    A quick test clears nearly all days. Only the rest have their context unpacked and measured.
     """
-
-    def side(column: str, first: int, last: int) -> str:
-        window = calendar_days(first, last)
-        return f"""struct(
-            count({column}) OVER {window} AS n,
-            coalesce(avg({column}) OVER {window}, 0D) AS mean,
-            coalesce(var_pop({column}) OVER {window}, 0D) AS variance,
-            max({column}) OVER {window} AS top)"""
-
     measures = ", ".join(
-        f"struct('{measure}' AS measure, {column} AS value, "
-        f"{side(column, -reach, -1)} AS before, {side(column, 1, reach)} AS after)"
+        f"""struct('{measure}' AS measure, {column} AS value,
+                   if({_may_stand_out(column, reach, z_limit)},
+                      collect_list({column}) OVER {calendar_days(-reach, reach)}, NULL) AS nearby)"""
         for measure, column in (("high", "temp_high"), ("low", "temp_low"))
     )
-    sides = days.selectExpr("city", "date", f"array({measures}) AS measures").selectExpr(
-        "city", "date", "inline_outer(measures)"
-    )
-    varied = "before.variance > 0 OR after.variance > 0 OR before.top != after.top"
-    contexts = sides.where(f"before.n + after.n >= {max(min_context, 2)} AND ({varied})").selectExpr(
-        "*",
-        "before.n + after.n AS n",
-        "(before.n * before.mean + after.n * after.mean) / n AS expected",
-        """before.n * before.variance + after.n * after.variance
-           + pow(before.mean - after.mean, 2) * before.n * after.n / n AS squares""",
+    screened = days.selectExpr("city", "date", f"array({measures}) AS measures")
+    unpacked = screened.selectExpr("city", "date", "inline_outer(measures)").selectExpr(
+        "*", "posexplode(nearby) AS (index, other)"
     )
-    scored = contexts.selectExpr(
-        "city", "date", "measure", "value", "expected", "try_divide(value - expected, sqrt(squares / (n - 1))) AS z"
+    # The day's own value stands in the list too, and one occurrence of it is left out.
+    others = unpacked.where("index + 1 != array_position(nearby, value)")
+    contexts = others.groupBy("city", "date", "measure", "value").agg(
+        F.avg("other").alias("expected"),
+        F.expr("try_divide(value - avg(other), stddev_samp(other)) AS z"),
+        F.expr(f"count(*) >= {min_context} AND min(other) < max(other) AS telling"),
     )
-    return scored.where(F.abs("z") > z_limit + _ROUNDING_NOISE)
+    return contexts.where(F.col("telling") & (F.abs("z") > z_limit + _ROUNDING_NOISE)).drop("telling")
 
 
 def continuous_lows(days: DataFrame, max_gap: int = 3) -> DataFrame:

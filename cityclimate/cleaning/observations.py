@@ -52,13 +52,13 @@ def latest_city_days(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """One observation per city and date: the last received, then the last loaded, taken whole.
 
     The result is partitioned by city, so windows and aggregates per city need no further shuffle.
-    A city with very many rows is first reduced day by day across the cluster; no task then gets
+    A folder with very many rows is first reduced day by day across the cluster; no task then gets
     more of it than one row per date.
     """
 
     def winners(rows: DataFrame) -> DataFrame:
         return top_per_group(rows, ["city", "date"], [F.desc("received_at"), F.desc("row_id")], 1).drop("rank")
 
-    crowded, ordinary = (parse_dated(part, settings) for part in split_hot(with_city(raw), "city"))
+    crowded, ordinary = (parse_dated(part, settings) for part in split_hot(raw, "city_raw"))
     by_city = ordinary.unionByName(winners(crowded)).repartition("city")
     return winners(by_city).select(*CITY_DAY_COLUMNS)

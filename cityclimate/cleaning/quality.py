@@ -1,6 +1,6 @@
 """Checks on raw observations: what cannot be read, what is counted twice and what is not counted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import Lookups
@@ -9,7 +9,9 @@ from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import InvalidInput
 from cityclimate.functions import parsing
 from cityclimate.functions.comfort import count_comfortable
-from cityclimate.operators.skew import join_lookup, split_hot
+from cityclimate.functions.dates import count_days_of_month
+from cityclimate.operators.skew import join_lookup
+from cityclimate.storage.scratch import materialize
 
 
 def with_offences(raw: DataFrame) -> DataFrame:
@@ -72,12 +74,14 @@ def reconcile(raw: DataFrame, lookups: Lookups) -> DataFrame:
 def repeated_days(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The city days with several rows: from how many files, in how many versions, at what excess.
 
-    Distinct counts are costly, so days with one row are dropped first. Cities with very many
-    rows skip that step, which would gather each of their days in one task.
+    Distinct counts are costly, so a first pass finds the city months that have more rows than
+    days. It marks each day in a bit mask, which takes one number per month whatever the rows.
     """
-    crowded, ordinary = (parse_dated(part, settings) for part in split_hot(with_city(raw), "city"))
-    counted = ordinary.withColumn("reports", F.count("*").over(Window.partitionBy("city", "date")))
-    suspects = counted.where("reports > 1").drop("reports").unionByName(crowded)
+    dated = parse_dated(raw, settings).withColumn("city_month", F.xxhash64("city", F.trunc("date", "month")))
+    months = dated.groupBy("city_month").agg(F.expr("count(*) AS rows"), count_days_of_month().alias("days"))
+    # Two months with the same hash would only let more rows through to the exact counts.
+    overfull = materialize(months.where("rows > days").select("city_month"))
+    suspects = join_lookup(dated, overfull, "city_month", "inner", spread_by="row_id")
     days = suspects.groupBy("city", "date").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("city_raw", "file_name").alias("files"),

@@ -24,6 +24,11 @@ def month_label(month: str = "year_month") -> Column:
     return F.expr(f"replace({month}, '-', '年') || '月'")
 
 
+def count_days_of_month(date: str = "date") -> Column:
+    """Aggregate: the distinct dates of a group that lies within one month, kept as a bit mask."""
+    return F.expr(f"bit_count(bit_or(shiftleft(1L, day({date}))))")
+
+
 def week_start(date: str = "date") -> Column:
     """The Monday on or before a date."""
     return F.expr(f"date_sub({date}, weekday({date}))")

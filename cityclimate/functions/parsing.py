@@ -24,6 +24,7 @@ def _sql_list(texts: Iterable[str]) -> str:
 
 
 # Nearly every cell is one of these, and a set lookup costs a fraction of a pattern match.
+_USUAL_WEEKDAYS = _sql_list(f" 周{day}" for day in "一二三四五六日")
 _USUAL_TEMPERATURES = _sql_list(f"{degrees}°" for degrees in range(-35, 46))
 _USUAL_WINDS = _sql_list(f"{way}风{force}级" for way in WIND_DIRECTIONS.values() for force in range(1, 7))
 
@@ -60,14 +61,18 @@ def city_name(folder: str) -> Column:
     return F.expr(f"CASE {shortened} WHEN endswith({folder}, '市') THEN {folder} ELSE {folder} || '市' END")
 
 
+def _is_usual_date(text: str) -> str:
+    return rf"substring({text}, 11) IN ({_USUAL_WEEKDAYS}) AND left({text}, 10) RLIKE r'\A[12]\d\d\d-\d\d-\d\d'"
+
+
 def observation_date(text: str) -> Column:
     """The date of ``2024-05-01 周三``. A date without a weekday after it is not read."""
-    return F.expr(f"try_cast({_group(text, DATE, 1)} AS date)")
+    return F.expr(f"try_cast(if({_is_usual_date(text)}, left({text}, 10), {_group(text, DATE, 1)}) AS date)")
 
 
 def weekday(text: str) -> Column:
     """The weekday of ``2024-05-01 周三`` as written, even if the date is impossible."""
-    return F.expr(_group(text, DATE, 2))
+    return F.expr(f"if({_is_usual_date(text)}, substring({text}, 12), {_group(text, DATE, 2)})")
 
 
 def temperature(text: str) -> Column:

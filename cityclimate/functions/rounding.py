@@ -37,6 +37,15 @@ def round_exact(value: str, places: int) -> Column:
     return _unscaled(value, f"rint({scaled} + {nudge})", scale)
 
 
+def steady_mean(total: str, count: str) -> Column:
+    """A sum of readings divided by their number; null without any.
+
+    The order of addition leaves noise in a sum's last digits, which would decide the rounding of
+    a mean that lies on a half. Dropping that noise makes reruns and merged loads agree.
+    """
+    return F.expr(f"try_divide(round({total}, 9), {count})")
+
+
 def round_ratio(numerator: str, denominator: str, places: int) -> Column:
     """Round the exact quotient of two whole numbers; null if the denominator is 0."""
     scale = 10**places

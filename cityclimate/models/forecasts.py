@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.analytics.series import calendar_days
+from cityclimate.analytics.series import calendar_days, running_difference
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import is_comfortable
 from cityclimate.models.regression import LinearModel
@@ -34,9 +34,15 @@ _CALENDAR = {
 }
 
 
-def _mean(signal: str, first: int, last: int | None = None) -> str:
-    """A city's mean signal from ``first`` to ``last`` days after the row's date, or on that one day."""
-    return f"avg({signal}) OVER {calendar_days(first, first if last is None else last)}"
+def _on(signal: str, day: int) -> str:
+    """A city's signal ``day`` days after the row's date."""
+    return f"max({signal}) OVER {calendar_days(day, day)}"
+
+
+def _mean(signal: str, first: int, last: int) -> str:
+    """A city's mean signal from ``first`` to ``last`` days after the row's date."""
+    total, count = (running_difference(f"{aggregate}({signal})", first, last) for aggregate in ("sum", "count"))
+    return f"try_divide({total}, {count})"
 
 
 def _clipped(difference: str, limit: float) -> str:
@@ -60,15 +66,15 @@ def _index(smog: Column) -> Column:
 def forecast_lows(days: DataFrame, test_start: str = TEST_START) -> DataFrame:
     """The ``predicted`` low of each held-out date, from earlier days; the ``baseline`` is the day before."""
     inputs = {
-        "day_before": f"{_mean('low', -2)} - anchor",
+        "day_before": f"{_on('low', -2)} - anchor",
         "last_week": f"{_mean('low', -7, -1)} - anchor",
         "last_week_clipped": _clipped(f"{_mean('low', -7, -1)} - anchor", 6),
         "last_month": f"{_mean('low', -30, -1)} - anchor",
-        "high_swing": _clipped(f"{_mean('high', -1)} - {_mean('high', -7, -1)}", 8),
+        "high_swing": _clipped(f"{_on('high', -1)} - {_mean('high', -7, -1)}", 8),
         **_CALENDAR,
     }
-    anchor = f"coalesce({_mean('low', -1)}, {_mean('low', -30, -1)}, {_clipped(_mean('temp_low', -1), 60)})"
-    every_day = _cases(days, inputs, actual="temp_low", baseline=_mean("temp_low", -1), anchor=anchor, target="low")
+    anchor = f"coalesce({_on('low', -1)}, {_mean('low', -30, -1)}, {_clipped(_on('temp_low', -1), 60)})"
+    every_day = _cases(days, inputs, actual="temp_low", baseline=_on("temp_low", -1), anchor=anchor, target="low")
     cases = checkpoint(every_day.dropna(subset=["actual", "baseline"]))
     held_out = F.col("date") >= test_start
     model = LinearModel.fit(cases.where(~held_out), list(inputs), F.expr("target - anchor"))
@@ -79,14 +85,14 @@ def forecast_lows(days: DataFrame, test_start: str = TEST_START) -> DataFrame:
 def forecast_air_quality(days: DataFrame, test_start: str = TEST_START) -> DataFrame:
     """The ``predicted`` index of each held-out date, from earlier days; the ``baseline`` is the day before."""
     inputs = {
-        "day_before": f"{_mean('smog', -2)} - anchor",
+        "day_before": f"{_on('smog', -2)} - anchor",
         "last_week": f"{_mean('smog', -7, -1)} - anchor",
         "last_month": f"{_mean('smog', -30, -1)} - anchor",
-        "wind_swing": f"{_mean('wind', -1)} - {_mean('wind', -7, -1)}",
-        "rained": _mean("rain", -1),
+        "wind_swing": f"{_on('wind', -1)} - {_mean('wind', -7, -1)}",
+        "rained": _on("rain", -1),
         **_CALENDAR,
     }
-    every_day = _cases(days, inputs, actual="aqi", baseline=_mean("aqi", -1), anchor=_mean("smog", -1), target="smog")
+    every_day = _cases(days, inputs, actual="aqi", baseline=_on("aqi", -1), anchor=_on("smog", -1), target="smog")
     cases = checkpoint(every_day.dropna(subset=["actual", "baseline"]))
     held_out = F.col("date") >= test_start
     model = LinearModel.fit(cases.where(~held_out), list(inputs), F.expr("target - anchor"))
@@ -101,15 +107,15 @@ def comfort_outlook(days: DataFrame, test_start: str = TEST_START, settings: Set
     ``baseline`` is the share of comfortable days in training.
     """
     inputs = {
-        "latest": f"{_mean('low', -7)} - anchor",
+        "latest": f"{_on('low', -7)} - anchor",
         "last_month": f"{_mean('low', -36, -7)} - anchor",
         "warmth": "anchor",
         **_CALENDAR,
         **{f"warmth_by_{name}": f"anchor * {wave}" for name, wave in _CALENDAR.items()},
     }
-    anchor = f"coalesce({_mean('low', -13, -7)}, {_clipped(_mean('temp_low', -7), 60)})"
+    anchor = f"coalesce({_mean('low', -13, -7)}, {_clipped(_on('temp_low', -7), 60)})"
     judged = days.withColumn("outcome", F.when(F.isnotnull("temp_low"), is_comfortable().cast("int")))
-    every_day = _cases(judged, inputs, actual="outcome", earlier=_mean("temp_low", -7), anchor=anchor, target="low")
+    every_day = _cases(judged, inputs, actual="outcome", earlier=_on("temp_low", -7), anchor=anchor, target="low")
     cases = checkpoint(every_day.dropna(subset=["actual", "earlier"]))
     held_out = F.col("date") >= test_start
     training = cases.where(~held_out)
@@ -135,10 +141,10 @@ def impute_air_quality(days: DataFrame, hidden_days: tuple[int, ...] = (5, 15, 2
     hidden = F.dayofmonth("date").isin(list(hidden_days))
     masked = days.withColumns({"withheld": F.when(hidden, F.col("aqi")), "aqi": F.when(~hidden, F.col("aqi"))})
     nearby = {"two_before": -2, "before": -1, "today": 0, "after": 1, "two_after": 2}
-    inputs = {f"smog_{name}": f"{_mean('smog', day)} - anchor" for name, day in nearby.items() if day}
+    inputs = {f"smog_{name}": f"{_on('smog', day)} - anchor" for name, day in nearby.items() if day}
     for name in ("before", "today", "after"):
-        inputs[f"wind_{name}"] = f"{_mean('wind', nearby[name])} - {_mean('wind', -15, -1)}"
-        inputs[f"rain_{name}"] = _mean("rain", nearby[name])
+        inputs[f"wind_{name}"] = f"{_on('wind', nearby[name])} - {_mean('wind', -15, -1)}"
+        inputs[f"rain_{name}"] = _on("rain", nearby[name])
     before, after = _mean("smog", -15, -1), _mean("smog", 1, 15)
     cases = checkpoint(
         _cases(

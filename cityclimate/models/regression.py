@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +28,22 @@ class LinearModel:
 
     @classmethod
     def fit(cls, cases: DataFrame, inputs: Sequence[str], target: Column) -> "LinearModel":
-        """Least squares over the cases whose target is known. Without any, the model predicts 0."""
-        known = cases.select(*inputs, target.alias("label")).where("label IS NOT NULL")
-        if known.isEmpty():
+        """Least squares over the cases whose target is known. Without any, the model predicts 0.
+
+        One aggregate gathers the sums of products, which is all that the normal equations need.
+        """
+        terms = ["1D", *inputs, "target"]
+        upper = np.triu_indices(len(terms))
+        products = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))
+        known = cases.select(*inputs, target.alias("target")).where("target IS NOT NULL")
+        sums = known.selectExpr(f"array({products})").first()[0]
+        if sums[0] is None:
             return cls(0.0, {})
-        examples = VectorAssembler(inputCols=list(inputs), outputCol="features").transform(known)
-        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-        weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
-        return cls(round(fitted.intercept, _DECIMALS), dict(zip(inputs, weights)))
+        moments = np.zeros((len(terms), len(terms)))
+        moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
+        solution = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(terms) - 1), moments[:-1, -1])
+        intercept, *weights = solution.round(_DECIMALS).tolist()
+        return cls(intercept, dict(zip(inputs, weights)))
 
     def predict(self) -> Column:
         """The model's value for a row."""

@@ -11,7 +11,9 @@ WITH months AS (
         printf('%.2f', avg(aqi))::DOUBLE AS aqi,
         round_even(max(temp_high) * 100, 0) / 100 AS temp_max,
         round_even(min(temp_low) * 100, 0) / 100 AS temp_min,
-        round_even((avg(temp_high) + avg(temp_low)) / 2 * 100, 0) / 100 AS temp_mean
+        round_even(
+            (round(sum(temp_high), 9) / count(temp_high) + round(sum(temp_low), 9) / count(temp_low)) / 2 * 100, 0
+        ) / 100 AS temp_mean
     FROM located_observations
     WHERE province IS NOT NULL AND date IS NOT NULL
     GROUP BY city, province, year_month

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cityclimate.functions.comfort import comfort_score, count_comfortable, is_comfortable, midpoint
 from cityclimate.functions.dates import year_month
 from cityclimate.functions.parsing import air_quality
-from cityclimate.functions.rounding import round_exact
+from cityclimate.functions.rounding import round_exact, steady_mean
 from cityclimate.operators.filters import where_known
 
 DAYS_OF_MONTH = range(1, 32)
@@ -54,8 +54,6 @@ def comfort_by_month(daily: DataFrame) -> DataFrame:
 
 def temperature_means(daily: DataFrame) -> DataFrame:
     """Each city's rows, and its mean high and mean low to one decimal."""
-    return daily.groupBy("city").agg(
-        F.count("*").alias("records"),
-        round_exact("avg(temp_high)", 1).alias("mean_high"),
-        round_exact("avg(temp_low)", 1).alias("mean_low"),
-    )
+    means = {f"mean_{end}": steady_mean(f"sum(temp_{end})", f"count(temp_{end})") for end in ("high", "low")}
+    cities = daily.groupBy("city").agg(F.count("*").alias("records"), *(means[name].alias(name) for name in means))
+    return cities.withColumns({name: round_exact(name, 1) for name in means})

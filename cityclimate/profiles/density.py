@@ -20,21 +20,20 @@ _CURVE = ["city", "measure"]
 
 def _kernel_sums():
     """The Arrow function that adds up one shard's kernels at every point of its curve."""
-    points, block = POINTS, 4096
+    points, block = POINTS, 1024
 
     @F.arrow_udf("array<double>")
     def kernel_sums(values: pa.Array, weights: pa.Array, start: pa.Array, step: pa.Array, h: pa.Array) -> pa.Array:
-        owners = np.repeat(np.arange(len(values)), values.value_lengths().to_numpy())
-        centres, copies = values.flatten().to_numpy(), weights.flatten().to_numpy()
-        starts, steps, widths = (column.to_numpy()[:, None] for column in (start, step, h))
-        sums = np.zeros((len(values), points))
-        for first in range(0, len(owners), block):
-            part = slice(first, first + block)
-            owner = owners[part]
-            z = (starts[owner] + steps[owner] * np.arange(points) - centres[part, None]) / widths[owner]
-            curves, breaks = np.unique(owner, return_index=True)
-            sums[curves] += np.add.reduceat(np.exp(-0.5 * z * z) * copies[part, None], breaks)
-        return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * points, sums.ravel())
+        centres, copies = values.flatten().to_numpy(), weights.flatten().to_numpy().astype(float)
+        bounds = np.cumsum([0, *values.value_lengths().to_numpy()])
+        grids = start.to_numpy()[:, None] + step.to_numpy()[:, None] * np.arange(points)
+        sums = np.zeros_like(grids)
+        for shard, width in enumerate(h.to_numpy()):
+            for first in range(bounds[shard], bounds[shard + 1], block):
+                part = slice(first, min(first + block, bounds[shard + 1]))
+                z = (grids[shard] - centres[part, None]) / width
+                sums[shard] += copies[part] @ np.exp(-0.5 * z * z)
+        return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * points, sums.ravel())
 
     return kernel_sums
 

@@ -2,7 +2,7 @@
 
 A month is first a *tally* of sums, counts and extremes. Tallies can be merged in any order, so
 the same code serves a stored daily table, raw rows that are counted before they are located,
-and loads that are added to a stored month. ``publish`` turns a tally into rounded figures.
+and loads that are added to a stored month. ``publish`` merges them into rounded figures.
 
 Every row counts, repeats too, so a month may have more than 31 comfortable days. Rows without
 a date or a province are left out.
@@ -17,7 +17,7 @@ from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import COMFORTABLE
 from cityclimate.functions.dates import year_month
 from cityclimate.functions.parsing import air_quality
-from cityclimate.functions.rounding import round_exact, round_scaled
+from cityclimate.functions.rounding import round_exact, round_scaled, steady_mean
 from cityclimate.operators.ordering import number_rows
 from cityclimate.schemas import MEASURES, WIND_DIRECTIONS
 
@@ -59,62 +59,61 @@ def _tally(days: DataFrame, *keys: str) -> DataFrame:
     return months.withColumn("year_month", year_month("month"))
 
 
-def _merge_located(tallies: DataFrame) -> DataFrame:
-    counted = tallies.where("province IS NOT NULL")
-    return merge_tallies(counted.withColumn("origin", F.struct("id", "sheet_row", "lon", "lat")))
-
-
-def merge_tallies(tallies: DataFrame, *further: Column) -> DataFrame:
-    """One tally per city month, with any ``further`` aggregates."""
-    parts = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _PARTS.items())
-    return tallies.groupBy(*KEYS).agg(*further, F.min("origin").alias("origin"), *parts)
+def _counted(located: DataFrame) -> DataFrame:
+    origin = F.struct("id", "sheet_row", "lon", "lat").alias("origin")
+    return located.where("province IS NOT NULL").select(*KEYS, origin, *_PARTS)
 
 
 def tally_daily(daily: DataFrame) -> DataFrame:
-    """The tallies of a daily table that has its ``sheet_row``."""
+    """The tallies of a daily table that has its ``sheet_row``. A city month may have several."""
     days = daily.where("date IS NOT NULL").withColumn("aqi", air_quality("aqi_raw"))
-    return _merge_located(_tally(days, "city", "province", "sheet_row", "lon", "lat"))
+    return _counted(_tally(days, "city", "province", "sheet_row", "lon", "lat"))
 
 
 def tally_observations(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
-    """The same tallies straight from raw rows.
+    """Tallies with the same totals, straight from raw rows.
 
     Rows are counted per folder and month where they are read, and only those counts meet the
     lookups. No observation is shuffled, however large the lookups or one folder may be.
     """
     days = parse_dated(raw, settings).withColumnRenamed("row_id", "id")
-    return _merge_located(lookups.locate(with_city(_tally(days, "city_raw"))))
+    return _counted(lookups.locate(with_city(_tally(days, "city_raw"))))
 
 
-def _mean(name: str) -> str:
-    return f"try_divide({name}_sum, {name}_count)"
+def merge_tallies(tallies: DataFrame, *further: Column) -> DataFrame:
+    """One tally per city month, with any ``further`` aggregates."""
+    parts = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _PARTS.items())
+    return tallies.groupBy(*KEYS).agg(*further, F.min("origin").alias("origin"), *parts)
 
 
 def with_figures(tallies: DataFrame) -> DataFrame:
-    """Add the published measures, rounded to two decimals, beside the parts of each tally."""
+    """Add the published measures, rounded to two decimals, beside the parts of each merged tally."""
+    high, low = steady_mean("high_sum", "high_count"), steady_mean("low_sum", "low_count")
     figures = {
-        "lon": ("origin.lon", round_exact),
-        "lat": ("origin.lat", round_exact),
-        "aqi": (_mean("aqi"), round_exact),
-        "temp_max": ("highest", round_scaled),
-        "temp_min": ("lowest", round_scaled),
-        "temp_mean": (f"({_mean('high')} + {_mean('low')}) / 2", round_scaled),
+        "lon": round_exact("origin.lon", 2),
+        "lat": round_exact("origin.lat", 2),
+        "aqi": round_exact("aqi", 2),
+        "temp_max": round_scaled("highest", 2),
+        "temp_min": round_scaled("lowest", 2),
+        "temp_mean": round_scaled("temp_mean", 2),
     }
+    unrounded = {"aqi": F.try_divide("aqi_sum", "aqi_count"), "temp_mean": (high + low) / 2}
     for suffix in WIND_DIRECTIONS:
-        figures[f"wind_freq_{suffix}"] = (f"wind_{suffix}_days / days * 100", round_scaled)
-        figures[f"wind_force_{suffix}"] = (f"coalesce({_mean(f'force_{suffix}')}, 0D)", round_exact)
-    unrounded = tallies.withColumns({name: F.expr(value) for name, (value, _) in figures.items()})
-    return unrounded.withColumns({name: rounded(name, 2) for name, (_, rounded) in figures.items()})
+        frequency, force = f"wind_freq_{suffix}", f"wind_force_{suffix}"
+        unrounded[frequency] = F.expr(f"wind_{suffix}_days / days * 100")
+        unrounded[force] = F.expr(f"coalesce(try_divide(force_{suffix}_sum, force_{suffix}_count), 0D)")
+        figures |= {frequency: round_scaled(frequency, 2), force: round_exact(force, 2)}
+    return tallies.withColumns(unrounded).withColumns(figures)
 
 
 def publish(tallies: DataFrame) -> DataFrame:
     """The monthly table without its ``id``."""
-    return with_figures(tallies).select(*KEYS, *MEASURES)
+    return with_figures(merge_tallies(tallies)).select(*KEYS, *MEASURES)
 
 
 def monthly_table(tallies: DataFrame) -> DataFrame:
-    """The monthly table, numbered by city, province and month."""
-    return with_figures(number_rows(tallies, KEYS)).select("id", *KEYS, *MEASURES)
+    """The monthly table, numbered by city, province and month. One shuffle both merges and sorts."""
+    return number_rows(publish(tallies.repartitionByRange(*KEYS)), KEYS)
 
 
 def wind_by_direction(tallies: DataFrame) -> DataFrame:
@@ -123,6 +122,6 @@ def wind_by_direction(tallies: DataFrame) -> DataFrame:
         f"'{direction}', wind_{suffix}_days, wind_freq_{suffix}, wind_force_{suffix}"
         for suffix, direction in WIND_DIRECTIONS.items()
     )
-    return with_figures(tallies).selectExpr(
+    return with_figures(merge_tallies(tallies)).selectExpr(
         *KEYS, f"stack({len(WIND_DIRECTIONS)}, {directions}) AS (direction, matches, frequency, force)"
     )

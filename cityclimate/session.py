@@ -13,6 +13,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Raw rows compress to a few bytes each, so even a small file is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One application has one user, so its sessions and streams may share their generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

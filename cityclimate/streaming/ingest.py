@@ -73,7 +73,7 @@ class DistinctObservations(LiveJob):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         arrived = checkpoint(batch)
-        first, last = arrived.agg(F.min("date"), F.max("date")).first()
+        first, last = arrived.selectExpr("string(min(date))", "string(max(date))").first()
         stored = self.table.read().where(F.col("date").between(first, last)).select(*self.identity)
         marked = arrived.withColumn("known", F.lit(False)).unionByName(stored.withColumn("known", F.lit(True)))
         unseen = marked.groupBy(*self.identity).agg(F.bool_or("known").alias("known")).where("NOT known")

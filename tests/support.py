@@ -10,7 +10,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from cityclimate.session import session_options
 from cityclimate.sources.archive import SCHEMAS, table_path
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp_ntz": pa.timestamp("us")}
@@ -69,27 +72,58 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the last digits of a double."""
 
     def order(row: tuple) -> list:
-        return [(1, float(f"{cell:.8g}") if isinstance(cell, float) else cell) if cell is not None else (0,) for cell in row]
+        blunted = (float(f"{cell:.8g}") if isinstance(cell, float) else cell for cell in row)
+        return [(cell is not None, cell) for cell in blunted]
 
     data = rows.toArrow() if isinstance(rows, DataFrame) else rows
     return sorted(zip(*(column.to_pylist() for column in data.columns)), key=order)
 
 
-def assert_rows_close(actual: Sequence[tuple], expected: Sequence[tuple], tolerances: Sequence[float] = ()) -> None:
-    """Rows must be equal, apart from floating-point noise or a column's own absolute tolerance."""
+def assert_rows_close(actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-12) -> None:
+    """Rows must be equal, apart from doubles that agree in nine digits or within ``tolerance``."""
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for found, wanted in zip(actual, expected):
         if found == wanted:
             continue
-        for a, b, tolerance in zip(found, wanted, tolerances or [1e-11] * len(wanted), strict=True):
+        for a, b in zip(found, wanted, strict=True):
             close = isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, abs_tol=tolerance)
             assert a == b or close, f"{a!r} != {b!r}\nfound    {found}\nexpected {wanted}"
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table, **tolerances: float) -> None:
+def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree; the order of the rows does not matter."""
     found = actual.toArrow()
     wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
-    assert found.schema.names == wanted.schema.names
+    assert found.schema.names == wanted.schema.names, f"{found.schema.names} != {wanted.schema.names}"
     assert found.schema.types == wanted.schema.types, f"{found.schema.types} != {wanted.schema.types}"
-    assert_rows_close(tuples(found), tuples(wanted), [tolerances.get(name, 1e-11) for name in found.schema.names])
+    assert_rows_close(tuples(found), tuples(wanted))
+
+
+def delivered_files(data_dir: str, name: str) -> dict[str, bytes]:
+    """The bytes of an archive's table of files, by path."""
+    return dict(tuples(pq.read_table(table_path(data_dir, name), columns=["file_path", "file_bytes"])))
+
+
+def file_table(spark: SparkSession, files: Mapping[str, bytes]) -> DataFrame:
+    """A table of files from their bytes by path."""
+    return table(spark, "lookup_files", ({"file_path": path, "file_bytes": data} for path, data in files.items()))
+
+
+def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
+    """Lay files out as a real folder tree."""
+    for path, data in files.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(data)
+    return str(root)
+
+
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small DataFrame from tuples, built without a Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
+def as_on_a_cluster(spark: SparkSession):
+    """Settings under which small data is treated like large: nothing is broadcast or coalesced."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return session_options(spark, options)
