@@ -12,7 +12,8 @@ from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import count_comfortable, is_comfortable
 from cityclimate.operators.ordering import number_rows, number_within
 from cityclimate.operators.reshape import stack
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.skew import join_lookup
+from cityclimate.storage.scratch import checkpoint, materialize
 
 
 def against_province(days: DataFrame, provinces: DataFrame, first_date: str, last_date: str) -> DataFrame:
@@ -42,7 +43,8 @@ def against_province(days: DataFrame, provinces: DataFrame, first_date: str, las
     def peer_mean(measure: str) -> str:
         return f"try_divide(all_{measure}_sum - coalesce({measure}_sum, 0), all_{measure}_count - {measure}_count)"
 
-    return cities.join(standings, ["province", "comfort_days"]).selectExpr(
+    ranked = join_lookup(cities, materialize(standings), ["province", "comfort_days"], spread_by="city")
+    return ranked.selectExpr(
         "city",
         "province",
         "days",

@@ -9,6 +9,7 @@ from cityclimate.functions.dates import count_days_of_month, year_month
 from cityclimate.operators.filters import where_known
 from cityclimate.operators.ordering import top_per_group
 from cityclimate.operators.reshape import side_by_side
+from cityclimate.operators.skew import join_lookup
 from cityclimate.storage.scratch import checkpoint, materialize
 
 # A quantile's rank is off by at most the group's size divided by this.
@@ -87,7 +88,8 @@ def sample_per_month(observations: DataFrame, provinces: DataFrame, size: int =
     sizes = city_months.groupBy(*group).agg(F.sum("rows").alias("group_rows"))
     cutoffs = top_per_group(city_months, group, ["cutoff"], size).where(f"rank = {size}").select(*group, "cutoff")
     groups = materialize(side_by_side([sizes, cutoffs], *group))
-    entered = within_provinces(rows, provinces, "row_id").join(groups, group).where("cutoff IS NULL OR ticket <= cutoff")
+    grouped = join_lookup(within_provinces(rows, provinces, "row_id"), groups, group, spread_by="row_id")
+    entered = grouped.where("cutoff IS NULL OR ticket <= cutoff")
     draw = F.row_number().over(Window.partitionBy(*group).orderBy("row_id"))
     return top_per_group(entered, group, ["ticket"], size).select(
         "province", year_month("month").alias("year_month"), draw.alias("draw"), "row_id", "group_rows"

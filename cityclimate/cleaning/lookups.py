@@ -4,6 +4,7 @@ Both lookups grow with the number of cities, so neither is assumed to fit in a b
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from cityclimate.functions.parsing import canonical_code, number, strip
 from cityclimate.operators.ordering import number_rows
 from cityclimate.operators.skew import fits_broadcast, join_lookup
+from cityclimate.session import run_together
 from cityclimate.sources import lookup_files
 from cityclimate.sources.archive import read_table
 from cityclimate.storage.scratch import materialize
@@ -74,7 +76,8 @@ class Lookups:
 
     def materialized(self) -> "Lookups":
         """The same lookups, computed once for a job that uses them repeatedly."""
-        return Lookups(materialize(self.coordinates), materialize(self.provinces))
+        writes = (partial(materialize, lookup) for lookup in (self.coordinates, self.provinces))
+        return Lookups(*run_together(self.provinces.sparkSession, *writes))
 
     def are_small(self) -> bool:
         """Whether both lookups can be broadcast."""

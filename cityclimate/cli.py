@@ -53,7 +53,12 @@ def _dashboard(warehouse: Warehouse, settings: Settings, args: argparse.Namespac
 def _export(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace) -> None:
     """Export stored tables as CSV with Chinese headers."""
     for table in args.tables:
-        csv_tables.write_csv(warehouse.read_table(table), table, warehouse.path(f"csv/{table}"))
+        print(csv_tables.export_csv(warehouse, table, warehouse.read_table(table)))
+
+
+def _locate(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace) -> None:
+    """Print the folder that holds the current version of an output."""
+    print(warehouse.location(args.name))
 
 
 def _query(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> None:
@@ -94,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     command("profile", _profile).add_argument("--city", help="a stored city name, ending in 市")
     command("dashboard", _dashboard).add_argument("--regions", required=True, help="Parquet: region_no, province")
     command("export", _export).add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
+    command("locate", _locate).add_argument("name", help="such as yearly or dashboard/map_data")
     query = command("query", _query)
     query.add_argument("query", type=_find_query, help="such as analytics.heat_waves")
     query.add_argument("--archive", required=True, help="the folder of the input tables")

@@ -1,40 +1,58 @@
 """A raw table in which a file that is sent again replaces its earlier version whole."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.observations import parse
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import count_comfortable
+from cityclimate.operators.skew import join_lookup
 from cityclimate.sources.archive import SCHEMAS
+from cityclimate.storage.scratch import materialize
 from cityclimate.storage.upserts import UpsertTable
 
 FILE = ["city_raw", "file_name"]
+DELIVERY = [*FILE, "received_at"]
 
 
-def _last_arrivals(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy(*FILE).agg(F.max("received_at").alias(name))
+def _deliveries(rows: DataFrame) -> DataFrame:
+    return rows.select(*DELIVERY).distinct()
+
+
+def _outdated(deliveries: DataFrame, *tie_breakers: str) -> DataFrame:
+    """All but the latest of each file's deliveries."""
+    age = F.row_number().over(Window.partitionBy(*FILE).orderBy(F.desc("received_at"), *tie_breakers))
+    return deliveries.withColumn("age", age).where("age > 1")
+
+
+def _without(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    unwanted = materialize(deliveries.select(*DELIVERY))
+    return join_lookup(rows, unwanted, DELIVERY, "left_anti", spread_by="row_id").select(*rows.columns)
 
 
 class DeliveryStore:
-    """The latest delivery of every file. A delivery is a file's rows with one ``received_at``."""
+    """The latest delivery of every file. A delivery is a file's rows with one ``received_at``.
+
+    Which deliveries are out of date is settled on one row per delivery. They are few, so the raw
+    rows are usually filtered against them without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = UpsertTable(spark, root, SCHEMAS["weather_rows"], FILE)
+        self.log = UpsertTable(spark, root, SCHEMAS["weather_rows"])
 
     def merge(self, raw: DataFrame) -> None:
-        """Store those whole deliveries in ``raw`` that are newer than what is held of their file.
+        """Store, in one step, those whole deliveries in ``raw`` that are the newest of their file.
 
-        Which deliveries win is settled on one row per file, and only their rows are written.
-        Merging a delivery twice, or an older one after a newer, therefore changes nothing.
+        Merging a delivery twice, or an older one after a newer, changes nothing.
         """
-        offered = _last_arrivals(raw, "received_at").join(_last_arrivals(self.table.history(), "held"), FILE, "left")
-        winners = offered.where("held IS NULL OR received_at > held")
-        self.table.apply(raw.join(winners, [*FILE, "received_at"], "left_semi").select(*raw.columns))
+        held = _deliveries(self.log.read()).withColumn("incoming", F.lit(False))
+        offered = _deliveries(raw).withColumn("incoming", F.lit(True))
+        self.log.apply(_without(raw, _outdated(held.union(offered), "incoming").where("incoming")))
 
     def read(self) -> DataFrame:
-        """The raw rows that are held."""
-        return self.table.read()
+        """The raw rows of each file's latest delivery."""
+        stored = self.log.read()
+        return _without(stored, _outdated(_deliveries(stored)))
 
 
 def file_summary(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

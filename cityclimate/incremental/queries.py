@@ -31,7 +31,7 @@ def monthly_incremental_upsert(
 ) -> DataFrame:
     """Build the stored monthly table load by load, touching only the city months that each brings."""
     lookups = Lookups.from_archive(spark, data_dir).materialized()
-    ledger = MonthlyLedger(spark, Warehouse(spark, output_dir).path("monthly_ledger"), lookups, settings)
+    ledger = MonthlyLedger(spark, Warehouse(spark, output_dir).folder("monthly_ledger"), lookups, settings)
     for number, load in enumerate(loads_by_arrival(read_observations(spark, data_dir), cutoffs), start=1):
         ledger.add_load(number, load)
     return ledger.read()
@@ -45,7 +45,7 @@ def resent_file_merge(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Merge the deliveries into the stored raw table, and summarise each file that it then holds."""
-    store = DeliveryStore(spark, Warehouse(spark, output_dir).path("deliveries"))
+    store = DeliveryStore(spark, Warehouse(spark, output_dir).folder("deliveries"))
     for load in loads_by_arrival(read_observations(spark, data_dir), cutoffs):
         store.merge(load)
     return file_summary(store.read(), settings)

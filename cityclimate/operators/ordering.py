@@ -7,7 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.skew import join_lookup
+from cityclimate.storage.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
 
@@ -40,7 +41,8 @@ def number_within(rows: DataFrame, group: str, order: Order, name: str) -> DataF
     """Number the rows of each non-null ``group`` from 1. A large group spans many tasks."""
     numbered = number_rows(rows, [group, *order], "_index")
     firsts = numbered.groupBy(group).agg(F.min("_index").alias("_first"))
-    return numbered.join(firsts, group).select(*rows.columns, F.expr("_index - _first + 1").alias(name))
+    placed = join_lookup(numbered, materialize(firsts), group, "inner", spread_by="_index")
+    return placed.select(*rows.columns, F.expr("_index - _first + 1").alias(name))
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Joins and partitioning that hold up when one key owns a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ HOT_KEY_ROWS = 20_000
 # At most this many hot keys are named in a plan.
 MAX_HOT_KEYS = 1_000
 
+# A hot key is cut into more pieces than there are tasks, so that hashing deals them out evenly.
+SALTS_PER_TASK = 4
+
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The values of ``key`` with more than ``min_rows`` rows: the ``MAX_HOT_KEYS`` largest.
@@ -42,21 +47,26 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "left", spread_by: str | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str | None = None
 ) -> DataFrame:
-    """Join rows to a lookup of any size; ``how`` is ``left`` or ``inner``.
+    """Join rows to a lookup of any size; ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    A small lookup is broadcast and a large one is shuffled. Pass a lookup that is derived from
+    large tables through ``materialize`` first, so that its own size counts.
 
-    A small lookup is broadcast and a large one is shuffled. Where the rows have not been reduced
-    per key yet, ``spread_by`` names a column with many values. The rows of hot keys are then
-    dealt to all tasks by its hash, and only those keys' lookup rows are copied to meet them.
+    Where the rows have not been reduced per key yet, ``spread_by`` names a column with many
+    values. The rows of hot keys are then dealt to all tasks by its hash, and only those keys'
+    lookup rows are copied to meet them.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows, key) if spread_by else []
+        return rows.join(F.broadcast(lookup), keys, how)
+    fingerprint = F.xxhash64(*keys)
+    hot = hot_keys(rows.select(fingerprint.alias("key")), "key") if spread_by else []
     if not hot:
-        return rows.join(lookup, key, how)
+        return rows.join(lookup, keys, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hot), 4 * tasks).otherwise(1).cast("bigint")
+    salts = F.when(fingerprint.isin(hot), SALTS_PER_TASK * tasks).otherwise(1).cast("bigint")
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

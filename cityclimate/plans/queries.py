@@ -78,7 +78,7 @@ def statistics_report(
 ) -> DataFrame:
     """The JSON report of rankings, chart series and headline figures, as one row per entry."""
     warehouse = warehouse_with_monthly(spark, data_dir, output_dir, settings)
-    refresh.finish(warehouse, settings, stop_after="statistics")
+    refresh.finish(warehouse, settings, only=["yearly", "province", "statistics"])
     return statistics.report_entries(statistics.read_report(warehouse))
 
 
@@ -128,7 +128,7 @@ def full_refresh_resume(
     second knows only the output folder and finishes from what it finds there.
     """
     warehouse = warehouse_with_daily(spark, data_dir, output_dir, settings)
-    first_run = ["daily", *refresh.finish(warehouse, settings, stop_after="monthly")]
+    first_run = ["daily", *refresh.finish(warehouse, settings, only=["monthly"])]
     reopened = Warehouse(spark, warehouse.root)
     second_run = refresh.finish(reopened, settings)
     outputs = stored_outputs(reopened)
@@ -143,8 +143,7 @@ def daily_csv_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export the daily table as CSV under its Chinese headers, and return it as reloaded."""
-    path = Warehouse(spark, output_dir).path("csv/daily")
-    csv_tables.write_csv(read_daily(spark, data_dir, settings), "daily", path)
+    path = csv_tables.export_csv(Warehouse(spark, output_dir), "daily", read_daily(spark, data_dir, settings))
     return csv_tables.read_csv(spark, "daily", path)
 
 
@@ -156,7 +155,6 @@ def rollup_csv_export(
     stages.store_yearly(warehouse, settings)
     exports = []
     for table in ("monthly", "yearly"):
-        path = warehouse.path(f"csv/{table}")
-        csv_tables.write_csv(warehouse.read_table(table), table, path)
+        path = csv_tables.export_csv(warehouse, table, warehouse.read_table(table))
         exports.append(csv_tables.read_csv_lines(spark, path).select(F.lit(table).alias("table_name"), "*"))
     return stack(exports)

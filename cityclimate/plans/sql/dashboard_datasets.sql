@@ -7,6 +7,7 @@ FROM province_map
 UNION ALL
 SELECT 'comfort_cities', slot, position, name, NULL, lon, lat, comfort_days FROM comfort_city_points
 UNION ALL
-SELECT replace(section, 'yearly_top_cities', 'top_comfort_cities'), 0, position, name, province, NULL, NULL, value
+SELECT replace(section, 'yearly_top_cities', 'top_comfort_cities'), 0, position, name, province, NULL, NULL,
+       coalesce(value, 0)
 FROM statistics_report
 WHERE period = 'all'

@@ -17,6 +17,7 @@ from cityclimate.cleaning import quality
 from cityclimate.cleaning.daily import daily_rows, missing_coordinates
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.config import DEFAULTS, Settings
+from cityclimate.errors import MissingInput
 from cityclimate.reports import maps, points, statistics
 from cityclimate.rollups import monthly, provinces, yearly
 from cityclimate.storage.warehouse import Warehouse
@@ -35,11 +36,13 @@ def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings
     daily = warehouse.write_table("daily", daily_rows(raw, lookups, settings))
     unplaced = warehouse.write_table("missing_coordinates", missing_coordinates(daily), ["daily"])
     if not unplaced.isEmpty():
-        logger.warning("Some cities have no coordinates; see %s", warehouse.path("missing_coordinates"))
+        logger.warning("Some cities have no coordinates; see %s", warehouse.location("missing_coordinates"))
 
 
 def store_monthly(warehouse: Warehouse) -> None:
     """Store ``monthly`` from the stored daily table."""
+    if not warehouse.is_current("daily"):
+        raise MissingInput(f"the last daily table is absent or unfinished at {warehouse.folder('daily')}")
     tallies = monthly.tally_daily(warehouse.read_table("daily"))
     warehouse.write_table("monthly", monthly.monthly_table(tallies), ["daily"])
 

@@ -1,11 +1,14 @@
 """The six datasets together: stored for every city, or as chart points for one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.errors import InvalidInput
 from cityclimate.operators.reshape import side_by_side, stack
 from cityclimate.profiles import charts, density
+from cityclimate.session import run_together
 from cityclimate.storage.scratch import checkpoint
 from cityclimate.storage.warehouse import Warehouse
 
@@ -26,10 +29,14 @@ def store_profiles(warehouse: Warehouse) -> DataFrame:
     It has each city's records, its mean temperatures and its number of rows in each dataset.
     """
     daily = warehouse.read_table("daily")
-    parts = [charts.temperature_means(daily)]
-    for name, (build, counter) in DATASETS.items():
+
+    def store_and_count(name: str) -> DataFrame:
+        build, counter = DATASETS[name]
         stored = warehouse.write_table(f"profiles/{name}", build(daily), ["daily"])
-        parts.append(stored.groupBy("city").agg(F.count("*").alias(counter)))
+        return stored.groupBy("city").agg(F.count("*").alias(counter))
+
+    counts = run_together(warehouse.spark, *(partial(store_and_count, name) for name in DATASETS))
+    parts = [charts.temperature_means(daily), *counts]
     summary = side_by_side(parts, "city").fillna(0, [counter for _, counter in DATASETS.values()])
     return warehouse.write_table("profiles/summary", summary, ["daily"])
 

@@ -1,5 +1,7 @@
 """The four JSON payloads of the dashboard, made from the stored outputs of the batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cityclimate.config import DEFAULTS, Settings
@@ -7,6 +9,7 @@ from cityclimate.operators.ordering import rank_short_list
 from cityclimate.operators.reshape import side_by_side, stack
 from cityclimate.reports import maps, points, rankings, statistics
 from cityclimate.reports.nesting import ordered_list, slot_entries, slot_fields, slot_pages
+from cityclimate.session import run_together
 from cityclimate.storage.warehouse import Warehouse
 
 PAYLOAD_SCHEMAS = {
@@ -43,8 +46,9 @@ def build_payloads(warehouse: Warehouse, regions: DataFrame, settings: Settings
 
 def write_payloads(warehouse: Warehouse, regions: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Store the payloads below ``dashboard``, replacing the earlier ones."""
-    for name, document in build_payloads(warehouse, regions, settings).items():
-        warehouse.write_document(f"dashboard/{name}", document)
+    payloads = build_payloads(warehouse, regions, settings)
+    writes = (partial(warehouse.write_document, f"dashboard/{name}", payload) for name, payload in payloads.items())
+    run_together(warehouse.spark, *writes)
 
 
 def payload_entries(warehouse: Warehouse) -> DataFrame:

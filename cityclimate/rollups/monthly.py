@@ -32,15 +32,14 @@ def _tally_parts() -> dict[str, tuple[str, str]]:
         "highest": ("max(temp_high)", "max"),
         "lowest": ("min(temp_low)", "min"),
     }
-    averaged = {"high": "temp_high", "low": "temp_low", "aqi": "aqi"}
-    for suffix, direction in WIND_DIRECTIONS.items():
-        # A north-east wind also counts as a north wind and as an east wind.
-        blows = f"contains(wind_dir, '{direction}')"
-        parts[f"wind_{suffix}_days"] = (f"count_if({blows})", "sum")
-        averaged[f"force_{suffix}"] = f"if({blows}, double(wind_force), NULL)"
-    for name, value in averaged.items():
+    for name, value in {"high": "temp_high", "low": "temp_low", "aqi": "aqi"}.items():
         parts[f"{name}_sum"] = (f"sum({value})", "sum")
         parts[f"{name}_count"] = (f"count({value})", "sum")
+    for suffix in WIND_DIRECTIONS:
+        windward = f"FILTER (WHERE from_{suffix})"
+        parts[f"wind_{suffix}_days"] = (f"count(*) {windward}", "sum")
+        parts[f"force_{suffix}_sum"] = (f"sum(double(wind_force)) {windward}", "sum")
+        parts[f"force_{suffix}_count"] = (f"count(wind_force) {windward}", "sum")
     return parts
 
 
@@ -55,8 +54,10 @@ TALLY_TYPES = {"origin": "struct<id bigint, sheet_row bigint, lon double, lat do
 def _tally(days: DataFrame, *keys: str) -> DataFrame:
     """Count dated rows by keys and month. All buffers are numbers, so this is a hash aggregate."""
     parts = (F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _PARTS.items())
-    months = days.groupBy(*keys, F.trunc("date", "month").alias("month")).agg(F.min("id").alias("id"), *parts)
-    return months.withColumn("year_month", year_month("month"))
+    # A north-east wind also counts as a north wind and as an east wind.
+    winds = {f"from_{suffix}": F.expr(f"contains(wind_dir, '{way}')") for suffix, way in WIND_DIRECTIONS.items()}
+    months = days.withColumns(winds).groupBy(*keys, F.trunc("date", "month").alias("month"))
+    return months.agg(F.min("id").alias("id"), *parts).withColumn("year_month", year_month("month"))
 
 
 def _counted(located: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Spark sessions and their settings."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -30,6 +31,17 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Submit independent Spark actions at the same time, so that small ones do not wait for each other.
+
+    Returns their results in order. If one fails, its error is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        # Each thread gets its own copy of the caller's job group and tags.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a ``with`` block and restore the earlier ones after it."""

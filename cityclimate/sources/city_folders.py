@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.schemas import RAW_HEADERS
+from cityclimate.session import session_options
 from cityclimate.storage import files
 from cityclimate.storage.csv_tables import READ_OPTIONS, WRITE_OPTIONS
 
@@ -41,7 +42,10 @@ def read_city_folders(spark: SparkSession, root: str) -> DataFrame:
     depth = files.qualified(spark, root).rstrip("/").count("/") + 2
     schema = ", ".join(f"`{title}` string" for title in RAW_HEADERS.values())
     reader = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    cells = reader.csv(root).where(f"regexp_count(_metadata.file_path, '/') = {depth}")
+    # Left alone, Spark would start a task for every single folder that it has to list.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with session_options(spark, listing):
+        cells = reader.csv(root).where(f"regexp_count(_metadata.file_path, '/') = {depth}")
     folder = _unescaped("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
     named = cells.selectExpr(f"{folder} AS folder", "*").toDF("folder", *RAW_HEADERS)
     city = F.expr(

@@ -5,6 +5,7 @@ bad file aside. Deliveries are many small files that agree on neither, so each f
 one row and is decoded and split by built-in expressions.
 """
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from cityclimate.storage import files
 
 # Let ``decode`` accept GB18030, and replace bad bytes instead of failing the job.
 _LENIENT_CHARSETS = {"spark.sql.legacy.javaCharsets": "true", "spark.sql.legacy.codingErrorAction": "true"}
+_CHARSET_LOCK = threading.Lock()
 
 # The shape of CSV. Only a quote at the start of a cell opens a quoted stretch.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -53,7 +55,8 @@ def decode_files(delivered: DataFrame) -> DataFrame:
     Valid UTF-8 is taken as such. Anything else is tried as GB18030, which covers GBK and GB2312,
     and counts as valid if encoding it again gives the same bytes. A byte-order mark is dropped.
     """
-    with session_options(delivered.sparkSession, _LENIENT_CHARSETS):
+    # The expressions keep the settings that they were analysed under, so the session need not.
+    with _CHARSET_LOCK, session_options(delivered.sparkSession, _LENIENT_CHARSETS):
         detected = delivered.selectExpr(
             "*",
             """CASE WHEN is_valid_utf8(string(file_bytes)) THEN 'utf-8'

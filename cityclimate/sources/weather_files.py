@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.errors import InvalidInput
@@ -87,14 +87,13 @@ def load_files(delivered: DataFrame) -> Delivery:
     Raises:
         InvalidInput: If no file loads.
     """
-    outcome = Observation()
-    inspected = inspect_files(delivered.select("file_path", "file_bytes").orderBy("file_path"))
-    tally = F.expr("count_if(status = 'loaded') AS loaded"), F.expr(f"count_if({_REJECTED}) AS rejected")
-    stored = checkpoint(inspected.observe(outcome, *tally))
-    loaded, rejected = outcome.get["loaded"], outcome.get["rejected"]
+    stored = checkpoint(inspect_files(delivered.select("file_path", "file_bytes").orderBy("file_path")))
+    # A light copy with the same partitions answers every question that is not about the cells.
+    verdicts = checkpoint(stored.select("file_path", "status", "row_count"))
+    loaded, rejected = verdicts.selectExpr("count_if(status = 'loaded')", f"count_if({_REJECTED})").first()
     if not loaded:
         raise InvalidInput(f"no weather file could be loaded ({rejected} rejected)")
     if rejected:
         logger.warning("Skipped %d unreadable weather files and loaded %d", rejected, loaded)
-    rows = file_rows(stored).select(running_index(stored, "row_count").alias("id"), "*")
-    return Delivery(rows, rejected_files(stored))
+    rows = file_rows(stored).select(running_index(verdicts, "row_count").alias("id"), "*")
+    return Delivery(rows, rejected_files(verdicts))

@@ -7,7 +7,7 @@ from cityclimate.analytics.series import run_number
 from cityclimate.functions.comfort import is_comfortable_month
 from cityclimate.operators.graph import connected_components
 from cityclimate.operators.skew import join_lookup
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.storage.scratch import checkpoint, materialize
 
 
 def _as_nodes(rows: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def comfort_zones(monthly: DataFrame, places: DataFrame, links: DataFrame) -> Da
     nodes = _as_nodes(comfortable.join(places, "city", "left_semi"))
     members = checkpoint(connected_components(nodes, _edges(nodes, links, "year_month")))
     regions = members.groupBy("component").agg(F.min("city").alias("region"), F.count("*").alias("region_cities"))
-    return members.join(regions, "component").select("year_month", "city", "region", "region_cities")
+    named = join_lookup(members, materialize(regions), "component", spread_by="node")
+    return named.select("year_month", "city", "region", "region_cities")
 
 
 def pollution_episodes(days: DataFrame, links: DataFrame, min_aqi: float = 150) -> DataFrame:

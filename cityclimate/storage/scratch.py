@@ -7,6 +7,7 @@ local session may leave that setting out; it then gets a temporary folder of its
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from cityclimate.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_LOCK = threading.Lock()
+
 
 def _own_local_folder(master: str) -> str:
     if master != "local" and not master.startswith("local["):
@@ -28,10 +31,11 @@ def application_folder(spark: SparkSession) -> str:
     """This application's own folder in shared storage, which also takes its checkpoints."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-    current = context.getCheckpointDir()
-    if current is None or (named and not current.startswith(files.qualified(spark, named))):
-        context.setCheckpointDir(named or _own_local_folder(context.master))
-    return context.getCheckpointDir()
+    with _FOLDER_LOCK:
+        current = context.getCheckpointDir()
+        if current is None or (named and not current.startswith(files.qualified(spark, named) + "/")):
+            context.setCheckpointDir(named or _own_local_folder(context.master))
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -1,18 +1,25 @@
 """A Parquet table that is kept current by small, atomic, repeatable updates."""
 
+import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityclimate.storage import files
 
+# A table with keys is compacted once this many updates have to be read to see it.
+COMPACT_AFTER = 50
+
 _SNAPSHOT = "snapshot"
 
 
-def _label(folder: str) -> str:
-    return folder.partition("-")[2]
+class _Update(NamedTuple):
+    number: int
+    label: str
+    path: str
 
 
 class UpsertTable:
@@ -22,7 +29,7 @@ class UpsertTable:
     has marked that folder as complete. Nothing stored is changed or removed. So an interrupted
     update leaves the table as it was, and an update whose label is already there is not repeated.
 
-    Without ``keys`` nothing is ever replaced, and the table only grows.
+    A key should have few rows. Without ``keys`` nothing is ever replaced, and the table only grows.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str] = ()) -> None:
@@ -31,33 +38,33 @@ class UpsertTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self._complete: set[str] = set()
+        self._complete: set[_Update] = set()
 
     def has(self, label: str) -> bool:
         """Whether the update of this name has been applied."""
-        return any(_label(name) == label for name in self._updates())
+        return any(update.label == label for update in self._applied())
 
     def apply(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace all stored rows of the keys in ``rows`` by ``rows``; at most once per ``label``."""
-        if label is None or not self.has(label):
-            self._write(label or "update", rows)
+        if label is not None and self.has(label):
+            return
+        self._write(rows, label or "update")
+        if self.keys and len(self._live()) >= COMPACT_AFTER:
+            self.compact()
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of one update, whether or not they have been replaced since."""
-        return self._scan([name for name in self._updates() if _label(name) == label]).drop("_update")
-
-    def history(self) -> DataFrame:
-        """The rows of every update since the last snapshot, with its number as ``_update``."""
-        return self._scan(self._live())
+        return self._scan([update for update in self._applied() if update.label == label]).drop("_update")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in ``matching``."""
-        rows = self.history()
+        live = self._live()
+        rows = self._scan(live)
         if matching is not None:
             rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
-        if self.keys and len(self._live()) > 1:
-            newest = rows.groupBy(*self.keys).agg(F.max("_update").alias("_update"))
-            rows = rows.join(newest, [*self.keys, "_update"], "left_semi")
+        if self.keys and len(live) > 1:
+            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_update")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
         return rows.select(*self.columns)
 
     def compact(self) -> list[str]:
@@ -66,28 +73,31 @@ class UpsertTable:
         A retention job may remove their data files. Their ``_SUCCESS`` markers should stay, as the
         record of which labels have been applied.
         """
-        obsolete = [f"{self.root}/{name}" for name in self._live()]
-        self._write(_SNAPSHOT, self.read())
+        obsolete = [update.path for update in self._live()]
+        self._write(self.read(), _SNAPSHOT)
         return obsolete
 
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = [f"{self.root}/{name}" for name in names]
-        return self.spark.read.schema(f"{self.schema}, _update int").parquet(*paths)
+    def _scan(self, updates: Sequence[_Update]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _update int")
+        return reader.parquet(*(update.path for update in updates)) if updates else reader.parquet().limit(0)
+
+    def _write(self, rows: DataFrame, label: str) -> None:
+        number = 1 + max((update.number for update in self._attempted()), default=0)
+        rows.select(*self.columns, F.lit(number).alias("_update")).write.parquet(f"{self.root}/{number:09d}-{label}")
 
-    def _write(self, label: str, rows: DataFrame) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in self._updates()), default=0)
-        numbered = rows.select(*self.columns, F.lit(number).alias("_update"))
-        numbered.write.mode("overwrite").parquet(f"{self.root}/{number:09d}-{label}")
+    def _attempted(self) -> set[_Update]:
+        names = (re.fullmatch(r"([0-9]+)-(.+)", name) for name in files.child_names(self.spark, self.root))
+        return {_Update(int(name[1]), name[2], f"{self.root}/{name[0]}") for name in names if name}
 
-    def _updates(self) -> list[str]:
+    def _applied(self) -> list[_Update]:
         """The complete updates, oldest first."""
-        for name in set(files.child_names(self.spark, self.root)) - self._complete:
-            if files.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                self._complete.add(name)
+        for update in self._attempted() - self._complete:
+            if files.exists(self.spark, f"{update.path}/_SUCCESS"):
+                self._complete.add(update)
         return sorted(self._complete)
 
-    def _live(self) -> list[str]:
+    def _live(self) -> list[_Update]:
         """The last snapshot and the updates after it."""
-        names = self._updates()
-        snapshots = [index for index, name in enumerate(names) if _label(name) == _SNAPSHOT]
-        return names[max(snapshots, default=0) :]
+        updates = self._applied()
+        snapshots = [index for index, update in enumerate(updates) if update.label == _SNAPSHOT]
+        return updates[max(snapshots, default=0) :]

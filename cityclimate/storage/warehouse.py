@@ -1,10 +1,10 @@
-"""The output folder of the jobs: one subfolder per table or JSON document."""
+"""The output folder of the jobs: one subfolder per table, export or JSON document."""
 
 import json
-import uuid
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cityclimate import schemas
 from cityclimate.errors import MissingInput
@@ -19,75 +19,80 @@ STORED_SCHEMAS = {name: layout.ddl for name, layout in schemas.TABLES.items()} |
 RECEIPT = "_RECEIPT"
 
 
-def _replacing(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(partition_by) if partition_by else writer
-
-
 class Warehouse:
     """Writes and reloads named outputs below one root, or in scratch space if none is given.
 
-    Writing an output replaces the earlier one and ends with a receipt, which gives the output a
-    new version and lists the versions of the outputs that it was built from. So a half-written
-    output, and one left over from older inputs, can both be told from a finished one.
+    Each write goes to a new folder, ``<name>/v000001`` and so on, and ends with a receipt that
+    lists the versions it was built from. The newest version with a receipt is the output. So an
+    output is replaced in one step, a failed write leaves the earlier one readable, and an output
+    left over from older inputs can be recognised. Replaced versions are left to a retention job.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root or new_folder(spark, "output")
 
-    def path(self, name: str) -> str:
-        """The folder of an output."""
+    def folder(self, name: str) -> str:
+        """The folder of an output, which holds all its versions."""
         return f"{self.root}/{name}"
 
+    def location(self, name: str) -> str:
+        """The folder of an output's newest finished version; ``MissingInput`` if there is none."""
+        return f"{self.folder(name)}/{self._finished(name)}"
+
+    def publish(self, name: str, save: Callable[[str], None], built_from: Sequence[str] = ()) -> str:
+        """Replace an output by whatever ``save`` writes to the path that it is given, and return that path."""
+        receipt = {source: self._finished(source) for source in built_from}
+        number = 1 + max((int(version[1:]) for version in self._versions(name)), default=0)
+        path = f"{self.folder(name)}/v{number:06d}"
+        save(path)
+        files.write_note(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
+        return path
+
     def write_table(
         self, name: str, rows: DataFrame, built_from: Sequence[str] = (), partition_by: str | None = None
     ) -> DataFrame:
         """Store rows as Parquet and return them as stored."""
-        _replacing(rows, partition_by).parquet(self.path(name))
-        self._write_receipt(name, built_from)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
+        return self.spark.read.schema(rows.schema).parquet(self.publish(name, writer.parquet, built_from))
 
     def read_table(self, name: str) -> DataFrame:
-        """A finished table of the batch, under its declared schema."""
-        self._require(name)
-        return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(self.path(name))
+        """A finished table; those of the batch are read under their declared schema."""
+        reader = self.spark.read.schema(STORED_SCHEMAS[name]) if name in STORED_SCHEMAS else self.spark.read
+        return reader.parquet(self.location(name))
 
     def write_document(self, name: str, document: DataFrame, built_from: Sequence[str] = ()) -> None:
         """Store a one-row DataFrame as an indented JSON file, keeping nulls and non-ASCII text.
 
         A document with a ``page`` column has one row, and gets one file, per page.
         """
-        writer = _replacing(document, "page" if "page" in document.columns else None)
-        writer.options(pretty=True, ignoreNullFields=False).json(self.path(name))
-        self._write_receipt(name, built_from)
+        writer = document.write.partitionBy("page") if "page" in document.columns else document.write
+        self.publish(name, writer.options(pretty=True, ignoreNullFields=False).json, built_from)
 
     def read_document(self, name: str, schema: str) -> DataFrame:
         """A finished JSON document, one row per file. Keys that the schema lacks are ignored."""
-        self._require(name)
-        return self.spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(self.path(name))
+        return self.spark.read.schema(schema).options(multiLine=True, mode="FAILFAST").json(self.location(name))
 
     def is_current(self, name: str) -> bool:
-        """Whether an output is finished and nothing that it was built from has changed since."""
-        receipt = self._receipt(name)
+        """Whether an output's last write finished, and nothing that it was built from has changed since."""
+        versions = self._versions(name)
+        receipt = self._receipt(name, versions[-1]) if versions else None
         return receipt is not None and all(
-            self.is_current(source) and self._require(source)["version"] == version
-            for source, version in receipt["built_from"].items()
+            self.is_current(source) and self._finished(source) == version for source, version in receipt.items()
         )
 
-    def _write_receipt(self, name: str, built_from: Sequence[str]) -> None:
-        versions = {source: self._require(source)["version"] for source in built_from}
-        receipt = {"version": uuid.uuid4().hex, "built_from": versions}
-        files.write_note(self.spark, f"{self.path(name)}/{RECEIPT}", json.dumps(receipt))
+    def _versions(self, name: str) -> list[str]:
+        children = files.child_names(self.spark, self.folder(name))
+        return [child for child in children if re.fullmatch(r"v[0-9]+", child)]
 
-    def _receipt(self, name: str) -> dict | None:
+    def _receipt(self, name: str, version: str) -> dict[str, str] | None:
         try:
-            return json.loads(files.read_note(self.spark, f"{self.path(name)}/{RECEIPT}") or "")
+            return json.loads(files.read_note(self.spark, f"{self.folder(name)}/{version}/{RECEIPT}") or "")
         except json.JSONDecodeError:
             return None
 
-    def _require(self, name: str) -> dict:
-        receipt = self._receipt(name)
-        if receipt is None:
-            raise MissingInput(f"the output {name} is absent or unfinished at {self.path(name)}")
-        return receipt
+    def _finished(self, name: str) -> str:
+        for version in reversed(self._versions(name)):
+            if self._receipt(name, version) is not None:
+                return version
+        raise MissingInput(f"the output {name} is absent or unfinished at {self.folder(name)}")

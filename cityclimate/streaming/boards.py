@@ -37,7 +37,7 @@ class MonthlyLeaders(LiveJob):
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
         super().apply_batch(batch, label)
-        contenders = self.ranking.history().select(*self.table.columns).unionByName(self.table.written_by(label))
+        contenders = self.ranking.read().select(*self.table.columns).unionByName(self.table.written_by(label))
         best = contenders.groupBy(*self.keys).agg(F.max("comfort_days").alias("comfort_days"))
         self.ranking.apply(top_cities_by_month(best, self.settings), label)
 

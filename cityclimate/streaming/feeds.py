@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cityclimate.sources.archive import SCHEMAS, read_table, table_path
-from cityclimate.storage import files
+from cityclimate.storage.warehouse import Warehouse
 
 
 def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -13,17 +13,19 @@ def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, landing: str, batches: int = 3) -> DataFrame:
+def replay_table(data_dir: str, table: str, staging: Warehouse, batches: int = 3) -> DataFrame:
     """An archive table as a stream of about ``batches`` batches, to backfill a live job.
 
-    A table with enough files is streamed where it lies. One with too few is first copied to the
-    folder ``landing`` in smaller pieces, once, so that a resumed job finds the same files.
+    A table with enough files is streamed where it lies. One with too few is first copied to
+    ``staging`` in smaller pieces, once, so that a resumed job finds the same files.
     """
+    spark = staging.spark
     rows = read_table(spark, data_dir, table)
     folder, pieces = table_path(data_dir, table), len(rows.inputFiles())
     if pieces < batches:
-        if not files.exists(spark, f"{landing}/_SUCCESS"):
+        if not staging.is_current(table):
             per_piece = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_piece).parquet(landing)
-        folder, pieces = landing, len(spark.read.schema(rows.schema).parquet(landing).inputFiles())
+            staging.publish(table, rows.write.option("maxRecordsPerFile", per_piece).parquet)
+        folder = staging.location(table)
+        pieces = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return follow_folder(spark, folder, table, max(1, math.ceil(pieces / batches)))

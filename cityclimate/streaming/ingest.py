@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cityclimate.cleaning.observations import parse, parse_dated
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import count_comfortable
-from cityclimate.operators.skew import join_lookup
+from cityclimate.operators.skew import fits_broadcast, join_lookup
 from cityclimate.sources import weather_files
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.storage.scratch import checkpoint, materialize
 from cityclimate.storage.upserts import UpsertTable
 from cityclimate.streaming.job import LiveJob
 
@@ -54,8 +54,8 @@ def city_coverage(ingested: DataFrame) -> DataFrame:
 class DistinctObservations(LiveJob):
     """Appends each dated observation once, with its province, however late a repeat of it comes.
 
-    A batch is compared with the stored rows of its own dates. Files are sorted by date, so that
-    the rest of the table is skipped unread.
+    A batch is compared with the stored rows of its own city months. Files are sorted by date, so
+    that those outside the batch's span of dates are skipped unread.
     """
 
     schema = (
@@ -73,8 +73,15 @@ class DistinctObservations(LiveJob):
 
     def changes(self, batch: DataFrame) -> DataFrame:
         arrived = checkpoint(batch)
-        first, last = arrived.selectExpr("string(min(date))", "string(max(date))").first()
-        stored = self.table.read().where(F.col("date").between(first, last)).select(*self.identity)
+        stored = self._possible_repeats(arrived).select(*self.identity)
         marked = arrived.withColumn("known", F.lit(False)).unionByName(stored.withColumn("known", F.lit(True)))
         unseen = marked.groupBy(*self.identity).agg(F.bool_or("known").alias("known")).where("NOT known")
         return join_lookup(unseen, self.provinces, "city", spread_by="date").sortWithinPartitions("date")
+
+    def _possible_repeats(self, arrived: DataFrame) -> DataFrame:
+        month = F.trunc("date", "month")
+        touched = materialize(arrived.select("city", month.alias("month")).distinct())
+        first, last = touched.selectExpr("string(min(month))", "string(last_day(max(month)))").first()
+        stored = self.table.read().where(F.col("date").between(first, last)).withColumn("month", month)
+        # Narrowing by a shuffled join would cost as much as the comparison that it is meant to save.
+        return join_lookup(stored, touched, ["city", "month"], "left_semi") if fits_broadcast(touched) else stored

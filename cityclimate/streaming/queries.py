@@ -17,20 +17,20 @@ from cityclimate.streaming.job import LiveJob
 
 
 def _backfill(job: LiveJob, data_dir: str, table: str = "weather_rows") -> DataFrame:
-    return job.catch_up(replay_table(job.spark, data_dir, table, f"{job.root}/landing"))
+    return job.catch_up(replay_table(data_dir, table, Warehouse(job.spark, f"{job.root}/staging")))
 
 
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Ingest station files as they arrive, setting bad ones aside; return each city's coverage."""
-    job = FileIngest(spark, Warehouse(spark, output_dir).path("file_ingest"), settings)
+    job = FileIngest(spark, Warehouse(spark, output_dir).folder("file_ingest"), settings)
     return city_coverage(_backfill(job, data_dir, "weather_files"))
 
 
 def stream_distinct_observations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed's dated observations without repeats, each with its province."""
-    root = Warehouse(spark, output_dir).path("distinct_observations")
+    root = Warehouse(spark, output_dir).folder("distinct_observations")
     return _backfill(DistinctObservations(spark, root, materialize(read_provinces(spark, data_dir))), data_dir)
 
 
@@ -38,7 +38,7 @@ def stream_monthly_leaders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each month's five most comfortable cities, kept current as observations arrive."""
-    root = Warehouse(spark, output_dir).path("monthly_leaders")
+    root = Warehouse(spark, output_dir).folder("monthly_leaders")
     lookups = Lookups.from_archive(spark, data_dir).materialized()
     return _backfill(MonthlyLeaders(spark, root, lookups, settings), data_dir)
 
@@ -47,16 +47,16 @@ def stream_current_conditions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every city's newest observation, kept current for a live dashboard."""
-    root = Warehouse(spark, output_dir).path("current_conditions")
+    root = Warehouse(spark, output_dir).folder("current_conditions")
     return _backfill(CurrentConditions(spark, root, settings), data_dir)
 
 
 def stream_weekly_air_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Air quality per province and week, kept current however late a reading comes."""
-    root = Warehouse(spark, output_dir).path("weekly_air_quality")
+    root = Warehouse(spark, output_dir).folder("weekly_air_quality")
     return _backfill(WeeklyAirQuality(spark, root, materialize(read_provinces(spark, data_dir))), data_dir)
 
 
 def stream_pollution_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's multi-day pollution spells, kept current as observations arrive out of order."""
-    return _backfill(PollutionAlerts(spark, Warehouse(spark, output_dir).path("pollution_alerts")), data_dir)
+    return _backfill(PollutionAlerts(spark, Warehouse(spark, output_dir).folder("pollution_alerts")), data_dir)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from cityclimate.session import session_options
 from cityclimate.sources.archive import SCHEMAS, table_path
+from cityclimate.storage.warehouse import Warehouse
 
 _ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "binary": pa.binary(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -117,6 +118,11 @@ def write_tree(root: Path, files: Mapping[str, bytes]) -> str:
     return str(root)
 
 
+def stored_table(spark: SparkSession, output: Path, name: str) -> DataFrame:
+    """A table that a job stored below ``output``."""
+    return Warehouse(spark, str(output)).read_table(name)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small DataFrame from tuples, built without a Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

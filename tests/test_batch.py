@@ -24,6 +24,7 @@ from tests.support import (
     frame,
     observation,
     run_sql,
+    stored_table,
     tuples,
     write_archive,
     write_tree,
@@ -39,8 +40,12 @@ OUTPUT_DEFINITIONS = {
 }
 
 
+def newest(folder: Path) -> Path:
+    return max(folder.iterdir())
+
+
 def document(folder: Path) -> dict:
-    (file,) = folder.rglob("*.json")
+    (file,) = newest(folder).rglob("*.json")
     text = file.read_text(encoding="utf-8")
     assert "\\u" not in text
     return json.loads(text)
@@ -75,7 +80,7 @@ def test_all_six_outputs_equal_their_definitions_on_the_files(spark, sample, ref
     )
     for name, stored in queries.stored_outputs(Warehouse(spark, str(refreshed))).items():
         assert_same_table(stored.drop("sheet_row"), run_sql(loaded, definition(OUTPUT_DEFINITIONS[name])))
-    unplaced = spark.read.parquet(str(refreshed / "missing_coordinates"))
+    unplaced = stored_table(spark, refreshed, "missing_coordinates")
     assert_same_table(unplaced, run_sql(loaded, definition("cities_missing_coordinates")))
 
 
@@ -106,7 +111,7 @@ def test_a_refresh_from_a_real_tree_replaces_the_earlier_outputs(copy, tmp_path)
 def test_resuming_redoes_a_half_written_output_and_what_was_built_on_it(spark, refreshed, copy):
     warehouse = Warehouse(spark, str(copy))
     assert refresh.finish(warehouse) == []
-    (copy / "province" / RECEIPT).unlink()
+    (newest(copy / "province") / RECEIPT).unlink()
     with pytest.raises(MissingInput, match="unfinished"):
         warehouse.read_table("province")
     assert refresh.finish(warehouse) == ["province", "statistics"]
@@ -119,6 +124,17 @@ def test_outputs_of_an_earlier_run_do_not_count_as_finished(spark, refreshed, co
     assert not any(map(warehouse.is_current, refresh.DERIVED_STAGES))
 
 
+def test_a_failed_write_leaves_the_earlier_output_readable_but_not_resumable(spark, copy, capsys):
+    warehouse = Warehouse(spark, str(copy))
+    earlier = warehouse.location("daily")
+    with pytest.raises(Exception, match="lost"):
+        warehouse.write_table("daily", spark.range(4).selectExpr("if(id = 3, raise_error('lost'), id) AS id"))
+    assert main(["locate", "daily", "--output", str(copy)]) == 0
+    assert capsys.readouterr().out.strip() == earlier
+    with pytest.raises(MissingInput, match="last daily table"):
+        refresh.finish(warehouse)
+
+
 @pytest.mark.parametrize("command", [["resume"], *(["stage", name] for name in refresh.DERIVED_STAGES), ["profile"]])
 def test_a_missing_stage_input_is_an_error(spark, tmp_path, capsys, command):
     assert main([*command, "--output", str(tmp_path)]) == 1
@@ -161,12 +177,13 @@ def test_long_lists_are_cut_into_pages_without_loss(spark):
 def test_exports_stand_in_id_order_across_files_and_reload(spark, copy):
     with as_on_a_cluster(spark):
         assert main(["export", "--tables", "monthly", "province", "--output", str(copy)]) == 0
-    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted((copy / "csv/monthly").glob("*.csv"))]
+    files = newest(copy / "csv/monthly").glob("*.csv")
+    parts = [part.read_text(encoding="utf-8").splitlines() for part in sorted(files)]
     assert len(parts) > 1 and all(lines[0].startswith("id,城市,省份,年月,经度,纬度,舒适天数,") for lines in parts)
     ids = [int(line.split(",")[0]) for lines in parts for line in lines[1:]]
     assert ids == list(range(len(ids)))
     for name in ("monthly", "province"):
-        reloaded = csv_tables.read_csv(spark, name, str(copy / "csv" / name))
+        reloaded = csv_tables.read_csv(spark, name, str(newest(copy / "csv" / name)))
         assert_same_table(reloaded, Warehouse(spark, str(copy)).read_table(name))
 
 
@@ -180,7 +197,7 @@ def test_offending_rows_are_quarantined_or_stop_a_strict_run(spark, tmp_path):
     rows = [observation("甲", "2024-05-01"), observation("甲", "2024-02-30", "18℃"), observation("甲", None, "")]
     data_dir = write_archive(tmp_path / "archive", weather_rows=rows)
     assert strict_validation(spark, data_dir, str(tmp_path)).count() == 2
-    verdicts = spark.read.parquet(str(tmp_path / "validated")).select("row_id", "low_raw", "verdict")
+    verdicts = stored_table(spark, tmp_path, "validated").select("row_id", "low_raw", "verdict")
     assert tuples(verdicts) == [(0, "20°", "accepted"), (1, "18℃", "quarantined"), (2, "", "accepted")]
     for job in (strict_validation, queries.daily_table, queries.yearly_table):
         with pytest.raises(InvalidInput, match="row 1"):
@@ -190,4 +207,4 @@ def test_offending_rows_are_quarantined_or_stop_a_strict_run(spark, tmp_path):
 def test_any_query_runs_from_the_command_line_with_its_settings(spark, sample, tmp_path):
     command = ["query", "reports.yearly_top_cities", "--archive", sample, "--output", str(tmp_path)]
     assert main([*command, "--yearly-top-cities", "2"]) == 0
-    assert spark.read.parquet(str(tmp_path / "results/yearly_top_cities")).count() == 2
+    assert stored_table(spark, tmp_path, "results/yearly_top_cities").count() == 2

@@ -124,7 +124,7 @@ def test_forecasts_beat_yesterdays_value(spark, data_dir, days, tmp_path, query,
     np.testing.assert_array_equal(found[["actual", "baseline"]], cases[[column, "earlier"]])
     model, baseline = ((found[name] - found.actual).abs().mean(skipna=False) for name in ("predicted", "baseline"))
     assert model <= 0.97 * baseline
-    (report,) = tmp_path.glob("*/errors")
+    (report,) = tmp_path.glob("*/errors/*")
     assert_rows_close(tuples(spark.read.parquet(str(report))), [("mean absolute error", len(cases), model, baseline)])
 
 

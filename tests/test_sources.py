@@ -12,7 +12,16 @@ from cityclimate.sources import archive, city_folders, lookup_files, queries, we
 from tests import plain_files
 from tests.awkward import FOLDERS, SKIES
 from tests.plain_files import HEADER
-from tests.support import delivered_files, file_table, observation, sample_archive, table, tuples, write_tree
+from tests.support import (
+    delivered_files,
+    file_table,
+    observation,
+    sample_archive,
+    stored_table,
+    table,
+    tuples,
+    write_tree,
+)
 
 LINE = "2024-05-01 周三,26°,18°,多云,东北风3级,52 良"
 GOOD = f"{HEADER}\n{LINE}\n"
@@ -39,7 +48,7 @@ def test_sample_files_load_with_running_ids(spark, tmp_path):
     audit = [plain_files.read_station_file(path, files[path])[0] for path in sorted(files)]
     assert tuples(queries.weather_file_audit(spark, data_dir, str(tmp_path))) == audit
     rejected = [row[:2] for row in audit if row[1] not in ("loaded", "ignored")]
-    assert rejected and tuples(spark.read.parquet(str(tmp_path / "rejected_files"))) == rejected
+    assert rejected and tuples(stored_table(spark, tmp_path, "rejected_files")) == rejected
 
 
 @pytest.mark.parametrize(
@@ -96,7 +105,7 @@ def test_encoding_and_column_order_do_not_matter_in_a_real_tree(spark, tmp_path)
         (0, "乙/a.csv", "乙", *LINE.split(",")),
         (1, "甲 +%20/a.csv", "甲 +%20", *LINE.split(",")),
     ]
-    assert tuples(spark.read.parquet(str(tmp_path / "out/rejected_files"))) == [("乙/b.csv", "undecodable")]
+    assert tuples(stored_table(spark, tmp_path / "out", "rejected_files")) == [("乙/b.csv", "undecodable")]
 
 
 @pytest.mark.parametrize("files", [{}, {"甲/a.csv": b"\xff", "loose.csv": GOOD.encode()}])
