@@ -56,7 +56,8 @@ def days_per_aqi_band(days: DataFrame) -> DataFrame:
     floors = [float("-inf"), *AQI_BANDS.values()]
     aqi = F.col("aqi")
     bands = (
-        F.count_if((aqi > floor) & (aqi <= limit)).alias(band) for floor, (band, limit) in zip(floors, AQI_BANDS.items())
+        F.count_if((aqi > floor) & (aqi <= limit)).alias(band)
+        for floor, (band, limit) in zip(floors, AQI_BANDS.items())
     )
     months = days.groupBy("city", F.trunc("date", "month").alias("year_month")).agg(
         *bands, F.count_if(aqi.isNull()).alias("unknown"), F.max(aqi).alias("peak_aqi")

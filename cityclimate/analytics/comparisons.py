@@ -10,6 +10,7 @@ from cityclimate.analytics.regions import sums_and_counts
 from cityclimate.cleaning.lookups import within_provinces
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import count_comfortable, is_comfortable
+from cityclimate.functions.dates import in_reporting_period
 from cityclimate.operators.ordering import number_rows, number_within
 from cityclimate.operators.reshape import stack
 from cityclimate.operators.skew import join_lookup
@@ -86,8 +87,7 @@ def rank_by_livable_days(
     days: DataFrame, provinces: DataFrame, settings: Settings = DEFAULTS, max_aqi: float = 100
 ) -> DataFrame:
     """All cities ranked by the days of the reporting period that are both comfortable and clean."""
-    period = F.col("date").between(f"{settings.period_start}-01", F.last_day(F.lit(f"{settings.period_end}-01")))
-    rated = days.where(period).where("temp_low IS NOT NULL AND aqi IS NOT NULL")
+    rated = days.where(in_reporting_period(settings)).where("temp_low IS NOT NULL AND aqi IS NOT NULL")
     cities = rated.groupBy("city").agg(
         F.count("*").alias("rated_days"), F.count_if(is_comfortable() & (F.col("aqi") <= max_aqi)).alias("livable_days")
     )

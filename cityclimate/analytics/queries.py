@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityclimate.analytics import climate, comparisons, estimates, regions, series
+from cityclimate.analytics import climate, comparisons, estimates, faults, regions, series
 from cityclimate.cleaning.lookups import read_provinces
 from cityclimate.cleaning.observations import parse_dated
 from cityclimate.cleaning.queries import latest_city_day, read_daily, read_observations
@@ -39,6 +39,11 @@ def fill_short_gaps(spark: SparkSession, data_dir: str, max_gap: int = 3) -> Dat
     return series.continuous_lows(latest_city_day(spark, data_dir), max_gap)
 
 
+def station_faults(spark: SparkSession, data_dir: str, stuck_days: int = 5) -> DataFrame:
+    """The stretches in which a city's temperatures are implausible, swapped or stuck."""
+    return faults.faulty_stretches(latest_city_day(spark, data_dir), stuck_days)
+
+
 def temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's record high, record low and widest daily range, with their dates."""
     return climate.records(latest_city_day(spark, data_dir))
@@ -74,6 +79,11 @@ def weather_condition_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.condition_mix(latest_city_day(spark, data_dir), read_provinces(spark, data_dir))
 
 
+def comfort_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The percentages of comfortable days and of clean-air days, per province and nationally."""
+    return regions.day_rates(latest_city_day(spark, data_dir, settings), read_provinces(spark, data_dir), settings)
+
+
 def date_range_comparison(
     spark: SparkSession,
     data_dir: str,

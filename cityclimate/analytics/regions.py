@@ -8,9 +8,11 @@ which also turns each count of distinct cities into a plain count.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityclimate.analytics.climate import AQI_BANDS
 from cityclimate.cleaning.lookups import within_provinces
-from cityclimate.functions.comfort import count_comfortable
-from cityclimate.functions.dates import season, season_year, year_month
+from cityclimate.config import DEFAULTS, Settings
+from cityclimate.functions.comfort import count_comfortable, is_comfortable
+from cityclimate.functions.dates import in_reporting_period, season, season_year, year_month
 from cityclimate.functions.parsing import sky_conditions
 from cityclimate.storage.scratch import checkpoint
 
@@ -81,7 +83,8 @@ def condition_mix(days: DataFrame, provinces: DataFrame) -> DataFrame:
     """
     texts = within_provinces(days, provinces).groupBy("province", F.trunc("date", "month").alias("month"), "weather")
     split = texts.count().withColumn("conditions", sky_conditions("weather"))
-    named = split.selectExpr("*", "explode(if(size(conditions) > 0, array_append(conditions, NULL), NULL)) AS condition")
+    counted_under = "if(size(conditions) > 0, array_append(conditions, NULL), NULL)"
+    named = split.selectExpr("*", f"explode({counted_under}) AS condition")
     counts = checkpoint(named.groupBy("province", "month", "condition").agg(F.sum("count").alias("city_days")))
     totals = counts.where("condition IS NULL").selectExpr("province", "month", "city_days AS described")
     shares = counts.where("condition IS NOT NULL").join(totals, ["province", "month"])
@@ -92,3 +95,25 @@ def condition_mix(days: DataFrame, provinces: DataFrame) -> DataFrame:
         "city_days",
         F.expr("city_days / described AS share"),
     )
+
+
+def day_rates(days: DataFrame, provinces: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each province and the nation, the percentage of comfortable and of clean reporting days.
+
+    Each rate is taken over the days that have its measure.
+    """
+    reported = days.where(in_reporting_period(settings)).withColumns(
+        {
+            "comfortable": F.when(F.isnotnull("temp_low"), is_comfortable().cast("int")),
+            "clean": (F.col("aqi") <= AQI_BANDS["good"]).cast("int"),
+        }
+    )
+    cities = reported.groupBy("city").agg(F.count("*").alias("days"), *sums_and_counts("comfortable", "clean"))
+    places = within_provinces(cities, provinces).rollup("province")
+    rates = places.agg(
+        F.sum("days").alias("city_days"),
+        (100 * _pooled_mean("comfortable")).alias("temp_comfort_rate"),
+        (100 * _pooled_mean("clean")).alias("air_quality_rate"),
+    )
+    level = "if(province IS NULL, 'nation', 'province') AS level"
+    return rates.selectExpr(level, "coalesce(province, 'all') AS place", "* EXCEPT (province)")

@@ -46,7 +46,8 @@ def run_number(holds: Column) -> Column:
     return F.when(holds, F.unix_date("date") - so_far)
 
 
-def _span() -> list[Column]:
+def date_span() -> list[Column]:
+    """Aggregates: the ``start_date``, ``end_date`` and number of ``days`` of a run."""
     return [F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.expr("int(count(*)) AS days")]
 
 
@@ -60,7 +61,7 @@ def missing_stretches(days: DataFrame) -> DataFrame:
 
 def longest_comfort_streaks(days: DataFrame) -> DataFrame:
     """Each city's number of comfortable runs and its longest, the earliest of equally long ones."""
-    runs = days.withColumn("run", run_number(is_comfortable())).groupBy("city", "run").agg(*_span())
+    runs = days.withColumn("run", run_number(is_comfortable())).groupBy("city", "run").agg(*date_span())
     longest = "min_by(struct(days, start_date, end_date), struct(-days, start_date)) FILTER (WHERE run IS NOT NULL)"
     cities = runs.groupBy("city").agg(F.count("run").alias("streaks"), F.expr(longest).alias("longest"))
     return cities.selectExpr(
@@ -73,7 +74,9 @@ def heat_waves(days: DataFrame, min_high: float = 35.0, min_days: int = 3) -> Da
     hot = F.col("temp_high") >= min_high
     runs = days.where(hot).withColumn("run", run_number(hot)).groupBy("city", "run")
     waves = runs.agg(
-        *_span(), F.max("temp_high").alias("peak_high"), F.expr("min_by(date, struct(-temp_high, date)) AS peak_date")
+        *date_span(),
+        F.max("temp_high").alias("peak_high"),
+        F.expr("min_by(date, struct(-temp_high, date)) AS peak_date"),
     )
     return waves.where(F.col("days") >= min_days).drop("run")
 

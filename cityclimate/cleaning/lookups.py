@@ -35,7 +35,7 @@ def city_provinces(city_list: DataFrame, province_list: DataFrame) -> DataFrame:
     named = city_list.where("city_name IS NOT NULL")
     cities = named.groupBy(F.col("city_name").alias("city")).agg(F.max_by(code, "line_no").alias("code"))
     provinces = province_list.groupBy(code.alias("code")).agg(F.max_by("province_name", "line_no").alias("province"))
-    return cities.join(provinces, "code", "left").select("city", "province")
+    return join_lookup(cities, provinces, "code", spread_by="city").select("city", "province")
 
 
 def read_provinces(spark: SparkSession, data_dir: str) -> DataFrame:

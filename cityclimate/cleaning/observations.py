@@ -29,10 +29,12 @@ def with_city(rows: DataFrame) -> DataFrame:
     return rows.withColumn("city", parsing.city_name("city_raw"))
 
 
-def parse(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the city, date, measurements and comfort label to raw rows. No row is dropped."""
+def _with_date(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("date", parsing.observation_date("date_raw"))
+
+
+def _with_other_cells(raw: DataFrame, settings: Settings) -> DataFrame:
     cells = {
-        "date": parsing.observation_date("date_raw"),
         "weekday": parsing.weekday("date_raw"),
         "temp_high": parsing.temperature("high_raw"),
         "temp_low": parsing.temperature("low_raw"),
@@ -43,9 +45,14 @@ def parse(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return with_city(raw).withColumns(cells).withColumn("comfort", comfort_label("temp_low", settings))
 
 
+def parse(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the city, date, measurements and comfort label to raw rows. No row is dropped."""
+    return _with_other_cells(_with_date(raw), settings)
+
+
 def parse_dated(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of ``parse`` that have a date."""
-    return where_known(parse(raw, settings), "date")
+    """The rows of ``parse`` that have a date. A filter on the date applies before other cells are read."""
+    return _with_other_cells(where_known(_with_date(raw), "date"), settings)
 
 
 def latest_city_days(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

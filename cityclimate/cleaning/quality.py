@@ -1,15 +1,16 @@
-"""Checks on raw observations: what cannot be read, what is counted twice and what is not counted."""
+"""Checks on the inputs: what cannot be read, what comes late, what counts twice and what not at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityclimate.cleaning.lookups import Lookups
+from cityclimate.cleaning.lookups import Lookups, usable_coordinates
 from cityclimate.cleaning.observations import parse_dated, with_city
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import InvalidInput
 from cityclimate.functions import parsing
 from cityclimate.functions.comfort import count_comfortable
-from cityclimate.functions.dates import count_days_of_month
+from cityclimate.functions.dates import count_days_of_month, year_month
+from cityclimate.functions.geo import is_on_globe
 from cityclimate.operators.skew import join_lookup
 from cityclimate.storage.scratch import materialize
 
@@ -89,3 +90,41 @@ def repeated_days(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         F.greatest(count_comfortable() - 1, F.lit(0)).alias("extra_comfort_days"),
     )
     return days.where("row_count > 1")
+
+
+def arrival_delays(raw: DataFrame) -> DataFrame:
+    """Per month, the days after its end by which half, 95% and all of its rows had arrived.
+
+    The quantiles are exact, and come from a count of rows per whole day of delay.
+    """
+    timed = parse_dated(raw).selectExpr("last_day(date) AS month_end", "datediff(received_at, month_end) AS delay")
+    month = Window.partitionBy("month_end")
+    totals = {"total": F.sum("count").over(month), "arrived": F.sum("count").over(month.orderBy("delay"))}
+    delays = timed.groupBy("month_end", "delay").count().withColumns(totals)
+    return delays.groupBy(year_month("month_end").alias("year_month")).agg(
+        F.sum("count").alias("row_count"),
+        F.expr("min(delay) FILTER (WHERE 100 * arrived >= 50 * total) AS median_delay"),
+        F.expr("min(delay) FILTER (WHERE 100 * arrived >= 95 * total) AS p95_delay"),
+        F.max("delay").alias("max_delay"),
+    )
+
+
+def sheet_faults(sheet: DataFrame) -> DataFrame:
+    """The rows of a coordinate sheet that need mending, as written, each with its first ``fault``.
+
+    A row is ``unreadable``, ``unnamed``, ``swapped``, ``off_globe`` or a ``placeholder`` at 0, 0.
+    A further usable row of a name is ``repeated`` or ``conflicting``; either doubles its city's days.
+    """
+    usable = usable_coordinates(sheet).toDF("sheet_row", "name", "east", "north")
+    firsts = usable.groupBy("name").agg(F.min(F.struct("sheet_row", "east", "north")).alias("first"))
+    cells = {"name": parsing.strip("city_raw"), "east": parsing.number("lon"), "north": parsing.number("lat")}
+    compared = join_lookup(sheet.withColumns(cells), firsts, "name", spread_by="sheet_row")
+    fault = (
+        F.when(F.expr("east IS NULL OR north IS NULL"), "unreadable")
+        .when(F.expr("name IS NULL OR name = ''"), "unnamed")
+        .when(~is_on_globe("east", "north"), F.when(is_on_globe("north", "east"), "swapped").otherwise("off_globe"))
+        .when(F.expr("east = 0 AND north = 0"), "placeholder")
+        .when(F.expr("east != first.east OR north != first.north"), "conflicting")
+        .when(F.expr("sheet_row != first.sheet_row"), "repeated")
+    )
+    return compared.select(*sheet.columns, fault.alias("fault")).where("fault IS NOT NULL")

@@ -76,3 +76,13 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_city_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The days reported more than once for a city, and whether the reports disagree."""
     return quality.repeated_days(read_observations(spark, data_dir), settings)
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after each month its rows arrived, which tells when its rankings can be trusted."""
+    return quality.arrival_delays(read_observations(spark, data_dir))
+
+
+def coordinate_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the coordinate sheet that lose, misplace or double a city's observations."""
+    return quality.sheet_faults(read_table(spark, data_dir, "city_coords"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cityclimate.config import DEFAULTS, Settings
+
 
 def year_month(date: str = "date") -> Column:
     """The month of a date, as ``2024-05``."""
@@ -24,6 +26,11 @@ def month_label(month: str = "year_month") -> Column:
     return F.expr(f"replace({month}, '-', '年') || '月'")
 
 
+def in_reporting_period(settings: Settings = DEFAULTS, date: str = "date") -> Column:
+    """Whether a date lies in one of the twelve reporting months."""
+    return F.expr(f"{date} >= DATE '{settings.period_start}-01' AND {date} <= last_day('{settings.period_end}-01')")
+
+
 def count_days_of_month(date: str = "date") -> Column:
     """Aggregate: the distinct dates of a group that lies within one month, kept as a bit mask."""
     return F.expr(f"bit_count(bit_or(shiftleft(1L, day({date}))))")

@@ -59,5 +59,7 @@ def file_summary(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per file, its rows, its first ``row_id`` and its comfortable rows."""
     by_file = parse(raw, settings).groupBy(*FILE)
     return by_file.agg(
-        F.count("*").alias("row_count"), F.min("row_id").alias("first_row_id"), count_comfortable().alias("comfort_rows")
+        F.count("*").alias("row_count"),
+        F.min("row_id").alias("first_row_id"),
+        count_comfortable().alias("comfort_rows"),
     )

@@ -73,4 +73,5 @@ def temperature_patterns(days: DataFrame, provinces: DataFrame, patterns: int =
         loadings = directions[:, index] * np.sign(max(directions[:, index], key=abs))
         share = float(variances[index] / variances.sum()) if variances.sum() > 0 else None
         rows += [(pattern, name, loading, share) for name, loading in zip(names, loadings.tolist())]
-    return days.sparkSession.createDataFrame(rows, "pattern int, province string, loading double, explained_share double")
+    schema = "pattern int, province string, loading double, explained_share double"
+    return days.sparkSession.createDataFrame(rows, schema)

@@ -10,6 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityclimate.analytics.faults import IMPLAUSIBLE_DEGREES
 from cityclimate.analytics.series import calendar_days, running_difference
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import is_comfortable
@@ -21,8 +22,8 @@ TEST_START = "2024-09-01"
 
 # The readings as the models see them. Faulty values such as 99° are scored, but not learned from.
 _SIGNALS = {
-    "low": "if(abs(temp_low) < 60, temp_low, NULL)",
-    "high": "if(abs(temp_high) < 60, temp_high, NULL)",
+    "low": f"if(abs(temp_low) < {IMPLAUSIBLE_DEGREES}, temp_low, NULL)",
+    "high": f"if(abs(temp_high) < {IMPLAUSIBLE_DEGREES}, temp_high, NULL)",
     "smog": "log1p(if(aqi > 500, 500, aqi))",
     "wind": "if(wind_force > 12, 12, wind_force)",
     "rain": "int(contains(weather, '雨'))",
@@ -73,7 +74,8 @@ def forecast_lows(days: DataFrame, test_start: str = TEST_START) -> DataFrame:
         "high_swing": _clipped(f"{_on('high', -1)} - {_mean('high', -7, -1)}", 8),
         **_CALENDAR,
     }
-    anchor = f"coalesce({_on('low', -1)}, {_mean('low', -30, -1)}, {_clipped(_on('temp_low', -1), 60)})"
+    last_resort = _clipped(_on("temp_low", -1), IMPLAUSIBLE_DEGREES)
+    anchor = f"coalesce({_on('low', -1)}, {_mean('low', -30, -1)}, {last_resort})"
     every_day = _cases(days, inputs, actual="temp_low", baseline=_on("temp_low", -1), anchor=anchor, target="low")
     cases = checkpoint(every_day.dropna(subset=["actual", "baseline"]))
     held_out = F.col("date") >= test_start
@@ -113,7 +115,7 @@ def comfort_outlook(days: DataFrame, test_start: str = TEST_START, settings: Set
         **_CALENDAR,
         **{f"warmth_by_{name}": f"anchor * {wave}" for name, wave in _CALENDAR.items()},
     }
-    anchor = f"coalesce({_mean('low', -13, -7)}, {_clipped(_on('temp_low', -7), 60)})"
+    anchor = f"coalesce({_mean('low', -13, -7)}, {_clipped(_on('temp_low', -7), IMPLAUSIBLE_DEGREES)})"
     judged = days.withColumn("outcome", F.when(F.isnotnull("temp_low"), is_comfortable().cast("int")))
     every_day = _cases(judged, inputs, actual="outcome", earlier=_on("temp_low", -7), anchor=anchor, target="low")
     cases = checkpoint(every_day.dropna(subset=["actual", "earlier"]))

@@ -34,7 +34,8 @@ def _numeric_surprise(name: str) -> str:
     if name not in _GIVEN:
         return f"pow(z_{name}, 2) / 2"
     own, other = f"z_{name}", f"z_{_GIVEN[name]}"
-    link = f"(sum({own} * {other}) {_NORMAL} / (sum(({own} * {own} + {other} * {other}) / 2) {_NORMAL} + {_PRIOR_DAYS}))"
+    spread = f"sum(({own} * {own} + {other} * {other}) / 2) {_NORMAL}"
+    link = f"(sum({own} * {other}) {_NORMAL} / ({spread} + {_PRIOR_DAYS}))"
     return f"coalesce(pow({own} - {link} * {other}, 2) / (1 - pow({link}, 2)), pow({own}, 2)) / 2"
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cityclimate.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km
 from cityclimate.operators.ordering import top_per_group
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.skew import join_lookup
+from cityclimate.storage.scratch import checkpoint, materialize
 
 _SITE = ["lon", "lat"]
 _AXES = ("x", "y", "z")
@@ -65,6 +66,7 @@ def _nearest_to_sites(candidates: DataFrame, wanted: int) -> DataFrame:
         "side",
         *(f"{_cell(axis, 'side')} AS cell_{axis}" for axis in _AXES),
     )
+    # The optimizer does not count exploded rows, and might otherwise broadcast them.
     met = probes.join(filed.hint("merge"), ["side", *(f"cell_{axis}" for axis in _AXES)])
     inside = met.where(" + ".join(f"pow(there.{axis} - {axis}, 2)" for axis in _AXES) + " <= pow(radius, 2)")
     distance = great_circle_km(*_SITE, "there.lon", "there.lat").alias("distance_km")
@@ -82,5 +84,6 @@ def nearest_neighbours(points: DataFrame, k: int) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("rank", "neighbour", "distance_km")))
     lists = _nearest_to_sites(candidates, k + 1).groupBy(*_SITE).agg(ranked.alias("nearest"))
     others = f"slice(filter(nearest, other -> other.neighbour != name), 1, {k})"
-    found = points.join(lists, _SITE).selectExpr("name", f"posexplode({others}) AS (index, other)")
+    residents = join_lookup(points, materialize(lists), _SITE, spread_by="name")
+    found = residents.selectExpr("name", f"posexplode({others}) AS (index, other)")
     return found.selectExpr("name", "index + 1 AS rank", "other.neighbour", "other.distance_km")

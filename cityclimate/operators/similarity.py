@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.operators.ordering import top_per_group
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.skew import join_lookup
+from cityclimate.storage.scratch import checkpoint, materialize
 
 # The pivots are broadcast, so there are never more than this.
 MAX_PIVOTS = 65_536
@@ -82,7 +83,8 @@ class _Index:
                 best[first : first + chunk] = held[np.argpartition(scores, keep - 1, axis=1)[:, :keep]]
             left, right = np.repeat(asking, keep), best.ravel()
             distance = np.linalg.norm(vectors[left] - vectors[right], axis=1)
-            return pa.table({"name": group["name"].take(left), "match": group["name"].take(right), "distance": distance})
+            names = group["name"]
+            return pa.table({"name": names.take(left), "match": names.take(right), "distance": distance})
 
         own = F.pmod(F.hash("name"), F.lit(self.blocks))
         every = F.explode(F.sequence(F.lit(0), F.lit(self.blocks - 1)))
@@ -90,7 +92,8 @@ class _Index:
         meeting = seekers.select(*shared, F.lit(True).alias("seeking"), every.alias("block"), own.alias("turn")).union(
             members.select(*shared, F.lit(False), own, every)
         )
-        return meeting.groupBy("cell", "block", "turn").applyInArrow(compare, "name string, match string, distance double")
+        groups = meeting.groupBy("cell", "block", "turn")
+        return groups.applyInArrow(compare, "name string, match string, distance double")
 
 
 def similar_vectors(points: DataFrame, k: int, reach: float = 0.7, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -116,5 +119,6 @@ def similar_vectors(points: DataFrame, k: int, reach: float = 0.7, block_size: i
     lists = matches.groupBy("name").agg(F.expr("sort_array(collect_list(struct(distance, match))) AS nearest"))
     by_vector = seekers.join(lists, "name").select("vector", "nearest")
     others = f"slice(filter(nearest, other -> other.match != name), 1, {k})"
-    found = points.join(by_vector, "vector").selectExpr("name", f"posexplode({others}) AS (index, other)")
+    copies = join_lookup(points, materialize(by_vector), "vector", spread_by="name")
+    found = copies.selectExpr("name", f"posexplode({others}) AS (index, other)")
     return found.selectExpr("name", "index + 1 AS rank", "other.match", "other.distance")

@@ -13,6 +13,8 @@ from cityclimate.config import DEFAULTS, Settings
 from cityclimate.operators.reshape import stack
 from cityclimate.plans import refresh, stages
 from cityclimate.reports import dashboard, points, statistics
+from cityclimate.rollups.provinces import province_table
+from cityclimate.rollups.queries import read_monthly
 from cityclimate.schemas import DAILY, TABLES
 from cityclimate.sources.archive import check_tables, read_table, table_path
 from cityclimate.storage import csv_tables
@@ -147,6 +149,15 @@ def daily_csv_round_trip(
     return csv_tables.read_csv(spark, "daily", path)
 
 
+def province_csv_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Export the province table as CSV, with its means unrounded, and return it as reloaded."""
+    table = province_table(read_monthly(spark, data_dir, settings))
+    path = csv_tables.export_csv(Warehouse(spark, output_dir), "province", table)
+    return csv_tables.read_csv(spark, "province", path)
+
+
 def rollup_csv_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

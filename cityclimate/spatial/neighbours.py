@@ -8,6 +8,7 @@ from cityclimate.functions.geo import is_on_globe
 from cityclimate.operators.filters import where_known
 from cityclimate.operators.graph import nearest_sources
 from cityclimate.operators.nearest import nearest_neighbours
+from cityclimate.operators.reshape import stack
 from cityclimate.operators.skew import join_lookup
 from cityclimate.storage.scratch import checkpoint
 
@@ -26,8 +27,13 @@ def nearest_places(positions: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
 
 
 def links(nearest: DataFrame) -> DataFrame:
-    """Each two places ``a`` and ``b`` of which either is among the other's nearest, once."""
-    return nearest.selectExpr("least(city, neighbour) AS a", "greatest(city, neighbour) AS b").distinct()
+    """Each two places ``a`` and ``b`` of which either is among the other's nearest, once.
+
+    ``b`` is one of the nearest of ``a``. So a place is the ``a`` of only a few links, even if it is
+    the neighbour of thousands, and a join on that end has no hot key.
+    """
+    pairs = nearest.groupBy(F.least("city", "neighbour"), F.greatest("city", "neighbour"))
+    return pairs.agg(F.expr("min(struct(city AS a, neighbour AS b)) AS link")).select("link.*")
 
 
 def disagreeing_lows(days: DataFrame, nearest: DataFrame, limit: float = 8.0) -> DataFrame:
@@ -38,10 +44,9 @@ def disagreeing_lows(days: DataFrame, nearest: DataFrame, limit: float = 8.0) ->
     """
     readings = days.where("temp_low IS NOT NULL").groupBy("city", F.trunc("date", "month").alias("month"))
     months = checkpoint(readings.agg(F.map_from_entries(F.collect_list(F.struct("date", "temp_low"))).alias("lows")))
-    shown = join_lookup(months.withColumnRenamed("city", "neighbour"), nearest, "neighbour", "inner")
-    views = months.selectExpr("city", "month", "lows AS own").unionByName(
-        shown.select("city", "month", "lows"), allowMissingColumns=True
-    )
+    asked = join_lookup(months.select("city", "month"), nearest, "city", "inner")
+    shown = asked.join(months.withColumnRenamed("city", "neighbour").hint("merge"), ["neighbour", "month"])
+    views = stack([months.withColumnRenamed("lows", "own"), shown.select("city", "month", "lows")])
     gathered = views.groupBy("city", "month").agg(
         F.first("own", ignorenulls=True).alias("own"), F.collect_list("lows").alias("around")
     )

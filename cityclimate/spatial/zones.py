@@ -43,7 +43,7 @@ def pollution_episodes(days: DataFrame, links: DataFrame, min_aqi: float = 150)
     spells = _as_nodes(
         runs.agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.max("aqi").alias("aqi"))
     )
-    spell_days = spells.selectExpr("node", "city", "explode(sequence(unix_date(start_date), unix_date(end_date))) AS day")
+    spell_days = spells.withColumn("day", F.expr("explode(sequence(unix_date(start_date), unix_date(end_date)))"))
     members = connected_components(spells, _edges(spell_days, links, "day"))
     episodes = members.groupBy("component").agg(
         F.min(F.struct("start_date", F.col("city").alias("first_city"))).alias("origin"),

@@ -57,7 +57,9 @@ def unite_spells(spells: DataFrame) -> DataFrame:
     marked = spells.withColumn("apart", F.datediff("start_date", reached) > 1)
     grouped = marked.withColumn("spell", F.count_if("apart").over(in_order)).groupBy("city", "spell")
     united = grouped.agg(
-        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"), F.max("peak_aqi").alias("peak_aqi")
+        F.min("start_date").alias("start_date"),
+        F.max("end_date").alias("end_date"),
+        F.max("peak_aqi").alias("peak_aqi"),
     )
     return united.selectExpr("city", "start_date", "end_date", "datediff(end_date, start_date) + 1 AS days", "peak_aqi")
 

@@ -41,11 +41,13 @@ def observation(city: str, date: str | None, low: str | None = "20°", **cells)
 
 
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
-    """An archive table from partial rows. A numeric first column counts the rows unless given."""
+    """An archive table from partial rows. Those without their numeric id get one above all given ids."""
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
-    if schema[0].type == pa.int64():
-        rows = ({schema[0].name: position, **row} for position, row in enumerate(rows))
-    return pa.Table.from_pylist(list(rows), schema)
+    rows, key = list(rows), schema[0]
+    if key.type == pa.int64():
+        first_free = 1 + max((row[key.name] for row in rows if key.name in row), default=-1)
+        rows = [{key.name: number, **row} for number, row in enumerate(rows, start=first_free)]
+    return pa.Table.from_pylist(rows, schema)
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:

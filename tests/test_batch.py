@@ -159,7 +159,8 @@ def test_dashboard_payloads(sample, copy):
 
 def test_absent_keys_of_a_report_get_defaults(spark):
     warehouse = Warehouse(spark)
-    warehouse.write_document("statistics", spark.sql("SELECT array('2024年05月') AS months, 3 AS total_cities, 1 AS other"))
+    sparse = spark.sql("SELECT array('2024年05月') AS months, 3 AS total_cities, 1 AS other")
+    warehouse.write_document("statistics", sparse)
     loaded = statistics.charts_and_headlines(statistics.read_report(warehouse))
     assert tuples(loaded) == [(["2024年05月"], [], [], [], 3, 0.0, 0)]
 

@@ -116,7 +116,9 @@ def test_patterns_are_the_leading_eigenvectors(spark, data_dir, days):
     assert_rows_close(tuples(queries.regional_temperature_patterns(spark, data_dir)), expected, tolerance=1e-9)
 
 
-@pytest.mark.parametrize(("query", "column"), [(queries.next_day_low_forecast, "temp_low"), (queries.aqi_forecast, "aqi")])
+@pytest.mark.parametrize(
+    ("query", "column"), [(queries.next_day_low_forecast, "temp_low"), (queries.aqi_forecast, "aqi")]
+)
 def test_forecasts_beat_yesterdays_value(spark, data_dir, days, tmp_path, query, column):
     found = by_day(query(spark, data_dir, str(tmp_path)))
     cases = by_day(with_earlier(days, column, 1).query("date >= '2024-09-01'"))

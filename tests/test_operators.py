@@ -98,7 +98,8 @@ def nearest_by_brute_force(points, k) -> list[tuple]:
     lon, lat = np.radians(lon), np.radians(lat)
     rows = []
     for own, name in enumerate(names):
-        haversine = np.sin((lat - lat[own]) / 2) ** 2 + np.cos(lat) * np.cos(lat[own]) * np.sin((lon - lon[own]) / 2) ** 2
+        north, east = np.sin((lat - lat[own]) / 2), np.sin((lon - lon[own]) / 2)
+        haversine = north**2 + np.cos(lat) * np.cos(lat[own]) * east**2
         distances = 2 * 6371 * np.arcsin(np.sqrt(np.minimum(haversine, 1)))
         ranked = sorted((round(km * 1000), other, km) for other, km in zip(names, distances.tolist()) if other != name)
         rows += [(name, rank, other, km) for rank, (_, other, km) in enumerate(ranked[:k], start=1)]
@@ -125,7 +126,7 @@ def test_neighbours_among_crowds_clusters_poles_and_the_date_line(spark, size):
 def test_similar_vectors_among_noise_and_copies(spark, size, reach, recall):
     vectors = np.random.default_rng(size).normal(size=(size, 12))
     vectors[::3] = vectors[0]
-    points = frame(spark, ((str(n), vector.tolist()) for n, vector in enumerate(vectors)), "name string, vector array<double>")
+    points = frame(spark, zip(map(str, range(size)), vectors.tolist()), "name string, vector array<double>")
     found = tuples(similar_vectors(points, 5, reach, block_size=20))
     per_point = min(5, size - 1)
     assert len({(name, match) for name, _, match, _ in found if name != match}) == len(found) == size * per_point

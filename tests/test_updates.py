@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cleaning.observations import parse
