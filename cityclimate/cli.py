@@ -81,7 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--output", required=True, help="the folder of the stored outputs")
     for field in dataclasses.fields(Settings):
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
-        shared.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="%(default)s", **kind)
+        option = f"--{field.name.replace('_', '-')}"
+        shared.add_argument(option, default=field.default, help="default: %(default)s", **kind)
 
     parser = argparse.ArgumentParser(prog="cityclimate", description="Daily city weather on Spark.")
     commands = parser.add_subparsers(required=True)

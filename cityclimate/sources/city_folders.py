@@ -38,7 +38,7 @@ def read_city_folders(spark: SparkSession, root: str) -> DataFrame:
     Folders may carry the plain name or that of ``write_city_folders``. Loose files in the root
     and files in deeper folders are ignored. A file with another header fails the scan.
     """
-    files.require(spark, root, "folder of cities")
+    files.require_tree(spark, root, "folder of cities")
     depth = files.qualified(spark, root).rstrip("/").count("/") + 2
     schema = ", ".join(f"`{title}` string" for title in RAW_HEADERS.values())
     reader = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")

@@ -31,7 +31,7 @@ def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
 
     As in any Spark scan, files of no length and names that start with ``.`` or ``_`` are unseen.
     """
-    files.require(spark, root, "folder")
+    files.require_tree(spark, root, "folder")
     prefix = files.qualified(spark, root).rstrip("/") + "/"
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     return found.selectExpr(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from cityclimate.errors import MissingInput
+from cityclimate.errors import InvalidInput, MissingInput
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -22,6 +22,17 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise MissingInput(f"{what} not found at {path}")
 
 
+def require_tree(spark: SparkSession, root: str, what: str) -> None:
+    """Like ``require``, for a tree whose names may be Chinese.
+
+    A JVM that was started in the plain C locale passes over such names on a local disk in silence.
+    """
+    require(spark, root, what)
+    ascii_only = spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") in ("ANSI_X3.4-1968", "US-ASCII")
+    if ascii_only and qualified(spark, root).startswith("file:"):
+        raise InvalidInput(f"Chinese names below {root} cannot be listed; start Spark with LC_ALL=C.UTF-8")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     system, location = _resolve(spark, path)
