@@ -1,6 +1,8 @@
 """The daily table: every observation, typed and located."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import Lookups
@@ -27,6 +29,23 @@ def daily_rows(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS)
     return located.withColumnRenamed("row_id", "id").select(*DAILY.names, "sheet_row")
 
 
+def totals_by_city(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], coordinates: DataFrame | None = None
+) -> DataFrame:
+    """Sums or counts of the daily table per city and ``keys``.
+
+    ``rows`` are daily rows or, if ``coordinates`` is given, observations that are only parsed.
+    Those are totalled per folder first, and the totals are repeated for each coordinate row of the
+    folder. The result is the same, and no observation has to be joined.
+    """
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    if coordinates is None:
+        return rows.groupBy("city", *keys).agg(*aggregates)
+    folders = rows.groupBy("city_raw", *keys).agg(*aggregates)
+    repeated = with_city(join_lookup(folders, coordinates.select("city_raw"), "city_raw"))
+    return repeated.groupBy("city", *keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
+
+
 def missing_coordinates(daily: DataFrame) -> DataFrame:
     """The cities that have daily rows without coordinates, and how many."""
     return daily.where("lon IS NULL").groupBy("city").agg(F.count("*").alias("missing_rows"))

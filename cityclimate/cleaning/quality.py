@@ -1,6 +1,9 @@
 """Checks on the inputs: what cannot be read, what comes late, what counts twice and what not at all."""
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import Lookups, usable_coordinates
@@ -15,28 +18,33 @@ from cityclimate.operators.skew import join_lookup
 from cityclimate.storage.scratch import materialize
 
 
-def with_offences(raw: DataFrame) -> DataFrame:
-    """Add ``offences``: an array of (column_name, raw_value, reason), empty for a sound row.
+def _checks() -> list[tuple[str, str, Column]]:
+    """Each cell that can offend, with the reason and the condition.
 
     A temperature offends if it has text but no number, and a date if it is well-formed but no day
     of the calendar. Anything else that cannot be read is merely missing.
     """
-    checks = [
+    temperatures = [
         (cell, "not_a_number", (F.col(cell) != "") & parsing.temperature(cell).isNull())
         for cell in ("high_raw", "low_raw")
     ]
     impossible = parsing.observation_date("date_raw").isNull() & parsing.weekday("date_raw").isNotNull()
-    checks.append(("date_raw", "impossible_date", impossible))
-    findings = [
-        F.when(offends, F.expr(f"struct('{cell}' AS column_name, {cell} AS raw_value, '{reason}' AS reason)"))
-        for cell, reason, offends in checks
-    ]
-    return raw.withColumn("offences", F.array_compact(F.array(*findings)))
+    return [*temperatures, ("date_raw", "impossible_date", impossible)]
+
+
+def with_verdict(raw: DataFrame) -> DataFrame:
+    """Add ``verdict``: ``quarantined`` for a row with an offending cell, else ``accepted``."""
+    offends = reduce(or_, (condition for _, _, condition in _checks()))
+    return raw.withColumn("verdict", F.when(offends, "quarantined").otherwise("accepted"))
 
 
 def offences(raw: DataFrame) -> DataFrame:
-    """One row per offending cell, with its ``row_id``."""
-    return with_offences(raw).select("row_id", F.inline("offences"))
+    """One row per offending cell: its ``row_id``, ``column_name``, ``raw_value`` and ``reason``."""
+    findings = [
+        F.when(condition, F.expr(f"struct('{cell}' AS column_name, {cell} AS raw_value, '{reason}' AS reason)"))
+        for cell, reason, condition in _checks()
+    ]
+    return raw.select("row_id", F.inline(F.array_compact(F.array(*findings))))
 
 
 def require_no_offence(found: DataFrame) -> None:

@@ -58,9 +58,7 @@ def strict_validation(
     One pass stores every row, unchanged, under ``validated/verdict=accepted`` or
     ``validated/verdict=quarantined``. With ``settings.strict`` any offence then fails the run.
     """
-    raw = read_observations(spark, data_dir)
-    verdict = F.expr("if(size(offences) = 0, 'accepted', 'quarantined') AS verdict")
-    judged = quality.with_offences(raw).select(*raw.columns, verdict)
+    judged = quality.with_verdict(read_observations(spark, data_dir))
     stored = Warehouse(spark, output_dir).write_table("validated", judged, partition_by="verdict")
     found = quality.offences(stored.where("verdict = 'quarantined'"))
     if settings.strict:

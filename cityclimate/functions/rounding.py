@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 _WHOLE = f"{2**52}D"
 
 
-def _unscaled(value: str, units: str, scale: int) -> Column:
-    """``units / scale`` without a negative zero, or the value itself if it has no fraction to lose."""
-    return F.expr(f"CASE WHEN abs({value}) < {_WHOLE} THEN ({units}) / {scale} + 0D ELSE {value} END")
+def _rounded(value: str, units: str, scale: int) -> Column:
+    """``units / scale`` without a negative zero, or the value itself if it has no fraction to lose.
+
+    ``units`` refers to the value as ``v``. Binding it with ``transform`` computes it once, and keeps
+    a row of many rounded figures from becoming one generated method too long for the JVM to compile.
+    """
+    return F.expr(f"transform(array({value}), v -> if(abs(v) < {_WHOLE}, {units} / {scale} + 0D, v))[0]")
 
 
 def round_scaled(value: str, places: int) -> Column:
     """Scale the double, round it and scale it back, so that 0.025 gives 0.02."""
     scale = 10**places
-    return _unscaled(value, f"rint(({value}) * {scale})", scale)
+    return _rounded(value, f"rint(v * {scale})", scale)
 
 
 def round_exact(value: str, places: int) -> Column:
@@ -30,11 +34,9 @@ def round_exact(value: str, places: int) -> Column:
     half the true product lies.
     """
     scale = 10**places
-    scaled = f"(({value}) * {scale})"
-    head = f"double(float({value}))"
-    lost = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
-    nudge = f"CASE WHEN abs({scaled}) % 1 = 0.5D THEN signum({lost}) / 2 ELSE 0D END"
-    return _unscaled(value, f"rint({scaled} + {nudge})", scale)
+    lost = f"(double(float(v)) * {scale} - v * {scale}) + (v - double(float(v))) * {scale}"
+    nudge = f"if(abs(v * {scale}) % 1 = 0.5D, signum({lost}) / 2, 0D)"
+    return _rounded(value, f"rint(v * {scale} + {nudge})", scale)
 
 
 def steady_mean(total: str, count: str) -> Column:

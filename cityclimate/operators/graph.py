@@ -51,7 +51,8 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
     # On a single bigint, xxhash64 with a fixed seed is one-to-one.
     hashes = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab")
-    stars = both_ways(edges).hint("rebalance", "a").select("a", "b", *hashes)
+    # Sorting makes a task that is run again cut the same chunks, so that its results still fit together.
+    stars = both_ways(edges).hint("rebalance", "a").sortWithinPartitions("a", "b").select("a", "b", *hashes)
     return stars.mapInArrow(unite, "node bigint, root bigint")
 
 

@@ -1,8 +1,12 @@
-"""Chart datasets from the daily table, keyed by city. Repeated rows count, and no province is needed."""
+"""Chart datasets from the daily table, keyed by city. Repeated rows count, and no province is needed.
+
+Given ``coordinates``, a function takes parsed observations in place of ``daily``; see ``totals_by_city``.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityclimate.cleaning.daily import totals_by_city
 from cityclimate.functions.comfort import comfort_score, count_comfortable, is_comfortable, midpoint
 from cityclimate.functions.dates import year_month
 from cityclimate.functions.parsing import air_quality
@@ -24,32 +28,37 @@ def aqi_timeline(daily: DataFrame) -> DataFrame:
     return where_known(daily, "date").select("city", "date", air_quality("aqi_raw").alias("aqi"))
 
 
-def comfort_calendar(daily: DataFrame) -> DataFrame:
+def comfort_calendar(daily: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
     """The mean comfort score of each day of the year, as rows of months and columns ``d1`` to ``d31``.
 
     Each task lays out its own rows before the shuffle, which then carries months instead of days.
     """
-    days = where_known(daily, "date").select(
-        "city", F.month("date").alias("month"), F.dayofmonth("date").alias("day"), comfort_score().alias("score")
+    days = where_known(daily, "date").withColumns(
+        {"month": F.month("date"), "day": F.dayofmonth("date"), "score": comfort_score()}
     )
-    cells = (F.expr(f"avg(score) FILTER (WHERE day = {day}) AS d{day}") for day in DAYS_OF_MONTH)
-    return where_known(days, "score").groupBy("city", "month").agg(*cells)
+    cells = {
+        f"{part}{day}": F.expr(f"{part}(score) FILTER (WHERE day = {day})")
+        for day in DAYS_OF_MONTH
+        for part in ("sum", "count")
+    }
+    months = totals_by_city(where_known(days, "score"), ["month"], cells, coordinates)
+    return months.selectExpr("city", "month", *(f"try_divide(sum{n}, count{n}) AS d{n}" for n in DAYS_OF_MONTH))
 
 
-def wind_rose(daily: DataFrame) -> DataFrame:
+def wind_rose(daily: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
     """The days per exact wind direction, spaced evenly around a circle by rank, not by bearing."""
-    winds = where_known(daily.selectExpr("city", "wind_dir AS direction"), "direction")
-    counts = winds.groupBy("city", "direction").agg(F.count("*").alias("days"))
+    winds = where_known(daily.withColumnRenamed("wind_dir", "direction"), "direction")
+    counts = totals_by_city(winds, ["direction"], {"days": F.count("*")}, coordinates)
     city = Window.partitionBy("city")
     ranked = counts.withColumn("rank", F.row_number().over(city.orderBy(F.desc("days"), "direction")))
     return ranked.withColumn("angle", F.expr("2 * pi() * (rank - 1)") / F.count("*").over(city))
 
 
-def comfort_by_month(daily: DataFrame) -> DataFrame:
+def comfort_by_month(daily: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
     """The comfortable days of each month that has any."""
-    months = where_known(daily, "date").groupBy("city", F.trunc("date", "month").alias("month"))
-    counted = months.agg(count_comfortable().alias("days")).where("days > 0")
-    return counted.select("city", year_month("month").alias("year_month"), "days")
+    days = where_known(daily, "date").withColumn("month", F.trunc("date", "month"))
+    months = totals_by_city(days, ["month"], {"days": count_comfortable()}, coordinates)
+    return months.where("days > 0").select("city", year_month("month").alias("year_month"), "days")
 
 
 def temperature_means(daily: DataFrame) -> DataFrame:

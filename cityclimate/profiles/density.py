@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityclimate.cleaning.daily import totals_by_city
 from cityclimate.storage.scratch import checkpoint
 
 POINTS = 200
@@ -38,10 +39,11 @@ def _kernel_sums():
     return kernel_sums
 
 
-def _shards(daily: DataFrame) -> DataFrame:
+def _shards(daily: DataFrame, coordinates: DataFrame | None) -> DataFrame:
     """Each curve's distinct values with their number of ``copies``, as one list per shard."""
-    readings = daily.selectExpr("city", "stack(2, 'high', temp_high, 'low', temp_low) AS (measure, value)")
-    counts = readings.where("value IS NOT NULL").groupBy(*_CURVE, "value").agg(F.count("*").alias("copies"))
+    readings = daily.selectExpr("*", "stack(2, 'high', temp_high, 'low', temp_low) AS (measure, value)")
+    known = readings.where("value IS NOT NULL")
+    counts = totals_by_city(known, ["measure", "value"], {"copies": F.count("*")}, coordinates)
     shard = F.expr(f"if(abs(value) < 100 AND rint(value * 10) / 10 = value, -1, pmod(hash(value), {FINE_SHARDS}))")
     return counts.groupBy(*_CURVE, shard.alias("shard")).agg(
         F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("kernels"),
@@ -71,14 +73,14 @@ def _grids(shards: DataFrame) -> DataFrame:
     )
 
 
-def temperature_density(daily: DataFrame) -> DataFrame:
+def temperature_density(daily: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
     """``POINTS`` rows per city and measure that has at least two distinct values.
 
     Equal readings are counted first, so the work per curve depends on its distinct values and not
     on its rows. Those values are split into shards whose partial curves are added up, so a city
-    with very many of them is still shared between tasks.
+    with very many of them is still shared between tasks. See ``totals_by_city`` for ``coordinates``.
     """
-    shards = checkpoint(_shards(daily))
+    shards = checkpoint(_shards(daily, coordinates))
     placed = shards.join(_grids(shards), [*_CURVE, "shard"])
     partial = placed.withColumn("sums", _kernel_sums()("kernels.value", "kernels.copies", "start", "step", "h"))
     curves = partial.groupBy(*_CURVE).agg(

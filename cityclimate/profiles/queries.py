@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityclimate.cleaning.queries import read_daily
+from cityclimate.cleaning.lookups import read_coordinates
+from cityclimate.cleaning.observations import parse
+from cityclimate.cleaning.queries import read_daily, read_observations
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.plans.queries import warehouse_with_daily
 from cityclimate.profiles import charts, density, profile
 
 
+def _unjoined(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> tuple[DataFrame, DataFrame]:
+    """An archive's parsed observations and its coordinates, for charts that count before they join."""
+    return parse(read_observations(spark, data_dir), settings), read_coordinates(spark, data_dir)
+
+
 def temperature_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's daily highs and lows, with the comfortable days marked."""
     return charts.temperature_band(read_daily(spark, data_dir, settings))
@@ -15,22 +22,22 @@ def temperature_band(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def comfort_calendar(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's comfort scores as a month-by-day calendar."""
-    return charts.comfort_calendar(read_daily(spark, data_dir, settings))
+    return charts.comfort_calendar(*_unjoined(spark, data_dir, settings))
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's days per wind direction, placed around a circle."""
-    return charts.wind_rose(read_daily(spark, data_dir))
+    return charts.wind_rose(*_unjoined(spark, data_dir))
 
 
 def city_comfort_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's comfortable days per month, for its bar chart."""
-    return charts.comfort_by_month(read_daily(spark, data_dir, settings))
+    return charts.comfort_by_month(*_unjoined(spark, data_dir, settings))
 
 
 def temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth distribution of each city's daily highs and of its daily lows."""
-    return density.temperature_density(read_daily(spark, data_dir))
+    return density.temperature_density(*_unjoined(spark, data_dir))
 
 
 def aqi_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

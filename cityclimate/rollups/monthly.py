@@ -89,22 +89,20 @@ def merge_tallies(tallies: DataFrame, *further: Column) -> DataFrame:
 
 def with_figures(tallies: DataFrame) -> DataFrame:
     """Add the published measures, rounded to two decimals, beside the parts of each merged tally."""
-    high, low = steady_mean("high_sum", "high_count"), steady_mean("low_sum", "low_count")
+    means = {f"{name}_mean": steady_mean(f"{name}_sum", f"{name}_count") for name in ("high", "low", "aqi")}
     figures = {
         "lon": round_exact("origin.lon", 2),
         "lat": round_exact("origin.lat", 2),
-        "aqi": round_exact("aqi", 2),
+        "aqi": round_exact("aqi_mean", 2),
         "temp_max": round_scaled("highest", 2),
         "temp_min": round_scaled("lowest", 2),
-        "temp_mean": round_scaled("temp_mean", 2),
+        "temp_mean": round_scaled("(high_mean + low_mean) / 2", 2),
     }
-    unrounded = {"aqi": F.try_divide("aqi_sum", "aqi_count"), "temp_mean": (high + low) / 2}
     for suffix in WIND_DIRECTIONS:
-        frequency, force = f"wind_freq_{suffix}", f"wind_force_{suffix}"
-        unrounded[frequency] = F.expr(f"wind_{suffix}_days / days * 100")
-        unrounded[force] = F.expr(f"coalesce(try_divide(force_{suffix}_sum, force_{suffix}_count), 0D)")
-        figures |= {frequency: round_scaled(frequency, 2), force: round_exact(force, 2)}
-    return tallies.withColumns(unrounded).withColumns(figures)
+        force = f"coalesce(try_divide(force_{suffix}_sum, force_{suffix}_count), 0D)"
+        figures[f"wind_freq_{suffix}"] = round_scaled(f"wind_{suffix}_days / days * 100", 2)
+        figures[f"wind_force_{suffix}"] = round_exact(force, 2)
+    return tallies.withColumns(means).withColumns(figures)
 
 
 def publish(tallies: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def decode_files(delivered: DataFrame) -> DataFrame:
             """CASE encoding WHEN 'utf-8' THEN string(file_bytes)
                              WHEN 'gb18030' THEN decode(file_bytes, 'GB18030') END AS text""",
         )
-    return decoded.withColumn("text", F.expr(r"if(startswith(text, '﻿'), substring(text, 2), text)"))
+    return decoded.withColumn("text", F.expr(r"if(startswith(text, '\ufeff'), substring(text, 2), text)"))
 
 
 def _lines(text: str) -> str:

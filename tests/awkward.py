@@ -8,16 +8,16 @@ from tests.support import observation
 FOLDERS = ["甲", "甲市", "甲县", "甲地区市", "乙县县", "", " 丙 ", '丁,"戊"', "己\n庚", "辛\\'", "#壬", "\U00020000", "～"]
 
 TEMPERATURES = [
-    *("18°", "25°", "25.125°", "17.875", "+2e1°", ".5°", "36.°", "°1°9°", "　 22°  ", "-0°", "37°", "41°"),
+    *("18°", "25°", "25.125°", "17.875", "+2e1°", ".5°", "36.°", "°1°9°", "\u3000 22° \u00a0", "-0°", "37°", "41°"),
     *(None, "", " ", "°", "NaN", "Infinity", "1e999", "0x10", "18d", "１８°", "1 8°", "18\x01", "64°F", "1_0"),
 ]
 WINDS = ["东北风3级", "北风12级转小", "东北东风2级", "西风99999999999级", "南风007级", "东风3-4级", " 东风3级", "微风", "", None]
 INDICES = ["52 良", "151 中度", "150", "300.9", "AQI:301 PM2.5", "-7", "٣", "0", "123456789012", "良", "", None]
-SKIES = ["晴", "晴转晴", " 多云　~ 小雨 ", "~转~", '备注, "引号" \\ 换\n行\r\n尾\r ', "", None]
+SKIES = ["晴", "晴转晴", " 多云\u3000~ 小雨 ", "~转~", '备注, "引号" \\ 换\n行\r\n尾\r ', "", None]
 
 ODD_DATES = [
     *("2024-02-30 周五", "2024-13-01 周一", "0000-01-01 周六 2024-01-01 周一", "2024-5-1 x 周三", "2024-05-01", "2024-05-01 "),
-    *("2024-05-01  ", "于12024-05-02 周四\r尾\n次行", "2024-05-03\n周五", "2024-05-04\x1c周六", "２０２４-05-05 周日", "", None),
+    *("2024-05-01  ", "于12024-05-02\u2003周四\r尾\n次行", "2024-05-03\n周五", "2024-05-04\x1c周六", "２０２４-05-05 周日", "", None),
 ]
 
 POSITIONS = [
@@ -58,7 +58,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     listed += [("古市", "90"), ("历市", "90"), ("远市", "90"), ("恒市", "91"), ("空市", "92"), ("无日市", "90")]
     listed += [("无日市", None), (None, "90")]
     provinces = [("90", "旧省"), ("090", "all"), ("A1", "字母省"), ("0", ""), ("91", '逗,号"省'), ("92", " 省"), (None, "无省")]
-    placed = [("甲", "116.005", "39.995"), ("\t甲　", "0.025", "0.075"), ("甲县", "-0.001", "0.005"), ("", "1", "1")]
+    placed = [("甲", "116.005", "39.995"), ("\t甲\u3000", "0.025", "0.075"), ("甲县", "-0.001", "0.005"), ("", "1", "1")]
     placed += [("恒", "116.0", "40"), ("恒", "116.0", "40"), ("#壬", "116.1", "40"), (None, "2", "2"), ("空", "1e20", "5")]
     placed += [(f"点{index}", lon, lat) for index, (lon, lat) in enumerate(POSITIONS)] + [("无日", "0", "0")]
     return {

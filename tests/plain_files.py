@@ -10,7 +10,7 @@ HEADER = ",".join(RAW_HEADERS.values())
 def decode(data: bytes) -> tuple[str | None, str | None]:
     for encoding in ("utf-8", "gb18030"):
         try:
-            return encoding, data.decode(encoding).removeprefix("﻿")
+            return encoding, data.decode(encoding).removeprefix("\ufeff")
         except UnicodeDecodeError:
             continue
     return None, None

@@ -71,6 +71,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in an order that does not depend on the last digits of a double."""
 
@@ -78,8 +82,7 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
         blunted = (float(f"{cell:.8g}") if isinstance(cell, float) else cell for cell in row)
         return [(cell is not None, cell) for cell in blunted]
 
-    data = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return sorted(zip(*(column.to_pylist() for column in data.columns)), key=order)
+    return sorted(zip(*(column.to_pylist() for column in _as_arrow(rows).columns)), key=order)
 
 
 def assert_rows_close(actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-12) -> None:
@@ -93,10 +96,9 @@ def assert_rows_close(actual: Sequence[tuple], expected: Sequence[tuple], tolera
             assert a == b or close, f"{a!r} != {b!r}\nfound    {found}\nexpected {wanted}"
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree; the order of the rows does not matter."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _as_arrow(actual), _as_arrow(expected)
     assert found.schema.names == wanted.schema.names, f"{found.schema.names} != {wanted.schema.names}"
     assert found.schema.types == wanted.schema.types, f"{found.schema.types} != {wanted.schema.types}"
     assert_rows_close(tuples(found), tuples(wanted))

@@ -17,20 +17,20 @@ CASES = {
     parsing.city_name: {"甲": "甲市", "甲市": "甲市", "甲县": "甲市", "甲地区": "甲市", "甲县市": "甲市", "甲州": "甲州市", "甲县县": "甲县市"},
     parsing.observation_date: {
         "2024-02-29 周四": date(2024, 2, 29),
-        " 2024-02-29　周四": date(2024, 2, 29),
+        " 2024-02-29\u3000周四": date(2024, 2, 29),
         "2024-02-29": None,
         "2023-02-29 周三": None,
         "2024-2-9 x 周五": None,
         "0000-01-01 周六": None,
     },
     parsing.weekday: {"2024-02-29 周四": "周四", "2023-02-29\t 星期三 ": "星期三 ", "2024-02-29": None},
-    parsing.temperature: {"-3°": -3.0, "18.5°": 18.5, " +1.8e1°　": 18.0, "18℃": None, "NaN°": None, "1e999": None},
+    parsing.temperature: {"-3°": -3.0, "18.5°": 18.5, " +1.8e1°\u3000": 18.0, "18℃": None, "NaN°": None, "1e999": None},
     parsing.wind_direction: {"东北风3级": "东北", "北风10级转小": "北", "微风": None, "东风3-4级": None, "转东风3级": None},
     parsing.wind_force: {"东北风3级": 3, "北风10级转小": 10, "北风99999999999级": None, "东风3-4级": None},
     parsing.air_quality: {"52 良": 52.0, "12.7": 12.0, "AQI:52 PM2.5": 52.0, "-": None},
-    parsing.number: {" 116.40 ": 116.4, "116°24′": None, "116,4": None, "116.4E": None, "NaN": None, "1f": None},
-    parsing.strip: {"　\t甲 乙 \n": "甲 乙", " ": ""},
-    parsing.sky_conditions: {"多云~小雨": ["多云", "小雨"], " 晴 转　晴": ["晴"], "~": []},
+    parsing.number: {" 116.40\u00a0": 116.4, "116°24′": None, "116,4": None, "116.4E": None, "NaN": None, "1f": None},
+    parsing.strip: {"\u3000\t甲 乙\u00a0\n": "甲 乙", " ": ""},
+    parsing.sky_conditions: {"多云~小雨": ["多云", "小雨"], " 晴 转\u3000晴": ["晴"], "~": []},
     parsing.canonical_code: {"007": "7", "000": "0", "0A": "0A", "100": "100", "07\n": "07\n"},
     comfort.comfort_score: {"较冷": 2, "较热": 3, "舒适": 5, "Unknown": None},
     dates.month_label: {"2023-12": "2023年12月"},

@@ -68,7 +68,7 @@ def test_sample_lookups_load_in_line_order(spark, query, name):
 def test_each_file_gets_its_status(spark):
     files = {
         "甲/bom.csv": ("loaded", GOOD.encode("utf-8-sig")),
-        "甲/gb.csv": ("loaded", f"﻿{GOOD}\U00020000�".encode("gb18030")),
+        "甲/gb.csv": ("loaded", f"\ufeff{GOOD}\U00020000\ufffd".encode("gb18030")),
         "甲/header.csv": ("loaded", HEADER.encode()),
         "甲/long.csv": ("loaded", f'{HEADER}\n,,,"{"雨,""\n" * 100_000}"'.encode()),
         "甲/twice.csv": ("loaded", "日期,日期\n先,后\n\n\"\"".encode()),
