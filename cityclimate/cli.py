@@ -12,7 +12,7 @@ from cityclimate.config import Settings
 from cityclimate.errors import InvalidInput, MissingInput
 from cityclimate.plans import refresh
 from cityclimate.profiles import profile
-from cityclimate.reports import dashboard
+from cityclimate.reports import dashboard, maps
 from cityclimate.schemas import TABLES
 from cityclimate.session import build_session
 from cityclimate.storage import csv_tables, files
@@ -46,8 +46,12 @@ def _profile(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace
 
 def _dashboard(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> None:
     """Store the dashboard's four JSON payloads, from a finished refresh."""
-    files.require(warehouse.spark, args.regions, "table of map regions")
-    dashboard.write_payloads(warehouse, warehouse.spark.read.parquet(args.regions), settings)
+    if args.regions is None:
+        regions = maps.china_regions(warehouse.spark)
+    else:
+        files.require(warehouse.spark, args.regions, "table of map regions")
+        regions = warehouse.spark.read.parquet(args.regions)
+    dashboard.write_payloads(warehouse, regions, settings)
 
 
 def _export(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace) -> None:
@@ -98,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     command("resume", _resume)
     command("stage", _stage).add_argument("name", choices=refresh.DERIVED_STAGES)
     command("profile", _profile).add_argument("--city", help="a stored city name, ending in 市")
-    command("dashboard", _dashboard).add_argument("--regions", required=True, help="Parquet: region_no, province")
+    command("dashboard", _dashboard).add_argument("--regions", help="a Parquet table; default: the map of China")
     command("export", _export).add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
     command("locate", _locate).add_argument("name", help="such as yearly or dashboard/map_data")
     query = command("query", _query)

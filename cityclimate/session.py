@@ -4,31 +4,36 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+# The settings that have to be in place when Spark starts.
+STARTUP_OPTIONS = {
     "spark.app.name": "cityclimate",
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Raw rows compress to a few bytes each, so even a small file is worth splitting among the cores.
-    "spark.sql.files.openCostInBytes": "256k",
     # One application has one user, so its sessions and streams may share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Raw rows compress to a few bytes each, so even a small file is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The jobs also run on any session that the caller has built."""
-    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(options or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.config(map={**STARTUP_OPTIONS, **(options or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -26,25 +26,25 @@ _QUOTES_CLOSED = rf"\A(?:{_CELL}(?:,|\r?\n))*+{_CELL}\z"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 
+def relative_to(found: DataFrame, root: str) -> DataFrame:
+    """The rows of a ``binaryFile`` scan as ``file_path``, below ``root``, and ``file_bytes``."""
+    prefix = files.qualified(found.sparkSession, root).rstrip("/") + "/"
+    return found.selectExpr(f"substring(path, {len(prefix) + 1}) AS file_path", "content AS file_bytes")
+
+
 def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as ``file_path`` (relative), ``file_bytes`` and ``modified_at``.
+    """The files below ``root``, at any depth, as ``file_path`` and ``file_bytes``.
 
     As in any Spark scan, files of no length and names that start with ``.`` or ``_`` are unseen.
     """
     files.require_tree(spark, root, "folder")
-    prefix = files.qualified(spark, root).rstrip("/") + "/"
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return found.selectExpr(
-        f"substring(path, {len(prefix) + 1}) AS file_path",
-        "content AS file_bytes",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-    )
+    return relative_to(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
 
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """The files of a folder tree, or of a table of files if the location ends in ``.parquet``."""
     if not location.rstrip("/").endswith(".parquet"):
-        return read_folder_tree(spark, location).select("file_path", "file_bytes")
+        return read_folder_tree(spark, location)
     files.require(spark, location, "table of files")
     return spark.read.parquet(location).select("file_path", "file_bytes")
 

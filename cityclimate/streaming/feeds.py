@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from cityclimate.sources.archive import SCHEMAS, read_table, table_path
+from cityclimate.sources.text_files import relative_to
+from cityclimate.storage import files
 from cityclimate.storage.warehouse import Warehouse
 
 
@@ -13,6 +15,14 @@ def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def follow_tree(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The station files that land in a tree of city folders, as a stream for ``FileIngest``."""
+    files.require_tree(spark, root, "folder of cities")
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    arriving = reader.load(root, "binaryFile", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return relative_to(arriving, root)
+
+
 def replay_table(data_dir: str, table: str, staging: Warehouse, batches: int = 3) -> DataFrame:
     """An archive table as a stream of about ``batches`` batches, to backfill a live job.
 

@@ -146,13 +146,16 @@ def test_a_city_must_be_named_as_it_is_stored(copy, capsys):
     assert "no observations of '澜栖'" in capsys.readouterr().err
 
 
-def test_dashboard_payloads(sample, copy):
-    assert main(["dashboard", "--regions", table_path(sample, "map_regions"), "--output", str(copy)]) == 0
+@pytest.mark.parametrize("own_regions", [True, False])
+def test_dashboard_payloads(sample, copy, own_regions):
+    regions = ["--regions", table_path(sample, "map_regions")] if own_regions else []
+    assert main(["dashboard", *regions, "--output", str(copy)]) == 0
     report, layers = document(copy / "statistics"), document(copy / "dashboard/map_data")
     assert document(copy / "dashboard/chart_data") == {key: report[key] for key in statistics.CHART_KEYS}
     assert document(copy / "dashboard/statistics") == {key: report[key] for key in statistics.HEADLINE_KEYS}
     assert layers["comfort_cities"] == document(copy / "points")
     assert [len(regions) for regions in layers["province_data"].values()] == [35] * 12
+    assert (layers["province_data"]["1"][0]["name"] == "北京市") != own_regions
     aligned = zip(*document(copy / "dashboard/top_comfort_cities").values())
     assert list(aligned) == [tuple(leader.values()) for leader in report["yearly_top_cities"]]
 

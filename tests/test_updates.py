@@ -15,10 +15,10 @@ from cityclimate.sources.queries import load_weather_files
 from cityclimate.storage.upserts import UpsertTable
 from cityclimate.streaming.air_quality import PollutionAlerts, WeeklyAirQuality
 from cityclimate.streaming.boards import CurrentConditions, MonthlyLeaders
-from cityclimate.streaming.feeds import follow_folder
+from cityclimate.streaming.feeds import follow_folder, follow_tree
 from cityclimate.streaming.ingest import DistinctObservations, FileIngest, city_coverage
 from cityclimate.streaming.queries import stream_file_ingest
-from tests.support import arrow_table, assert_same_table, frame, observation, table, tuples, write_archive
+from tests.support import arrow_table, assert_same_table, frame, observation, table, tuples, write_archive, write_tree
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +139,20 @@ def test_streamed_files_equal_loaded_files_and_count_once(spark, tmp_path):
     for _ in range(2):
         assert_same_table(stream_file_ingest(spark, data_dir, output), expected)
     assert tuples(FileIngest(spark, f"{output}/file_ingest").rejects.read()) == [("乙/b.csv", "undecodable")]
+
+
+def test_a_real_tree_is_followed_as_files_land(spark, tmp_path):
+    for month in (5, 6):
+        landed = {f"甲 县+/{month}.csv": f"日期,最低温\n2024-0{month}-01 周三,20°".encode("gb18030")}
+        feed = follow_tree(spark, write_tree(tmp_path / "cities", landed))
+        ingested = FileIngest(spark, str(tmp_path / "job")).catch_up(feed)
+    assert tuples(city_coverage(ingested)) == [("甲 县+市", 2, 2, 2, may(1), date(2024, 6, 1))]
+
+
+def test_many_updates_are_compacted_by_themselves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cityclimate.storage.upserts.COMPACT_AFTER", 3)
+    stored = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"])
+    for value in range(3):
+        stored.apply(spark.sql(f"SELECT {value % 2} AS key, {value} AS value"))
+    assert tuples(stored.read()) == [(0, 2), (1, 1)]
+    assert all("snapshot" in path for path in stored.read().inputFiles())
