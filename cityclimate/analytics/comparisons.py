@@ -16,6 +16,10 @@ from cityclimate.operators.reshape import stack
 from cityclimate.operators.skew import join_lookup
 from cityclimate.storage.scratch import checkpoint, materialize
 
+# Sums this large come from garbled cells. They are pooled apart, because taking one back out of
+# a province's total would take the digits of all the other cities with it.
+_HUGE_SUM = 10**9
+
 
 def against_province(days: DataFrame, provinces: DataFrame, first_date: str, last_date: str) -> DataFrame:
     """Each city beside the pooled other cities of its province, between two dates, both included.
@@ -27,8 +31,13 @@ def against_province(days: DataFrame, provinces: DataFrame, first_date: str, las
     own = in_range.groupBy("city").agg(
         F.count("*").alias("days"), count_comfortable().alias("comfort_days"), *sums_and_counts("temp_low", "aqi")
     )
-    cities = checkpoint(within_provinces(own, provinces))
-    parts = ["temp_low_sum", "temp_low_count", "aqi_sum", "aqi_count"]
+    sized = {
+        f"{measure}_{size}": F.expr(f"if(abs({measure}_sum) {test} {_HUGE_SUM}, {measure}_sum, 0D)")
+        for measure in ("temp_low", "aqi")
+        for size, test in (("usual", "<"), ("huge", ">="))
+    }
+    cities = checkpoint(within_provinces(own, provinces).withColumns(sized))
+    parts = [*sized, "temp_low_count", "aqi_count"]
     tiers = cities.groupBy("province", "comfort_days").agg(
         F.count("*").alias("tied"), *(F.sum(part).alias(part) for part in parts)
     )
@@ -42,7 +51,8 @@ def against_province(days: DataFrame, provinces: DataFrame, first_date: str, las
     )
 
     def peer_mean(measure: str) -> str:
-        return f"try_divide(all_{measure}_sum - coalesce({measure}_sum, 0), all_{measure}_count - {measure}_count)"
+        usual, huge, count = (f"(all_{measure}_{part} - {measure}_{part})" for part in ("usual", "huge", "count"))
+        return f"try_divide({usual} + {huge}, {count})"
 
     ranked = join_lookup(cities, materialize(standings), ["province", "comfort_days"], spread_by="city")
     return ranked.selectExpr(

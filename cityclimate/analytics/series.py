@@ -124,7 +124,7 @@ def anomalies(days: DataFrame, reach: int = 15, min_context: int = 10, z_limit:
     others = unpacked.where("index + 1 != array_position(nearby, value)")
     contexts = others.groupBy("city", "date", "measure", "value").agg(
         F.avg("other").alias("expected"),
-        F.expr("try_divide(value - avg(other), stddev_samp(other)) AS z"),
+        F.expr("nanvl(try_divide(value - avg(other), stddev_samp(other)), NULL) AS z"),
         F.expr(f"count(*) >= {min_context} AND min(other) < max(other) AS telling"),
     )
     return contexts.where(F.col("telling") & (F.abs("z") > z_limit + _ROUNDING_NOISE)).drop("telling")

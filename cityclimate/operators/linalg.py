@@ -42,6 +42,8 @@ def gram_matrix(cells: DataFrame, row: str, column: str, value: str, labels: lis
     rows = cells.groupBy(row).agg(F.collect_list(F.struct(index.alias("index"), value)).alias("cells"))
     partial = rows.select("cells.index", f"cells.{value}").mapInArrow(multiply, "i bigint, j bigint, product double")
     i, j, products = (part.to_numpy() for part in partial.groupBy("i", "j").sum("product").toArrow().columns)
+    if not np.isfinite(products).all():
+        raise InvalidInput(f"some values of {value} are too large to be multiplied")
     gram = np.zeros((width, width))
     gram[i, j] = products
     return gram
