@@ -7,8 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cityclimate.llm.arrays import offsets_of
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,8 +30,12 @@ class Words:
 
     def without_empty(self) -> "Words":
         """Only the words that are not the empty string."""
-        kept = self.is_written()
-        return Words(self.vocabulary, self.ids[kept], offsets_of(kept)[self.offsets])
+        empty = pc.index(self.vocabulary, "").as_py()
+        if empty < 0:
+            return self
+        ids, dropped = self.ids[self.ids != empty], np.flatnonzero(self.ids == empty)
+        vocabulary = pa.concat_arrays([self.vocabulary[:empty], self.vocabulary[empty + 1 :]])
+        return Words(vocabulary, ids - (ids > empty), self.offsets - np.searchsorted(dropped, self.offsets))
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -10,7 +10,7 @@ SYLLABLES = ("ka", "lo", "mi", "tur", "sen", "bé", "vo", "ña", "pli", "dor", "
 
 def prose(seed: int, words: int, syllables=SYLLABLES) -> str:
     """Invented words, the same for the same seed."""
-    rng = random.Random(seed)
+    rng = random.Random(str(seed))
     return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 4))) for _ in range(words))
 
 
