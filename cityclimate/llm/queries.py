@@ -1,19 +1,35 @@
 """The corpus jobs on a folder of the Parquet tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityclimate.llm import jaccard_join, mixing, packing
+from cityclimate.llm import jaccard_join, language, mixing, packing, quality, toxicity, vector_search
+from cityclimate.llm.examples import labelled_texts
+from cityclimate.llm.extraction import extract_main_text
 from cityclimate.llm.suffix_dedup import remove_repeats
-from cityclimate.llm.tasks import text_of
+from cityclimate.llm.tasks import stored, text_of
 from cityclimate.llm.tokens import tokenizer_file
 
+# The classifiers look at the texts of at most this many labelled documents.
+MAX_LABELS = 30_000
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One table of the folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def _in_fold(remainder: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def standard_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """A model from the documents labelled ``toxic`` and all documents. The other labels only give the prior."""
+    reviewed = stored(labelled_texts(docs, labels, "toxic", MAX_LABELS).distinct())
+    prior = reviewed.agg(F.avg("toxic")).first()[0] or 0.0
+    return toxicity.fit_toxicity(reviewed.where("toxic = 1"), docs, prior)
+
+
 def standard_targets(docs: DataFrame) -> DataFrame:
     """The standard mix: sources weigh 5, 2 and 1 in turn and share 150% of all words, none more than twice its own."""
     weighted = mixing.weigh_in_turn(mixing.source_sizes(docs), (5, 2, 1))
@@ -37,6 +53,41 @@ def standard_sequences(docs: DataFrame) -> DataFrame:
     )
 
 
+def main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic. A fifth of them is held out from learning."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(0, 5)
+    model = standard_toxicity(docs.where(~held_out), read_corpus(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality. A third of them is held out from learning."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(1, 3)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    model = quality.fit_quality(labelled_texts(docs, labels, "quality", MAX_LABELS))
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, and how many stretches of one language it has. A quarter is held out."""
+    docs, held_out = read_corpus(spark, data_dir), _in_fold(2, 4)
+    identified = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    segments = F.size("segments").alias("n_segments")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", segments)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings nearest to each one whose id is divisible by 50, from an index of all."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    return vector_search.search_index(vector_search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside the target of its source."""
     docs = read_corpus(spark, data_dir)
