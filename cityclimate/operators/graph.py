@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityclimate.operators.reshape import stack
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.skew import Salting
+from cityclimate.storage.scratch import checkpoint, materialize
 
 # A task unites at most this many Arrow batches of edges at a time.
 BATCHES_PER_CHUNK = 200
 
-# A search frontier of at most this many nodes is broadcast.
-SMALL_FRONTIER = 100_000
+# A search advances by two hops in its first job, and by twice as many in each further one, up to this many.
+MAX_HOPS_PER_JOB = 8
+
+# The results of this many jobs are gathered into one table, so that the final plan stays small.
+_LEVELS_PER_TABLE = 16
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -82,22 +86,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """For each other node that can reach one of the ``node`` in ``sources``: which, and in how many hops.
 
-    Of equally near sources the smallest wins. The search widens by one hop per step, over only
-    those edges that lead to a node without a source.
+    Of equally near sources the smallest wins. Each job widens the search by several hops, over only
+    those edges that lead to a node not reached yet. The edges of a hub are spread over all tasks.
     """
-    arrivals = both_ways(edges).selectExpr("a AS via", "b AS node").join(sources, "node", "left_anti")
-    open_edges = checkpoint(arrivals)
-    frontier = sources.selectExpr("node", "node AS source", "0 AS hops")
-    reached, recent = [], []
-    while True:
-        offers = open_edges.join(frontier.withColumnRenamed("node", "via"), "via")
-        # A neighbour of the frontier can only have been reached in one of the last two steps.
-        for level in recent:
-            offers = offers.join(level, "node", "left_anti")
-        level = checkpoint(offers.groupBy("node").agg(F.min("source").alias("source"), F.expr("min(hops) + 1 AS hops")))
-        reached.append(level)
-        size = level.count()
-        if not size:
-            return stack(reached)
-        frontier = F.broadcast(level) if size <= SMALL_FRONTIER else level
-        recent = [frontier, *recent[:1]]
+    arrivals = materialize(both_ways(edges).selectExpr("a AS via", "b AS node", "1 AS length"))
+    hubs = Salting(arrivals, "via")
+    # An edge of no length from each node to itself carries what the node has found into the next hop.
+    open_edges = arrivals.union(arrivals.selectExpr("node", "node", "0").distinct())
+    level = sources.selectExpr("node", "node AS source", "0 AS hops")
+    reached, depth, stride = [level.limit(0)], 0, 2
+    while not (frontier := level.where(f"hops = {depth}")).isEmpty():
+        open_edges = materialize(hubs.join(open_edges, level.select("node"), ["node"], "left_anti", spread_by="via"))
+        for _ in range(stride):
+            offers = hubs.join(open_edges, frontier.withColumnRenamed("node", "via"), ["via"], "inner", spread_by="node")
+            best = offers.groupBy("node").agg(F.expr("min(struct(hops + length AS hops, source)) AS best"))
+            frontier = best.select("node", "best.source", "best.hops")
+        level = materialize(frontier)
+        reached = [*reached, level] if len(reached) < _LEVELS_PER_TABLE else [materialize(stack(reached)), level]
+        depth, stride = depth + stride, min(2 * stride, MAX_HOPS_PER_JOB)
+    return stack(reached)

@@ -9,22 +9,17 @@ from pyspark.sql import functions as F
 
 from cityclimate.errors import InvalidInput
 
-# The most columns that a matrix may have: its square is held in memory.
-MAX_COLUMNS = 4096
-
 
 def column_labels(cells: DataFrame, column: str) -> list[str]:
-    """The sorted distinct values of ``column``, which must be few enough to be a matrix's columns."""
-    labels = [row[0] for row in cells.select(column).distinct().orderBy(column).take(MAX_COLUMNS + 1)]
-    if len(labels) > MAX_COLUMNS:
-        raise InvalidInput(f"{column} has more than {MAX_COLUMNS} distinct values")
-    return labels
+    """The sorted distinct values of a column that has few by nature, such as months or provinces."""
+    return [row[0] for row in cells.select(column).distinct().orderBy(column).collect()]
 
 
 def gram_matrix(cells: DataFrame, row: str, column: str, value: str, labels: list[str]) -> np.ndarray:
     """``XᵀX`` of a sparse matrix ``X``, given as one record per filled cell, with any number of rows.
 
     ``labels`` orders the columns. Each task multiplies its own rows, and the products are added up.
+    A task and the caller each hold eight bytes for every pair of labels.
     """
     width = len(labels)
 

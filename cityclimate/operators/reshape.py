@@ -7,6 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name like ``name`` that no column of ``rows`` has, in any case of letters."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityclimate.operators.reshape import spare_name
+
 # A key with more rows than this is worth spreading over several tasks.
 HOT_KEY_ROWS = 20_000
 
@@ -46,6 +48,30 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return sum(int(str(size)) for size in sizes) <= limit
 
 
+class Salting:
+    """Joins that deal the rows of hot keys to all tasks, and copy only those keys' partners to meet them.
+
+    The hot values of ``keys`` are counted once, in ``rows``, and then serve any number of joins.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        self._width = len(keys)
+        self._hot = hot_keys(rows.select(F.xxhash64(*keys).alias("key")), "key")
+        self._pieces = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def join(self, rows: DataFrame, partners: DataFrame, on: Sequence[str], how: str, spread_by: str) -> DataFrame:
+        """Join on columns of which the first hold the counted keys. ``spread_by`` has many values per key."""
+        if not self._hot:
+            return rows.join(partners, list(on), how)
+        # A hot key that is not among the largest has less than their share of the rows, so fewer pieces do.
+        unnamed = -(-self._pieces // MAX_HOT_KEYS) if len(self._hot) == MAX_HOT_KEYS else 1
+        is_named = F.xxhash64(*on[: self._width]).isin(self._hot)
+        pieces, salt = F.when(is_named, self._pieces).otherwise(unnamed).cast("bigint"), spare_name(rows, "_salt")
+        dealt = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), pieces))
+        copied = partners.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+        return dealt.join(copied, [*on, salt], how).drop(salt)
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", spread_by: str | None = None
 ) -> DataFrame:
@@ -61,12 +87,6 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    fingerprint = F.xxhash64(*keys)
-    hot = hot_keys(rows.select(fingerprint.alias("key")), "key") if spread_by else []
-    if not hot:
+    if spread_by is None:
         return rows.join(lookup, keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin(hot), SALTS_PER_TASK * tasks).otherwise(1).cast("bigint")
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return Salting(rows, *keys).join(rows, lookup, keys, how, spread_by)

@@ -9,8 +9,8 @@ from cityclimate.operators.filters import where_known
 from cityclimate.operators.graph import nearest_sources
 from cityclimate.operators.nearest import nearest_neighbours
 from cityclimate.operators.reshape import stack
-from cityclimate.operators.skew import join_lookup
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.operators.skew import Salting, join_lookup
+from cityclimate.storage.scratch import checkpoint, materialize
 
 NEIGHBOURS = 3
 
@@ -40,12 +40,14 @@ def disagreeing_lows(days: DataFrame, nearest: DataFrame, limit: float = 8.0) ->
     """The lows more than ``limit`` degrees from the median of at least two neighbours on that date.
 
     ``days`` has one row per city and date. A city's month travels to its neighbours as one row,
-    so the joins move a thirtieth as many rows as there are days.
+    so the joins move a thirtieth as many rows as there are days. The many cities that may share one
+    neighbour, because they lie at one position, are spread over all tasks.
     """
     readings = days.where("temp_low IS NOT NULL").groupBy("city", F.trunc("date", "month").alias("month"))
     months = checkpoint(readings.agg(F.map_from_entries(F.collect_list(F.struct("date", "temp_low"))).alias("lows")))
     asked = join_lookup(months.select("city", "month"), nearest, "city", "inner")
-    shown = asked.join(months.withColumnRenamed("city", "neighbour").hint("merge"), ["neighbour", "month"])
+    offered = months.withColumnRenamed("city", "neighbour").hint("merge")
+    shown = Salting(nearest, "neighbour").join(asked, offered, ["neighbour", "month"], "inner", spread_by="city")
     views = stack([months.withColumnRenamed("lows", "own"), shown.select("city", "month", "lows")])
     gathered = views.groupBy("city", "month").agg(
         F.first("own", ignorenulls=True).alias("own"), F.collect_list("lows").alias("around")
@@ -66,9 +68,8 @@ def disagreeing_lows(days: DataFrame, nearest: DataFrame, limit: float = 8.0) ->
 
 def suggest_provinces(observed: DataFrame, provinces: DataFrame, nearest: DataFrame) -> DataFrame:
     """For each ``observed`` city without a province, that of the place the fewest links away."""
-    known = checkpoint(provinces.where("province IS NOT NULL"))
+    known = materialize(provinces.where("province IS NOT NULL"))
     found = nearest_sources(links(nearest), known.selectExpr("city AS node"))
-    suggestions = found.join(known.withColumnRenamed("city", "source"), "source").selectExpr(
-        "node AS city", "province AS suggested_province", "source AS source_city", "hops"
-    )
+    named = join_lookup(found, known.withColumnRenamed("city", "source"), "source", "inner", spread_by="node")
+    suggestions = named.selectExpr("node AS city", "province AS suggested_province", "source AS source_city", "hops")
     return observed.join(known, "city", "left_anti").join(suggestions, "city", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cityclimate.analytics.series import run_number
 from cityclimate.functions.comfort import is_comfortable_month
 from cityclimate.operators.graph import connected_components
-from cityclimate.operators.skew import join_lookup
+from cityclimate.operators.skew import Salting, join_lookup
 from cityclimate.storage.scratch import checkpoint, materialize
 
 
@@ -16,10 +16,11 @@ def _as_nodes(rows: DataFrame) -> DataFrame:
 
 
 def _edges(nodes: DataFrame, links: DataFrame, time: str) -> DataFrame:
-    """The nodes of linked cities that share a value of ``time``."""
+    """The nodes of linked cities that share a value of ``time``. The links of a hub are spread over all tasks."""
     here = join_lookup(nodes.selectExpr("city AS a", time, "node"), links, "a", "inner")
     there = nodes.selectExpr("city AS b", time, "node AS other")
-    return here.join(there.hint("merge"), ["b", time]).selectExpr("node AS a", "other AS b")
+    met = Salting(links, "b").join(here, there.hint("merge"), ["b", time], "inner", spread_by="node")
+    return met.selectExpr("node AS a", "other AS b")
 
 
 def comfort_zones(monthly: DataFrame, places: DataFrame, links: DataFrame) -> DataFrame:
