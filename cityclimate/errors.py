@@ -7,3 +7,7 @@ class MissingInput(FileNotFoundError):
 
 class InvalidInput(ValueError):
     """An input is present but cannot be used."""
+
+
+class NothingToLoad(InvalidInput):
+    """None of the delivered station files can be read."""

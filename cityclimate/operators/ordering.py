@@ -16,25 +16,26 @@ Order = Sequence[Column | str]
 _ROWS_PER_PARTITION = 1 << 33
 
 
-def running_index(stored: DataFrame, rows_per_record: str = "1") -> Column:
-    """A gap-free index from 0 for the rows of a checkpoint, in their stored order.
-
-    One count per partition gives each partition its first index. If the index is to be taken
-    after exploding the records, ``rows_per_record`` says how many rows each of them yields.
-    """
-    counts = stored.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({rows_per_record})"))
-    sizes = dict(counts.collect())
-    starts = list(accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0))
-    return F.expr(
-        f"from_json('{json.dumps(starts)}', 'array<bigint>')[spark_partition_id()]"
-        f" + monotonically_increasing_id() % {_ROWS_PER_PARTITION}"
-    )
+def _in_earlier_partitions(stored: DataFrame, value: str) -> Column:
+    """For each row of a checkpoint, the sum of an integer over all partitions before its own."""
+    sums = dict(stored.groupBy(F.spark_partition_id()).agg(F.expr(f"sum({value})")).collect())
+    starts = list(accumulate((sums.get(part, 0) for part in range(max(sums, default=0))), initial=0))
+    return F.expr(f"from_json('{json.dumps(starts)}', 'array<bigint>')[spark_partition_id()]")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str = "id", start: int = 0) -> DataFrame:
     """Put a gap-free number, by ``order``, in front of the columns. The sort is by key ranges."""
     stored = checkpoint(rows.orderBy(*order))
-    return stored.select((running_index(stored) + start).alias(name), "*")
+    index = _in_earlier_partitions(stored, "1") + F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    return stored.select((index + start).alias(name), "*")
+
+
+def running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``value`` over all rows before each in a strict ``order``."""
+    stored = checkpoint(rows.orderBy(*order))
+    ranges = stored.withColumns({"_range": F.spark_partition_id(), name: _in_earlier_partitions(stored, value)})
+    in_range = F.sum(value).over(Window.partitionBy("_range").orderBy(*order)) - F.col(value)
+    return ranges.withColumn(name, F.col(name) + in_range).drop("_range")
 
 
 def number_within(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:

@@ -13,6 +13,8 @@ SCHEMAS = {
     "city_codes": "line_no bigint, city_code string, city_name string, province_code string",
     "province_codes": "line_no bigint, province_code string, province_name string, extra string",
     "city_coords": "sheet_row bigint, city_raw string, lon string, lat string",
+    "city_code_changes": "change_id bigint, city_name string, province_code string, changed_at timestamp_ntz",
+    "city_coord_changes": "change_id bigint, city_raw string, lon string, lat string, changed_at timestamp_ntz",
     "map_regions": "region_no bigint, province string",
     "weather_files": "file_path string, file_bytes binary, modified_at timestamp_ntz",
     "lookup_files": "file_path string, file_bytes binary",

@@ -1,14 +1,15 @@
 """A tree of uniform station files: ``<root>/<city>/*.csv``, all UTF-8 and in one column order.
 
 Such a tree needs no inspection file by file, so Spark's own CSV reader streams through it,
-however large the files are.
+however large the files are. The few names that it would pass over are read separately.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.schemas import RAW_HEADERS
-from cityclimate.session import session_options
+from cityclimate.sources import trees
+from cityclimate.sources.weather_files import STATION_FILE, file_rows, inspect_files
 from cityclimate.storage import files
 from cityclimate.storage.csv_tables import READ_OPTIONS, WRITE_OPTIONS
 
@@ -32,6 +33,26 @@ def write_city_folders(observations: DataFrame, root: str) -> None:
     writer.options(**WRITE_OPTIONS).csv(root)
 
 
+def _scanned_cells(spark: SparkSession, root: str) -> DataFrame:
+    depth = files.qualified(spark, root).rstrip("/").count("/") + 2
+    schema = ", ".join(f"`{title}` string" for title in RAW_HEADERS.values())
+    reader = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    with files.pooled_listing(spark):
+        cells = reader.csv(root).where(f"regexp_count(_metadata.file_path, '/') = {depth}")
+    path = "substring_index(_metadata.file_path, '/', -2)"
+    folder = _unescaped(f"substring_index({path}, '/', 1)")
+    return cells.where(f"{path} NOT RLIKE r'{trees.HIDDEN_FROM_SPARK}'").selectExpr(folder, "*")
+
+
+def _hidden_cells(spark: SparkSession, root: str) -> DataFrame:
+    path = F.col("file_path")
+    hidden = trees.list_tree(spark, root).where(path.rlike(STATION_FILE) & path.rlike(trees.HIDDEN_FROM_SPARK))
+    is_uniform = (F.col("status") == "empty") | (F.col("header") == F.lit(list(RAW_HEADERS.values())))
+    records = F.when(is_uniform, F.col("records")).otherwise(F.raise_error(F.concat(path, F.lit(" is not uniform"))))
+    inspected = inspect_files(trees.read_listed(hidden, root)).withColumn("records", records)
+    return file_rows(inspected).drop("file_path")
+
+
 def read_city_folders(spark: SparkSession, root: str) -> DataFrame:
     """The raw cells of the CSV files one level below ``root``, with the folder as ``city_raw``.
 
@@ -39,15 +60,7 @@ def read_city_folders(spark: SparkSession, root: str) -> DataFrame:
     and files in deeper folders are ignored. A file with another header fails the scan.
     """
     files.require_tree(spark, root, "folder of cities")
-    depth = files.qualified(spark, root).rstrip("/").count("/") + 2
-    schema = ", ".join(f"`{title}` string" for title in RAW_HEADERS.values())
-    reader = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    # Left alone, Spark would start a task for every single folder that it has to list.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with session_options(spark, listing):
-        cells = reader.csv(root).where(f"regexp_count(_metadata.file_path, '/') = {depth}")
-    folder = _unescaped("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-    named = cells.selectExpr(f"{folder} AS folder", "*").toDF("folder", *RAW_HEADERS)
+    named = _scanned_cells(spark, root).union(_hidden_cells(spark, root)).toDF("folder", *RAW_HEADERS)
     city = F.expr(
         f"""CASE WHEN folder = '{_ESCAPED_PREFIX}{_EMPTY_NAME}' THEN ''
                  WHEN startswith(folder, '{_ESCAPED_PREFIX}')

@@ -11,7 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityclimate.operators.skew import join_lookup
 from cityclimate.session import session_options
+from cityclimate.sources import trees
 from cityclimate.storage import files
 
 # Let ``decode`` accept GB18030, and replace bad bytes instead of failing the job.
@@ -26,27 +28,35 @@ _QUOTES_CLOSED = rf"\A(?:{_CELL}(?:,|\r?\n))*+{_CELL}\z"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 
-def relative_to(found: DataFrame, root: str) -> DataFrame:
-    """The rows of a ``binaryFile`` scan as ``file_path``, below ``root``, and ``file_bytes``."""
-    prefix = files.qualified(found.sparkSession, root).rstrip("/") + "/"
-    return found.selectExpr(f"substring(path, {len(prefix) + 1}) AS file_path", "content AS file_bytes")
+def _file_table(spark: SparkSession, location: str) -> DataFrame | None:
+    """The table of files at a location that ends in ``.parquet``. Any other location is a folder tree."""
+    if not location.rstrip("/").endswith(".parquet"):
+        return None
+    files.require(spark, location, "table of files")
+    return spark.read.parquet(location)
 
 
-def read_folder_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root``, at any depth, as ``file_path`` and ``file_bytes``.
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_path`` and ``file_bytes`` of every file in a folder tree or a table of files."""
+    if (table := _file_table(spark, location)) is None:
+        return trees.read_listed(trees.list_tree(spark, location), location)
+    return table.select("file_path", "file_bytes")
 
-    As in any Spark scan, files of no length and names that start with ``.`` or ``_`` are unseen.
-    """
-    files.require_tree(spark, root, "folder")
-    return relative_to(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root), root)
 
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """``file_path`` and ``modified_at`` of the same files, without reading them."""
+    table = _file_table(spark, location)
+    return (trees.list_tree(spark, location) if table is None else table).select("file_path", "modified_at")
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """The files of a folder tree, or of a table of files if the location ends in ``.parquet``."""
-    if not location.rstrip("/").endswith(".parquet"):
-        return read_folder_tree(spark, location)
-    files.require(spark, location, "table of files")
-    return spark.read.parquet(location).select("file_path", "file_bytes")
+
+def fetch_files(listed: DataFrame, location: str) -> DataFrame:
+    """Like ``read_files``, for only some stored rows of ``list_files``."""
+    if (table := _file_table(listed.sparkSession, location)) is None:
+        return trees.read_listed(listed, location)
+    # The bound reaches the scan, which then skips the row groups of older files.
+    since = F.lit(listed.selectExpr("string(min(modified_at))").first()[0]).cast("timestamp_ntz")
+    recent = table.where(F.col("modified_at") >= since).select("file_path", "file_bytes")
+    return join_lookup(recent, listed.select("file_path"), "file_path", "left_semi")
 
 
 def decode_files(delivered: DataFrame) -> DataFrame:
@@ -103,20 +113,23 @@ def csv_records(text: str) -> Column:
     return F.expr(f"transform({_csv_lines(text)}, line -> {cells})")
 
 
-def bind_columns(tables: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def bind_columns(tables: DataFrame, headers: Mapping[str, str], *carried: str) -> DataFrame:
     """One row per record, from files given as ``file_path``, ``header`` and ``records``.
 
     ``headers`` maps each wanted column to its name in the files, where it may stand anywhere.
     An absent column and a missing or empty cell are null. ``line_no`` counts records from 0.
+    The ``carried`` columns of a file are repeated on its rows.
     """
     located = tables.select(
         "file_path",
+        *carried,
         "records",
         *((F.array_position("header", title) - 1).cast("int").alias(name) for name, title in headers.items()),
     )
-    lines = located.select("file_path", *headers, F.posexplode("records").alias("line_no", "cells"))
+    lines = located.select("file_path", *carried, *headers, F.posexplode("records").alias("line_no", "cells"))
     return lines.selectExpr(
         "file_path",
+        *carried,
         "bigint(line_no) AS line_no",
         *(f"nullif(get(cells, {name}), '') AS {name}" for name in headers),
     )

@@ -6,16 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.errors import InvalidInput
-from cityclimate.operators.ordering import running_index
+from cityclimate.errors import NothingToLoad
+from cityclimate.operators.ordering import running_total
+from cityclimate.operators.skew import join_lookup
 from cityclimate.schemas import RAW_HEADERS
 from cityclimate.sources.text_files import bind_columns, csv_records, decode_files
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 STATION_FILE = r"\A[^/]+/[^/]+\.csv\z"
 
+_FOLDER = "substring_index(file_path, '/', 1) AS city_raw"
 _REJECTED = "status NOT IN ('loaded', 'ignored')"
 
 
@@ -67,8 +69,16 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
 
 def file_rows(inspected: DataFrame) -> DataFrame:
     """One row of raw cells per data record, with the folder name as ``city_raw``."""
-    rows = bind_columns(inspected, RAW_HEADERS)
-    return rows.select("file_path", F.substring_index("file_path", "/", 1).alias("city_raw"), *RAW_HEADERS)
+    return bind_columns(inspected, RAW_HEADERS).selectExpr("file_path", _FOLDER, *RAW_HEADERS)
+
+
+def require_loaded(verdicts: DataFrame) -> None:
+    """Raise ``NothingToLoad`` unless some file has the ``status`` loaded, and warn of those that are skipped."""
+    loaded, rejected = verdicts.selectExpr("count_if(status = 'loaded')", f"count_if({_REJECTED})").first()
+    if not loaded:
+        raise NothingToLoad(f"no weather file could be loaded ({rejected} rejected)")
+    if rejected:
+        logger.warning("Skipped %d unreadable weather files and loaded %d", rejected, loaded)
 
 
 @dataclass(frozen=True)
@@ -82,18 +92,16 @@ class Delivery:
 def load_files(delivered: DataFrame) -> Delivery:
     """Read station files into raw rows whose ``id`` runs from 0 by path, then position.
 
-    The files are sorted while they are still bytes, and are split once.
+    Files are split once, where their bytes lie. Only their paths and row counts are sorted, to give
+    each file its first id.
 
     Raises:
-        InvalidInput: If no file loads.
+        NothingToLoad: If no file loads.
     """
-    stored = checkpoint(inspect_files(delivered.select("file_path", "file_bytes").orderBy("file_path")))
-    # A light copy with the same partitions answers every question that is not about the cells.
-    verdicts = checkpoint(stored.select("file_path", "status", "row_count"))
-    loaded, rejected = verdicts.selectExpr("count_if(status = 'loaded')", f"count_if({_REJECTED})").first()
-    if not loaded:
-        raise InvalidInput(f"no weather file could be loaded ({rejected} rejected)")
-    if rejected:
-        logger.warning("Skipped %d unreadable weather files and loaded %d", rejected, loaded)
-    rows = file_rows(stored).select(running_index(verdicts, "row_count").alias("id"), "*")
-    return Delivery(rows, rejected_files(verdicts))
+    stored = materialize(inspect_files(delivered.select("file_path", "file_bytes")))
+    require_loaded(stored)
+    counts = stored.select("file_path", "row_count").where("row_count > 0")
+    first_ids = materialize(running_total(counts, ["file_path"], "row_count", "first_id").drop("row_count"))
+    rows = bind_columns(join_lookup(stored, first_ids, "file_path", "inner"), RAW_HEADERS, "first_id")
+    numbered = rows.selectExpr("first_id + line_no AS id", "file_path", _FOLDER, *RAW_HEADERS)
+    return Delivery(numbered, rejected_files(stored))

@@ -1,8 +1,13 @@
 """Small operations on any file system that the cluster's Hadoop configuration can reach."""
 
-from pyspark.sql import SparkSession
+import json
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from cityclimate.errors import InvalidInput, MissingInput
+from cityclimate.session import session_options
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -59,6 +64,14 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str):
+    """The JSON value of a small marker file, or None if it is absent or half-written."""
+    try:
+        return json.loads(read_note(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file."""
     system, location = _resolve(spark, path)
@@ -67,3 +80,16 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def pooled_listing(spark: SparkSession) -> AbstractContextManager:
+    """A block in which Spark lists folders with one task per core, and not one for every single folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of any number of Parquet files and folders, also of none, under a declared schema."""
+    reader = spark.read.schema(schema)
+    with pooled_listing(spark):
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)

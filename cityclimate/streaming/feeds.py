@@ -3,39 +3,65 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cityclimate.sources.archive import SCHEMAS, read_table, table_path
-from cityclimate.sources.text_files import relative_to
+from cityclimate.operators.skew import join_lookup
+from cityclimate.sources import trees
+from cityclimate.sources.archive import SCHEMAS, read_table
 from cityclimate.storage import files
-from cityclimate.storage.warehouse import Warehouse
+from cityclimate.storage.scratch import materialize
+
+# By default Spark ignores a file that lands with a date more than a week before the newest one.
+_ANY_AGE = "36500d"
 
 
 def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with the schema of an archive table."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE).parquet(folder)
+
+
+def _staged(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    return files.read_parquet(spark, schema, [folder] if files.exists(spark, folder) else [])
 
 
-def follow_tree(spark: SparkSession, root: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The station files that land in a tree of city folders, as a stream for ``FileIngest``."""
+def follow_tree(spark: SparkSession, root: str, staging: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The station files that land in a tree of city folders, as a stream for ``FileIngest``.
+
+    Spark cannot watch for empty files, or names that start with ``.`` or ``_``. Each call copies the
+    new ones of those to the folder ``staging``, from which they join the stream.
+    """
     files.require_tree(spark, root, "folder of cities")
+    is_hidden = F.col("file_path").rlike(trees.HIDDEN_FROM_SPARK)
+    unwatched = trees.list_tree(spark, root).where(is_hidden | (F.col("size") == 0))
+    unseen = join_lookup(unwatched, _staged(spark, staging, "file_path string"), "file_path", "left_anti")
+    trees.read_listed(unseen, root).write.mode("append").parquet(staging)
+
     reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    arriving = reader.load(root, "binaryFile", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return relative_to(arriving, root)
+    reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    below_root = f"substring(path, {len(files.qualified(spark, root).rstrip('/')) + 2}) AS file_path"
+    watched = reader.load(root, "binaryFile").selectExpr(below_root, "content AS file_bytes")
+    copied = follow_folder(spark, staging, "weather_files", files_per_batch).select(*watched.columns)
+    return watched.where(~is_hidden & (F.length("file_bytes") > 0)).union(copied)
 
 
-def replay_table(data_dir: str, table: str, staging: Warehouse, batches: int = 3) -> DataFrame:
-    """An archive table as a stream of about ``batches`` batches, to backfill a live job.
+def replay_table(spark: SparkSession, data_dir: str, table: str, staging: str, batches: int = 3) -> DataFrame:
+    """An archive table as a stream of about ``batches`` batches, to backfill a live job and later catch it up.
 
-    A table with enough files is streamed where it lies. One with too few is first copied to
-    ``staging`` in smaller pieces, once, so that a resumed job finds the same files.
+    An archive may grow by new files or by rewritten ones, and a stream can follow only the first. So
+    it follows a copy below ``staging``. Each call opens the source files that are new or changed, and
+    appends those of their rows whose key, the first column, the copy lacks.
     """
-    spark = staging.spark
-    rows = read_table(spark, data_dir, table)
-    folder, pieces = table_path(data_dir, table), len(rows.inputFiles())
-    if pieces < batches:
-        if not staging.is_current(table):
-            per_piece = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
-            staging.publish(table, rows.write.option("maxRecordsPerFile", per_piece).parquet)
-        folder = staging.location(table)
-        pieces = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    source, folder, record = read_table(spark, data_dir, table), f"{staging}/rows", f"{staging}/sources"
+    key = source.columns[0]
+    version = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+    present = source.selectExpr(f"{version} AS version", "_metadata.file_path AS path").distinct()
+    unseen = materialize(present.join(_staged(spark, record, "version string"), "version", "left_anti"))
+    # A filter on the path drops the other files before any is opened.
+    offered = source.where(F.col("_metadata.file_path").isin([row.path for row in unseen.collect()]))
+    fresh = join_lookup(offered, _staged(spark, folder, SCHEMAS[table]).select(key), key, "left_anti")
+    per_piece = math.ceil(offered.count() / (batches * spark.sparkContext.defaultParallelism))
+    fresh.write.mode("append").option("maxRecordsPerFile", per_piece).parquet(folder)
+    unseen.write.mode("append").parquet(record)
+    pieces = len(_staged(spark, folder, SCHEMAS[table]).inputFiles())
     return follow_folder(spark, folder, table, max(1, math.ceil(pieces / batches)))

@@ -46,6 +46,19 @@ def test_a_hot_key_is_spread_and_joined_like_any_other(spark):
         assert max(loads) < 0.3 * sum(loads)
 
 
+def test_hot_keys_beyond_those_that_a_plan_can_name_are_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    rows = spark.range(90_000).selectExpr("id", "id % 3 AS key", "'own' AS _salt")
+    joined = skew.join_lookup(rows, spark.range(3).toDF("key"), "key", "inner", spread_by="id")
+    spread = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "_salt")
+    assert all(row[1:3] == ("own", 30_000) and row[3] > 4 for row in tuples(spread.agg(F.count("*"), F.count_distinct("task"))))
+
+
+def test_running_totals_continue_across_partitions(spark):
+    totals = ordering.running_total(spark.range(500).repartition(5), ["id"], "id", "before")
+    assert tuples(totals) == [(n, n * (n - 1) // 2) for n in range(500)]
+
+
 def test_splitting_off_hot_keys_keeps_every_row(spark):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, nullif(id % 2000, 1)) AS key")
     hot, rest = skew.split_hot(rows, "key", min_rows=100)

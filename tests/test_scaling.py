@@ -4,15 +4,19 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityclimate.analytics import queries as analytics
 from cityclimate.cleaning import queries as cleaning
 from cityclimate.definitions import definition
+from cityclimate.operators import ordering, skew
 from cityclimate.plans.queries import daily_table
 from cityclimate.reports.queries import monthly_top_cities
 from cityclimate.session import session_options
+from cityclimate.sources.queries import load_weather_files
+from cityclimate.spatial import neighbours, zones
 from cityclimate.storage import scratch
-from tests.support import as_on_a_cluster, assert_same_table, observation, run_sql, write_archive
+from tests.support import as_on_a_cluster, assert_same_table, observation, run_sql, tuples, write_archive
 
 
 def plan(rows) -> str:
@@ -69,6 +73,37 @@ def test_work_per_city_shares_the_shuffle_that_picks_its_days(spark, sample, que
     assert re.findall(r"Exchange \w+\(city#\d+, \d+\)", plan(query(spark, sample)))[1:] == []
 
 
+def test_ids_are_assigned_by_sorting_only_paths_and_counts(spark, sample, monkeypatch):
+    sorted_tables = []
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: sorted_tables.append(rows) or scratch.checkpoint(rows))
+    assert "rangepartitioning" not in plan(load_weather_files(spark, sample))
+    (counts,) = map(plan, sorted_tables)
+    assert "rangepartitioning" in counts and "ReadSchema: struct<file_path:string,row_count:bigint>" in counts
+
+
+def test_no_task_holds_a_whole_hub_of_cities_at_one_position(spark, monkeypatch):
+    size, join, shares = 21_000, skew.Salting.join, []
+
+    def measured_join(*args, **options):
+        joined = join(*args, **options)
+        loads = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+        if sum(loads) > size / 2:
+            shares.append(max(loads) / sum(loads))
+        return joined
+
+    monkeypatch.setattr(skew.Salting, "join", measured_join)
+    cities = spark.range(size).selectExpr("format_string('c%05d', id) AS city")
+    star = scratch.materialize(cities.selectExpr("city", "if(city = 'c00000', 'c00001', 'c00000') AS neighbour"))
+    days = cities.selectExpr("city", "date('2024-05-01') AS date", "if(city = 'c00007', 0D, 20D) AS temp_low", "200D AS aqi")
+    with as_on_a_cluster(spark):
+        second_opinion = star.union(spark.sql("SELECT 'c00007', 'c00008'"))
+        assert tuples(neighbours.disagreeing_lows(days, second_opinion).select("city", "difference")) == [("c00007", -20)]
+        assert tuples(zones.pollution_episodes(days, neighbours.links(star)).select("cities")) == [(size,)]
+        suggested = neighbours.suggest_provinces(cities, spark.sql("SELECT 'c00009' AS city, '子省' AS province"), star)
+        assert tuples(suggested.groupBy("hops").count()) == [(1, 1), (2, size - 2)]
+    assert len(shares) >= 4 and max(shares) < 0.35
+
+
 def test_scratch_space_follows_the_session_setting(spark, tmp_path):
     with session_options(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_options(spark, {scratch.SHARED_FOLDER_SETTING: str(tmp_path)}):
