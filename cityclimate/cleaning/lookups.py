@@ -83,10 +83,12 @@ class Lookups:
         """Whether both lookups can be broadcast."""
         return fits_broadcast(self.coordinates) and fits_broadcast(self.provinces)
 
-    def locate(self, rows: DataFrame) -> DataFrame:
+    def locate(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
         """Add ``sheet_row``, ``lon``, ``lat`` and ``province``, each null where nothing is listed.
 
         Coordinates go by the folder name ``city_raw``, and a row is repeated for each sheet row
-        with that name. The province goes by the normalised ``city``.
+        with that name. The province goes by the normalised ``city``. Rows that are not yet reduced
+        per folder need ``spread_by``; see ``join_lookup``.
         """
-        return join_lookup(join_lookup(rows, self.coordinates, "city_raw"), self.provinces, "city")
+        placed = join_lookup(rows, self.coordinates, "city_raw", spread_by=spread_by)
+        return join_lookup(placed, self.provinces, "city", spread_by=spread_by)

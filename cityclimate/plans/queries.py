@@ -13,11 +13,12 @@ from cityclimate.config import DEFAULTS, Settings
 from cityclimate.operators.reshape import stack
 from cityclimate.plans import refresh, stages
 from cityclimate.reports import dashboard, points, statistics
+from cityclimate.rollups.monthly import tally_observations
 from cityclimate.rollups.provinces import province_table
 from cityclimate.rollups.queries import read_monthly
 from cityclimate.schemas import DAILY, TABLES
 from cityclimate.sources.archive import check_tables, read_table, table_path
-from cityclimate.storage import csv_tables
+from cityclimate.storage import csv_tables, downloads
 from cityclimate.storage.warehouse import Warehouse
 
 
@@ -36,8 +37,9 @@ def warehouse_with_monthly(
 ) -> Warehouse:
     """Store an archive's monthly table without storing its days."""
     warehouse = Warehouse(spark, output_dir)
-    lookups = Lookups.from_archive(spark, data_dir)
-    stages.store_monthly_directly(warehouse, read_observations(spark, data_dir), lookups, settings)
+    raw, lookups = read_observations(spark, data_dir), Lookups.from_archive(spark, data_dir)
+    stages.check_strictly(raw, settings)
+    stages.store_monthly_directly(warehouse, tally_observations(raw, lookups, settings), settings)
     return warehouse
 
 
@@ -80,7 +82,7 @@ def statistics_report(
 ) -> DataFrame:
     """The JSON report of rankings, chart series and headline figures, as one row per entry."""
     warehouse = warehouse_with_monthly(spark, data_dir, output_dir, settings)
-    refresh.finish(warehouse, settings, only=["yearly", "province", "statistics"])
+    refresh.rebuild(warehouse, ["yearly", "province", "statistics"])
     return statistics.report_entries(statistics.read_report(warehouse))
 
 
@@ -90,7 +92,7 @@ def comfort_city_points(
     """The JSON document of each reporting month's comfortable cities, as one row per point."""
     warehouse = warehouse_with_monthly(spark, data_dir, output_dir, settings)
     stages.store_points(warehouse, settings)
-    return points.point_rows(points.read_pages(warehouse))
+    return points.read_points(warehouse)
 
 
 def dashboard_datasets(
@@ -99,7 +101,7 @@ def dashboard_datasets(
     """The dashboard's charts, headline figures, map layers and top ten, as one row per entry."""
     regions = read_table(spark, data_dir, "map_regions")
     warehouse = warehouse_with_monthly(spark, data_dir, output_dir, settings)
-    refresh.finish(warehouse, settings)
+    refresh.finish(warehouse)
     dashboard.write_payloads(warehouse, regions, settings)
     return dashboard.payload_entries(warehouse)
 
@@ -117,7 +119,7 @@ def stored_outputs(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {
         **{name: warehouse.read_table(name) for name in TABLES},
         "statistics": statistics.report_entries(statistics.read_report(warehouse)),
-        "points": points.point_rows(points.read_pages(warehouse)),
+        "points": points.read_points(warehouse),
     }
 
 
@@ -130,9 +132,10 @@ def full_refresh_resume(
     second knows only the output folder and finishes from what it finds there.
     """
     warehouse = warehouse_with_daily(spark, data_dir, output_dir, settings)
-    first_run = ["daily", *refresh.finish(warehouse, settings, only=["monthly"])]
+    stages.store_monthly(warehouse)
+    first_run = [name for name in ("daily", *refresh.DERIVED_STAGES) if warehouse.is_current(name)]
     reopened = Warehouse(spark, warehouse.root)
-    second_run = refresh.finish(reopened, settings)
+    second_run = refresh.finish(reopened)
     outputs = stored_outputs(reopened)
     return stack(
         outputs[name].selectExpr(f"'{name}' AS output", f"{run} AS written_in_run", "count(*) AS row_count")
@@ -169,3 +172,17 @@ def rollup_csv_export(
         path = csv_tables.export_csv(warehouse, table, warehouse.read_table(table))
         exports.append(csv_tables.read_csv_lines(spark, path).select(F.lit(table).alias("table_name"), "*"))
     return stack(exports)
+
+
+def province_spreadsheet_downloads(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    records_per_file: int = downloads.RECORDS_PER_FILE,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish the four tables as CSV downloads per province, and return what each file holds."""
+    warehouse = warehouse_with_daily(spark, data_dir, output_dir, settings)
+    refresh.rebuild(warehouse, TABLES)
+    tables = {name: warehouse.read_table(name) for name in TABLES}
+    return downloads.publish_downloads(warehouse, tables, records_per_file).drop("path")

@@ -7,8 +7,13 @@
                                       +-> points
 
 A stage whose input is absent or half-written raises ``MissingInput``.
+
+Whatever reads observations begins a new *run*, by storing its settings as the output ``run``. All
+outputs descend from that record, so those of an earlier run never pass for current.
 """
 
+import dataclasses
+import json
 import logging
 
 from pyspark.sql import DataFrame
@@ -19,21 +24,36 @@ from cityclimate.cleaning.lookups import Lookups
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import MissingInput
 from cityclimate.reports import maps, points, statistics
+from cityclimate.reports.nesting import write_slot_document
 from cityclimate.rollups import monthly, provinces, yearly
+from cityclimate.storage import files
 from cityclimate.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _check_strictly(raw: DataFrame, settings: Settings) -> None:
+def _begin_run(warehouse: Warehouse, settings: Settings) -> None:
+    record = json.dumps(dataclasses.asdict(settings))
+    warehouse.publish("run", lambda path: files.write_note(warehouse.spark, f"{path}/settings.json", record))
+
+
+def run_settings(warehouse: Warehouse) -> Settings:
+    """The settings with which the latest run was begun."""
+    return Settings(**json.loads(files.read_note(warehouse.spark, f"{warehouse.location('run')}/settings.json")))
+
+
+def check_strictly(raw: DataFrame, settings: Settings) -> None:
+    """In a strict run, raise ``InvalidInput`` if any observation offends."""
     if settings.strict:
         quality.require_no_offence(quality.offences(raw))
 
 
 def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
     """Store ``daily``, and list the cities that lack coordinates in ``missing_coordinates``."""
-    _check_strictly(raw, settings)
-    daily = warehouse.write_table("daily", daily_rows(raw, lookups, settings))
+    check_strictly(raw, settings)
+    _begin_run(warehouse, settings)
+    # The order lets a reader of one city skip the row groups and pages of all others.
+    daily = warehouse.write_table("daily", daily_rows(raw, lookups, settings).sortWithinPartitions("city"), ["run"])
     unplaced = warehouse.write_table("missing_coordinates", missing_coordinates(daily), ["daily"])
     if not unplaced.isEmpty():
         logger.warning("Some cities have no coordinates; see %s", warehouse.location("missing_coordinates"))
@@ -42,17 +62,15 @@ def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings
 def store_monthly(warehouse: Warehouse) -> None:
     """Store ``monthly`` from the stored daily table."""
     if not warehouse.is_current("daily"):
-        raise MissingInput(f"the last daily table is absent or unfinished at {warehouse.folder('daily')}")
+        raise MissingInput(f"the last daily table of this run is absent or unfinished at {warehouse.folder('daily')}")
     tallies = monthly.tally_daily(warehouse.read_table("daily"))
     warehouse.write_table("monthly", monthly.monthly_table(tallies), ["daily"])
 
 
-def store_monthly_directly(
-    warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS
-) -> None:
-    """Store the same ``monthly`` from raw rows, for runs that have no use for the daily table."""
-    _check_strictly(raw, settings)
-    warehouse.write_table("monthly", monthly.monthly_table(monthly.tally_observations(raw, lookups, settings)))
+def store_monthly_directly(warehouse: Warehouse, tallies: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Begin a run that has no use for the daily table, and store the same ``monthly`` from tallies."""
+    _begin_run(warehouse, settings)
+    warehouse.write_table("monthly", monthly.monthly_table(tallies), ["run"])
 
 
 def store_yearly(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
@@ -74,5 +92,5 @@ def store_statistics(warehouse: Warehouse, settings: Settings = DEFAULTS) -> Non
 
 def store_points(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:
     """Store the document ``points`` from the stored monthly table."""
-    document = points.build_document(maps.city_points(warehouse.read_table("monthly"), settings))
-    warehouse.write_document("points", document, ["monthly"])
+    entries = points.point_entries(maps.city_points(warehouse.read_table("monthly"), settings))
+    write_slot_document(warehouse, "points", entries, ["monthly"])

@@ -4,60 +4,80 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cityclimate.analytics.climate import AQI_BANDS
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.operators.ordering import rank_short_list
 from cityclimate.operators.reshape import side_by_side, stack
 from cityclimate.reports import maps, points, rankings, statistics
-from cityclimate.reports.nesting import ordered_list, slot_entries, slot_fields, slot_pages
+from cityclimate.reports.nesting import as_entries, ordered_list, read_slot_document, write_slot_document
 from cityclimate.session import run_together
 from cityclimate.storage.warehouse import Warehouse
 
-PAYLOAD_SCHEMAS = {
+ENTRY_SCHEMA = "section string, slot int, position int, name string, province string, lon double, lat double, value double"
+
+# The payloads that are small by nature. The fourth, ``map_data``, is a slot document.
+_SMALL_PAYLOADS = {
     "chart_data": (
         "months array<string>, comfort_days array<double>, "
         "provinces array<string>, province_comfort_days array<double>"
     ),
     "statistics": "total_cities bigint, avg_comfort_days double, max_comfort_days bigint",
-    "map_data": (
-        f"province_data struct<{slot_fields('struct<name string, value double>')}>, "
-        f"comfort_cities struct<{points.SLOT_FIELDS}>, page int"
-    ),
     "top_comfort_cities": "cities array<string>, provinces array<string>, values array<bigint>",
 }
 
 
-def build_payloads(warehouse: Warehouse, regions: DataFrame, settings: Settings = DEFAULTS) -> dict[str, DataFrame]:
-    """Each payload as a document: one row, or one per page for the map, whose regions come first."""
-    report = statistics.charts_and_headlines(statistics.read_report(warehouse))
+def headline_rates(monthly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Over the reporting period, the percentages of days that were comfortable and of city months with clean air.
+
+    Both come from the monthly table, so no observation is read again. Repeated rows cannot give a
+    month more comfortable days than it has days. A rate is null if nothing was measured.
+    """
+    days = "day(last_day(make_date(int(left(year_month, 4)), int(right(year_month, 2)), 1)))"
+    return maps.reporting_months(monthly, settings).selectExpr(
+        f"bround(100 * sum(least(comfort_days, {days})) / sum({days}), 1) AS temp_comfort_rate",
+        f"bround(100 * avg(int(aqi <= {AQI_BANDS['good']})), 1) AS air_quality_rate",
+    )
+
+
+def _write_map(warehouse: Warehouse, regions: DataFrame, settings: Settings) -> None:
     drawing_order = rank_short_list(regions.select("region_no"), ["region_no"], "position")
     shaded = maps.region_values(warehouse.read_table("monthly"), regions, settings).join(drawing_order, "region_no")
-    layers = [slot_pages(shaded, "struct(name, value)", "province_data"), points.read_pages(warehouse)]
-    return {
+    layers = {
+        "province_data": as_entries(shaded, "struct(name, value)"),
+        "comfort_cities": read_slot_document(warehouse, "points"),
+    }
+    write_slot_document(warehouse, "dashboard/map_data", layers)
+
+
+def write_payloads(warehouse: Warehouse, regions: DataFrame, settings: Settings = DEFAULTS) -> None:
+    """Store the payloads below ``dashboard``, replacing the earlier ones. All inputs must be there."""
+    warehouse.location("points")
+    report = statistics.read_with_defaults(warehouse)
+    rates = headline_rates(warehouse.read_table("monthly"), settings)
+    payloads = {
         "chart_data": report.select(*statistics.CHART_KEYS),
-        "statistics": report.select(*statistics.HEADLINE_KEYS),
-        "map_data": side_by_side(layers, "page"),
+        "statistics": side_by_side([report.select(*statistics.HEADLINE_KEYS), rates]),
         "top_comfort_cities": rankings.top_cities(warehouse.read_table("yearly"), settings).agg(
             ordered_list("city", "rank").alias("cities"),
             ordered_list("province", "rank").alias("provinces"),
             ordered_list("comfort_days", "rank").alias("values"),
         ),
     }
-
-
-def write_payloads(warehouse: Warehouse, regions: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Store the payloads below ``dashboard``, replacing the earlier ones."""
-    payloads = build_payloads(warehouse, regions, settings)
     writes = (partial(warehouse.write_document, f"dashboard/{name}", payload) for name, payload in payloads.items())
-    run_together(warehouse.spark, *writes)
+    run_together(warehouse.spark, partial(_write_map, warehouse, regions, settings), *writes)
 
 
 def payload_entries(warehouse: Warehouse) -> DataFrame:
-    """The stored payloads, flattened to one row per entry. ``slot`` is 0 outside the map."""
-    stored = {name: warehouse.read_document(f"dashboard/{name}", schema) for name, schema in PAYLOAD_SCHEMAS.items()}
+    """The stored payloads as rows of ``ENTRY_SCHEMA``, without the rates. ``slot`` is 0 outside the map."""
+    stored = {name: warehouse.read_document(f"dashboard/{name}", schema) for name, schema in _SMALL_PAYLOADS.items()}
+    layers = read_slot_document(warehouse, "dashboard/map_data")
+    shades = layers.where("layer = 0").selectExpr("*", "from_json(entry, 'name string, value double') AS shade")
     leaders = stored["top_comfort_cities"].selectExpr("posexplode(arrays_zip(cities, provinces, values))")
     sections = [
-        slot_entries(stored["map_data"], "province_data").selectExpr("'province_data' AS section", "*"),
-        points.point_rows(stored["map_data"]).selectExpr("'comfort_cities' AS section", "*", "comfort_days AS value"),
+        shades.selectExpr("'province_data' AS section", "slot", "position", "shade.*"),
+        points.point_rows(layers.where("layer = 1")).selectExpr(
+            "'comfort_cities' AS section", "*", "comfort_days AS value"
+        ),
         leaders.selectExpr(
             "'top_comfort_cities' AS section",
             "pos + 1 AS position",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import Lookups
-from cityclimate.cleaning.observations import parse_dated, with_city
+from cityclimate.cleaning.observations import parse, parse_dated, with_city
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import COMFORTABLE
 from cityclimate.functions.dates import year_month
@@ -44,11 +44,11 @@ def _tally_parts() -> dict[str, tuple[str, str]]:
 
 
 _PARTS = _tally_parts()
+_PART_TYPES = {name: "bigint" if aggregate.startswith("count") else "double" for name, (aggregate, _) in _PARTS.items()}
+PARTS_DDL = ", ".join(f"{name} {kind}" for name, kind in _PART_TYPES.items())
 
 # ``origin`` is the first row of the month, with the coordinates that the month takes from it.
-TALLY_TYPES = {"origin": "struct<id bigint, sheet_row bigint, lon double, lat double>"} | {
-    name: "bigint" if aggregate.startswith("count") else "double" for name, (aggregate, _) in _PARTS.items()
-}
+TALLY_TYPES = {"origin": "struct<id bigint, sheet_row bigint, lon double, lat double>"} | _PART_TYPES
 
 
 def _tally(days: DataFrame, *keys: str) -> DataFrame:
@@ -71,20 +71,34 @@ def tally_daily(daily: DataFrame) -> DataFrame:
     return _counted(_tally(days, "city", "province", "sheet_row", "lon", "lat"))
 
 
+def tally_folders(raw: DataFrame, settings: Settings, *keys: str, keep_undated: bool = False) -> DataFrame:
+    """The tallies of raw rows per folder, further ``keys`` and month, with their least ``row_id`` as ``id``."""
+    days = (parse if keep_undated else parse_dated)(raw, settings).withColumnRenamed("row_id", "id")
+    return _tally(days, "city_raw", *keys).drop("month")
+
+
+def locate_tallies(tallies: DataFrame, lookups: Lookups, spread_by: str | None = None) -> DataFrame:
+    """Turn tallies of folders into tallies of city months. See ``Lookups.locate`` for ``spread_by``."""
+    return _counted(lookups.locate(with_city(tallies), spread_by))
+
+
 def tally_observations(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
     """Tallies with the same totals, straight from raw rows.
 
     Rows are counted per folder and month where they are read, and only those counts meet the
     lookups. No observation is shuffled, however large the lookups or one folder may be.
     """
-    days = parse_dated(raw, settings).withColumnRenamed("row_id", "id")
-    return _counted(lookups.locate(with_city(_tally(days, "city_raw"))))
+    return locate_tallies(tally_folders(raw, settings), lookups)
+
+
+def merged_parts() -> list[Column]:
+    """The aggregates that merge the parts of several tallies."""
+    return [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _PARTS.items()]
 
 
 def merge_tallies(tallies: DataFrame, *further: Column) -> DataFrame:
     """One tally per city month, with any ``further`` aggregates."""
-    parts = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _PARTS.items())
-    return tallies.groupBy(*KEYS).agg(*further, F.min("origin").alias("origin"), *parts)
+    return tallies.groupBy(*KEYS).agg(*further, F.min("origin").alias("origin"), *merged_parts())
 
 
 def with_figures(tallies: DataFrame) -> DataFrame:

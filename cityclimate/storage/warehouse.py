@@ -62,12 +62,8 @@ class Warehouse:
         return reader.parquet(self.location(name))
 
     def write_document(self, name: str, document: DataFrame, built_from: Sequence[str] = ()) -> None:
-        """Store a one-row DataFrame as an indented JSON file, keeping nulls and non-ASCII text.
-
-        A document with a ``page`` column has one row, and gets one file, per page.
-        """
-        writer = document.write.partitionBy("page") if "page" in document.columns else document.write
-        self.publish(name, writer.options(pretty=True, ignoreNullFields=False).json, built_from)
+        """Store a one-row DataFrame as an indented JSON file, keeping nulls and non-ASCII text."""
+        self.publish(name, document.write.options(pretty=True, ignoreNullFields=False).json, built_from)
 
     def read_document(self, name: str, schema: str) -> DataFrame:
         """A finished JSON document, one row per file. Keys that the schema lacks are ignored."""
@@ -86,10 +82,7 @@ class Warehouse:
         return [child for child in children if re.fullmatch(r"v[0-9]+", child)]
 
     def _receipt(self, name: str, version: str) -> dict[str, str] | None:
-        try:
-            return json.loads(files.read_note(self.spark, f"{self.folder(name)}/{version}/{RECEIPT}") or "")
-        except json.JSONDecodeError:
-            return None
+        return files.read_json(self.spark, f"{self.folder(name)}/{version}/{RECEIPT}")
 
     def _finished(self, name: str) -> str:
         for version in reversed(self._versions(name)):
