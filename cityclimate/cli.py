@@ -8,35 +8,58 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
+
 from cityclimate.config import Settings
 from cityclimate.errors import InvalidInput, MissingInput
-from cityclimate.plans import refresh
+from cityclimate.incremental import nightly, restatements
+from cityclimate.plans import refresh, stages
 from cityclimate.profiles import profile
 from cityclimate.reports import dashboard, maps
 from cityclimate.schemas import TABLES
 from cityclimate.session import build_session
-from cityclimate.storage import csv_tables, files
+from cityclimate.storage import csv_tables, downloads, files
 from cityclimate.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _refresh(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> None:
+def _settings(args: argparse.Namespace) -> Settings:
+    try:
+        return Settings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(Settings)})
+    except ValueError as error:
+        raise InvalidInput(str(error)) from None
+
+
+def _regions(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    if args.regions is None:
+        return maps.china_regions(warehouse.spark)
+    files.require(warehouse.spark, args.regions, "table of map regions")
+    return warehouse.spark.read.parquet(args.regions)
+
+
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the four tables and both reports from station files and lookup files."""
-    refresh.refresh_from_files(warehouse.spark, args.weather, args.lookups, warehouse.root, settings)
+    refresh.refresh_from_files(warehouse.spark, args.weather, args.lookups, warehouse.root, _settings(args))
+
+
+def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Carry the station files that no earlier update has read through to the dashboard."""
+    regions = _regions(warehouse, args)
+    nightly.update_dashboard(warehouse, args.weather, args.lookups, regions, args.before, _settings(args))
 
 
-def _resume(warehouse: Warehouse, settings: Settings, _args: argparse.Namespace) -> None:
-    """Finish a refresh that stopped, from the tables that it had stored."""
-    logger.info("Wrote %s", ", ".join(refresh.finish(warehouse, settings)) or "nothing")
+def _resume(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Finish a refresh that stopped, from the tables and the settings that it had stored."""
+    logger.info("Wrote %s", ", ".join(refresh.finish(warehouse)) or "nothing")
 
 
-def _stage(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> None:
-    """Run one stage alone from its stored inputs."""
-    refresh.DERIVED_STAGES[args.name](warehouse, settings)
+def _stage(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run one stage alone from its stored inputs and settings."""
+    refresh.rebuild(warehouse, [args.name])
 
 
-def _profile(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace) -> None:
+def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Store the chart data of every city, or the chart points of one, from the daily table."""
     if args.city is None:
         profile.store_profiles(warehouse)
@@ -44,31 +67,53 @@ def _profile(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace
         warehouse.write_table("city_profile", profile.chart_points(warehouse.read_table("daily"), args.city))
 
 
-def _dashboard(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> None:
+def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Store the dashboard's four JSON payloads, from a finished refresh."""
-    if args.regions is None:
-        regions = maps.china_regions(warehouse.spark)
-    else:
-        files.require(warehouse.spark, args.regions, "table of map regions")
-        regions = warehouse.spark.read.parquet(args.regions)
-    dashboard.write_payloads(warehouse, regions, settings)
+    dashboard.write_payloads(warehouse, _regions(warehouse, args), stages.run_settings(warehouse))
 
 
-def _export(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace) -> None:
+def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Export stored tables as CSV with Chinese headers."""
     for table in args.tables:
-        print(csv_tables.export_csv(warehouse, table, warehouse.read_table(table)))
+        print(csv_tables.export_csv(warehouse, table, warehouse.read_table(table), args.bom))
+
 
+def _downloads(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Publish the stored tables as spreadsheet downloads per province, with a manifest."""
+    downloads.publish_downloads(warehouse, {name: warehouse.read_table(name) for name in TABLES}, args.records_per_file)
+    print(warehouse.location("downloads"))
 
-def _locate(warehouse: Warehouse, _settings: Settings, args: argparse.Namespace) -> None:
+
+def _compare(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Store the city months that differ between two stored versions of the monthly table."""
+    restatements.store_differences(warehouse, args.old, args.new)
+
+
+def _locate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Print the folder that holds the current version of an output."""
     print(warehouse.location(args.name))
 
 
-def _query(warehouse: Warehouse, settings: Settings, args: argparse.Namespace) -> None:
+def _query_option(query: Callable, assignment: str) -> tuple[str, object]:
+    """``name=value`` as an argument of the query, typed like its default. Commas separate a list."""
+    name, _, text = assignment.partition("=")
+    parameter = inspect.signature(query).parameters.get(name)
+    default = parameter and parameter.default
+    kind = type(default[0] if isinstance(default, tuple) else default)
+    if kind not in (str, int, float):
+        raise InvalidInput(f"{query.__name__} has no option {name!r}")
+    try:
+        read = float if parameter.annotation is float else kind
+        return name, tuple(map(read, text.split(","))) if isinstance(default, tuple) else read(text)
+    except ValueError:
+        raise InvalidInput(f"{text!r} is no value for {name}") from None
+
+
+def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run any query on an archive and store its result as Parquet."""
-    offered = {"settings": settings, "output_dir": warehouse.root}
+    offered = {"settings": _settings(args), "output_dir": warehouse.root}
     options = {name: value for name, value in offered.items() if name in inspect.signature(args.query).parameters}
+    options.update(_query_option(args.query, assignment) for assignment in args.set)
     warehouse.write_table(f"results/{args.query.__name__}", args.query(warehouse.spark, args.archive, **options))
 
 
@@ -81,48 +126,52 @@ def _find_query(name: str) -> Callable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", required=True, help="the folder of the stored outputs")
+    rules, inputs, regions = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     for field in dataclasses.fields(Settings):
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
         option = f"--{field.name.replace('_', '-')}"
-        shared.add_argument(option, default=field.default, help="default: %(default)s", **kind)
+        rules.add_argument(option, default=field.default, help="default: %(default)s", **kind)
+    inputs.add_argument("--weather", required=True, help="a tree of <city>/*.csv, or a Parquet table of files")
+    inputs.add_argument("--lookups", required=True, help="where city.txt, province.txt and coordinates.csv are")
+    regions.add_argument("--regions", help="a Parquet table; default: the map of China")
 
     parser = argparse.ArgumentParser(prog="cityclimate", description="Daily city weather on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=[shared], help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        added.add_argument("--output", required=True, help="the folder of the stored outputs")
         added.set_defaults(run=run)
         return added
 
-    inputs = command("refresh", _refresh)
-    inputs.add_argument("--weather", required=True, help="a tree of <city>/*.csv, or a Parquet table of files")
-    inputs.add_argument("--lookups", required=True, help="where city.txt, province.txt and coordinates.csv are")
+    command("refresh", _refresh, inputs, rules)
+    command("update", _update, inputs, regions, rules).add_argument("--before", help="leave later files (UTC) unread")
     command("resume", _resume)
     command("stage", _stage).add_argument("name", choices=refresh.DERIVED_STAGES)
     command("profile", _profile).add_argument("--city", help="a stored city name, ending in 市")
-    command("dashboard", _dashboard).add_argument("--regions", help="a Parquet table; default: the map of China")
-    command("export", _export).add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
+    command("dashboard", _dashboard, regions)
+    export = command("export", _export)
+    export.add_argument("--tables", nargs="+", choices=TABLES, default=list(TABLES))
+    export.add_argument("--bom", action="store_true", help="start each file with a byte-order mark")
+    command("downloads", _downloads).add_argument("--records-per-file", type=int, default=downloads.RECORDS_PER_FILE)
+    compare = command("compare", _compare)
+    compare.add_argument("old", help="such as out/monthly/v000001")
+    compare.add_argument("new")
     command("locate", _locate).add_argument("name", help="such as yearly or dashboard/map_data")
-    query = command("query", _query)
+    query = command("query", _query, rules)
     query.add_argument("query", type=_find_query, help="such as analytics.heat_waves")
     query.add_argument("--archive", required=True, help="the folder of the input tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as first_date=2024-06-01")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    try:
-        settings = Settings(**{field.name: getattr(args, field.name) for field in dataclasses.fields(Settings)})
-    except ValueError as error:
-        parser.error(str(error))
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cityclimate").setLevel(logging.INFO)
     try:
-        args.run(Warehouse(build_session(), args.output), settings, args)
+        args.run(Warehouse(build_session(), args.output), args)
     except (InvalidInput, MissingInput) as error:
         print(f"cityclimate: {error}", file=sys.stderr)
         return 1

@@ -2,10 +2,13 @@
 
 Each lies beside its job as ``sql/<name>.sql`` and reads the archive's tables as views. It is
 written for clarity and not for scale. A line ``-- Uses: a, b`` names the definitions it builds on.
+``${a}`` stands for a whole definition as a subquery, which then reads any tables that an enclosing
+``WITH`` has redefined.
 """
 
 import re
 from pathlib import Path
+from string import Template
 
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
@@ -27,7 +30,8 @@ def _gather(sql: str, found: dict[str, str]) -> dict[str, str]:
 def standalone(sql: str) -> str:
     """A statement with the definitions that it uses put in front of it."""
     steps = ",\n".join(f"{name} AS (\n{text})" for name, text in _gather(sql, {}).items())
-    return f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql
+    whole = Template(f"WITH {steps}\nSELECT * FROM (\n{sql})" if steps else sql)
+    return whole.safe_substitute({name: f"(\n{definition(name)})" for name in whole.get_identifiers()})
 
 
 def definition(name: str) -> str:

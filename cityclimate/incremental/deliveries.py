@@ -1,5 +1,7 @@
 """A raw table in which a file that is sent again replaces its earlier version whole."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,50 +11,56 @@ from cityclimate.functions.comfort import count_comfortable
 from cityclimate.operators.skew import join_lookup
 from cityclimate.sources.archive import SCHEMAS
 from cityclimate.storage.scratch import materialize
-from cityclimate.storage.upserts import UpsertTable
+from cityclimate.storage.upserts import UpsertTable, bucket_of
 
 FILE = ["city_raw", "file_name"]
 DELIVERY = [*FILE, "received_at"]
 
 
-def _deliveries(rows: DataFrame) -> DataFrame:
-    return rows.select(*DELIVERY).distinct()
-
-
-def _outdated(deliveries: DataFrame, *tie_breakers: str) -> DataFrame:
-    """All but the latest of each file's deliveries."""
-    age = F.row_number().over(Window.partitionBy(*FILE).orderBy(F.desc("received_at"), *tie_breakers))
-    return deliveries.withColumn("age", age).where("age > 1")
+def latest_deliveries(raw: DataFrame) -> DataFrame:
+    """The rows of each file's latest delivery. A delivery is a file's rows with one ``received_at``.
 
-
-def _without(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    unwanted = materialize(deliveries.select(*DELIVERY))
-    return join_lookup(rows, unwanted, DELIVERY, "left_anti", spread_by="row_id").select(*rows.columns)
+    Outdated deliveries are few, so the rows are usually filtered against them without a shuffle.
+    """
+    age = F.row_number().over(Window.partitionBy(*FILE).orderBy(F.desc("received_at")))
+    outdated = materialize(raw.select(*DELIVERY).distinct().withColumn("age", age).where("age > 1").drop("age"))
+    return join_lookup(raw, outdated, DELIVERY, "left_anti", spread_by="row_id").select(*raw.columns)
 
 
 class DeliveryStore:
-    """The latest delivery of every file. A delivery is a file's rows with one ``received_at``.
+    """The latest delivery of every file: a ``log`` of raw rows, and a ``manifest`` with one row per file.
 
-    Which deliveries are out of date is settled on one row per delivery. They are few, so the raw
-    rows are usually filtered against them without a shuffle.
+    A merge consults only the manifest. It appends its rows to the log, and they count from the moment
+    that the manifest names the merge. Compaction drops the rows that the manifest does not name.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.log = UpsertTable(spark, root, SCHEMAS["weather_rows"])
+        bucket = bucket_of(", ".join(FILE))
+        entry = "city_raw string, file_name string, received_at timestamp_ntz, merge_id string"
+        self.manifest = UpsertTable(spark, f"{root}/manifest", entry, FILE, bucket)
+        self.log = UpsertTable(spark, f"{root}/log", f"{SCHEMAS['weather_rows']}, merge_id string", (), bucket, self._named)
 
     def merge(self, raw: DataFrame) -> None:
         """Store, in one step, those whole deliveries in ``raw`` that are the newest of their file.
 
         Merging a delivery twice, or an older one after a newer, changes nothing.
         """
-        held = _deliveries(self.log.read()).withColumn("incoming", F.lit(False))
-        offered = _deliveries(raw).withColumn("incoming", F.lit(True))
-        self.log.apply(_without(raw, _outdated(held.union(offered), "incoming").where("incoming")))
+        offered = materialize(raw.select(*DELIVERY).distinct())
+        held = self.manifest.read(matching=offered).select(*DELIVERY, F.lit(False).alias("incoming"))
+        age = F.row_number().over(Window.partitionBy(*FILE).orderBy(F.desc("received_at"), "incoming"))
+        judged = held.union(offered.withColumn("incoming", F.lit(True))).withColumn("age", age).where("incoming")
+        unwanted = materialize(judged.where("age > 1").select(*DELIVERY))
+        merge_id = F.lit(uuid.uuid4().hex)
+        self.log.apply(join_lookup(raw, unwanted, DELIVERY, "left_anti", "row_id").withColumn("merge_id", merge_id))
+        self.manifest.apply(judged.where("age = 1").withColumn("merge_id", merge_id))
 
     def read(self) -> DataFrame:
         """The raw rows of each file's latest delivery."""
-        stored = self.log.read()
-        return _without(stored, _outdated(_deliveries(stored)))
+        return self._named(self.log.read()).drop("merge_id")
+
+    def _named(self, rows: DataFrame) -> DataFrame:
+        named = materialize(self.manifest.read().select(*FILE, "merge_id"))
+        return join_lookup(rows, named, named.columns, "left_semi", spread_by="row_id").select(*rows.columns)
 
 
 def file_summary(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

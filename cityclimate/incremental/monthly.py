@@ -18,25 +18,36 @@ class MonthlyLedger:
     """The monthly table, stored together with the tallies behind its rounded figures.
 
     A load is tallied alone and merged into the stored tallies of the city months that it touches.
-    Earlier observations are never read again, and other city months are not rewritten.
+    Earlier observations are never read again, nor are other months. Other city months are not rewritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
         schema = ", ".join(f"{name} {kind}" for name, kind in _STORED.items())
-        self.table = UpsertTable(spark, root, schema, monthly.KEYS)
+        self.table = UpsertTable(spark, root, schema, monthly.KEYS, "year_month")
         self.lookups = lookups
         self.settings = settings
 
     def add_load(self, load: int, raw: DataFrame) -> None:
-        """Add the raw rows of a numbered load, however old their dates. A known number is skipped."""
-        label = f"load-{load}"
-        if self.table.has(label):
+        """Add the raw rows of a numbered load, however old their dates.
+
+        The table records the last arrival and the last ``row_id`` that each load has covered. If a
+        load is offered again, only rows beyond either count, so a load that is still open can grow.
+        """
+        name = f"load-{load}"
+        covered = self.table.progress().get(name, [None, None])
+        arrival, row_id = F.lit(covered[0]).cast("timestamp_ntz"), F.lit(covered[1]).cast("bigint")
+        if covered[1] is not None:
+            raw = raw.where((F.col("received_at") > arrival) | (F.col("row_id") > row_id))
+        reached = list(
+            raw.agg(F.greatest(F.max("received_at"), arrival).cast("string"), F.greatest(F.max("row_id"), row_id)).first()
+        )
+        if reached == covered:
             return
         fresh = checkpoint(monthly.tally_observations(raw, self.lookups, self.settings))
         stored = self.table.read(matching=fresh).select(*fresh.columns, "last_load")
         both = stored.unionByName(fresh.withColumn("last_load", F.lit(load)))
         merged = monthly.merge_tallies(both, F.max("last_load").alias("last_load"))
-        self.table.apply(monthly.with_figures(merged).select(*_STORED), label)
+        self.table.apply(monthly.with_figures(merged).select(*_STORED), progress={name: reached})
 
     def read(self) -> DataFrame:
         """The monthly table without ``id``, and the ``last_load`` that touched each row."""

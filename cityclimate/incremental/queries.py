@@ -1,5 +1,6 @@
 """Bring the incremental tables up to date from an archive, one period of arrivals at a time."""
 
+import logging
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
@@ -9,17 +10,26 @@ from pyspark.sql import functions as F
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cleaning.queries import read_observations
 from cityclimate.config import DEFAULTS, Settings
-from cityclimate.incremental.deliveries import DeliveryStore, file_summary
+from cityclimate.errors import NothingToLoad
+from cityclimate.incremental.backfill import LookupBackfill
+from cityclimate.incremental.deliveries import DeliveryStore, file_summary, latest_deliveries
 from cityclimate.incremental.monthly import MonthlyLedger
+from cityclimate.incremental.nightly import update_dashboard
+from cityclimate.incremental.restatements import store_differences
+from cityclimate.operators.reshape import stack
+from cityclimate.reports import dashboard
+from cityclimate.rollups.monthly import monthly_table, tally_observations
+from cityclimate.sources.archive import read_table, table_path
 from cityclimate.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
 
-def loads_by_arrival(raw: DataFrame, cutoffs: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows received before the first cutoff, from each cutoff to the next, and from the last on."""
-    arrival = F.col("received_at")
+
+def periods(rows: DataFrame, cutoffs: Sequence[str], time: str = "received_at") -> Iterator[DataFrame]:
+    """The rows whose ``time`` is before the first cutoff, from each cutoff to the next, and from the last on."""
     for start, end in pairwise([None, *sorted(cutoffs), None]):
-        load = raw if start is None else raw.where(arrival >= F.lit(start).cast("timestamp_ntz"))
-        yield load if end is None else load.where(arrival < F.lit(end).cast("timestamp_ntz"))
+        later = rows if start is None else rows.where(F.col(time) >= F.lit(start).cast("timestamp_ntz"))
+        yield later if end is None else later.where(F.col(time) < F.lit(end).cast("timestamp_ntz"))
 
 
 def monthly_incremental_upsert(
@@ -32,7 +42,7 @@ def monthly_incremental_upsert(
     """Build the stored monthly table load by load, touching only the city months that each brings."""
     lookups = Lookups.from_archive(spark, data_dir).materialized()
     ledger = MonthlyLedger(spark, Warehouse(spark, output_dir).folder("monthly_ledger"), lookups, settings)
-    for number, load in enumerate(loads_by_arrival(read_observations(spark, data_dir), cutoffs), start=1):
+    for number, load in enumerate(periods(read_observations(spark, data_dir), cutoffs), start=1):
         ledger.add_load(number, load)
     return ledger.read()
 
@@ -46,6 +56,66 @@ def resent_file_merge(
 ) -> DataFrame:
     """Merge the deliveries into the stored raw table, and summarise each file that it then holds."""
     store = DeliveryStore(spark, Warehouse(spark, output_dir).folder("deliveries"))
-    for load in loads_by_arrival(read_observations(spark, data_dir), cutoffs):
+    for load in periods(read_observations(spark, data_dir), cutoffs):
         store.merge(load)
     return file_summary(store.read(), settings)
+
+
+def lookup_change_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2025-05-01",),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Store the monthly table, then correct the lookups round by round, redoing only the affected cities."""
+    backfill = LookupBackfill(spark, Warehouse(spark, output_dir).folder("lookup_backfill"), settings)
+    backfill.start(read_observations(spark, data_dir), Lookups.from_archive(spark, data_dir))
+    codes, positions = (
+        periods(read_table(spark, data_dir, name), cutoffs, "changed_at")
+        for name in ("city_code_changes", "city_coord_changes")
+    )
+    for number, changes in enumerate(zip(codes, positions), start=1):
+        backfill.correct(number, *changes, read_table(spark, data_dir, "province_codes"))
+    return backfill.table.read()
+
+
+def monthly_restatements(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    published_at: str = "2024-12-01",
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """The city months that new, late or re-sent files have added, changed or removed since ``published_at``."""
+    warehouse, raw = Warehouse(spark, output_dir), read_observations(spark, data_dir)
+    lookups = Lookups.from_archive(spark, data_dir).materialized()
+    versions = {"monthly_as_published": next(periods(raw, [published_at])), "monthly_as_of_now": raw}
+    for name, rows in versions.items():
+        warehouse.write_table(name, monthly_table(tally_observations(latest_deliveries(rows), lookups, settings)))
+    return store_differences(warehouse, *map(warehouse.location, versions))
+
+
+def nightly_dashboard_update(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2024-12-01",),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Update the dashboard at each cutoff and then with all files; return its entries after each ``run``.
+
+    A run that sees no loadable file logs an error and has no rows.
+    """
+    root, regions = Warehouse(spark, output_dir).root, read_table(spark, data_dir, "map_regions")
+    weather, lookups = table_path(data_dir, "weather_files"), table_path(data_dir, "lookup_files")
+    published = [spark.createDataFrame([], f"run int, {dashboard.ENTRY_SCHEMA}").limit(0)]
+    for run, cutoff in enumerate([*sorted(cutoffs), None], start=1):
+        warehouse = Warehouse(spark, root)
+        try:
+            update_dashboard(warehouse, weather, lookups, regions, cutoff, settings)
+        except NothingToLoad as error:
+            logger.error("Run %d published nothing: %s", run, error)
+        else:
+            published.append(dashboard.payload_entries(warehouse).withColumn("run", F.lit(run)))
+    return stack(published)

@@ -1,103 +1,157 @@
-"""A Parquet table that is kept current by small, atomic, repeatable updates."""
+"""A partitioned Parquet table that is kept current by small, atomic, repeatable updates."""
 
-import re
-from collections.abc import Sequence
-from typing import NamedTuple
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cityclimate.operators.reshape import stack
 from cityclimate.storage import files
 
-# A table with keys is compacted once this many updates have to be read to see it.
-COMPACT_AFTER = 50
+# A partition is compacted once this many updates have to be read to see it.
+COMPACT_AFTER = 20
 
-_SNAPSHOT = "snapshot"
 
+def bucket_of(expression: str, buckets: int = 32) -> str:
+    """A partition rule that deals the values of an expression to a fixed number of buckets."""
+    return f"pmod(xxhash64({expression}), {buckets})"
 
-class _Update(NamedTuple):
-    number: int
-    label: str
-    path: str
+
+@dataclass(frozen=True)
+class _Commit:
+    """The table after an update: the folders that make up each partition, oldest first."""
+
+    number: int = 0
+    label: str | None = None
+    folder: str | None = None
+    parts: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict = field(default_factory=dict)
 
 
 class UpsertTable:
-    """A folder of numbered updates, in which the newest update of a key replaces its older rows.
+    """A table in which the newest update of a key replaces its older rows. It has one writer at a time.
 
-    An update writes only the keys that it touches, into a new subfolder, and counts once Spark
-    has marked that folder as complete. Nothing stored is changed or removed. So an interrupted
-    update leaves the table as it was, and an update whose label is already there is not repeated.
+    An update writes only the keys that it touches, into a new folder, and counts once its commit
+    note is there. Nothing stored is changed or removed. So an interrupted update leaves the table
+    as it was, and an update whose label is already there is not repeated.
 
-    A key should have few rows. Without ``keys`` nothing is ever replaced, and the table only grows.
+    ``partition`` is a SQL expression over the keys, whose values are plain folder names, such as
+    months. An update reads and compacts only the partitions that it touches. A key should have few
+    rows. Without ``keys`` nothing is replaced, but a compaction keeps only what ``still_needed``
+    returns.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        partition: str = "0",
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self._complete: set[_Update] = set()
+        self._part = F.expr(f"coalesce(string({partition}), 'none') AS _part")
+        self._still_needed = still_needed
 
     def has(self, label: str) -> bool:
         """Whether the update of this name has been applied."""
-        return any(update.label == label for update in self._applied())
+        return self._labelled(label) is not None
+
+    def progress(self) -> dict:
+        """What the applied updates have noted about how far they got."""
+        return self._latest().progress
+
+    def apply(
+        self, rows: DataFrame, label: str | None = None, clearing: DataFrame | None = None, progress: Mapping | None = None
+    ) -> None:
+        """Replace the stored rows of the keys in ``rows`` or ``clearing`` by ``rows``; at most once per ``label``.
 
-    def apply(self, rows: DataFrame, label: str | None = None) -> None:
-        """Replace all stored rows of the keys in ``rows`` by ``rows``; at most once per ``label``."""
+        ``progress`` holds a few JSON values, which are recorded in the same step.
+        """
         if label is not None and self.has(label):
             return
-        self._write(rows, label or "update")
-        if self.keys and len(self._live()) >= COMPACT_AFTER:
-            self.compact()
+        if crowded := [part for part, folders in self._latest().parts.items() if len(folders) >= COMPACT_AFTER]:
+            self.compact(crowded)
+        marked = rows.select(*self.columns, F.lit(False).alias("_cleared"))
+        if clearing is not None:
+            marked = stack([marked, clearing.select(*self.keys, F.lit(True).alias("_cleared"))])
+        self._commit(marked, label, progress=progress)
 
     def written_by(self, label: str) -> DataFrame:
-        """The rows of one update, whether or not they have been replaced since."""
-        return self._scan([update for update in self._applied() if update.label == label]).drop("_update")
+        """The rows of one applied update, whether or not they have been replaced since."""
+        commit = self._labelled(label)
+        own = {part: [commit.folder] for part, folders in commit.parts.items() if commit.folder in folders}
+        return self._current(own)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in ``matching``."""
-        live = self._live()
-        rows = self._scan(live)
+        """The current rows, or only those whose key occurs in the stored rows ``matching``."""
+        return self._current(self._latest().parts if matching is None else self._touched(matching), matching)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions in which the stored ``rows`` would lie."""
+        return self._current(self._touched(rows))
+
+    def compact(self, parts: Collection[str] | None = None) -> list[str]:
+        """Rewrite these partitions, or all, and return the folders that a retention job may then remove."""
+        chosen = {part: folders for part, folders in self._latest().parts.items() if parts is None or part in parts}
+        kept = self._still_needed(self._current(chosen))
+        self._commit(kept.select(*self.columns, F.lit(False).alias("_cleared")), replacing=chosen)
+        return self._paths(chosen)
+
+    def _touched(self, rows: DataFrame) -> dict[str, list[str]]:
+        wanted = {row[0] for row in rows.select(self._part).distinct().collect()}
+        return {part: folders for part, folders in self._latest().parts.items() if part in wanted}
+
+    def _paths(self, parts: Mapping[str, list[str]]) -> list[str]:
+        return [f"{self.root}/{folder}/_part={part}" for part, folders in parts.items() for folder in folders]
+
+    def _current(self, parts: Mapping[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
+        rows = files.read_parquet(self.spark, f"{self.schema}, _cleared boolean, _update int", self._paths(parts))
         if matching is not None:
             rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
-        if self.keys and len(live) > 1:
+        if self.keys and any(len(folders) > 1 for folders in parts.values()):
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_update")))
             rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.select(*self.columns)
-
-    def compact(self) -> list[str]:
-        """Write the current rows as one snapshot, and return the folders that it makes obsolete.
-
-        A retention job may remove their data files. Their ``_SUCCESS`` markers should stay, as the
-        record of which labels have been applied.
-        """
-        obsolete = [update.path for update in self._live()]
-        self._write(self.read(), _SNAPSHOT)
-        return obsolete
-
-    def _scan(self, updates: Sequence[_Update]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _update int")
-        return reader.parquet(*(update.path for update in updates)) if updates else reader.parquet().limit(0)
-
-    def _write(self, rows: DataFrame, label: str) -> None:
-        number = 1 + max((update.number for update in self._attempted()), default=0)
-        rows.select(*self.columns, F.lit(number).alias("_update")).write.parquet(f"{self.root}/{number:09d}-{label}")
-
-    def _attempted(self) -> set[_Update]:
-        names = (re.fullmatch(r"([0-9]+)-(.+)", name) for name in files.child_names(self.spark, self.root))
-        return {_Update(int(name[1]), name[2], f"{self.root}/{name[0]}") for name in names if name}
-
-    def _applied(self) -> list[_Update]:
-        """The complete updates, oldest first."""
-        for update in self._attempted() - self._complete:
-            if files.exists(self.spark, f"{update.path}/_SUCCESS"):
-                self._complete.add(update)
-        return sorted(self._complete)
-
-    def _live(self) -> list[_Update]:
-        """The last snapshot and the updates after it."""
-        updates = self._applied()
-        snapshots = [index for index, update in enumerate(updates) if update.label == _SNAPSHOT]
-        return updates[max(snapshots, default=0) :]
+        return rows.where("NOT _cleared").select(*self.columns)
+
+    def _commit(
+        self, rows: DataFrame, label: str | None = None, replacing: Collection[str] = (), progress: Mapping | None = None
+    ) -> None:
+        before = self._latest()
+        number = before.number + 1
+        folder = f"updates/{number:09d}-{uuid.uuid4().hex[:8]}"
+        placed = rows.select("*", F.lit(number).alias("_update"), self._part)
+        placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        parts = {part: folders for part, folders in before.parts.items() if part not in replacing}
+        for name in files.child_names(self.spark, f"{self.root}/{folder}"):
+            if (part := name.removeprefix("_part=")) != name:
+                parts[part] = [*parts.get(part, []), folder]
+        if label is not None:
+            files.write_note(self.spark, f"{self.root}/labels/{label}", str(number))
+        commit = _Commit(number, label, folder, parts, {**before.progress, **(progress or {})})
+        files.write_note(self.spark, f"{self.root}/commits/{number}", json.dumps(asdict(commit)))
+
+    def _numbered(self, number: int) -> _Commit | None:
+        note = files.read_json(self.spark, f"{self.root}/commits/{number}")
+        return None if note is None else _Commit(**note)
+
+    def _labelled(self, label: str) -> _Commit | None:
+        commit = self._numbered(files.read_json(self.spark, f"{self.root}/labels/{label}") or 0)
+        return commit if commit and commit.label == label else None
+
+    def _latest(self) -> _Commit:
+        """Commits are numbered without gaps, so the last one is found without listing them."""
+        latest, stride = _Commit(), 1
+        while stride:
+            later = self._numbered(latest.number + stride)
+            latest, stride = (later, 2 * stride) if later else (latest, stride // 2)
+        return latest

@@ -9,6 +9,7 @@ from cityclimate.cleaning.observations import parse_dated
 from cityclimate.functions.dates import week_start
 from cityclimate.operators.filters import where_known
 from cityclimate.storage.scratch import checkpoint
+from cityclimate.storage.upserts import bucket_of
 from cityclimate.streaming.job import LiveJob
 
 
@@ -20,6 +21,7 @@ class WeeklyAirQuality(LiveJob):
         "polluted_readings bigint, aqi_sum double"
     )
     keys = ("province", "week_start")
+    partition = "year(week_start)"
 
     def __init__(self, spark: SparkSession, root: str, provinces: DataFrame) -> None:
         super().__init__(spark, root)
@@ -73,6 +75,7 @@ class PollutionAlerts(LiveJob):
 
     schema = "city string, start_date date, end_date date, days int, peak_aqi double"
     keys = ("city",)
+    partition = bucket_of("city")
 
     def __init__(self, spark: SparkSession, root: str, min_aqi: float = 150, min_days: int = 2) -> None:
         super().__init__(spark, root)

@@ -9,7 +9,7 @@ from cityclimate.config import DEFAULTS, Settings
 from cityclimate.reports.rankings import top_cities_by_month
 from cityclimate.rollups import monthly
 from cityclimate.storage.scratch import checkpoint
-from cityclimate.storage.upserts import UpsertTable
+from cityclimate.storage.upserts import UpsertTable, bucket_of
 from cityclimate.streaming.job import LiveJob
 
 
@@ -22,6 +22,7 @@ class MonthlyLeaders(LiveJob):
 
     schema = "city string, province string, year_month string, comfort_days bigint"
     keys = tuple(monthly.KEYS)
+    partition = "year_month"
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
@@ -53,6 +54,7 @@ class CurrentConditions(LiveJob):
 
     schema = "city string, date date, row_id bigint, temp_high double, temp_low double, aqi double, comfort string"
     keys = ("city",)
+    partition = bucket_of("city")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         newest = F.max(F.struct("date", "received_at", "row_id", "temp_high", "temp_low", "aqi", "comfort"))

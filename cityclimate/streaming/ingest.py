@@ -12,6 +12,8 @@ from cityclimate.storage.scratch import checkpoint, materialize
 from cityclimate.storage.upserts import UpsertTable
 from cityclimate.streaming.job import LiveJob
 
+_MONTH = "trunc(date, 'month')"
+
 
 class FileIngest(LiveJob):
     """Parses station files as they arrive, and sets the unreadable ones aside in ``rejects``."""
@@ -20,6 +22,7 @@ class FileIngest(LiveJob):
         "file_path string, city string, date date, weekday string, temp_high double, temp_low double, "
         "weather string, wind_dir string, wind_force int, aqi double, comfort string"
     )
+    partition = _MONTH
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
@@ -54,14 +57,15 @@ def city_coverage(ingested: DataFrame) -> DataFrame:
 class DistinctObservations(LiveJob):
     """Appends each dated observation once, with its province, however late a repeat of it comes.
 
-    A batch is compared with the stored rows of its own city months. Files are sorted by date, so
-    that those outside the batch's span of dates are skipped unread.
+    A batch is compared with the stored rows of its own city months. The table is partitioned by
+    month, so one late row adds one month to what is read.
     """
 
     schema = (
         "city string, province string, date date, temp_high double, temp_low double, "
         "wind_dir string, wind_force int, aqi double"
     )
+    partition = _MONTH
     identity = ("city", "date", "temp_high", "temp_low", "wind_dir", "wind_force", "aqi")
 
     def __init__(self, spark: SparkSession, root: str, provinces: DataFrame) -> None:
@@ -76,12 +80,11 @@ class DistinctObservations(LiveJob):
         stored = self._possible_repeats(arrived).select(*self.identity)
         marked = arrived.withColumn("known", F.lit(False)).unionByName(stored.withColumn("known", F.lit(True)))
         unseen = marked.groupBy(*self.identity).agg(F.bool_or("known").alias("known")).where("NOT known")
-        return join_lookup(unseen, self.provinces, "city", spread_by="date").sortWithinPartitions("date")
+        return join_lookup(unseen, self.provinces, "city", spread_by="date")
 
     def _possible_repeats(self, arrived: DataFrame) -> DataFrame:
         month = F.trunc("date", "month")
         touched = materialize(arrived.select("city", month.alias("month")).distinct())
-        first, last = touched.selectExpr("string(min(month))", "string(last_day(max(month)))").first()
-        stored = self.table.read().where(F.col("date").between(first, last)).withColumn("month", month)
+        stored = self.table.read_around(touched.withColumnRenamed("month", "date")).withColumn("month", month)
         # Narrowing by a shuffled join would cost as much as the comparison that it is meant to save.
         return join_lookup(stored, touched, ["city", "month"], "left_semi") if fits_broadcast(touched) else stored

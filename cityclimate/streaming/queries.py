@@ -14,10 +14,11 @@ from cityclimate.streaming.boards import CurrentConditions, MonthlyLeaders
 from cityclimate.streaming.feeds import replay_table
 from cityclimate.streaming.ingest import DistinctObservations, FileIngest, city_coverage
 from cityclimate.streaming.job import LiveJob
+from cityclimate.streaming.resends import ResentFiles
 
 
 def _backfill(job: LiveJob, data_dir: str, table: str = "weather_rows") -> DataFrame:
-    return job.catch_up(replay_table(data_dir, table, Warehouse(job.spark, f"{job.root}/staging")))
+    return job.catch_up(replay_table(job.spark, data_dir, table, f"{job.root}/staging"))
 
 
 def stream_file_ingest(
@@ -60,3 +61,11 @@ def stream_weekly_air_quality(spark: SparkSession, data_dir: str, output_dir: st
 def stream_pollution_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's multi-day pollution spells, kept current as observations arrive out of order."""
     return _backfill(PollutionAlerts(spark, Warehouse(spark, output_dir).folder("pollution_alerts")), data_dir)
+
+
+def stream_resent_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The monthly table over each file's latest delivery, kept current as files are sent again."""
+    root = Warehouse(spark, output_dir).folder("resent_files")
+    return _backfill(ResentFiles(spark, root, Lookups.from_archive(spark, data_dir).materialized(), settings), data_dir)

@@ -1,5 +1,6 @@
 """Shared by the tests: the sample archives, small hand-made tables and result comparison."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
@@ -127,6 +128,18 @@ def stored_table(spark: SparkSession, output: Path, name: str) -> DataFrame:
     return Warehouse(spark, str(output)).read_table(name)
 
 
+def newest(folder: Path) -> Path:
+    """The last version of an output."""
+    return max(folder.iterdir())
+
+
+def document(folder: Path) -> dict:
+    """A stored JSON document: its parts joined in the order of their names."""
+    text = "".join(part.read_text(encoding="utf-8") for part in sorted(newest(folder).glob("part-*")))
+    assert "\\u" not in text
+    return json.loads(text)
+
+
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small DataFrame from tuples, built without a Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

@@ -1,27 +1,29 @@
 """The batch from files to documents, mostly through the command line."""
 
-import json
+import csv
 import shutil
 from pathlib import Path
 
 import pytest
 
 from cityclimate import InvalidInput, MissingInput, Settings
+from cityclimate.analytics.queries import date_range_comparison
 from cityclimate.cleaning.queries import strict_validation
 from cityclimate.cli import main
 from cityclimate.definitions import definition
-from cityclimate.plans import queries, refresh
-from cityclimate.reports import nesting, statistics
+from cityclimate.plans import queries, refresh, stages
+from cityclimate.reports import dashboard, nesting, points, statistics
 from cityclimate.schemas import DAILY
-from cityclimate.sources.archive import table_path
-from cityclimate.storage import csv_tables
+from cityclimate.sources.archive import read_table, table_path
+from cityclimate.storage import csv_tables, downloads
 from cityclimate.storage.warehouse import RECEIPT, Warehouse
 from tests import plain_files
 from tests.support import (
     as_on_a_cluster,
     assert_same_table,
     delivered_files,
-    frame,
+    document,
+    newest,
     observation,
     run_sql,
     stored_table,
@@ -40,17 +42,6 @@ OUTPUT_DEFINITIONS = {
 }
 
 
-def newest(folder: Path) -> Path:
-    return max(folder.iterdir())
-
-
-def document(folder: Path) -> dict:
-    (file,) = newest(folder).rglob("*.json")
-    text = file.read_text(encoding="utf-8")
-    assert "\\u" not in text
-    return json.loads(text)
-
-
 @pytest.fixture(scope="module")
 def refreshed(spark, sample, tmp_path_factory) -> Path:
     """The outputs of a full refresh of the sample files."""
@@ -108,6 +99,29 @@ def test_a_refresh_from_a_real_tree_replaces_the_earlier_outputs(copy, tmp_path)
     assert document(copy / "points") == {str(slot): [point] if slot == 5 else [] for slot in range(1, 13)}
 
 
+def test_a_refresh_after_another_job_in_the_same_folder_equals_a_fresh_one(spark, sample, refreshed, tmp_path):
+    queries.dashboard_datasets(spark, sample, str(tmp_path))
+    queries.full_refresh(spark, sample, str(tmp_path))
+    fresh = queries.stored_outputs(Warehouse(spark, str(refreshed)))
+    for name, stored in queries.stored_outputs(Warehouse(spark, str(tmp_path))).items():
+        assert_same_table(stored, fresh[name])
+
+
+def test_a_resumed_run_writes_all_six_outputs_in_a_used_folder(spark, sample, copy):
+    queries.yearly_table(spark, sample, str(copy))
+    runs = dict(tuples(queries.full_refresh_resume(spark, sample, str(copy)).drop("row_count")))
+    assert runs == {"daily": 1, "monthly": 1, "yearly": 2, "province": 2, "statistics": 2, "points": 2}
+
+
+def test_settings_survive_a_resume_that_is_given_only_the_folder(spark, sample, copy):
+    settings = Settings(year_label=2030, yearly_top_cities=2)
+    warehouse = queries.warehouse_with_daily(spark, sample, str(copy), settings)
+    assert main(["resume", "--output", str(copy)]) == 0
+    assert stages.run_settings(warehouse) == settings
+    assert tuples(warehouse.read_table("yearly").select("year").distinct()) == [(2030,)]
+    assert len(document(copy / "statistics")["yearly_top_cities"]) == 2
+
+
 def test_resuming_redoes_a_half_written_output_and_what_was_built_on_it(spark, refreshed, copy):
     warehouse = Warehouse(spark, str(copy))
     assert refresh.finish(warehouse) == []
@@ -152,7 +166,9 @@ def test_dashboard_payloads(sample, copy, own_regions):
     assert main(["dashboard", *regions, "--output", str(copy)]) == 0
     report, layers = document(copy / "statistics"), document(copy / "dashboard/map_data")
     assert document(copy / "dashboard/chart_data") == {key: report[key] for key in statistics.CHART_KEYS}
-    assert document(copy / "dashboard/statistics") == {key: report[key] for key in statistics.HEADLINE_KEYS}
+    figures = document(copy / "dashboard/statistics")
+    assert 0 < figures.pop("temp_comfort_rate") < 100 and 0 < figures.pop("air_quality_rate") <= 100
+    assert figures == {key: report[key] for key in statistics.HEADLINE_KEYS}
     assert layers["comfort_cities"] == document(copy / "points")
     assert [len(regions) for regions in layers["province_data"].values()] == [35] * 12
     assert (layers["province_data"]["1"][0]["name"] == "北京市") != own_regions
@@ -162,20 +178,60 @@ def test_dashboard_payloads(sample, copy, own_regions):
 
 def test_absent_keys_of_a_report_get_defaults(spark):
     warehouse = Warehouse(spark)
-    sparse = spark.sql("SELECT array('2024年05月') AS months, 3 AS total_cities, 1 AS other")
+    sparse = spark.sql("SELECT array('2024年05月') AS months, 3 AS total_cities, 1 AS other, int(NULL) AS max_comfort_days")
     warehouse.write_document("statistics", sparse)
     loaded = statistics.charts_and_headlines(statistics.read_report(warehouse))
     assert tuples(loaded) == [(["2024年05月"], [], [], [], 3, 0.0, 0)]
+    assert tuples(statistics.read_with_defaults(warehouse)) == [(["2024年05月"], [], [], [], 3, 0.0, None)]
 
 
-def test_long_lists_are_cut_into_pages_without_loss(spark):
-    rows = [(slot, position, f"{slot}-{position}") for slot in (1, 12) for position in range(1, slot + 1)]
-    pages = nesting.slot_pages(frame(spark, rows, "slot int, position int, name string"), "struct(name)", "slots", 5)
-    warehouse = Warehouse(spark)
-    warehouse.write_document("paged", pages)
-    stored = warehouse.read_document("paged", f"slots struct<{nesting.slot_fields('struct<name string>')}>, page int")
-    assert len(stored.inputFiles()) == 3
-    assert tuples(nesting.slot_entries(stored, "slots", 5)) == rows
+def test_without_yearly_rows_the_dashboard_has_the_null_headlines_of_the_report(spark, tmp_path):
+    entries = queries.dashboard_datasets(spark, write_archive(tmp_path / "archive"), str(tmp_path))
+    reported = statistics.report_entries(statistics.read_report(Warehouse(spark, str(tmp_path))))
+    expected = [("avg_comfort_days", None), ("max_comfort_days", None), ("total_cities", 0)]
+    assert tuples(entries.select("section", "value")) == tuples(reported.select("section", "value")) == expected
+    assert document(tmp_path / "points") == {str(slot): [] for slot in range(1, 13)}
+
+
+def test_the_parts_of_a_large_map_form_one_complete_document(spark, sample, copy):
+    many = spark.range(25_000).selectExpr(
+        "5 AS slot", "int(id) + 1 AS position", r"""concat('"城]\n', id) AS name""", "double(NULL) AS lon", "1.5D AS lat"
+    )
+    many, warehouse = many.selectExpr("*", "2D AS comfort_days"), Warehouse(spark, str(copy))
+    with as_on_a_cluster(spark):
+        nesting.write_slot_document(warehouse, "points", points.point_entries(many))
+        dashboard.write_payloads(warehouse, read_table(spark, sample, "map_regions"))
+        assert_same_table(points.read_points(warehouse), many)
+    assert len(list(newest(copy / "points").glob("part-*"))) > 1
+    whole = document(copy / "points")
+    assert whole.pop("5") == [{"name": f'"城]\n{n}', "value": [None, 1.5], "comfort_days": 2} for n in range(25_000)]
+    assert list(whole.values()) == [[]] * 11
+    layers = document(copy / "dashboard/map_data")
+    assert layers["comfort_cities"] == document(copy / "points") and len(layers["province_data"]["12"]) == 35
+
+
+def test_downloads_are_marked_bounded_and_complete(spark, copy):
+    warehouse = Warehouse(spark, str(copy))
+    downloads.publish_downloads(warehouse, {"yearly": warehouse.read_table("yearly")}, 1)
+    assert main(["downloads", "--records-per-file", "300", "--output", str(copy)]) == 0
+    manifest = spark.read.parquet(f"{warehouse.location('downloads')}/manifest").orderBy("province", "part").collect()
+    assert len(manifest) == len(list(newest(copy / "downloads").glob("files/*/*/*/part-*")))
+    written = []
+    for entry in manifest:
+        file = Path(entry.path.removeprefix("file:"))
+        with file.open(encoding="utf-8", newline="") as text:
+            header, *records = csv.reader(text)
+        assert header[0] == "\ufeffid" and 0 < len(records) == entry.row_count <= 300
+        written += [(entry.province, int(cells[0]), cells[7]) for cells in records if entry.table_name == "daily"]
+    daily = warehouse.read_table("daily").selectExpr("coalesce(province, 'Unknown')", "id", "coalesce(weather, '')")
+    assert written == tuples(daily)
+
+
+def test_a_marked_export_starts_with_one_mark_and_reloads(spark, copy):
+    assert main(["export", "--tables", "yearly", "--bom", "--output", str(copy)]) == 0
+    folder = newest(copy / "csv/yearly")
+    assert {part.read_bytes()[:6] for part in folder.glob("*.csv")} == {b"\xef\xbb\xbfid,"}
+    assert_same_table(csv_tables.read_csv(spark, "yearly", str(folder)), stored_table(spark, copy, "yearly"))
 
 
 def test_exports_stand_in_id_order_across_files_and_reload(spark, copy):
@@ -212,3 +268,12 @@ def test_any_query_runs_from_the_command_line_with_its_settings(spark, sample, t
     command = ["query", "reports.yearly_top_cities", "--archive", sample, "--output", str(tmp_path)]
     assert main([*command, "--yearly-top-cities", "2"]) == 0
     assert stored_table(spark, tmp_path, "results/yearly_top_cities").count() == 2
+
+
+def test_the_options_of_a_query_are_set_from_the_command_line(spark, sample, tmp_path, capsys):
+    command = ["query", "analytics.date_range_comparison", "--archive", sample, "--output", str(tmp_path)]
+    assert main([*command, "--set", "first_date=2024-01-01", "--set", "last_date=2024-01-31"]) == 0
+    expected = date_range_comparison(spark, sample, "2024-01-01", "2024-01-31")
+    assert_same_table(stored_table(spark, tmp_path, "results/date_range_comparison"), expected)
+    assert main([*command, "--set", "spark=1"]) == 1
+    assert "no option 'spark'" in capsys.readouterr().err

@@ -1,5 +1,6 @@
 """Incremental and live tables under repeats, late rows, crashes and restarts."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,13 +12,15 @@ from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cleaning.observations import parse
 from cityclimate.incremental.deliveries import DeliveryStore
 from cityclimate.incremental.monthly import MonthlyLedger
+from cityclimate.sources.archive import table_path
 from cityclimate.sources.queries import load_weather_files
+from cityclimate.storage import files
 from cityclimate.storage.upserts import UpsertTable
 from cityclimate.streaming.air_quality import PollutionAlerts, WeeklyAirQuality
 from cityclimate.streaming.boards import CurrentConditions, MonthlyLeaders
 from cityclimate.streaming.feeds import follow_folder, follow_tree
 from cityclimate.streaming.ingest import DistinctObservations, FileIngest, city_coverage
-from cityclimate.streaming.queries import stream_file_ingest
+from cityclimate.streaming.queries import stream_file_ingest, stream_weekly_air_quality
 from tests.support import arrow_table, assert_same_table, frame, observation, table, tuples, write_archive, write_tree
 
 
@@ -51,26 +54,55 @@ def test_an_update_is_atomic_and_applied_once(spark, tmp_path):
     assert tuples(reopened.read()) == [("a", 4), ("b", 3)]
 
 
-def test_a_load_rewrites_only_the_city_months_that_it_touches(spark, lookups, tmp_path):
+def test_a_half_written_commit_does_not_count_and_keys_can_be_cleared(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), "key int", ["key"], "key % 2")
+    stored.apply(spark.sql("SELECT explode(array(1, 2, 3)) AS key"))
+    stored.apply(spark.sql("SELECT 4 AS key"), "cut short")
+    files.write_note(spark, f"{tmp_path}/commits/2", '{"number": 2, "lab')
+    stored.apply(spark.sql("SELECT 3 AS key"), clearing=spark.sql("SELECT explode(array(2, 3, 9)) AS key"))
+    assert tuples(stored.read()) == [(1,), (3,)] and not stored.has("cut short")
+
+
+def test_a_load_reads_and_rewrites_only_what_it_touches(spark, lookups, tmp_path):
     ledger = MonthlyLedger(spark, str(tmp_path), lookups)
-    ledger.add_load(1, table(spark, "weather_rows", [observation("甲", "2024-05-01"), observation("乙", "2024-05-01")]))
+    first = [observation("甲", "2024-05-01"), observation("乙", "2024-05-01"), observation("乙", "2024-04-01")]
+    ledger.add_load(1, table(spark, "weather_rows", first))
+    (april,) = tmp_path.glob("updates/*/_part=2024-04/*.parquet")
+    intact = april.read_bytes()
+    # Corrupted for the test: any read of April now fails.
+    april.write_bytes(bytes(len(intact)))
     late = table(spark, "weather_rows", [observation("甲县", "2024-05-02", "22°", row_id=9)])
     ledger.add_load(2, late)
     ledger.add_load(2, late)
-    assert tuples(ledger.table.written_by("load-2").select("city")) == [("甲市",)]
+    april.write_bytes(intact)
+    assert pq.read_table(max(tmp_path.glob("updates/*/*/*.parquet")))["city"].to_pylist() == ["甲市"]
     months = ledger.read().select("city", "last_load", "comfort_days", "temp_mean")
-    assert tuples(months) == [("乙市", 1, 1, 24.0), ("甲市", 2, 2, 24.5)]
+    assert tuples(months) == [("乙市", 1, 1, 24.0), ("乙市", 1, 1, 24.0), ("甲市", 2, 2, 24.5)]
+
 
+def test_a_load_that_has_grown_adds_only_its_new_rows(spark, lookups, tmp_path):
+    rows = [observation("甲", "2024-05-01", row_id=5), observation("甲", "2024-05-02", row_id=6)]
+    rows.append(observation("甲", "2024-05-03", row_id=1, received_at=datetime(2024, 7, 1)))
+    for size in (1, 2, 3, 3):
+        ledger = MonthlyLedger(spark, str(tmp_path), lookups)
+        ledger.add_load(4, table(spark, "weather_rows", rows[:size]))
+        assert tuples(ledger.read().select("last_load", "comfort_days")) == [(4, size)]
 
-def test_only_a_newer_delivery_replaces_a_file(spark, tmp_path):
+
+def test_only_a_newer_delivery_replaces_a_file(spark, tmp_path, monkeypatch):
     def delivery(month: int, days: list[int]):
         rows = (observation("甲", str(may(day)), row_id=day, received_at=datetime(2024, month, 1)) for day in days)
         return table(spark, "weather_rows", rows)
 
     store = DeliveryStore(spark, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(store.manifest, "apply", lambda _: 1 / 0)
+        store.merge(delivery(8, [2, 2]))
     for sent in (delivery(6, [1, 2, 3]), delivery(8, [2, 2]), delivery(8, [2, 2]), delivery(7, [4])):
         store.merge(sent)
     assert tuples(store.read().select("row_id")) == [(2,), (2,)]
+    store.log.compact()
+    assert store.log.read().count() == store.read().count() == 2
 
 
 EARLY = [observation("甲", str(may(day)), aqi_raw="160", row_id=day) for day in (6, 7, 9, 10)]
@@ -132,8 +164,8 @@ def test_a_crash_after_storing_a_batch_neither_loses_nor_doubles_rows(spark, loo
 def test_streamed_files_equal_loaded_files_and_count_once(spark, tmp_path):
     good = "日期,最低温\n2024-05-01 周三,20°\n,\n".encode()
     # The undecodable byte is made up for the test.
-    files = {"甲/a.csv": good, "甲县/a.csv": good, "乙/a.csv": good, "乙/b.csv": b"\xff", "note.txt": good}
-    rows = [{"file_path": path, "file_bytes": data} for path, data in files.items()]
+    delivered = {"甲/a.csv": good, "甲县/a.csv": good, "乙/a.csv": good, "乙/b.csv": b"\xff", "note.txt": good}
+    rows = [{"file_path": path, "file_bytes": data} for path, data in delivered.items()]
     data_dir, output = write_archive(tmp_path / "archive", weather_files=rows), str(tmp_path / "output")
     expected = city_coverage(parse(load_weather_files(spark, data_dir)))
     for _ in range(2):
@@ -141,18 +173,40 @@ def test_streamed_files_equal_loaded_files_and_count_once(spark, tmp_path):
     assert tuples(FileIngest(spark, f"{output}/file_ingest").rejects.read()) == [("乙/b.csv", "undecodable")]
 
 
-def test_a_real_tree_is_followed_as_files_land(spark, tmp_path):
+def test_a_real_tree_is_followed_as_files_of_any_name_and_age_land(spark, tmp_path):
+    job = FileIngest(spark, str(tmp_path / "job"))
     for month in (5, 6):
-        landed = {f"甲 县+/{month}.csv": f"日期,最低温\n2024-0{month}-01 周三,20°".encode("gb18030")}
-        feed = follow_tree(spark, write_tree(tmp_path / "cities", landed))
-        ingested = FileIngest(spark, str(tmp_path / "job")).catch_up(feed)
-    assert tuples(city_coverage(ingested)) == [("甲 县+市", 2, 2, 2, may(1), date(2024, 6, 1))]
-
-
-def test_many_updates_are_compacted_by_themselves(spark, tmp_path, monkeypatch):
+        day = f"日期,最低温\n2024-0{month}-01 周三,20°".encode("gb18030")
+        root = write_tree(tmp_path / "cities", {f"甲 县+/{month}.csv": day, f"甲 县+/_{month}.csv": day, "乙/e.csv": b""})
+        if month == 6:
+            os.utime(f"{root}/甲 县+/6.csv", (1e9, 1e9))
+        ingested = job.catch_up(follow_tree(spark, root, f"{job.root}/staging"))
+    assert tuples(city_coverage(ingested)) == [("甲 县+市", 4, 4, 4, may(1), date(2024, 6, 1))]
+    assert tuples(job.rejects.read()) == [("乙/e.csv", "empty")]
+
+
+def test_rows_that_reach_an_archive_between_runs_count_once(spark, tmp_path):
+    cities, provinces = [{"city_name": "甲市", "province_code": "1"}], [{"province_code": "1", "province_name": "子省"}]
+    for name, listed in (("city_codes", cities), ("province_codes", provinces)):
+        pq.write_table(arrow_table(name, listed), table_path(str(tmp_path), name))
+    folder = Path(table_path(str(tmp_path), "weather_rows"))
+    folder.mkdir()
+    # Two files; then one of them rewritten with a further row, and a third file; then nothing new.
+    for arrivals, total in (({"a": [0], "b": [1]}, 2), ({"a": [0, 2], "c +%": [3, 4]}, 5), ({}, 5)):
+        for name, ids in arrivals.items():
+            rows = [observation("甲", "2024-05-01", row_id=row_id) for row_id in ids]
+            pq.write_table(arrow_table("weather_rows", rows), folder / f"{name}.parquet")
+        weeks = stream_weekly_air_quality(spark, str(tmp_path), str(tmp_path / "output"))
+        assert tuples(weeks.select("readings")) == [(total,)]
+
+
+@pytest.mark.parametrize(("keys", "values"), [(["key"], [3, 9]), ([], [0, 1, 2, 3, 9])])
+def test_a_much_updated_partition_is_compacted_by_itself(spark, tmp_path, monkeypatch, keys, values):
     monkeypatch.setattr("cityclimate.storage.upserts.COMPACT_AFTER", 3)
-    stored = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"])
-    for value in range(3):
-        stored.apply(spark.sql(f"SELECT {value % 2} AS key, {value} AS value"))
-    assert tuples(stored.read()) == [(0, 2), (1, 1)]
-    assert all("snapshot" in path for path in stored.read().inputFiles())
+    stored = UpsertTable(spark, str(tmp_path), "key int, value int", keys, "key")
+    stored.apply(spark.sql("SELECT 1 AS key, 9 AS value"))
+    (untouched,) = stored.read().inputFiles()
+    for value in range(4):
+        stored.apply(spark.sql(f"SELECT 0 AS key, {value} AS value"))
+    assert [value for _, value in tuples(stored.read())] == values
+    assert untouched in stored.read().inputFiles() and len(stored.read().inputFiles()) == 3
