@@ -14,60 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cityclimate.llm.boosting import BoostedTrees, fit_trees
-from cityclimate.llm.dom import TRAITS, Forest
+from cityclimate.llm.dom import Forest
 from cityclimate.llm.layouts import composed_pages
+from cityclimate.llm.node_features import node_features
 from cityclimate.llm.tasks import annotate, text_of
 
-# The traits that say something about everything below the node that has them.
-_INHERITED = ("article", "main", "story", "chrome", "header", "form", "clutter", "comments")
-_FAR = 99
 _UNMISTAKABLE_CHARS = 30
 
 
-def node_features(forest: Forest) -> np.ndarray:
-    """One row per node: subtree densities, depth, sibling statistics, and traits of it and around it."""
-    nodes, parent, depth = np.arange(len(forest.parent)), forest.parent, forest.depth
-    root = np.flatnonzero(depth == 0)[forest.page]
-    chars = forest.subtree_sums(forest.chars)
-    some_chars = np.maximum(chars, 1)
-    link_density = forest.subtree_sums(forest.link_chars) / some_chars
-    run_length = chars / np.maximum(forest.subtree_sums(forest.has("text")), 1)
-    share = chars / some_chars[root]
-    is_content = forest.has("article") | forest.has("main") | forest.has("story")
-    is_clutter = forest.has("chrome") | forest.has("clutter") | forest.has("comments")
-    headlines, contents = forest.subtree_sums(forest.has("headline")), forest.subtree_sums(is_content & ~is_clutter)
-
-    densities = [chars, share, link_density, run_length, chars / (forest.end - nodes), headlines > 0]
-    columns = [values[above] for above in (nodes, parent, parent[parent]) for values in densities]
-    columns += [depth, contents, forest.subtree_sums(forest.stops) / some_chars]
-
-    siblings = np.bincount(parent[depth > 0], minlength=len(nodes))[parent]
-    following = np.where(forest.end < forest.end[parent], forest.end, nodes)
-    preceding = nodes.copy()
-    preceding[following[following > nodes]] = nodes[following > nodes]
-    columns += [siblings, siblings[parent], chars / some_chars[parent], chars * siblings / some_chars[parent]]
-    for other in (preceding, following):
-        alike = (forest.traits[other] == forest.traits) & (forest.end[other] - other == forest.end - nodes)
-        columns += [np.where(other == nodes, -1, values) for values in (chars[other], link_density[other], alike)]
-
-    read, headed = np.cumsum(forest.chars) - forest.chars, np.cumsum(forest.has("headline"))
-    columns += [(read - read[root]) / some_chars[root], headed - headed[root]]
-    for marked in (headlines > 0, share > 0.4):
-        above = forest.nearest(marked)
-        columns += [depth - depth[above], depth[above], link_density[above], run_length[above]]
-
-    columns += [forest.has(trait) | forest.has(trait)[parent] & forest.has("text") for trait in TRAITS]
-    columns += [forest.has(trait)[forest.nearest(forest.has(trait))] for trait in _INHERITED]
-    distances = []
-    for marked in (is_content & ~is_clutter, is_clutter, forest.has("form"), is_clutter & (headlines == 0)):
-        above = forest.nearest(marked)
-        distances.append(np.where(marked[above], depth - depth[above], _FAR))
-        about = share, headlines, contents, forest.has("modifier")
-        columns += [np.where(marked[above], values[above], -1) for values in about]
-    columns += [*distances, distances[0] - distances[1], contents[root], forest.subtree_sums(forest.has("article"))[root]]
-    return np.ascontiguousarray(np.array(columns, np.float32).T)
-
-
 def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     """Which nodes to keep: of all consistent choices, the one with the largest sum of log-odds."""
     parents, is_text = forest.parent.tolist(), forest.has("text").tolist()
@@ -107,7 +61,7 @@ def fit_extractor(examples: Iterable[tuple[str, str]], max_pages: int = 5_000) -
 @cache
 def standard_extractor() -> BoostedTrees:
     """The extractor for pages in general, fitted once per process on composed layouts."""
-    return fit_extractor(composed_pages(700))
+    return fit_extractor(composed_pages(900))
 
 
 def main_texts(model: BoostedTrees, pages: list[str]) -> list[str]:

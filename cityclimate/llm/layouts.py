@@ -76,8 +76,8 @@ class _Composer:
         return self._box(f'<h3><a href="/">{self._prose(3, 9)}</a></h3><p>{self._prose(5, 30)}</p>', "article", "story")
 
     def _sidebar(self) -> str:
-        parts = self._some(self._pick(self._links, self._blurb, self._teaser), 1, 3)
-        return self._box(self._subhead() + parts + self._some(self._links, self._style == "bare", 1), "aside", "clutter")
+        parts = self._subhead() + self._some(self._pick(self._links, self._blurb, self._teaser), 1, 3)
+        return self._box(parts + self._some(self._links, self._style == "bare", 1), "aside", "clutter")
 
     def _comments(self) -> str:
         tag, name = self._pick("div", "div", "li", "article"), self._pick("", "comment") * (self._style != "bare")
@@ -101,7 +101,8 @@ class _Composer:
         if kind == 0:
             return f"<ul>{self._some(lambda: f'<li>{self._main(1, 25)}</li>', 2, 5)}</ul>"
         if kind == 1:
-            return f"<table>{self._some(lambda: f'<tr><td>{self._main(1, 5)}<td>{self._main(1, 12)}</tr>', 1, 3)}</table>"
+            rows = self._some(lambda: f"<tr><td>{self._main(1, 5)}<td>{self._main(1, 12)}", 1, 3)
+            return f"<table>{rows}</table>"
         if kind == 2:
             return f"<section><h2>{self._main(1, 9)}</h2>{self._some(self._passage, 1, 3)}</section>"
         if kind == 3:
@@ -115,19 +116,26 @@ class _Composer:
         parts = self._sidebar, self._comments, self._form, self._footer
         return "".join(part() for part in parts if self._chance(0.2))
 
-    def _article(self) -> str:
-        is_bare = self._style == "bare"
-        head = f"<h1>{self._main(1, 14)}</h1>" if self._chance(0.85) else ""
-        if not is_bare and self._chance(0.25):
+    def _story(self) -> str:
+        """The headline and the blocks of the article. Where nothing is marked, they are not very short."""
+        head = self._pick(*["<h1>{}</h1>"] * 4, "<h2>{}</h2>").format(self._main(1, 14)) if self._chance(0.75) else ""
+        if self._style != "bare" and self._chance(0.2):
             head = self._box(f'{head}<p class="byline">{self._prose(2, 8)}</p>', "header", "header")
+        return head + self._blocks(40 if self._style == "bare" else 1)
+
+    def _blocks(self, least_words: int) -> str:
         shape = self._pick("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>")
-        body = self._some(lambda: shape.format(self._main(40 if is_bare else 1, 300)), 1, 3)
-        body += self._some(self._passage, 0, self._pick(0, 4, 8, 30))
-        if self._chance(0.3):
-            body = self._box(body, None, "story")
-        if is_bare and self._chance(0.3):
-            return f"<table><tr><td>{self._links()}<td>{head}{body}{self._some(lambda: f'<td>{self._links()}', 0, 1)}</table>"
-        return self._box(head + body + ("" if is_bare else self._extras()), self._pick("article", "article", "main"), "story")
+        opening = self._some(lambda: shape.format(self._main(least_words, 300)), 1, self._pick(1, 4))
+        return opening + self._some(self._passage, 0, self._pick(0, 0, 4, 8, 30))
+
+    def _article(self) -> str:
+        if self._style != "bare":
+            return self._box(self._story() + self._extras(), self._pick("article", "article", "main"), "story")
+        if self._chance(0.65):
+            return f"<div>{self._story()}</div>"
+        top, bottom = (self._pick("", f"<tr><td>{self._blurb()}") for _ in range(2))
+        side = self._pick("", f"<td>{self._links()}")
+        return f"<table>{top}<tr><td>{self._links()}<td>{self._story()}{side}{bottom}</table>"
 
     def _wrap(self, inner: str) -> str:
         layout = f'<div class="{self._name("modifier")}-{self._pick("sidebar", "ads", "nav", "comments")}">{{}}</div>'
@@ -139,8 +147,20 @@ class _Composer:
         """Clutter that nothing marks."""
         return f"<div>{self._pick(self._blurb, self._links)()}</div>"
 
+    def _plain_page(self) -> str:
+        """A page on which all clutter is marked, if there is any, and the article is whatever remains."""
+        fullness = self._pick(0, 0.5, 0.5)
+        around = (self._header, self._menu, self._notice), (self._sidebar, self._comments, self._form, self._footer)
+        top, bottom = ("".join(part() for part in parts if self._chance(fullness)) for parts in around)
+        if self._chance(0.12):
+            return top + self._pick("", "<article></article>") + bottom
+        story = self._some(lambda: f"<h1>{self._main(1, 14)}</h1>", 0, 1) + self._blocks(1)
+        return top + self._pick(story, f"<div>{story}</div>") + bottom
+
     def page(self) -> str:
         """The page's markup."""
+        if self._style != "bare" and self._chance(0.4):
+            return self._plain_page()
         before = self._notice, self._header, self._menu, self._notice, self._sidebar, self._stray
         after = self._comments, self._sidebar, self._stray, self._footer, self._notice
         top, bottom = ("".join(part() for part in parts if self._chance(0.45)) for parts in (before, after))

@@ -31,6 +31,8 @@ PAGES = {
         f"<table><tr><td>{MENU}<td><h1>Title</h1>{FIRST}<br><br>{SECOND}</table>"
         f"<div>© 2024 Example {MENU}</div>"
     ),
+    "unmarked article": f"<nav>{MENU}</nav><h1>Title</h1><p>{FIRST}<p>{SECOND}<footer>{CHATTER}</footer>",
+    "nothing else": f"<p>Title<p>{FIRST}<p>{SECOND}",
     "unclosed": f"<title>x</title><nav>{MENU}</nav><article><h1>Title</h2><p><b>{FIRST}<p>{SECOND}",
 }
 
