@@ -10,13 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityclimate.llm.arrays import offsets_of, ranges, run_starts
 from cityclimate.llm.hnsw import Graph
 from cityclimate.llm.tasks import stored, task_count
-from cityclimate.operators.ordering import top_per_group
 from cityclimate.operators.skew import join_lookup
 
 # Node ``n`` stands for the rows from ``node_starts[n]`` to ``node_starts[n + 1]`` of ``ids`` and ``vectors``.
@@ -143,5 +142,6 @@ def search_index(
     search = partial(_search_shard, k, beam)
     meetings = copies.repartition(tasks, *keys).groupBy(*keys).cogroup(visits.repartition(tasks, *keys).groupBy(*keys))
     found = meetings.applyInArrow(lambda shard, block: search(shard, block), "query_id long, vec_id long, score double")
-    merged = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    # Spark applies the limit before the shuffle too. A repeated query row only repeats its ranks.
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
