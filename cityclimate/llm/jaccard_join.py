@@ -8,7 +8,8 @@
    the pivot are connected and are never compared with each other again, so a huge group of near
    copies takes linear work. Only the others meet the rest of their group, block against block.
 
-A task hands on one root per member, never pairs, and the roots are united into components.
+A task hands on one root per member, never pairs, and the roots are united into components. Only
+``similar_pairs`` lists the links themselves, and so lets every block meet every other of its group.
 """
 
 from collections.abc import Iterator
@@ -17,15 +18,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cityclimate.llm.arrays import distinct
-from cityclimate.llm.partenum import PartEnum, link_matrix, mark_common, shingle_sets
+from cityclimate.llm.partenum import PartEnum, mark_common, shingle_sets, similarities
 from cityclimate.llm.repeats import ENTRIES_PER_SHARD, RepeatFinder
-from cityclimate.llm.tasks import annotate, share, spare_name, spread_struct, stored, task_count, text_of, text_slices
+from cityclimate.llm.tasks import annotate, share, spread_struct, stored, task_count, text_of, text_slices
 from cityclimate.llm.words import WORD
 from cityclimate.operators.graph import connected_components
+from cityclimate.operators.reshape import spare_name
 from cityclimate.operators.skew import join_lookup
 
 # A shingle is noted when this many texts of one slice hold it, and the most noted ones count as common.
@@ -35,6 +37,8 @@ MAX_COMMON_SHINGLES = 100_000
 # A block of long texts has fewer members, so that it holds about this many shingles at most.
 _SHINGLES_PER_BLOCK = 400_000
 
+_TILE_OF_BLOCKS = "shiftleft(least(own, other), 32) + greatest(own, other)"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -106,8 +110,21 @@ def _candidate_sets(texts: DataFrame, groups: DataFrame, similarity: Similarity)
         return [[shingles.tobytes() for shingles in shingle_sets(texts, similarity.shingle_words)]]
 
     candidates = texts.join(groups.select("member").distinct().hint("shuffle_hash"), "member", "left_semi")
-    sets = annotate(candidates.select("member", "n_shingles", "text"), [F.col("text")], shingle, "shingles binary")
-    return stored(sets.drop("text"))
+    sets = annotate(candidates, [F.col("text")], shingle, "shingles binary")
+    return stored(sets.select("member", "id", "n_shingles", "shingles"))
+
+
+def _block_counts(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``pivot``, the ``capacity`` of a block and the ``blocks`` that its group needs."""
+    capacity = F.expr(f"greatest(1, least({similarity.block_members}, {_SHINGLES_PER_BLOCK} div n_shingles))")
+    capacities = sets.select(F.col("member").alias("pivot"), capacity.alias("capacity"))
+    sizes = groups.groupBy("pivot").count().join(capacities, "pivot")
+    return stored(sizes.selectExpr("pivot", "capacity", "ceil(count / capacity) AS blocks"))
+
+
+def _by_tile(tiles: DataFrame, sets: DataFrame) -> GroupedData:
+    loaded = tiles.select("pivot", "tile", "member").join(sets.drop("n_shingles").hint("merge"), "member")
+    return loaded.groupBy("pivot", "tile")
 
 
 def _roots(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
@@ -115,22 +132,18 @@ def _roots(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("member")
-        links = link_matrix([np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()], ratio)
+        links = similarities(tile["shingles"], ratio) > 0
         roots = np.arange(len(links))
         while not np.array_equal(nearer := roots[np.where(links, roots, len(roots)).min(axis=1)], roots):
             roots = nearer
         return tile.select(["pivot", "member"]).append_column("root", tile["member"].take(roots))
 
-    loaded = tiles.select("pivot", "tile", "member").join(sets.select("member", "shingles").hint("merge"), "member")
-    return stored(loaded.groupBy("pivot", "tile").applyInArrow(compare, "pivot long, member long, root long"))
+    return stored(_by_tile(tiles, sets.drop("id")).applyInArrow(compare, "pivot long, member long, root long"))
 
 
 def _spanning_links(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly the members which links connect."""
-    capacity = F.expr(f"greatest(1, least({similarity.block_members}, {_SHINGLES_PER_BLOCK} div n_shingles))")
-    capacities = sets.select(F.col("member").alias("pivot"), capacity.alias("capacity"))
-    sizes = groups.groupBy("pivot").count().join(capacities, "pivot")
-    sizes = stored(sizes.selectExpr("pivot", "capacity", "ceil(count / capacity) AS blocks"))
+    sizes = _block_counts(groups, sets, similarity)
     own_block = "explode(if(member = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks))))"
     blocks = join_lookup(groups, sizes, "pivot", "inner", spread_by="member").withColumn("tile", F.expr(own_block))
     roots = _roots(blocks, sets, similarity.ratio)
@@ -146,7 +159,7 @@ def _spanning_links(groups: DataFrame, sets: DataFrame, similarity: Similarity)
             "if(root = pivot, far + pmod(xxhash64(member), near), pmod(xxhash64(member), far)) AS own",
             "explode(sequence(0, if(root = pivot, far, far + near) - 1)) AS other",
         )
-        tiles = meetings.withColumn("tile", F.expr("shiftleft(least(own, other), 32) + greatest(own, other)"))
+        tiles = meetings.withColumn("tile", F.expr(_TILE_OF_BLOCKS))
         roots = roots.union(_roots(tiles, sets, similarity.ratio))
     return roots.where("member != root").selectExpr("member AS a", "root AS b")
 
@@ -162,6 +175,37 @@ def _leaders(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return led.selectExpr("node AS member", "first.node AS leader", "first.id AS leader_id")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: the links between distinct texts, and which documents have each text.
+
+    A text is represented by its smallest id. The first table has every link once, as ``left_id``
+    below ``right_id`` with their ``jaccard`` similarity. The second has the ``representative`` of each
+    ``doc_id``. Rows without an id or without words are in neither, and other columns are ignored.
+    """
+    named, ratio = docs.where(F.isnotnull(id_col)), similarity.ratio
+    texts = _distinct_texts(named, similarity, id_col, text_col, carried=F.lit(True))
+    groups = _candidate_groups(texts, similarity)
+    sets = _candidate_sets(texts, groups, similarity)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        matrix = np.triu(similarities(tile["shingles"], ratio), 1)
+        left, right = np.nonzero(matrix)
+        ids = {"left_id": tile["id"].take(left), "right_id": tile["id"].take(right)}
+        return pa.table(ids | {"jaccard": matrix[left, right]})
+
+    sized = join_lookup(groups, _block_counts(groups, sets, similarity), "pivot", "inner", spread_by="member")
+    meetings = sized.selectExpr("*", "pmod(xxhash64(member), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+    kind = docs.schema[id_col].dataType.simpleString()
+    tiles = _by_tile(meetings.withColumn("tile", F.expr(_TILE_OF_BLOCKS)), sets)
+    links = tiles.applyInArrow(compare, f"left_id {kind}, right_id {kind}, jaccard double").distinct()
+    digests = named.select(F.col(id_col).alias("doc_id"), _digest(text_col).alias("digest"))
+    members = join_lookup(digests, texts.select("digest", "id"), "digest", "inner", spread_by="doc_id")
+    return links, members.selectExpr("doc_id", "id AS representative")
+
+
 def similarity_components(
     docs: DataFrame, similarity: Similarity = Similarity(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

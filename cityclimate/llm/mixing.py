@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.llm.tasks import spare_name, spread_struct, stored, text_of
+from cityclimate.llm.tasks import spread_struct, stored, text_of
 from cityclimate.llm.words import WORD
 from cityclimate.operators.ordering import number_rows
+from cityclimate.operators.reshape import spare_name
 from cityclimate.operators.skew import join_lookup
 
 

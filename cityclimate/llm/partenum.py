@@ -11,7 +11,6 @@ only boilerplate. All sets rank signatures alike, and each keeps its best until
 would be needed to spoil them than it can have. The best shared signature is then kept by both.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -20,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cityclimate.llm.arrays import GOLDEN, distinct, offsets_of, owners_of, run_starts, scramble
+from cityclimate.llm.arrays import GOLDEN, distinct, offsets_of, owners_of, run_starts, scramble, string_bytes
 from cityclimate.llm.words import hash_strings, split_words
 
 CELLS_PER_PART = 3
@@ -97,10 +96,10 @@ class PartEnum:
         return signatures[order[: costly[self.differences(min(len(shingles), largest))] + 1]]
 
 
-def link_matrix(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """Which of some hundred sets, none of them empty, have at least this Jaccard similarity."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    shingles = np.concatenate(sets)
+def similarities(sets: pa.ChunkedArray, threshold: Fraction) -> np.ndarray:
+    """The Jaccard similarity of each two of some hundred sets, given as their raw bytes; 0 below the threshold."""
+    data, offsets = string_bytes(sets.combine_chunks())
+    shingles, sizes = data.view(np.uint64), np.diff(offsets) // 8
     order = np.argsort(shingles)
     starts = run_starts(shingles[order])
     is_shared = ~(starts & np.roll(starts, -1))
@@ -111,4 +110,5 @@ def link_matrix(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
         holds[rows[start:end], columns[start:end] - columns[start]] = 1
         shared += (holds @ holds.T).astype(np.int64)
     np.fill_diagonal(shared, sizes)
-    return shared * threshold.denominator >= (sizes[:, None] + sizes - shared) * threshold.numerator
+    united = sizes[:, None] + sizes - shared
+    return np.where(shared * threshold.denominator >= united * threshold.numerator, shared / united, 0)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from cityclimate.llm.multikey import SortedStrings
 from cityclimate.llm.repeats import ENTRIES_PER_SHARD, RepeatFinder
-from cityclimate.llm.tasks import annotate, limit_batches, spare_name, stored, task_count, text_of
+from cityclimate.llm.tasks import annotate, limit_batches, stored, task_count, text_of
 from cityclimate.llm.windows import Windows
+from cityclimate.operators.reshape import spare_name
 from cityclimate.session import session_options
 
 _SUFFIX_SCHEMA = "suffix binary, before binary, id long, mark long, position long, echo_end long"

@@ -10,14 +10,18 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cityclimate.llm import queries
-from cityclimate.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_components
+from cityclimate.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from cityclimate.llm.partenum import PartEnum, mark_common
 from tests.llm.corpora import by_id, documents, prose
 
 
-def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int]]:
+def plain_sets(texts: list[str | None], width: int) -> list[set]:
     sequences = [(text or "").encode().lower().split() for text in texts]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in sequences]
+    return [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in sequences]
+
+
+def brute_force(texts: list[str | None], width: int, percent: int) -> list[tuple[int, int]]:
+    sets = plain_sets(texts, width)
     labels = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
@@ -64,6 +68,16 @@ def test_near_copies_chains_and_shared_passages(spark, width, percent, block_mem
     assert labels_of(found) == brute_force(texts, width, percent)
 
 
+def test_the_join_lists_every_link_between_distinct_texts_once(spark):
+    rng = random.Random(0)
+    texts = [edited(prose(seed % 3, 120), rng.randrange(5), rng) for seed in range(90)]
+    links, members = similar_pairs(documents(spark, [*texts, None]), Similarity(block_members=8))
+    assert dict(members.collect()) == dict(enumerate(map(texts.index, texts)))
+    sets, distinct = plain_sets(texts, 5), sorted(set(map(texts.index, texts)))
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(distinct, 2)]
+    assert sorted(map(tuple, links.collect())) == [pair for pair in pairs if pair[2] >= 0.8]
+
+
 def test_odd_ids_and_clashing_columns(spark):
     texts = [prose(1, 80), prose(1, 80), prose(1, 79), prose(2, 80), prose(3, 80), None]
     clashing = {name: ["own"] * 6 for name in ("digest", "label", "row", "member", "component_id")}

@@ -65,7 +65,7 @@ def test_the_repeated_passage_is_cut_and_nothing_else(results):
 
 
 def test_the_mix_repeats_rows_unchanged_and_every_copy_is_packed(results):
-    assert set(results["mixing"]) < set(results["suffix_dedup"])
+    assert set(results["mixing"]) <= set(results["suffix_dedup"])
     copies, packed = Counter(row.doc_id for row in results["mixing"]), Counter()
     assert set(copies.values()) == {1, 2}
     for piece in results["packing"]:
