@@ -148,7 +148,9 @@ def _spanning_links(groups: DataFrame, sets: DataFrame, similarity: Similarity)
     blocks = join_lookup(groups, sizes, "pivot", "inner", spread_by="member").withColumn("tile", F.expr(own_block))
     roots = _roots(blocks, sets, similarity.ratio)
 
-    reach = roots.groupBy("pivot").agg(F.expr("count_if(root != pivot) AS far"), F.expr("count_if(root = pivot) AS near"))
+    reach = roots.groupBy("pivot").agg(
+        F.expr("count_if(root != pivot) AS far"), F.expr("count_if(root = pivot) AS near")
+    )
     unsettled = reach.where("far > 0").join(sizes.where("blocks > 1"), "pivot")
     unsettled = stored(unsettled.selectExpr("pivot", "ceil(far / capacity) AS far", "ceil(near / capacity) AS near"))
     if not unsettled.isEmpty():
@@ -197,7 +199,9 @@ def similar_pairs(
         return pa.table(ids | {"jaccard": matrix[left, right]})
 
     sized = join_lookup(groups, _block_counts(groups, sets, similarity), "pivot", "inner", spread_by="member")
-    meetings = sized.selectExpr("*", "pmod(xxhash64(member), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other")
+    meetings = sized.selectExpr(
+        "pivot", "member", "pmod(xxhash64(member), blocks) AS own", "explode(sequence(0, blocks - 1)) AS other"
+    )
     kind = docs.schema[id_col].dataType.simpleString()
     tiles = _by_tile(meetings.withColumn("tile", F.expr(_TILE_OF_BLOCKS)), sets)
     links = tiles.applyInArrow(compare, f"left_id {kind}, right_id {kind}, jaccard double").distinct()
@@ -218,7 +222,7 @@ def similarity_components(
     texts = _distinct_texts(docs, similarity, id_col, text_col, carried=F.lit(True))
     key, label = spare_name(docs, "digest"), spare_name(docs, "label")
     described = F.struct("n_shingles", F.coalesce("leader_id", "id").alias("component_id"))
-    labels = texts.join(_leaders(texts, similarity), "member", "left").select(F.col("digest"), described).toDF(key, label)
+    labels = texts.join(_leaders(texts, similarity), "member", "left").select("digest", described).toDF(key, label)
     joined = join_lookup(docs.withColumn(key, _digest(text_col)), stored(labels), key, spread_by=id_col).drop(key)
     wordless = F.struct(F.lit(0).cast("long").alias("n_shingles"), F.col(id_col).alias("component_id"))
     return spread_struct(joined.withColumn(label, F.coalesce(label, wordless)), label)

@@ -72,8 +72,9 @@ class WordFeatures:
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The sum of each word's weights, per language."""
-        grams = sum(weights.take(slots, axis=0) for slots in self._gram_slots)
-        return sum(weights.take(slots, axis=0) for slots in self._word_slots) + np.add.reduceat(grams, self._offsets[:-1])
+        of_words = sum(weights.take(slots, axis=0) for slots in self._word_slots)
+        of_grams = sum(weights.take(slots, axis=0) for slots in self._gram_slots)
+        return of_words + np.add.reduceat(of_grams, self._offsets[:-1])
 
     def spread(self, slopes: np.ndarray) -> np.ndarray:
         """For each feature, the sum of the slopes of the words that have it."""

@@ -96,7 +96,8 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for part in text_slices(batches):
         labels = part["label"].to_numpy(zero_copy_only=False)
         for terms, rows, columns in _terms(part["text"]):
-            toxic, other = (np.bincount(columns[labels[rows] == label], minlength=len(terms)) for label in (True, False))
+            toxic = np.bincount(columns[labels[rows]], minlength=len(terms))
+            other = np.bincount(columns, minlength=len(terms)) - toxic
             yield pa.record_batch({"term": terms, "toxic": toxic, "other": other}).filter(toxic + other > 0)
 
 

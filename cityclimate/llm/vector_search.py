@@ -27,7 +27,7 @@ INDEX_SCHEMA = (
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id``, ``vector`` and ``dimension`` of the rows that have an id and a direction."""
-    vectors = rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    vectors = rows.select(F.col(id_col).cast("long"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     has_direction = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     return vectors.where(f"id IS NOT NULL AND {has_direction}").withColumn("dimension", F.size("vector"))
 
@@ -87,7 +87,8 @@ def build_index(
         raise ValueError("the degree must be at least 2")
     vectors = _usable(rows, id_col, vector_col)
     counts = stored(vectors.groupBy("dimension").agg(F.ceil(F.count("*") / shard_rows).alias("shards")))
-    dealt = join_lookup(vectors, counts, "dimension", spread_by="id").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
+    sized = join_lookup(vectors, counts, "dimension", spread_by="id")
+    dealt = sized.withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
     # Twice as many tasks as shards, so that hashing seldom gives one task two of them.
     tasks = task_count(rows.sparkSession, 2 * (counts.agg(F.sum("shards")).first()[0] or 0), 1)
     shards = dealt.repartition(tasks, "dimension", "shard").groupBy("dimension", "shard")
@@ -135,7 +136,7 @@ def search_index(
     blocks = max(-(-targets.count() // block_rows), 1)
     last_shards = stored(index.groupBy("dimension").agg(F.max("shard").alias("last_shard")))
     visits = join_lookup(targets, last_shards, "dimension", "inner", spread_by="id").selectExpr(
-        "id", "vector", "dimension", "explode(sequence(0, last_shard)) AS shard", f"pmod(xxhash64(id), {blocks}) AS block"
+        "*", "explode(sequence(0, last_shard)) AS shard", f"pmod(xxhash64(id), {blocks}) AS block"
     )
     copies = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
     keys, tasks = ("dimension", "shard", "block"), task_count(index.sparkSession, index.count() * blocks, 1)

@@ -70,5 +70,6 @@ def test_empty_tables(spark, model):
 
 def test_held_out_documents_of_the_sample_corpus(spark):
     folder = sample_archive("sf0.01")
-    found = queries.document_languages(spark, folder).where("held_out").join(queries.read_corpus(spark, folder), "doc_id")
+    held_out = queries.document_languages(spark, folder).where("held_out")
+    found = held_out.join(queries.read_corpus(spark, folder), "doc_id")
     assert found.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98

@@ -33,7 +33,8 @@ def write_corpus(spark, folder: str, ids: list[int | None]) -> str:
     columns["n_chars"] = pa.array([None if text is None else len(text) for text in texts], pa.int64())
     docs = documents(spark, texts, ids, **columns)
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.where("doc_id % 2 = 0").selectExpr("doc_id", "int(doc_id < 20) AS toxic").write.parquet(f"{folder}/labels.parquet")
+    labels = docs.where("doc_id % 2 = 0").selectExpr("doc_id", "int(doc_id < 20) AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return folder
 
 
