@@ -38,7 +38,8 @@ class DeliveryStore:
         bucket = bucket_of(", ".join(FILE))
         entry = "city_raw string, file_name string, received_at timestamp_ntz, merge_id string"
         self.manifest = UpsertTable(spark, f"{root}/manifest", entry, FILE, bucket)
-        self.log = UpsertTable(spark, f"{root}/log", f"{SCHEMAS['weather_rows']}, merge_id string", (), bucket, self._named)
+        logged = f"{SCHEMAS['weather_rows']}, merge_id string"
+        self.log = UpsertTable(spark, f"{root}/log", logged, partition=bucket, still_needed=self._named)
 
     def merge(self, raw: DataFrame) -> None:
         """Store, in one step, those whole deliveries in ``raw`` that are the newest of their file.

@@ -38,9 +38,8 @@ class MonthlyLedger:
         arrival, row_id = F.lit(covered[0]).cast("timestamp_ntz"), F.lit(covered[1]).cast("bigint")
         if covered[1] is not None:
             raw = raw.where((F.col("received_at") > arrival) | (F.col("row_id") > row_id))
-        reached = list(
-            raw.agg(F.greatest(F.max("received_at"), arrival).cast("string"), F.greatest(F.max("row_id"), row_id)).first()
-        )
+        last_arrival, last_id = F.greatest(F.max("received_at"), arrival), F.greatest(F.max("row_id"), row_id)
+        reached = list(raw.agg(last_arrival.cast("string"), last_id).first())
         if reached == covered:
             return
         fresh = checkpoint(monthly.tally_observations(raw, self.lookups, self.settings))

@@ -98,7 +98,8 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     while not (frontier := level.where(f"hops = {depth}")).isEmpty():
         open_edges = materialize(hubs.join(open_edges, level.select("node"), ["node"], "left_anti", spread_by="via"))
         for _ in range(stride):
-            offers = hubs.join(open_edges, frontier.withColumnRenamed("node", "via"), ["via"], "inner", spread_by="node")
+            found = frontier.withColumnRenamed("node", "via")
+            offers = hubs.join(open_edges, found, ["via"], "inner", spread_by="node")
             best = offers.groupBy("node").agg(F.expr("min(struct(hops + length AS hops, source)) AS best"))
             frontier = best.select("node", "best.source", "best.hops")
         level = materialize(frontier)

@@ -13,7 +13,9 @@ from cityclimate.reports.nesting import as_entries, ordered_list, read_slot_docu
 from cityclimate.session import run_together
 from cityclimate.storage.warehouse import Warehouse
 
-ENTRY_SCHEMA = "section string, slot int, position int, name string, province string, lon double, lat double, value double"
+ENTRY_SCHEMA = (
+    "section string, slot int, position int, name string, province string, lon double, lat double, value double"
+)
 
 # The payloads that are small by nature. The fourth, ``map_data``, is a slot document.
 _SMALL_PAYLOADS = {

@@ -71,7 +71,11 @@ class UpsertTable:
         return self._latest().progress
 
     def apply(
-        self, rows: DataFrame, label: str | None = None, clearing: DataFrame | None = None, progress: Mapping | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        clearing: DataFrame | None = None,
+        progress: Mapping | None = None,
     ) -> None:
         """Replace the stored rows of the keys in ``rows`` or ``clearing`` by ``rows``; at most once per ``label``.
 
@@ -124,7 +128,11 @@ class UpsertTable:
         return rows.where("NOT _cleared").select(*self.columns)
 
     def _commit(
-        self, rows: DataFrame, label: str | None = None, replacing: Collection[str] = (), progress: Mapping | None = None
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        replacing: Collection[str] = (),
+        progress: Mapping | None = None,
     ) -> None:
         before = self._latest()
         number = before.number + 1

@@ -178,7 +178,9 @@ def test_dashboard_payloads(sample, copy, own_regions):
 
 def test_absent_keys_of_a_report_get_defaults(spark):
     warehouse = Warehouse(spark)
-    sparse = spark.sql("SELECT array('2024年05月') AS months, 3 AS total_cities, 1 AS other, int(NULL) AS max_comfort_days")
+    sparse = spark.sql(
+        "SELECT array('2024年05月') AS months, 3 AS total_cities, 1 AS other, int(NULL) AS max_comfort_days"
+    )
     warehouse.write_document("statistics", sparse)
     loaded = statistics.charts_and_headlines(statistics.read_report(warehouse))
     assert tuples(loaded) == [(["2024年05月"], [], [], [], 3, 0.0, 0)]

@@ -66,7 +66,8 @@ def test_a_round_opens_only_the_files_of_its_cities(spark, corrections, tmp_path
 def test_restatements_name_what_differs_and_can_be_found_alone(spark, tmp_path):
     rows = [sent(name, "2024-05-01", "20°", 6, row) for row, name in enumerate("甲乙戊")]
     rows += [sent("甲", "2024-05-01", "10°", 12, 3), sent("乙", "2024-06-01", "20°", 12, 4)]
-    found = queries.monthly_restatements(spark, write_archive(tmp_path / "in", weather_rows=rows, **LOOKUPS), str(tmp_path))
+    data_dir = write_archive(tmp_path / "archive", weather_rows=rows, **LOOKUPS)
+    found = queries.monthly_restatements(spark, data_dir, str(tmp_path))
     assert tuples(found.drop("province")) == [
         ("乙市", "2024-05", "removed", None, 1, None),
         ("乙市", "2024-06", "added", None, None, 1),

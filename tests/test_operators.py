@@ -51,7 +51,8 @@ def test_hot_keys_beyond_those_that_a_plan_can_name_are_spread_too(spark, monkey
     rows = spark.range(90_000).selectExpr("id", "id % 3 AS key", "'own' AS _salt")
     joined = skew.join_lookup(rows, spark.range(3).toDF("key"), "key", "inner", spread_by="id")
     spread = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "_salt")
-    assert all(row[1:3] == ("own", 30_000) and row[3] > 4 for row in tuples(spread.agg(F.count("*"), F.count_distinct("task"))))
+    found = spread.agg(F.count("*"), F.count_distinct("task") > 4)
+    assert tuples(found) == [(key, "own", 30_000, True) for key in range(3)]
 
 
 def test_running_totals_continue_across_partitions(spark):

@@ -94,10 +94,12 @@ def test_no_task_holds_a_whole_hub_of_cities_at_one_position(spark, monkeypatch)
     monkeypatch.setattr(skew.Salting, "join", measured_join)
     cities = spark.range(size).selectExpr("format_string('c%05d', id) AS city")
     star = scratch.materialize(cities.selectExpr("city", "if(city = 'c00000', 'c00001', 'c00000') AS neighbour"))
-    days = cities.selectExpr("city", "date('2024-05-01') AS date", "if(city = 'c00007', 0D, 20D) AS temp_low", "200D AS aqi")
+    days = cities.selectExpr(
+        "city", "date('2024-05-01') AS date", "if(city = 'c00007', 0D, 20D) AS temp_low", "200D AS aqi"
+    )
     with as_on_a_cluster(spark):
-        second_opinion = star.union(spark.sql("SELECT 'c00007', 'c00008'"))
-        assert tuples(neighbours.disagreeing_lows(days, second_opinion).select("city", "difference")) == [("c00007", -20)]
+        outliers = neighbours.disagreeing_lows(days, star.union(spark.sql("SELECT 'c00007', 'c00008'")))
+        assert tuples(outliers.select("city", "difference")) == [("c00007", -20)]
         assert tuples(zones.pollution_episodes(days, neighbours.links(star)).select("cities")) == [(size,)]
         suggested = neighbours.suggest_provinces(cities, spark.sql("SELECT 'c00009' AS city, '子省' AS province"), star)
         assert tuples(suggested.groupBy("hops").count()) == [(1, 1), (2, size - 2)]

@@ -115,7 +115,8 @@ def test_a_tree_and_a_table_give_the_same_rows_and_rejects_whatever_the_names(sp
     from_table = weather_files.load_files(file_table(spark, files))
     assert tuples(from_tree.rows) == tuples(from_table.rows) and from_tree.rows.count() == 4
     assert tuples(from_tree.rejected) == tuples(from_table.rejected) == [("甲/e.csv", "empty")]
-    assert tuples(city_folders.read_city_folders(spark, str(tmp_path))) == tuples(from_tree.rows.drop("id", "file_path"))
+    scanned = city_folders.read_city_folders(spark, str(tmp_path))
+    assert tuples(scanned) == tuples(from_tree.rows.drop("id", "file_path"))
 
 
 @pytest.mark.parametrize("files", [{}, {"甲/a.csv": b"\xff", "loose.csv": GOOD.encode()}])
