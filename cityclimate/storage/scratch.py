@@ -49,12 +49,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows once into a Parquet table and read them from there.
 
     Unlike a checkpoint, the table lets readers skip columns and tells the optimizer its true
-    size, so it suits wide rows and the inputs of joins.
+    size, so it suits wide rows and the inputs of joins. Any partition columns must come last.
     """
     path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
