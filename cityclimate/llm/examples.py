@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.llm.tasks import annotate, stored, text_of
+from cityclimate.llm.tasks import annotate, stored, unicode_of
 from cityclimate.operators.skew import join_lookup
 
 
@@ -26,7 +26,7 @@ def sample_examples(rows: DataFrame, text_col: str, label: Column, limit: int, b
     Copies count once, so no much-copied text can dominate a model. A ``balanced`` sample has about
     equally many of each label, as far as there are that many.
     """
-    pairs = rows.select(text_of(text_col).alias("text"), label.alias("label")).dropna()
+    pairs = rows.select(unicode_of(text_col).alias("text"), label.alias("label")).dropna()
     drawn = pairs.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text", "label"), 1))
     draws, priority = drawn.select("label", "draw").distinct(), F.col("draw")
     if balanced:
@@ -46,5 +46,5 @@ def collect_features(examples: DataFrame, function: Callable[[pa.Array], Sequenc
 
 def add_scores(docs: DataFrame, text_col: str, score: Callable[[pa.Array], Sequence]) -> DataFrame:
     """Add the ``score`` of each text, and ``predicted``: 1 from a score of 0.5 on, and else 0."""
-    scored = annotate(docs, [text_of(text_col)], lambda texts: [score(texts)], "score double")
+    scored = annotate(docs, [unicode_of(text_col)], lambda texts: [score(texts)], "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

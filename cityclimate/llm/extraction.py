@@ -17,7 +17,7 @@ from cityclimate.llm.boosting import BoostedTrees, fit_trees
 from cityclimate.llm.dom import Forest
 from cityclimate.llm.layouts import composed_pages
 from cityclimate.llm.node_features import node_features
-from cityclimate.llm.tasks import annotate, text_of
+from cityclimate.llm.tasks import annotate, unicode_of
 
 _UNMISTAKABLE_CHARS = 30
 
@@ -86,4 +86,4 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None, html_
     def extract(html: pa.Array) -> list[list[str]]:
         return [main_texts(trees, html.to_pylist())]
 
-    return annotate(pages, [text_of(html_col)], extract, "text string")
+    return annotate(pages, [unicode_of(html_col)], extract, "text string")

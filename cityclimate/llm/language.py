@@ -19,7 +19,7 @@ from cityclimate.llm.arrays import GOLDEN, offsets_of, owners_of, run_starts, sc
 from cityclimate.llm.crf import Posterior
 from cityclimate.llm.examples import collect_features, sample_examples
 from cityclimate.llm.fitting import descend
-from cityclimate.llm.tasks import annotate, share, text_of
+from cityclimate.llm.tasks import annotate, share, unicode_of
 from cityclimate.llm.words import Words, hash_strings, split_words
 
 UNDETERMINED = "und"
@@ -173,4 +173,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     shared = share(docs.sparkSession, model)
     schema = "lang_pred string, score double, segments array<struct<first_word: long, lang: string>>"
-    return annotate(docs, [text_of(text_col)], lambda texts: shared.value.identify(texts), schema)
+    return annotate(docs, [unicode_of(text_col)], lambda texts: shared.value.identify(texts), schema)

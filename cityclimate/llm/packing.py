@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityclimate.llm.arrays import binary_array, offsets_of
-from cityclimate.llm.tasks import limit_batches, share, stored, text_of, text_slices
+from cityclimate.llm.tasks import limit_batches, share, stored, text_slices, unicode_of
 from cityclimate.llm.tokens import Encoder
 from cityclimate.operators.skew import join_lookup
 
@@ -79,7 +79,7 @@ def pack_sequences(
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
     limit_batches(docs.sparkSession)
-    texts = docs.select(text_of(text_col).alias("text"), F.col(id_col).alias("doc_id"))
+    texts = docs.select(unicode_of(text_col).alias("text"), F.col(id_col).alias("doc_id"))
     cut = _cut_pieces(texts, Encoder(tokenizer_path), end_id, max_length.bit_length() - 1)
     pieces = stored(cut.withColumn("task", F.spark_partition_id()))
 

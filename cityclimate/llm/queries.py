@@ -25,9 +25,9 @@ def _in_fold(remainder: int, folds: int) -> Column:
 
 def standard_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """A model from the documents labelled ``toxic`` and all documents. The other labels only give the prior."""
-    reviewed = stored(labelled_texts(docs, labels, "toxic", MAX_LABELS).distinct())
-    prior = reviewed.agg(F.avg("toxic")).first()[0] or 0.0
-    return toxicity.fit_toxicity(reviewed.where("toxic = 1"), docs, prior)
+    labelled = stored(labelled_texts(docs, labels, "toxic", MAX_LABELS).distinct())
+    prior = labelled.agg(F.avg("toxic")).first()[0] or 0.0
+    return toxicity.fit_toxicity(labelled.where("toxic = 1"), docs, prior)
 
 
 def standard_targets(docs: DataFrame) -> DataFrame:

@@ -75,6 +75,11 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def unicode_of(column: str) -> Column:
+    """Like ``text_of``, for work on characters: bytes that are not UTF-8 become replacement characters."""
+    return F.make_valid_utf8(text_of(column))
+
+
 class _WithCode:
     """Unpickles as the wrapped value, together with the code of its classes."""
 
@@ -90,14 +95,14 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute the rows into a table in shared storage, and free the shuffle files that led to it."""
     options = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.parquet.compression.codec": "zstd",
     }
     with session_options(rows.sparkSession, options):
-        return materialize(rows)
+        return materialize(rows, *partition_by)
 
 
 def task_count(spark: SparkSession, items: int, items_per_task: int) -> int:

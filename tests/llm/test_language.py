@@ -62,6 +62,12 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark, model):
     assert [(row.lang_pred, row.lang) for row in identify_languages(docs, model).collect()] == [("aa", "own")] * 3
 
 
+def test_bytes_that_are_not_utf8_are_no_letters(spark, model):
+    # The broken byte is made up for the test.
+    docs = spark.sql("SELECT concat('kalo', string(x'ff'), ' mika') AS text")
+    assert identify_languages(docs, model).first().lang_pred == "aa"
+
+
 def test_empty_tables(spark, model):
     empty = documents(spark, [], lang=pa.array([], pa.string()))
     assert identify_languages(empty, model).collect() == []
