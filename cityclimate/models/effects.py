@@ -58,10 +58,13 @@ def temperature_patterns(days: DataFrame, provinces: DataFrame, patterns: int =
     An anomaly is a day's midpoint minus the mean of its city's month, and a province without rows
     on a date has none. Each pattern is signed so that its largest loading is positive.
     """
-    readings = days.select("city", "date", midpoint().alias("temp_mid")).where("temp_mid IS NOT NULL")
+    # Patterns do not depend on the unit. This one keeps the sums of even absurd readings finite.
+    shrunk = days.withColumns({name: F.col(name) * 2.0**-64 for name in ("temp_high", "temp_low")})
+    readings = shrunk.select("city", "date", midpoint().alias("temp_mid")).where("temp_mid IS NOT NULL")
     usual = F.avg("temp_mid").over(Window.partitionBy("city", F.trunc("date", "month")))
     anomalies = within_provinces(readings.withColumn("anomaly", F.col("temp_mid") - usual), provinces)
     series = checkpoint(anomalies.groupBy("date", "province").agg(F.avg("anomaly").alias("anomaly")))
+    series = series.withColumn("anomaly", F.col("anomaly") / (series.agg(F.max(F.abs("anomaly"))).first()[0] or 1.0))
     names = column_labels(series, "province")
     totals = dict(series.groupBy("province").sum("anomaly").collect())
     sums = np.array([totals[name] for name in names])

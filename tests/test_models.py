@@ -176,3 +176,14 @@ def test_a_planted_oddity_is_the_days_main_cause_and_scores_high(spark, sample):
     assert len(found) == days.count() and (found.score >= 0).all()
     assert oddity.main_cause == "low" and oddity.score > found.score.quantile(0.99)
     assert 2 < found.score.median() < 6 and (found.score > 12).mean() < 0.02
+
+
+def test_an_absurd_reading_becomes_a_pattern_instead_of_an_error(spark):
+    days = spark.range(8).selectExpr(
+        "string(id % 2) AS city",
+        "date_add('2024-05-01', int(id DIV 2)) AS date",
+        "if(id = 0, 1e308, id) AS temp_high",
+        "temp_high AS temp_low",
+    )
+    patterns = effects.temperature_patterns(days, days.selectExpr("city", "city AS province").distinct(), 1)
+    assert_rows_close(tuples(patterns), [(1, "0", 1.0, 1.0), (1, "1", 0.0, 1.0)])
