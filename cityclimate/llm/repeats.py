@@ -42,7 +42,10 @@ class RepeatFinder:
         return ", ".join(["shard long", *(f"{name} binary" for name in ("key", "known", *self.fields))])
 
     def pack(self, keys: np.ndarray, *values: np.ndarray, known: bool = False) -> pa.RecordBatch:
-        """Pack entries, given as one array per field. ``known`` ones count as repeated whatever their key."""
+        """Pack entries, given as one array per field. ``known`` ones count as repeated whatever their key.
+
+        An entry's shard depends on its place, so a task that is run again must pass the same order.
+        """
         standing, repeated = _equal_keys(keys)
         hashes = keys.view(np.uint64)[:: keys.itemsize // 8]
         turns = np.where(standing, 0, np.arange(len(keys))).astype(np.uint64)

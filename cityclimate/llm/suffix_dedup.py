@@ -119,8 +119,10 @@ def _compare_bucket(
     batches = [batch for batch in batches if batch.num_rows]
     if not batches:
         return
-    suffix, before, doc, mark, position, echo_end = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+    # A shuffle delivers rows in any order, and a task that is run again must give the same packs.
+    bucket = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in ("id", "mark", "position")])
     batches.clear()
+    suffix, before, doc, mark, position, echo_end = (column.to_numpy() for column in bucket.columns)
     width = windows.token_bytes
     ahead, behind = SortedStrings(suffix), SortedStrings(before)
     least_offset, most_offset = windows.length - ahead.lengths // width, behind.lengths // width

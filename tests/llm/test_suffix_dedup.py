@@ -6,13 +6,16 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cityclimate.llm import queries
+from cityclimate.llm import queries, suffix_dedup
 from cityclimate.llm.multikey import multikey_order
+from cityclimate.llm.repeats import RepeatFinder
 from cityclimate.llm.suffix_dedup import remove_repeats
+from cityclimate.llm.windows import Windows
 from tests.llm.corpora import by_id, documents, prose
 
 
@@ -88,6 +91,18 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert {(row.id, row.mark, row.runs, row.annotation) for row in found} == {("own",) * 4}
 
 
+def test_a_bucket_that_is_fetched_again_in_another_order_gives_the_same_packs():
+    windows, finder = Windows(40, "bytes"), RepeatFinder("S16", ("id", "mark", "start", "end"), shards=7)
+    texts = [f"{prose(doc, 5)} {prose(0, 30)}".encode() for doc in range(1, 9)]
+    rows = [row for doc, text in enumerate(texts) for row in suffix_dedup._text_suffixes(windows, doc, 0, text, set())]
+
+    def packs(fetched: list) -> list:
+        batch = pa.record_batch(list(map(pa.array, zip(*fetched))), suffix_dedup._SUFFIX_COLUMNS)
+        return list(suffix_dedup._compare_bucket(windows, finder, iter([batch])))
+
+    assert packs(rows) == packs(rows[::-1])
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
