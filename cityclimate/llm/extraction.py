@@ -7,18 +7,21 @@ element is kept without something inside it.
 
 from collections.abc import Iterable
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cityclimate.llm.arrays import string_bytes
 from cityclimate.llm.boosting import BoostedTrees, fit_trees
 from cityclimate.llm.dom import Forest
+from cityclimate.llm.examples import sample_examples
 from cityclimate.llm.layouts import composed_pages
 from cityclimate.llm.node_features import node_features
 from cityclimate.llm.tasks import annotate, unicode_of
 
+_STANDARD_PAGES = 900
 _UNMISTAKABLE_CHARS = 30
 
 
@@ -51,17 +54,44 @@ def _main_runs(forest: Forest, wanted: Iterable[str]) -> np.ndarray:
     return np.array(is_main)
 
 
-def fit_extractor(examples: Iterable[tuple[str, str]], max_pages: int = 5_000) -> BoostedTrees:
-    """Learn from pairs of a page and its main text: at least one, and the first ``max_pages`` at most."""
-    pages, wanted = zip(*islice(examples, max_pages))
+def _training_rows(pages: Iterable[str], wanted: Iterable[str]) -> np.ndarray:
+    """One row per node: its features, and last whether it holds main text."""
     forest = Forest.parse(pages)
-    return fit_trees(node_features(forest), forest.subtree_sums(_main_runs(forest, wanted)) > 0)
+    return np.column_stack([node_features(forest), forest.subtree_sums(_main_runs(forest, wanted)) > 0])
+
+
+def fit_extractor(
+    labelled: DataFrame,
+    html_col: str = "html",
+    text_col: str = "text",
+    max_pages: int = 5_000,
+    max_nodes: int = 200_000,
+) -> BoostedTrees:
+    """Learn from pages whose main text is known: at most ``max_pages`` of them, and ``max_nodes`` of their nodes.
+
+    Tasks parse and label the pages, and only the sampled nodes are collected. Rows with a null text
+    are left out; if none remains, the result is the ``standard_extractor``.
+    """
+
+    def describe(pages: pa.Array, wanted: pa.Array) -> list[list]:
+        pairs = zip(pages.to_pylist(), wanted.to_pylist())
+        return [[[row.tobytes() for row in _training_rows([page], [text])] for page, text in pairs]]
+
+    examples = sample_examples(labelled, html_col, F.col(text_col), max_pages)
+    described = annotate(examples, [F.col("text"), F.col("label")], describe, "nodes array<binary>")
+    nodes = described.select("draw", F.explode("nodes").alias("node"))
+    sample = nodes.orderBy(F.xxhash64("draw", "node")).limit(max_nodes).toArrow()["node"].combine_chunks()
+    if not len(sample):
+        return standard_extractor()
+    rows = string_bytes(sample)[0].view(np.float32).reshape(len(sample), -1)
+    return fit_trees(rows[:, :-1], rows[:, -1])
 
 
 @cache
 def standard_extractor() -> BoostedTrees:
     """The extractor for pages in general, fitted once per process on composed layouts."""
-    return fit_extractor(composed_pages(900))
+    rows = _training_rows(*zip(*composed_pages(_STANDARD_PAGES)))
+    return fit_trees(rows[:, :-1], rows[:, -1])
 
 
 def main_texts(model: BoostedTrees, pages: list[str]) -> list[str]:

@@ -1,5 +1,7 @@
 """Main-text extraction on pages that are made up for the test, and its parts against brute force."""
 
+import html
+import re
 from itertools import product
 
 import numpy as np
@@ -7,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from cityclimate.llm import queries
 from cityclimate.llm.boosting import fit_trees
 from cityclimate.llm.dom import Forest
-from cityclimate.llm.extraction import decode, extract_main_text, main_texts, standard_extractor
+from cityclimate.llm.extraction import decode, extract_main_text, fit_extractor, main_texts, standard_extractor
 from cityclimate.llm.layouts import composed_pages
 from tests.llm.corpora import prose
 
@@ -85,3 +88,17 @@ def test_odd_repeated_and_very_long_pages(spark):
     found = [row.text for row in extract_main_text(pages).orderBy("page_id").collect()]
     assert found == ["", "", "", " ".join([FIRST] * 5000), *[f"Title {FIRST} {SECOND}"] * 2]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_an_extractor_learns_another_idea_of_main_text(spark):
+    rows = [(f"<article>{prose(seed, 40)}</article><aside>{prose(-seed, 9)}", prose(-seed, 9)) for seed in range(1, 90)]
+    model = fit_extractor(spark.createDataFrame([*rows, (None, ""), ("<p>x", None)], "html string, text string"))
+    assert main_texts(model, [f"<article>{FIRST}</article><aside>{prose(0, 9)}"]) == [prose(0, 9)]
+
+
+def test_the_articles_of_the_sample_pages(spark, sample):
+    pages = queries.main_text(spark, sample).join(queries.read_corpus(spark, sample, "pages"), "page_id")
+    for page in pages.collect():
+        article = re.search("<article>(.*)</article>", page.html, re.DOTALL)[1]
+        assert page.text == " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+        assert page.n_chars == len(page.text)
