@@ -89,7 +89,12 @@ def plan_copies(
     return spread_struct(joined.withColumn(plan, planned), plan)
 
 
+def emit_copies(planned: DataFrame) -> DataFrame:
+    """Each row of ``plan_copies`` as often as it says, numbered from 0 as ``copy``; if never, once with null."""
+    numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))
+    return planned.withColumn("copy", F.explode_outer(numbers))
+
+
 def mix_sources(docs: DataFrame, targets: DataFrame, seed: int = 0, **columns: str) -> DataFrame:
-    """The mix itself: each row of ``plan_copies`` as often as it says, numbered from 0 as ``copy``."""
-    chosen = plan_copies(docs, targets, seed, **columns).where("copies > 0")
-    return chosen.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    """The mix itself: the copies that ``plan_copies`` asks for, without the documents that are left out."""
+    return emit_copies(plan_copies(docs, targets, seed, **columns)).where("copy IS NOT NULL")

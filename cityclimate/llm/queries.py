@@ -91,8 +91,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mix takes from each document, beside the target of its source."""
     docs = read_corpus(spark, data_dir)
-    planned = mixing.plan_copies(docs, standard_targets(docs))
-    return planned.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
+    copies = mixing.emit_copies(mixing.plan_copies(docs, standard_targets(docs)))
+    per_document = copies.groupBy("doc_id", "size", "source_size", "target", "source").agg(F.count("copy").alias("n"))
+    return per_document.selectExpr("doc_id", "size", "source_size", "target", "size * n AS taken", "source")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
