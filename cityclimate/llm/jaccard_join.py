@@ -4,9 +4,9 @@
 2. Each distinct text gets its PartEnum signatures. Any two similar texts share one.
 3. The smallest member of a signature is its pivot. All signatures of one pivot form one group of
    candidates, so that texts which share many signatures are not compared many times.
-4. A group is compared in blocks of bounded size, each together with the pivot. Members that reach
-   the pivot are connected and are never compared with each other again, so a huge group of near
-   copies takes linear work. Only the others meet the rest of their group, block against block.
+4. A group is compared in blocks of bounded size, which all include the same few members, its panel.
+   Those that reach the most reached panellist are connected and are not compared with each other
+   again, so a huge group of near copies takes linear work. Only the others meet the whole group.
 
 A task hands on one root per member, never pairs, and the roots are united into components. Only
 ``similar_pairs`` lists the links themselves, and so lets every block meet every other of its group.
@@ -28,7 +28,7 @@ from cityclimate.llm.tasks import annotate, share, spread_struct, stored, task_c
 from cityclimate.llm.words import WORD
 from cityclimate.operators.graph import connected_components
 from cityclimate.operators.reshape import spare_name
-from cityclimate.operators.skew import join_lookup
+from cityclimate.operators.skew import Salting, join_lookup
 
 # A shingle is noted when this many texts of one slice hold it, and the most noted ones count as common.
 _COMMON_HOLDERS = 3
@@ -37,6 +37,9 @@ MAX_COMMON_SHINGLES = 100_000
 # A block of long texts has fewer members, so that it holds about this many shingles at most.
 _SHINGLES_PER_BLOCK = 400_000
 
+# The panel takes up about one part in this many of a block.
+_BLOCK_PER_PANEL = 32
+
 _TILE_OF_BLOCKS = "shiftleft(least(own, other), 32) + greatest(own, other)"
 
 
@@ -123,43 +126,47 @@ def _block_counts(groups: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def _by_tile(tiles: DataFrame, sets: DataFrame) -> GroupedData:
-    loaded = tiles.select("pivot", "tile", "member").join(sets.drop("n_shingles").hint("merge"), "member")
+    """The members of each ``pivot`` and ``tile`` with their sets. One member can be in very many tiles."""
+    loaded = Salting(tiles, "member").join(tiles, sets.hint("merge"), ["member"], "inner", spread_by="tile")
     return loaded.groupBy("pivot", "tile")
 
 
 def _roots(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
-    """Compare the members of each ``pivot`` and ``tile``: the smallest that each reaches there is its ``root``."""
+    """Compare the members of each tile. A ``root`` is the smallest member reached there, panellists first."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("member")
+        tile = tile.sort_by([("on_panel", "descending"), ("member", "ascending")])
         links = similarities(tile["shingles"], ratio) > 0
         roots = np.arange(len(links))
         while not np.array_equal(nearer := roots[np.where(links, roots, len(roots)).min(axis=1)], roots):
             roots = nearer
         return tile.select(["pivot", "member"]).append_column("root", tile["member"].take(roots))
 
-    return stored(_by_tile(tiles, sets.drop("id")).applyInArrow(compare, "pivot long, member long, root long"))
+    members = _by_tile(tiles.select("pivot", "tile", "member", "on_panel"), sets.select("member", "shingles"))
+    return stored(members.applyInArrow(compare, "pivot long, member long, root long"))
 
 
 def _spanning_links(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly the members which links connect."""
     sizes = _block_counts(groups, sets, similarity)
-    own_block = "explode(if(member = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks))))"
-    blocks = join_lookup(groups, sizes, "pivot", "inner", spread_by="member").withColumn("tile", F.expr(own_block))
-    roots = _roots(blocks, sets, similarity.ratio)
-
-    reach = roots.groupBy("pivot").agg(
-        F.expr("count_if(root != pivot) AS far"), F.expr("count_if(root = pivot) AS near")
-    )
-    unsettled = reach.where("far > 0").join(sizes.where("blocks > 1"), "pivot")
-    unsettled = stored(unsettled.selectExpr("pivot", "ceil(far / capacity) AS far", "ceil(near / capacity) AS near"))
+    on_panel = F.expr(f"member = pivot OR pmod(xxhash64(member), {_BLOCK_PER_PANEL} * blocks) = 0")
+    own_blocks = F.expr("explode(if(on_panel, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks))))")
+    sized = join_lookup(groups, sizes, "pivot", "inner", spread_by="member")
+    roots = _roots(sized.withColumn("on_panel", on_panel).withColumn("tile", own_blocks), sets, similarity.ratio)
+
+    followings = roots.groupBy("pivot", "root").count().groupBy("pivot")
+    reach = followings.agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("total"))
+    split = reach.where("largest.count < total").join(sizes.where("blocks > 1"), "pivot")
+    far, near = "ceil((total - largest.count) / capacity) AS far", "ceil(largest.count / capacity) AS near"
+    unsettled = stored(split.selectExpr("pivot", "largest.root AS hub", far, near))
     if not unsettled.isEmpty():
-        # The blocks of far members come first. They meet all blocks, and near blocks meet only them.
-        meetings = join_lookup(roots, unsettled, "pivot", "inner", spread_by="member").selectExpr(
+        # The blocks of members far from the hub come first. They meet all blocks, and near blocks meet only them.
+        meetings = join_lookup(roots, unsettled, "pivot", "inner", spread_by="member").distinct().selectExpr(
             "pivot",
             "member",
-            "if(root = pivot, far + pmod(xxhash64(member), near), pmod(xxhash64(member), far)) AS own",
-            "explode(sequence(0, if(root = pivot, far, far + near) - 1)) AS other",
+            "false AS on_panel",
+            "if(root = hub, far + pmod(xxhash64(member), near), pmod(xxhash64(member), far)) AS own",
+            "explode(sequence(0, if(root = hub, far, far + near) - 1)) AS other",
         )
         tiles = meetings.withColumn("tile", F.expr(_TILE_OF_BLOCKS))
         roots = roots.union(_roots(tiles, sets, similarity.ratio))

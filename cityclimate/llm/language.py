@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.llm.arrays import GOLDEN, offsets_of, owners_of, run_starts, scramble, string_bytes
+from cityclimate.llm.arrays import GOLDEN, owners_of, run_starts, scramble, string_bytes
 from cityclimate.llm.crf import Posterior
 from cityclimate.llm.examples import collect_features, sample_examples
 from cityclimate.llm.fitting import descend

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cityclimate.llm import queries
+from cityclimate.llm import jaccard_join, queries
 from cityclimate.llm.jaccard_join import Similarity, drop_near_duplicates, similar_pairs, similarity_components
 from cityclimate.llm.partenum import PartEnum, mark_common
 from tests.llm.corpora import by_id, documents, prose
@@ -68,6 +68,16 @@ def test_near_copies_chains_and_shared_passages(spark, width, percent, block_mem
     assert labels_of(found) == brute_force(texts, width, percent)
 
 
+def test_near_copies_take_linear_work_even_under_a_pivot_that_is_none_of_them(spark, monkeypatch):
+    compare, compared = jaccard_join._roots, []
+    monkeypatch.setattr(jaccard_join, "_roots", lambda *args: compared.append(args[0].count()) or compare(*args))
+    rows = [(n, 20, np.append(np.arange(19) + (50 if n == 0 else 0), 100 + n).tobytes()) for n in range(4000)]
+    sets = spark.createDataFrame(rows, "member long, n_shingles long, shingles binary")
+    links = jaccard_join._spanning_links(sets.selectExpr("0L AS pivot", "member"), sets, Similarity(block_members=200))
+    assert {end for link in links.collect() for end in link} == set(range(1, 4000))
+    assert sum(compared) < 2.2 * 4000
+
+
 def test_the_join_lists_every_link_between_distinct_texts_once(spark):
     rng = random.Random(0)
     texts = [edited(prose(seed % 3, 120), rng.randrange(5), rng) for seed in range(90)]
