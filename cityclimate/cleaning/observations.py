@@ -8,7 +8,6 @@ from cityclimate.functions import parsing
 from cityclimate.functions.comfort import comfort_label
 from cityclimate.operators.filters import where_known
 from cityclimate.operators.ordering import top_per_group
-from cityclimate.operators.skew import split_hot
 
 CITY_DAY_COLUMNS = [
     "city",
@@ -58,14 +57,8 @@ def parse_dated(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def latest_city_days(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One observation per city and date: the last received, then the last loaded, taken whole.
 
-    The result is partitioned by city, so windows and aggregates per city need no further shuffle.
-    A folder with very many rows is first reduced day by day across the cluster; no task then gets
-    more of it than one row per date.
+    Each task first reduces its own rows to one per city and date, so a folder with very many rows
+    adds little to the shuffle, and that is spread by date.
     """
-
-    def winners(rows: DataFrame) -> DataFrame:
-        return top_per_group(rows, ["city", "date"], [F.desc("received_at"), F.desc("row_id")], 1).drop("rank")
-
-    crowded, ordinary = (parse_dated(part, settings) for part in split_hot(raw, "city_raw"))
-    by_city = ordinary.unionByName(winners(crowded)).repartition("city")
-    return winners(by_city).select(*CITY_DAY_COLUMNS)
+    order = [F.desc("received_at"), F.desc("row_id")]
+    return top_per_group(parse_dated(raw, settings), ["city", "date"], order, 1).select(*CITY_DAY_COLUMNS)

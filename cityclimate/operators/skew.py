@@ -26,16 +26,6 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
 
 
-def split_hot(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame]:
-    """The rows of hot keys, and the rest, in which no key has more than ``min_rows`` rows.
-
-    Null keys count as hot, and so do all keys if there are too many hot ones to name.
-    """
-    hot = hot_keys(rows, key, min_rows)
-    is_hot = F.lit(True) if len(hot) == MAX_HOT_KEYS else F.col(key).isin(hot) | F.isnull(key)
-    return rows.where(is_hot), rows.where(~is_hot)
-
-
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether all that a lookup is read from is within the session's broadcast threshold.
 

@@ -60,14 +60,6 @@ def test_running_totals_continue_across_partitions(spark):
     assert tuples(totals) == [(n, n * (n - 1) // 2) for n in range(500)]
 
 
-def test_splitting_off_hot_keys_keeps_every_row(spark):
-    rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, nullif(id % 2000, 1)) AS key")
-    hot, rest = skew.split_hot(rows, "key", min_rows=100)
-    assert tuples(hot.distinct()) == [(None,), (-1,)] and hot.count() + rest.count() == 9000
-    hot, rest = skew.split_hot(rows, "key", min_rows=1)
-    assert (hot.count(), rest.count()) == (9000, 0)
-
-
 def levels_from(sources, edges) -> dict:
     """Breadth-first search in plain Python: each reached node's (source, hops)."""
     around = defaultdict(set)

@@ -69,10 +69,15 @@ def test_a_ranking_reads_three_columns_and_stays_in_the_jvm(spark, sample):
         analytics.temperature_anomalies,
     ],
 )
-def test_work_per_city_shares_the_shuffle_that_picks_its_days(spark, sample, query):
+def test_work_per_city_shares_one_shuffle_by_city(spark, sample, query):
     assert re.findall(r"Exchange \w+\(city#\d+, \d+\)", plan(query(spark, sample)))[1:] == []
 
 
+def test_the_latest_days_come_from_one_scan_that_is_reduced_before_its_shuffle(spark, lopsided):
+    days = plan(cleaning.latest_city_day(spark, lopsided))
+    assert days.count("FileScan") == days.count("Exchange") == 1 and re.search(r"WindowGroupLimit .*Partial", days)
+
+
 def test_ids_are_assigned_by_sorting_only_paths_and_counts(spark, sample, monkeypatch):
     sorted_tables = []
     monkeypatch.setattr(ordering, "checkpoint", lambda rows: sorted_tables.append(rows) or scratch.checkpoint(rows))
