@@ -10,7 +10,8 @@
    bucket. These are compared across the boundaries by a 128-bit digest.
 
 Splitters also fall between equal suffixes, so a passage that a third of the corpus shares is spread
-over a third of the buckets.
+over a third of the buckets. Equal windows have equal leading tokens, so a corpus that needs very many
+buckets is sorted in several passes, divided by a hash of those tokens. That bounds the splitters.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,7 @@ from cityclimate.llm.multikey import SortedStrings
 from cityclimate.llm.repeats import ENTRIES_PER_SHARD, RepeatFinder
 from cityclimate.llm.tasks import annotate, limit_batches, stored, task_count, text_of
 from cityclimate.llm.windows import Windows
-from cityclimate.operators.reshape import spare_name
+from cityclimate.operators.reshape import spare_name, stack
 from cityclimate.session import session_options
 
 _SUFFIX_SCHEMA = "suffix binary, before binary, id long, mark long, position long, echo_end long"
@@ -36,6 +37,10 @@ _ROWS_PER_BATCH = 10_000
 _DIGESTS_PER_PACK = 200_000
 _SAMPLES_PER_SPLITTER = 20
 
+# The splitters of this many buckets are drawn from a sample of about 150 MB.
+BUCKETS_PER_PASS = 4_096
+_FILES_PER_PASS = 512
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
@@ -155,12 +160,9 @@ def _compare_bucket(
     yield finder.pack(np.zeros(len(rows), finder.key_type), doc[rows], mark[rows], starts, ends, known=True)
 
 
-def _repeated_windows(texts: DataFrame, windows: Windows, suffixes_per_bucket: int) -> DataFrame:
-    """Per text with any repeat, ``runs``: the start and the end of each run of repeated windows."""
-    spark = texts.sparkSession
-    lone, count = _lone_anchors(texts, windows)
-    sifted = texts.join(lone.hint("shuffle_hash"), ["id", "mark"], "left").fillna(0, "lone_windows")
-    suffixes = sifted.mapInArrow(partial(_list_suffixes, windows), _SUFFIX_SCHEMA)
+def _sort_and_compare(suffixes: DataFrame, windows: Windows, suffixes_per_bucket: int) -> DataFrame:
+    """The runs of repeated windows among stored suffixes: ``id``, ``mark``, ``start`` and ``end``."""
+    spark, count = suffixes.sparkSession, suffixes.count()
     buckets = suffixes.repartitionByRange(task_count(spark, count, suffixes_per_bucket), *_SUFFIX_COLUMNS)
     # At worst every window lies on a boundary, and a suffix stands for half the reach on average.
     shards = task_count(spark, count * windows.reach // 2, 2 * ENTRIES_PER_SHARD)
@@ -168,7 +170,27 @@ def _repeated_windows(texts: DataFrame, windows: Windows, suffixes_per_bucket: i
     runs = finder.repeated(buckets.mapInArrow(partial(_compare_bucket, windows, finder), finder.pack_schema))
     sampling = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": str(_SAMPLES_PER_SPLITTER)}
     with session_options(spark, sampling):
-        return stored(runs.groupBy("id", "mark").agg(F.collect_set(F.array("start", "end")).alias("runs")))
+        return stored(runs.drop("key"))
+
+
+def _split_into_passes(suffixes: DataFrame, windows: Windows, passes: int) -> list[DataFrame]:
+    """Store the suffixes, those of each pass in a folder of their own."""
+    if passes == 1:
+        return [stored(suffixes)]
+    lead = F.substring("suffix", 1, windows.token_bytes << windows.lead_doublings)
+    dealt = suffixes.withColumn("pass", F.pmod(F.xxhash64(lead), F.lit(passes)))
+    table = stored(dealt.repartition("pass", F.pmod(F.xxhash64("id", "mark"), F.lit(_FILES_PER_PASS))), "pass")
+    return [table.where(F.col("pass") == number).drop("pass") for number in range(passes)]
+
+
+def _repeated_windows(texts: DataFrame, windows: Windows, suffixes_per_bucket: int) -> DataFrame:
+    """Per text with any repeat, ``runs``: the start and the end of each run of repeated windows."""
+    lone, count = _lone_anchors(texts, windows)
+    sifted = texts.join(lone.hint("shuffle_hash"), ["id", "mark"], "left").fillna(0, "lone_windows")
+    listed = sifted.mapInArrow(partial(_list_suffixes, windows), _SUFFIX_SCHEMA)
+    shares = _split_into_passes(listed, windows, count // (suffixes_per_bucket * BUCKETS_PER_PASS) + 1)
+    runs = stack(_sort_and_compare(share, windows, suffixes_per_bucket) for share in shares)
+    return runs.groupBy("id", "mark").agg(F.collect_set(F.array("start", "end")).alias("runs"))
 
 
 def _cut(windows: Windows, texts: pa.Array, runs: pa.Array) -> tuple[list, list]:

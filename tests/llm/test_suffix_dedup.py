@@ -55,6 +55,12 @@ def test_random_texts_with_matches_across_buckets(spark, alphabet, length):
     assert_like_brute_force(spark, texts, length, suffixes_per_bucket=300)
 
 
+def test_several_passes_find_the_same(spark, monkeypatch):
+    monkeypatch.setattr("cityclimate.llm.suffix_dedup.BUCKETS_PER_PASS", 2)
+    texts = ["".join(random.Random(seed).choices("ab", k=200)) for seed in range(50)]
+    assert_like_brute_force(spark, texts, 17, suffixes_per_bucket=300)
+
+
 def test_a_passage_that_most_texts_share_and_the_exact_length(spark):
     passage, short, exact = prose(0, 120), "s" + "x1y2z" * 79 + "end", prose(1, 200, "abcdefgh")[:400]
     texts = [f"{prose(seed, 30)} {passage} {prose(-seed, 30 + seed)}" for seed in range(2, 150)]
