@@ -18,6 +18,9 @@ from cityclimate.storage.scratch import checkpoint, materialize
 # A task unites at most this many Arrow batches of edges at a time.
 BATCHES_PER_CHUNK = 200
 
+# Once contraction has left no more edges than this, one task unites them and so saves the last steps.
+FEW_EDGES = 500_000
+
 # A search advances by two hops in its first job, and by twice as many in each further one, up to this many.
 MAX_HOPS_PER_JOB = 8
 
@@ -30,7 +33,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
 
 
-def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, are_few: bool) -> DataFrame:
     """Unite the edges that meet in a task: a ``root`` for each ``node`` from each chunk it is in.
 
     A node's edges are sent to the same task, and the root is the member with the least hash. The
@@ -55,8 +58,9 @@ def _local_roots(edges: DataFrame, seed: int) -> DataFrame:
 
     # On a single bigint, xxhash64 with a fixed seed is one-to-one.
     hashes = (F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in "ab")
+    dealt = both_ways(edges).repartition(1) if are_few else both_ways(edges).hint("rebalance", "a")
     # Sorting makes a task that is run again cut the same chunks, so that its results still fit together.
-    stars = both_ways(edges).hint("rebalance", "a").sortWithinPartitions("a", "b").select("a", "b", *hashes)
+    stars = dealt.sortWithinPartitions("a", "b").select("a", "b", *hashes)
     return stars.mapInArrow(unite, "node bigint, root bigint")
 
 
@@ -67,15 +71,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     tasks can see, and links the roots that different tasks gave to the same node. The graph shrinks
     by a constant factor per step, so even a long chain takes a logarithmic number of them.
     """
-    steps = []
+    steps, are_few = [], False
     while True:
-        roots = _local_roots(edges, seed=len(steps))
+        roots = _local_roots(edges, len(steps), are_few)
         united = checkpoint(roots.withColumn("component", F.min("root").over(Window.partitionBy("node"))))
         steps.append(united.where("root = component").select("node", "component").distinct())
         edges = united.where("root != component").selectExpr("root AS a", "component AS b")
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
-        edges = edges.distinct()
+        edges, are_few = edges.distinct(), remaining <= FEW_EDGES
     labels = steps.pop()
     for finer in reversed(steps):
         coarser = labels.selectExpr("node AS component", "component AS merged")

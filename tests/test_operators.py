@@ -75,7 +75,9 @@ def levels_from(sources, edges) -> dict:
     return reached
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark):
+@pytest.mark.parametrize("few_edges", [0, graph.FEW_EDGES])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch, few_edges):
+    monkeypatch.setattr(graph, "FEW_EDGES", few_edges)
     chance = random.Random(3)
     edges = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2000, 3000)]
     edges += [(chance.randrange(3000, 4000), chance.randrange(3000, 4000)) for _ in range(500)]
