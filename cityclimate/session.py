@@ -14,6 +14,8 @@ STARTUP_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One application has one user, so its sessions and streams may share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One refresh generates some hundred classes. Stages that recur, as in loads and loops, find theirs compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -23,6 +25,9 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Raw rows compress to a few bytes each, so even a small file is worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Equal stages share their code wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
