@@ -5,51 +5,51 @@ from pyspark.sql import DataFrame, SparkSession
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.reports import maps, rankings
 from cityclimate.rollups.provinces import province_months
-from cityclimate.rollups.queries import read_monthly
-from cityclimate.rollups.yearly import reporting_year
+from cityclimate.rollups.queries import read_comfort_months, read_monthly
+from cityclimate.rollups.yearly import comfort_year
 from cityclimate.sources.archive import read_table
 
 
 def monthly_top_cities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five cities with the most comfortable days in each month."""
-    return rankings.top_cities_by_month(read_monthly(spark, data_dir, settings), settings)
+    return rankings.top_cities_by_month(read_comfort_months(spark, data_dir, settings), settings)
 
 
 def yearly_top_cities(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten cities with the most comfortable days over all months."""
-    return rankings.top_cities(reporting_year(read_monthly(spark, data_dir, settings)), settings)
+    return rankings.top_cities(comfort_year(read_comfort_months(spark, data_dir, settings)), settings)
 
 
 def monthly_top_provinces(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three provinces with the highest mean of comfortable days in each month."""
-    return rankings.top_provinces_by_month(province_months(read_monthly(spark, data_dir, settings)), settings)
+    return rankings.top_provinces_by_month(province_months(read_comfort_months(spark, data_dir, settings)), settings)
 
 
 def province_ranking(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The provinces by their mean comfortable days per month, lowest first."""
-    return rankings.province_ranking(province_months(read_monthly(spark, data_dir, settings)))
+    return rankings.province_ranking(province_months(read_comfort_months(spark, data_dir, settings)))
 
 
 def national_monthly_comfort(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The mean comfortable days per city in each month, with chart labels."""
-    return rankings.national_series(read_monthly(spark, data_dir, settings))
+    return rankings.national_series(read_comfort_months(spark, data_dir, settings))
 
 
 def summary_kpis(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures: cities covered, and the mean and maximum of their comfortable days."""
-    return rankings.headline_figures(reporting_year(read_monthly(spark, data_dir, settings)))
+    return rankings.headline_figures(comfort_year(read_comfort_months(spark, data_dir, settings)))
 
 
 def province_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every map region's mean comfortable days in each of the twelve reporting months."""
     regions = read_table(spark, data_dir, "map_regions")
-    return maps.region_values(read_monthly(spark, data_dir, settings), regions, settings)
+    return maps.region_values(read_comfort_months(spark, data_dir, settings), regions, settings)
 
 
 def unmatched_map_regions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The provinces that vanish from the map because of their spelling, and the empty regions."""
     regions = read_table(spark, data_dir, "map_regions")
-    return maps.unmatched_regions(read_monthly(spark, data_dir, settings), regions, settings)
+    return maps.unmatched_regions(read_comfort_months(spark, data_dir, settings), regions, settings)
 
 
 def comfort_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cleaning.observations import parse, parse_dated, with_city
 from cityclimate.config import DEFAULTS, Settings
-from cityclimate.functions.comfort import COMFORTABLE
+from cityclimate.functions.comfort import COMFORTABLE, count_comfortable
 from cityclimate.functions.dates import year_month
 from cityclimate.functions.parsing import air_quality
 from cityclimate.functions.rounding import round_exact, round_scaled, steady_mean
@@ -91,6 +91,14 @@ def tally_observations(raw: DataFrame, lookups: Lookups, settings: Settings = DE
     return locate_tallies(tally_folders(raw, settings), lookups)
 
 
+def comfort_months(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+    """Only the keys and ``comfort_days`` of the monthly table, counted in the same way by a much smaller plan."""
+    folders = parse_dated(raw, settings).groupBy("city_raw", F.trunc("date", "month").alias("month"))
+    located = lookups.locate(with_city(folders.agg(count_comfortable().alias("days")))).where("province IS NOT NULL")
+    months = located.groupBy("city", "province", year_month("month").alias("year_month"))
+    return months.agg(F.sum("days").alias("comfort_days"))
+
+
 def merged_parts() -> list[Column]:
     """The aggregates that merge the parts of several tallies."""
     return [F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in _PARTS.items()]

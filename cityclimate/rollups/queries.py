@@ -19,6 +19,11 @@ def read_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return monthly.publish(read_tallies(spark, data_dir, settings))
 
 
+def read_comfort_months(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The comfortable days of an archive's city months, which is all that rankings and the province map need."""
+    return monthly.comfort_months(read_observations(spark, data_dir), Lookups.from_archive(spark, data_dir), settings)
+
+
 def monthly_wind_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how hard the wind blew from each of eight directions, per city month."""
     return monthly.wind_by_direction(read_tallies(spark, data_dir))

@@ -50,6 +50,11 @@ def reporting_year(monthly: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return cities.select("city", "province", F.lit(settings.year_label).alias("year"), *MEASURES)
 
 
+def comfort_year(monthly: DataFrame) -> DataFrame:
+    """Only the ``city``, ``province`` and ``comfort_days`` of ``reporting_year``."""
+    return monthly.groupBy("city", "province").agg(F.sum("comfort_days").alias("comfort_days"))
+
+
 def yearly_table(monthly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``reporting_year``, numbered by city and province."""
     return number_rows(reporting_year(monthly, settings), ["city", "province"])

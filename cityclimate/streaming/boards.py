@@ -31,8 +31,7 @@ class MonthlyLeaders(LiveJob):
         self.ranking = UpsertTable(spark, f"{root}/ranking", ranked, ["year_month"])
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        tallies = monthly.tally_observations(batch, self.lookups, self.settings)
-        added = checkpoint(tallies.select(*self.keys, "comfort_days"))
+        added = checkpoint(monthly.comfort_months(batch, self.lookups, self.settings))
         both = self.table.read(matching=added).unionByName(added)
         return both.groupBy(*self.keys).agg(F.sum("comfort_days").alias("comfort_days"))
 
