@@ -81,7 +81,8 @@ def temperature_density(daily: DataFrame, coordinates: DataFrame | None = None)
     with very many of them is still shared between tasks. See ``totals_by_city`` for ``coordinates``.
     """
     shards = checkpoint(_shards(daily, coordinates))
-    placed = shards.join(_grids(shards), [*_CURVE, "shard"])
+    # Were the shards broadcast, their kernels would be summed in as few tasks as the small grids need.
+    placed = shards.join(_grids(shards).hint("shuffle_hash"), [*_CURVE, "shard"])
     partial = placed.withColumn("sums", _kernel_sums()("kernels.value", "kernels.copies", "start", "step", "h"))
     curves = partial.groupBy(*_CURVE).agg(
         F.collect_list("sums").alias("parts"), *(F.max(name).alias(name) for name in ("start", "step", "mass"))
