@@ -45,8 +45,8 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Carry the station files that no earlier update has read through to the dashboard."""
-    regions = _regions(warehouse, args)
-    nightly.update_dashboard(warehouse, args.weather, args.lookups, regions, args.before, _settings(args))
+    regions, settings = _regions(warehouse, args), _settings(args)
+    nightly.update_dashboard(warehouse, args.weather, args.lookups, regions, args.before, settings, args.rewritten)
 
 
 def _resume(warehouse: Warehouse, _args: argparse.Namespace) -> None:
@@ -145,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("refresh", _refresh, inputs, rules)
-    command("update", _update, inputs, regions, rules).add_argument("--before", help="leave later files (UTC) unread")
+    update = command("update", _update, inputs, regions, rules)
+    update.add_argument("--before", help="leave later files (UTC) unread")
+    update.add_argument("--rewritten", action="store_true", help="also replace known files that were modified since")
     command("resume", _resume)
     command("stage", _stage).add_argument("name", choices=refresh.DERIVED_STAGES)
     command("profile", _profile).add_argument("--city", help="a stored city name, ending in 市")

@@ -1,5 +1,7 @@
 """From newly arrived station files to the published dashboard, without reading earlier files again."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,45 +19,69 @@ from cityclimate.storage.scratch import materialize
 from cityclimate.storage.upserts import UpsertTable, bucket_of
 from cityclimate.storage.warehouse import Warehouse
 
+_VERSION = ["file_path", "intake"]
+
 
 class FileTallies:
     """All that the rollups need of the files taken in so far: each file's status, and its tally per month.
 
     Both are stored in one step, so a file is either counted and known or neither. The tallies hold
-    nothing from the lookups, which may therefore change between runs.
+    nothing from the lookups, which may therefore change between runs. Every row names the ``intake``
+    that read its file, and a row with the status ``replaced`` retracts what that intake stored of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
-        schema = f"file_path string, status string, city_raw string, year_month string, {monthly.PARTS_DDL}"
-        self.table = UpsertTable(spark, root, schema, partition=bucket_of("file_path", 8))
+        schema = (
+            "file_path string, intake string, modified_at timestamp_ntz, status string, "
+            f"city_raw string, year_month string, {monthly.PARTS_DDL}"
+        )
+        self.table = UpsertTable(spark, root, schema, partition=bucket_of("file_path", 8), still_needed=self._standing)
         self.settings = settings
 
-    def take_in(self, weather: str, cutoff: str | None = None) -> None:
-        """Read those files of a tree or a table that are new, and were modified before ``cutoff`` if it is given."""
-        rule = {"comfort": [self.settings.comfort_low, self.settings.comfort_high]}
-        if self.table.progress() not in ({}, rule):
+    def take_in(self, weather: str, cutoff: str | None = None, rewritten: bool = False) -> None:
+        """Read those files of a tree or a table that are new, and were modified before ``cutoff`` if it is given.
+
+        With ``rewritten``, a known file with another time of modification is read too, and replaces its old self.
+        """
+        progress = {"comfort": [self.settings.comfort_low, self.settings.comfort_high]}
+        if self.table.progress().get("comfort") not in (None, progress["comfort"]):
             raise InvalidInput(f"the files at {self.table.root} were counted under other comfort bounds")
         listed = list_files(self.table.spark, weather)
         if cutoff is not None:
             listed = listed.where(F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        unseen = materialize(join_lookup(listed, self.statuses(), "file_path", "left_anti"))
+        known = self.statuses().withColumnRenamed("modified_at", "known_at")
+        is_due = F.isnull("status") | F.lit(rewritten) & ~F.col("modified_at").eqNullSafe(F.col("known_at"))
+        unseen = materialize(join_lookup(listed, known, "file_path").where(is_due))
         if unseen.isEmpty():
             return
         inspected = materialize(weather_files.inspect_files(fetch_files(unseen, weather)))
         raw = weather_files.file_rows(inspected).withColumn("row_id", F.monotonically_increasing_id())
         stages.check_strictly(raw, self.settings)
         tallies = monthly.tally_folders(raw, self.settings, "file_path")
-        self.table.apply(stack([inspected.select("file_path", "status"), tallies]), progress=rule)
+        times = unseen.select("file_path", "modified_at")
+        statuses = join_lookup(inspected.select("file_path", "status"), times, "file_path")
+        rows = stack([statuses, tallies]).withColumn("intake", F.lit(uuid.uuid4().hex))
+        replaced = unseen.where("intake IS NOT NULL").selectExpr(*_VERSION, "'replaced' AS status")
+        if rewritten and not replaced.isEmpty():
+            rows, progress["has_replaced"] = stack([rows, replaced]), True
+        self.table.apply(rows, progress=progress)
 
     def statuses(self) -> DataFrame:
-        """``file_path`` and ``status`` of every file taken in."""
-        return self.table.read().where("status IS NOT NULL").select("file_path", "status")
+        """``file_path``, ``intake``, ``modified_at`` and ``status`` of every file taken in."""
+        return self._standing(self.table.read()).where("status IS NOT NULL").select(*_VERSION, "modified_at", "status")
 
     def located(self, lookups: Lookups) -> DataFrame:
         """The tallies of city months. Files stand in the order of their paths, whenever they arrived."""
-        tallies = self.table.read().where("status IS NULL").withColumnRenamed("file_path", "id")
+        tallies = self._standing(self.table.read()).where("status IS NULL").withColumnRenamed("file_path", "id")
         return monthly.locate_tallies(tallies, lookups, spread_by="id")
 
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not retracted. Replaced files are few, so this seldom takes a shuffle."""
+        if not self.table.progress().get("has_replaced"):
+            return rows
+        replaced = materialize(rows.where("status = 'replaced'").select(*_VERSION))
+        return join_lookup(rows, replaced, _VERSION, "left_anti")
+
 
 def update_dashboard(
     warehouse: Warehouse,
@@ -64,18 +90,19 @@ def update_dashboard(
     regions: DataFrame,
     cutoff: str | None = None,
     settings: Settings = DEFAULTS,
+    rewritten: bool = False,
 ) -> None:
     """Take in the new files, then replace the three rollups, both reports and the four payloads.
 
     Each output is replaced in one step and the payloads come last, so an interrupted run leaves the
-    dashboard usable. It is finished by running it again.
+    dashboard usable. It is finished by running it again. See ``FileTallies.take_in`` for ``rewritten``.
 
     Raises:
         NothingToLoad: If no file, old or new, loads. Nothing is published then.
     """
     places = Lookups.from_files(read_files(warehouse.spark, lookups))
     tallies = FileTallies(warehouse.spark, warehouse.folder("file_tallies"), settings)
-    tallies.take_in(weather, cutoff)
+    tallies.take_in(weather, cutoff, rewritten)
     weather_files.require_loaded(tallies.statuses())
     warehouse.write_table("rejected_files", weather_files.rejected_files(tallies.statuses()))
     stages.store_monthly_directly(warehouse, tallies.located(places), settings)

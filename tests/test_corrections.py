@@ -13,7 +13,8 @@ from cityclimate.incremental.backfill import LookupBackfill
 from cityclimate.incremental.nightly import FileTallies
 from cityclimate.plans.queries import full_refresh
 from cityclimate.reports import dashboard
-from cityclimate.sources.archive import read_table
+from cityclimate.rollups.monthly import publish
+from cityclimate.sources.archive import read_table, table_path
 from cityclimate.storage.warehouse import Warehouse
 from cityclimate.streaming.resends import ResentFiles
 from tests.support import assert_same_table, document, frame, observation, table, tuples, write_archive, write_tree
@@ -127,3 +128,30 @@ def test_a_late_file_takes_its_place_by_path_and_earlier_files_stay_unread(spark
     assert (figures["temp_comfort_rate"], figures["air_quality_rate"]) == (12.9, 100)
     with pytest.raises(InvalidInput, match="other comfort bounds"):
         FileTallies(spark, f"{output}/file_tallies", Settings(comfort_low=1)).take_in(weather)
+
+
+def test_a_rewritten_file_replaces_what_was_counted_for_it(spark, corrections, tmp_path):
+    tallies, lookups = FileTallies(spark, str(tmp_path / "tallies")), Lookups.from_archive(spark, corrections)
+
+    def deliver(*files: tuple[str, str, datetime]) -> None:
+        rows = [
+            {"file_path": path, "file_bytes": f"日期,最低温\n{line}".encode(), "modified_at": modified}
+            for path, line, modified in files
+        ]
+        tallies.take_in(table_path(write_archive(tmp_path, weather_files=rows), "weather_files"), rewritten=True)
+
+    def months() -> list[tuple]:
+        return tuples(publish(tallies.located(lookups)).select("city", "year_month", "temp_min"))
+
+    april, may = "2024-04-01 周一,1°", "2024-05-01 周三,9°"
+    deliver(("甲/a.csv", april, APRIL), ("乙/a.csv", april, APRIL), ("戊/a.csv", april, APRIL))
+    deliver(("甲/a.csv", may, MAY), ("乙/a.csv", '"open quote', MAY), ("戊/a.csv", may, APRIL))
+    assert months() == [("戊市", "2024-04", 1), ("甲市", "2024-05", 9)]
+    tallies.table.compact()
+    assert tuples(tallies.table.read().select("file_path", "status", "lowest")) == [
+        ("乙/a.csv", "malformed", None),
+        ("戊/a.csv", None, 1),
+        ("戊/a.csv", "loaded", None),
+        ("甲/a.csv", None, 9),
+        ("甲/a.csv", "loaded", None),
+    ]
