@@ -20,6 +20,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_label
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label_col)
 
 
+def label_share(docs: DataFrame, labels: DataFrame, label_col: str) -> float:
+    """The mean label of all labelled texts, with copies counting once; 0 if there are none. Only hashes are joined."""
+    marks = docs.select("doc_id", F.xxhash64(unicode_of("text")).alias("mark"))
+    known = labels.select("doc_id", F.col(label_col).alias("label")).dropna().distinct()
+    labelled = join_lookup(marks, known, "doc_id", "inner").select("mark", "label").distinct()
+    return labelled.agg(F.avg("label")).first()[0] or 0.0
+
+
 def sample_examples(rows: DataFrame, text_col: str, label: Column, limit: int, balanced: bool = False) -> DataFrame:
     """At most ``limit`` distinct pairs of ``text`` and non-null ``label``, with the hash that drew them as ``draw``.
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.llm import jaccard_join, language, mixing, packing, quality, toxicity, vector_search
-from cityclimate.llm.examples import labelled_texts
+from cityclimate.llm.examples import label_share, labelled_texts
 from cityclimate.llm.extraction import extract_main_text
 from cityclimate.llm.suffix_dedup import remove_repeats
-from cityclimate.llm.tasks import stored, text_of
+from cityclimate.llm.tasks import text_of
 from cityclimate.llm.tokens import tokenizer_file
 
 # The classifiers look at the texts of at most this many labelled documents.
@@ -24,10 +24,9 @@ def _in_fold(remainder: int, folds: int) -> Column:
 
 
 def standard_toxicity(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
-    """A model from the documents labelled ``toxic`` and all documents. The other labels only give the prior."""
-    labelled = stored(labelled_texts(docs, labels, "toxic", MAX_LABELS).distinct())
-    prior = labelled.agg(F.avg("toxic")).first()[0] or 0.0
-    return toxicity.fit_toxicity(labelled.where("toxic = 1"), docs, prior)
+    """A model from the documents labelled ``toxic`` and all documents. The prior is counted over all labels."""
+    toxic = labelled_texts(docs, labels.where("toxic = 1"), "toxic", MAX_LABELS)
+    return toxicity.fit_toxicity(toxic, docs, label_share(docs, labels, "toxic"))
 
 
 def standard_targets(docs: DataFrame) -> DataFrame:
@@ -89,11 +88,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the standard mix takes from each document, beside the target of its source."""
+    """How many words the standard mix takes from each row, repeated or not, beside the target of its source."""
     docs = read_corpus(spark, data_dir)
     copies = mixing.emit_copies(mixing.plan_copies(docs, standard_targets(docs)))
-    per_document = copies.groupBy("doc_id", "size", "source_size", "target", "source").agg(F.count("copy").alias("n"))
-    return per_document.selectExpr("doc_id", "size", "source_size", "target", "size * n AS taken", "source")
+    last_copies, taken = copies.where("copy IS NULL OR copy = copies - 1"), "size * coalesce(copy + 1, 0) AS taken"
+    return last_copies.selectExpr("doc_id", "size", "source_size", "target", taken, "source")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

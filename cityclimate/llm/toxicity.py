@@ -5,8 +5,9 @@ therefore be estimated as the loss on the mixture less the prior times that on t
 A flexible model would drive this estimate below zero by memorising the examples; non-negative
 positive-unlabelled learning (Kiryo et al., 2017) steps back whenever that happens.
 
-The model is linear in the presence of words and word stems. Its weights are not negative, so no
-amount of harmless text can outweigh a toxic passage.
+The model is linear in the presence of words, word stems and word families. Its weights are not
+negative, so no amount of harmless text can outweigh a toxic passage. Each step of training hides some
+terms of every example, so that weight reaches all telling terms and not only the first that suffice.
 """
 
 from collections.abc import Iterator
@@ -24,10 +25,11 @@ from cityclimate.llm.fitting import descend, sigmoid
 from cityclimate.llm.tasks import limit_batches, share, text_slices
 from cityclimate.llm.words import split_words
 
-STEM_LETTERS = (4, 6)
+STEM_LETTERS = (4, 5, 6, 7)
 
-# A stem is frequent in a text that uses it twice, and once in this many words.
+# A text holds the family of a stem if it has two different words with it, and uses it once in this many words.
 _WORDS_PER_USE = 250
+_STEM_MARK, _FAMILY_MARK = "-", "+"
 
 # Maps ASCII bytes other than letters and digits to a space.
 _BLANK_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
@@ -35,33 +37,43 @@ _BLANK_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32
 # Punctuation beyond ASCII that clings to words.
 _CLINGING = "“”‘’„«»‹›¡¿…–—。、！？"
 
-_STEPS, _RATE = 300, 0.2
+_STEPS, _RATE, _HIDDEN_SHARE = 300, 0.2, 0.3
 
 
-def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each kind of term: its distinct terms, and each pair of a text and a term in it, once.
+def _beginnings(terms: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(pc.ascii_rtrim(terms, _STEM_MARK + _FAMILY_MARK), 0, min(STEM_LETTERS))
 
-    The kinds are words, stems (marked by hyphens), and stems that are frequent in the text (marked by a plus).
+
+def _terms(texts: pa.Array, wanted: pa.Array | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For words, and for the stems and the families of each length: the distinct terms, and which text holds which.
+
+    Words that begin like none of the ``wanted`` terms cannot give one, and are passed over.
     """
     data, offsets = string_bytes(texts)
     words = split_words(binary_array(_BLANK_PUNCTUATION[data], offsets).view(pa.string()))
-    words = words.respelled(pc.utf8_lower(pc.utf8_trim(words.vocabulary, _CLINGING)))
-    owners, size = owners_of(words.offsets), len(words.vocabulary)
-    yield words.vocabulary, *np.divmod(distinct(owners * size + words.ids), size)
-    often = np.maximum(np.diff(words.offsets) / _WORDS_PER_USE, 2)
+    often = np.diff(words.offsets) / _WORDS_PER_USE
+    spellings = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _CLINGING))
+    if wanted is not None:
+        spellings = pc.if_else(pc.is_in(_beginnings(spellings), _beginnings(wanted)), spellings, "")
+    words = words.respelled(spellings).without_empty()
+    size = len(words.vocabulary)
+    pairs, uses = np.unique(owners_of(words.offsets) * size + words.ids, return_counts=True)
+    holders, held = np.divmod(pairs, size)
+    yield words.vocabulary, holders, held
     for letters in STEM_LETTERS:
-        stems = words.respelled(pc.utf8_replace_slice(words.vocabulary, letters, len(data) + letters, "-" * letters))
-        pairs, uses = np.unique(owners * size + stems.ids, return_counts=True)
+        cut = pc.utf8_replace_slice(words.vocabulary, letters, len(data) + letters, _STEM_MARK * letters)
+        stems = cut.dictionary_encode()
+        pairs, _, places, variety = np.unique_all(holders * size + stems.indices.to_numpy()[held])
         rows, columns = np.divmod(pairs, size)
-        yield stems.vocabulary, rows, columns
-        is_frequent = uses >= often[rows]
-        yield pc.binary_join_element_wise(stems.vocabulary, "+", ""), rows[is_frequent], columns[is_frequent]
+        yield stems.dictionary, rows, columns
+        is_family = (variety > 1) & (np.bincount(places, uses, len(pairs)) >= often[rows])
+        yield pc.binary_join_element_wise(stems.dictionary, _FAMILY_MARK, ""), rows[is_family], columns[is_family]
 
 
 def _presence(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text and known term that it holds, once, ordered by text."""
     pairs = []
-    for terms, rows, columns in _terms(texts):
+    for terms, rows, columns in _terms(texts, known):
         columns = pc.index_in(terms, known).fill_null(-1).to_numpy()[columns]
         pairs.append(rows[columns >= 0] * len(known) + columns[columns >= 0])
     return np.divmod(np.sort(np.concatenate(pairs)), len(known))
@@ -101,7 +113,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"term": terms, "toxic": toxic, "other": other}).filter(toxic + other > 0)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) -> pa.Array:
+def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_family_evidence: float) -> pa.Array:
     """The terms that the toxic examples hold most clearly more often than the others, by a likelihood ratio."""
     # A toxic example that is also among the unlabelled texts counts as toxic only.
     toxic_marks = examples.where("label").select(F.xxhash64("text").alias("mark"))
@@ -115,7 +127,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float) ->
         return F.coalesce(F.col(count) * F.log(F.try_divide(count, holders * expected_share)), F.lit(0.0))
 
     evidence = surprise("toxic", share_toxic) + surprise("other", 1 - share_toxic)
-    telling = totals.where((F.col("toxic") > holders * share_toxic) & (evidence >= min_evidence))
+    needed = F.when(F.col("term").endswith(_FAMILY_MARK), min_family_evidence).otherwise(min_evidence)
+    telling = totals.where((F.col("toxic") > holders * share_toxic) & (evidence >= needed))
     return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
@@ -126,15 +139,16 @@ def fit_toxicity(
     text_col: str = "text",
     max_examples: int = 20_000,
     max_terms: int = 5_000,
-    min_evidence: float = 6.5,
-    sparsity: float = 0.002,
+    min_evidence: float = 9.0,
+    min_family_evidence: float = 2.5,
+    sparsity: float = 0.03,
 ) -> ToxicityModel:
     """Fit on at most ``max_examples`` distinct texts of each table; ``prior`` is the toxic share of the second.
 
     Spark picks at most ``max_terms`` terms with a log-likelihood ratio of ``min_evidence`` or more,
-    and only their presence is collected. ``sparsity`` is the price of a unit of weight, counted in
-    toxic examples. Null texts count as empty. If a table is empty or the prior is 0, nothing can be
-    learned, and the model scores every text 0.
+    and only their presence is collected. Chance seldom makes a family, so ``min_family_evidence`` is
+    lower. ``sparsity`` is the price of a unit of weight, counted in toxic examples. Null texts count
+    as empty. If a table is empty or the prior is 0, nothing can be learned, and every text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be from 0 to 1")
@@ -144,7 +158,7 @@ def fit_toxicity(
     if not prior or positives.isEmpty() or mixture.isEmpty():
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
     examples = positives.union(mixture)
-    terms = _telling_terms(examples, max_terms, min_evidence)
+    terms = _telling_terms(examples, max_terms, min_evidence, min_family_evidence)
 
     def held_terms(texts: pa.Array) -> pa.Array:
         rows, columns = _presence(texts, terms)
@@ -153,11 +167,12 @@ def fit_toxicity(
     sample = collect_features(examples, held_terms, "array<int>")
     rows, columns = owners_of(sample["features"].offsets.to_numpy()), sample["features"].flatten().to_numpy()
     is_positive = sample["label"].to_numpy(zero_copy_only=False)
-    price = sparsity * prior / is_positive.sum()
+    price, random = sparsity * prior / is_positive.sum(), np.random.default_rng(0)
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        slopes = risk_slopes(weights[-1] + np.bincount(rows, weights[columns], len(sample)), is_positive, prior)
-        return np.append(np.bincount(columns, slopes[rows], len(terms)) + price, slopes.sum())
+        shown = random.random(len(rows)) >= _HIDDEN_SHARE
+        slopes = risk_slopes(weights[-1] + np.bincount(rows, weights[columns] * shown, len(sample)), is_positive, prior)
+        return np.append(np.bincount(columns, slopes[rows] * shown, len(terms)) + price, slopes.sum())
 
     fitted = descend(gradient, np.zeros(len(terms) + 1), _STEPS, _RATE, floor=np.append(np.zeros(len(terms)), -np.inf))
     used = np.flatnonzero(fitted[:-1])

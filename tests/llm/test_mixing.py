@@ -54,6 +54,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert planned[0].copies in (1, 2) and planned[1] == planned[2] and planned[3].copies == 0
 
 
+def test_the_report_has_a_row_for_each_repeat_and_for_a_document_that_is_left_out(spark, tmp_path):
+    docs = documents(spark, ["a b", "a b", None], [1, 1, 2], source=["s", "s", "void"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    taken = sorted((row.doc_id, row.taken) for row in queries.source_mix(spark, str(tmp_path)).collect())
+    assert taken in ([(1, 2), (1, 2), (2, 0)], [(1, 4), (1, 4), (2, 0)])
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [], source=pa.array([], pa.string()))
     assert mixing.mix_sources(docs, queries.standard_targets(docs)).collect() == []
