@@ -31,6 +31,10 @@ STEM_LETTERS = (4, 5, 6, 7)
 _WORDS_PER_USE = 250
 _STEM_MARK, _FAMILY_MARK = "-", "+"
 
+# With many examples even slight differences are certain, so a term must also be this many times
+# as frequent in toxic texts as in the clean part of the mixture.
+_LEAST_LIFT = 3
+
 # Maps ASCII bytes other than letters and digits to a space.
 _BLANK_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32 for code in range(256)], np.uint8)
 
@@ -113,7 +117,9 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"term": terms, "toxic": toxic, "other": other}).filter(toxic + other > 0)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float, min_family_evidence: float) -> pa.Array:
+def _telling_terms(
+    examples: DataFrame, prior: float, max_terms: int, min_evidence: float, min_family_evidence: float
+) -> pa.Array:
     """The terms that the toxic examples hold most clearly more often than the others, by a likelihood ratio."""
     # A toxic example that is also among the unlabelled texts counts as toxic only.
     toxic_marks = examples.where("label").select(F.xxhash64("text").alias("mark"))
@@ -128,7 +134,8 @@ def _telling_terms(examples: DataFrame, max_terms: int, min_evidence: float, min
 
     evidence = surprise("toxic", share_toxic) + surprise("other", 1 - share_toxic)
     needed = F.when(F.col("term").endswith(_FAMILY_MARK), min_family_evidence).otherwise(min_evidence)
-    telling = totals.where((F.col("toxic") > holders * share_toxic) & (evidence >= needed))
+    in_toxic, in_mixture = F.col("toxic") * (1 - share_toxic), F.col("other") * share_toxic
+    telling = totals.where((in_mixture < in_toxic * (prior + (1 - prior) / _LEAST_LIFT)) & (evidence >= needed))
     return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
@@ -158,7 +165,7 @@ def fit_toxicity(
     if not prior or positives.isEmpty() or mixture.isEmpty():
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
     examples = positives.union(mixture)
-    terms = _telling_terms(examples, max_terms, min_evidence, min_family_evidence)
+    terms = _telling_terms(examples, prior, max_terms, min_evidence, min_family_evidence)
 
     def held_terms(texts: pa.Array) -> pa.Array:
         rows, columns = _presence(texts, terms)
