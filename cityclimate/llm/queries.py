@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityclimate.llm import jaccard_join, language, mixing, packing, quality, toxicity, vector_search
+from cityclimate.llm import jaccard_join, language, mixing, packing, quality, spelling, toxicity, vector_search
+from cityclimate.llm.exact_dedup import copy_groups
 from cityclimate.llm.examples import label_share, labelled_texts
 from cityclimate.llm.extraction import extract_main_text
+from cityclimate.llm.periodic_runs import collapse_runs
 from cityclimate.llm.suffix_dedup import remove_repeats
 from cityclimate.llm.tasks import text_of
 from cityclimate.llm.tokens import tokenizer_file
@@ -117,3 +119,32 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     similarity = jaccard_join.Similarity(shingle_words=4, threshold=0.85)
     labelled = jaccard_join.similarity_components(read_corpus(spark, data_dir), similarity)
     return labelled.select("doc_id", "n_shingles", "component_id")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its number of periodic runs, the first of the longest, and digests of all and of the rest."""
+    longest = "array_min(transform(runs, run -> struct(-run.length, run AS run))).run AS longest"
+    listed = r"array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n')), '')"
+    return collapse_runs(docs.select("doc_id", "text")).selectExpr("*", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats a stretch of words over and over."""
+    return run_report(read_corpus(spark, data_dir))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of those whose texts are equal but for white space."""
+    return copy_groups(read_corpus(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the corpus with the more frequent spelling that it is a variant of."""
+    return spelling.group_variants(spelling.count_words(spelling.word_uses(read_corpus(spark, data_dir))))
