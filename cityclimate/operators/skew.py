@@ -26,6 +26,12 @@ def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).collect()]
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files or other sources that the rows are read from. No job is run."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether all that a lookup is read from is within the session's broadcast threshold.
 
@@ -33,9 +39,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     size is known from the files, whereas the optimizer's guess for a join is their product.
     """
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    sources = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).computeStats().sizeInBytes() for index in range(sources.size()))
-    return sum(int(str(size)) for size in sizes) <= limit
+    return source_bytes(lookup) <= limit
 
 
 class Salting:

@@ -1,10 +1,11 @@
 """Spark sessions and their settings."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # The settings that have to be in place when Spark starts.
@@ -41,6 +42,11 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return spark
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry the code of a module with them, so that executors need no installed copy of it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time, so that small ones do not wait for each other.
 

@@ -52,6 +52,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small marker file, or None if it is absent."""
     system, location = _resolve(spark, path)

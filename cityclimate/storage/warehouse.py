@@ -25,7 +25,7 @@ class Warehouse:
     Each write goes to a new folder, ``<name>/v000001`` and so on, and ends with a receipt that
     lists the versions it was built from. The newest version with a receipt is the output. So an
     output is replaced in one step, a failed write leaves the earlier one readable, and an output
-    left over from older inputs can be recognised. Replaced versions are left to a retention job.
+    left over from older inputs can be recognised. ``plans.retention`` tells which versions may go.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -43,7 +43,7 @@ class Warehouse:
     def publish(self, name: str, save: Callable[[str], None], built_from: Sequence[str] = ()) -> str:
         """Replace an output by whatever ``save`` writes to the path that it is given, and return that path."""
         receipt = {source: self._finished(source) for source in built_from}
-        number = 1 + max((int(version[1:]) for version in self._versions(name)), default=0)
+        number = 1 + max((int(version[1:]) for version in self.versions(name)), default=0)
         path = f"{self.folder(name)}/v{number:06d}"
         save(path)
         files.write_note(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
@@ -58,8 +58,10 @@ class Warehouse:
 
     def read_table(self, name: str) -> DataFrame:
         """A finished table; those of the batch are read under their declared schema."""
-        reader = self.spark.read.schema(STORED_SCHEMAS[name]) if name in STORED_SCHEMAS else self.spark.read
-        return reader.parquet(self.location(name))
+        if name not in STORED_SCHEMAS:
+            return self.spark.read.parquet(self.location(name))
+        with files.pooled_listing(self.spark):
+            return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(self.location(name), recursiveFileLookup=True)
 
     def write_document(self, name: str, document: DataFrame, built_from: Sequence[str] = ()) -> None:
         """Store a one-row DataFrame as an indented JSON file, keeping nulls and non-ASCII text."""
@@ -71,21 +73,27 @@ class Warehouse:
 
     def is_current(self, name: str) -> bool:
         """Whether an output's last write finished, and nothing that it was built from has changed since."""
-        versions = self._versions(name)
-        receipt = self._receipt(name, versions[-1]) if versions else None
+        versions = self.versions(name)
+        receipt = self.receipt(name, versions[-1]) if versions else None
         return receipt is not None and all(
             self.is_current(source) and self._finished(source) == version for source, version in receipt.items()
         )
 
-    def _versions(self, name: str) -> list[str]:
+    def versions(self, name: str) -> list[str]:
+        """All versions of an output, finished or not, oldest first."""
         children = files.child_names(self.spark, self.folder(name))
         return [child for child in children if re.fullmatch(r"v[0-9]+", child)]
 
-    def _receipt(self, name: str, version: str) -> dict[str, str] | None:
+    def receipt(self, name: str, version: str) -> dict[str, str] | None:
+        """The version of each output that a version was built from; None if it is unfinished."""
         return files.read_json(self.spark, f"{self.folder(name)}/{version}/{RECEIPT}")
 
+    def finished_version(self, name: str) -> str | None:
+        """The newest version that has a receipt, if any does."""
+        newest_first = reversed(self.versions(name))
+        return next((version for version in newest_first if self.receipt(name, version) is not None), None)
+
     def _finished(self, name: str) -> str:
-        for version in reversed(self._versions(name)):
-            if self._receipt(name, version) is not None:
-                return version
-        raise MissingInput(f"the output {name} is absent or unfinished at {self.folder(name)}")
+        if (version := self.finished_version(name)) is None:
+            raise MissingInput(f"the output {name} is absent or unfinished at {self.folder(name)}")
+        return version

@@ -3,7 +3,9 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -150,3 +152,22 @@ def as_on_a_cluster(spark: SparkSession):
     """Settings under which small data is treated like large: nothing is broadcast or coalesced."""
     options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     return session_options(spark, options)
+
+
+def plan(rows: DataFrame) -> str:
+    """The physical plan, before it is run."""
+    with session_options(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the Spark jobs which it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
