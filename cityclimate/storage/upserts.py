@@ -5,31 +5,89 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cityclimate.operators.reshape import stack
+from cityclimate.operators.skew import source_bytes
 from cityclimate.storage import files
 
 # A partition is compacted once this many updates have to be read to see it.
 COMPACT_AFTER = 20
 
+# A hashed table gets more buckets when they would otherwise exceed this size, up to the limit.
+BUCKET_BYTES = 32 << 20
+FIRST_BUCKETS, MAX_BUCKETS = 8, 32_768
 
-def bucket_of(expression: str, buckets: int = 32) -> str:
-    """A partition rule that deals the values of an expression to a fixed number of buckets."""
-    return f"pmod(xxhash64({expression}), {buckets})"
+
+def bucket_of(expression: str) -> str:
+    """A partition rule that deals the values of an expression to buckets, whose number grows with the table."""
+    return f"pmod(xxhash64({expression}), {{buckets}})"
+
+
+def _folders(parts: Mapping[str, list[str]]) -> list[str]:
+    return [f"{folder}/_part={part}" for part, folders in parts.items() for folder in folders]
 
 
 @dataclass(frozen=True)
-class _Commit:
-    """The table after an update: the folders that make up each partition, oldest first."""
+class Commit:
+    """The table after an update: the folders that make up each partition, oldest first.
+
+    ``written`` counts the bytes of all updates since the table was last rewritten whole.
+    """
 
     number: int = 0
     label: str | None = None
     folder: str | None = None
     parts: dict[str, list[str]] = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    # A note without this number is of a table that has always had 32.
+    buckets: int = 32
+    written: int = 0
+
+    @property
+    def own_parts(self) -> dict[str, list[str]]:
+        """Like ``parts``, with only what this update wrote."""
+        return {part: [self.folder] for part, folders in self.parts.items() if self.folder in folders}
+
+
+@dataclass(frozen=True)
+class CommitLog:
+    """The commit notes of the table at ``root``."""
+
+    spark: SparkSession
+    root: str
+
+    def add(self, commit: Commit) -> None:
+        """Make an update count."""
+        if commit.label is not None:
+            files.write_note(self.spark, f"{self.root}/labels/{commit.label}", str(commit.number))
+        files.write_note(self.spark, f"{self.root}/commits/{commit.number}", json.dumps(asdict(commit)))
+
+    def numbered(self, number: int) -> Commit | None:
+        """The commit of this number, if its note is whole."""
+        note = files.read_json(self.spark, f"{self.root}/commits/{number}")
+        return None if note is None else Commit(**note)
+
+    def labelled(self, label: str) -> Commit | None:
+        """The commit of the update of this name, if it has been applied."""
+        commit = self.numbered(files.read_json(self.spark, f"{self.root}/labels/{label}") or 0)
+        return commit if commit and commit.label == label else None
+
+    def latest(self) -> Commit:
+        """Commits are numbered without gaps, so the last one is found without listing them."""
+        latest, stride = Commit(buckets=FIRST_BUCKETS), 1
+        while stride:
+            later = self.numbered(latest.number + stride)
+            latest, stride = (later, 2 * stride) if later else (latest, stride // 2)
+        return latest
+
+    def needed_folders(self, commit: Commit) -> list[str]:
+        """The folders of the table at a commit, and of its last labelled update, which a job may yet carry on."""
+        earlier = (self.numbered(number) for number in range(commit.number, 0, -1))
+        last_labelled = next((other for other in earlier if other.label is not None), Commit())
+        return _folders(commit.parts) + _folders(last_labelled.own_parts)
 
 
 class UpsertTable:
@@ -40,9 +98,9 @@ class UpsertTable:
     as it was, and an update whose label is already there is not repeated.
 
     ``partition`` is a SQL expression over the keys, whose values are plain folder names, such as
-    months. An update reads and compacts only the partitions that it touches. A key should have few
-    rows. Without ``keys`` nothing is replaced, but a compaction keeps only what ``still_needed``
-    returns.
+    months, or else ``bucket_of`` some keys. An update reads and compacts only the partitions that it
+    touches. A key should have few rows. Without ``keys`` nothing is replaced, but a compaction keeps
+    only what ``still_needed`` returns.
     """
 
     def __init__(
@@ -59,16 +117,17 @@ class UpsertTable:
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.keys = list(keys)
-        self._part = F.expr(f"coalesce(string({partition}), 'none') AS _part")
+        self.log = CommitLog(spark, root)
+        self._partition = partition
         self._still_needed = still_needed
 
     def has(self, label: str) -> bool:
         """Whether the update of this name has been applied."""
-        return self._labelled(label) is not None
+        return self.log.labelled(label) is not None
 
     def progress(self) -> dict:
         """What the applied updates have noted about how far they got."""
-        return self._latest().progress
+        return self.log.latest().progress
 
     def apply(
         self,
@@ -83,7 +142,11 @@ class UpsertTable:
         """
         if label is not None and self.has(label):
             return
-        if crowded := [part for part, folders in self._latest().parts.items() if len(folders) >= COMPACT_AFTER]:
+        latest = self.log.latest()
+        can_grow = "{buckets}" in self._partition and latest.buckets < MAX_BUCKETS
+        if can_grow and latest.written > latest.buckets * BUCKET_BYTES:
+            self.compact()
+        elif crowded := [part for part, folders in latest.parts.items() if len(folders) >= COMPACT_AFTER]:
             self.compact(crowded)
         marked = rows.select(*self.columns, F.lit(False).alias("_cleared"))
         if clearing is not None:
@@ -92,31 +155,45 @@ class UpsertTable:
 
     def written_by(self, label: str) -> DataFrame:
         """The rows of one applied update, whether or not they have been replaced since."""
-        commit = self._labelled(label)
-        own = {part: [commit.folder] for part, folders in commit.parts.items() if commit.folder in folders}
-        return self._current(own)
+        return self._current(self.log.labelled(label).own_parts)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those whose key occurs in the stored rows ``matching``."""
-        return self._current(self._latest().parts if matching is None else self._touched(matching), matching)
+        return self._current(self.log.latest().parts if matching is None else self._touched(matching), matching)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions in which the stored ``rows`` would lie."""
         return self._current(self._touched(rows))
 
+    def read_partitions(self, parts: Collection[str]) -> DataFrame:
+        """The current rows of the partitions of these names."""
+        return self._current(self._named(parts))
+
     def compact(self, parts: Collection[str] | None = None) -> list[str]:
-        """Rewrite these partitions, or all, and return the folders that a retention job may then remove."""
-        chosen = {part: folders for part, folders in self._latest().parts.items() if parts is None or part in parts}
-        kept = self._still_needed(self._current(chosen))
-        self._commit(kept.select(*self.columns, F.lit(False).alias("_cleared")), replacing=chosen)
+        """Rewrite these partitions, or all, and return the folders that a retention job may then remove.
+
+        A table that is rewritten whole gets as many buckets as its size then calls for.
+        """
+        latest = self.log.latest()
+        chosen = latest.parts if parts is None else self._named(parts)
+        rows, buckets = self._current(chosen), None
+        if parts is None:
+            buckets = max(latest.buckets, min(1 << (source_bytes(rows) // BUCKET_BYTES).bit_length(), MAX_BUCKETS))
+        kept = self._still_needed(rows).select(*self.columns, F.lit(False).alias("_cleared"))
+        self._commit(kept, replacing=chosen, buckets=buckets)
         return self._paths(chosen)
 
+    def _part(self, buckets: int) -> Column:
+        return F.expr(f"coalesce(string({self._partition.format(buckets=buckets)}), 'none') AS _part")
+
+    def _named(self, wanted: Collection[str]) -> dict[str, list[str]]:
+        return {part: folders for part, folders in self.log.latest().parts.items() if part in wanted}
+
     def _touched(self, rows: DataFrame) -> dict[str, list[str]]:
-        wanted = {row[0] for row in rows.select(self._part).distinct().collect()}
-        return {part: folders for part, folders in self._latest().parts.items() if part in wanted}
+        return self._named({row[0] for row in rows.select(self._part(self.log.latest().buckets)).distinct().collect()})
 
     def _paths(self, parts: Mapping[str, list[str]]) -> list[str]:
-        return [f"{self.root}/{folder}/_part={part}" for part, folders in parts.items() for folder in folders]
+        return [f"{self.root}/{folder}" for folder in _folders(parts)]
 
     def _current(self, parts: Mapping[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
         rows = files.read_parquet(self.spark, f"{self.schema}, _cleared boolean, _update int", self._paths(parts))
@@ -133,33 +210,17 @@ class UpsertTable:
         label: str | None = None,
         replacing: Collection[str] = (),
         progress: Mapping | None = None,
+        buckets: int | None = None,
     ) -> None:
-        before = self._latest()
+        before = self.log.latest()
         number = before.number + 1
         folder = f"updates/{number:09d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.select("*", F.lit(number).alias("_update"), self._part)
+        placed = rows.select("*", F.lit(number).alias("_update"), self._part(buckets or before.buckets))
         placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.root}/{folder}")
         parts = {part: folders for part, folders in before.parts.items() if part not in replacing}
         for name in files.child_names(self.spark, f"{self.root}/{folder}"):
             if (part := name.removeprefix("_part=")) != name:
                 parts[part] = [*parts.get(part, []), folder]
-        if label is not None:
-            files.write_note(self.spark, f"{self.root}/labels/{label}", str(number))
-        commit = _Commit(number, label, folder, parts, {**before.progress, **(progress or {})})
-        files.write_note(self.spark, f"{self.root}/commits/{number}", json.dumps(asdict(commit)))
-
-    def _numbered(self, number: int) -> _Commit | None:
-        note = files.read_json(self.spark, f"{self.root}/commits/{number}")
-        return None if note is None else _Commit(**note)
-
-    def _labelled(self, label: str) -> _Commit | None:
-        commit = self._numbered(files.read_json(self.spark, f"{self.root}/labels/{label}") or 0)
-        return commit if commit and commit.label == label else None
-
-    def _latest(self) -> _Commit:
-        """Commits are numbered without gaps, so the last one is found without listing them."""
-        latest, stride = _Commit(), 1
-        while stride:
-            later = self._numbered(latest.number + stride)
-            latest, stride = (later, 2 * stride) if later else (latest, stride // 2)
-        return latest
+        written = 0 if buckets else before.written + files.folder_bytes(self.spark, f"{self.root}/{folder}")
+        progress = {**before.progress, **(progress or {})}
+        self.log.add(Commit(number, label, folder, parts, progress, buckets or before.buckets, written))

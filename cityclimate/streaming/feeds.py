@@ -49,18 +49,22 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, staging: str, b
     """An archive table as a stream of about ``batches`` batches, to backfill a live job and later catch it up.
 
     An archive may grow by new files or by rewritten ones, and a stream can follow only the first. So
-    it follows a copy below ``staging``. Each call opens the source files that are new or changed, and
-    appends those of their rows whose key, the first column, the copy lacks.
+    it follows a copy below ``staging``. Each call opens the source files from the oldest new or changed
+    one on, and appends those of their rows whose key, the first column, the copy lacks.
     """
     source, folder, record = read_table(spark, data_dir, table), f"{staging}/rows", f"{staging}/sources"
     key = source.columns[0]
     version = "concat_ws(' ', _metadata.file_path, _metadata.file_size, unix_micros(_metadata.file_modification_time))"
-    present = source.selectExpr(f"{version} AS version", "_metadata.file_path AS path").distinct()
+    modified = "_metadata.file_modification_time"
+    present = source.selectExpr(f"{version} AS version", f"unix_micros({modified}) AS modified").distinct()
     unseen = materialize(present.join(_staged(spark, record, "version string"), "version", "left_anti"))
-    # A filter on the path drops the other files before any is opened.
-    offered = source.where(F.col("_metadata.file_path").isin([row.path for row in unseen.collect()]))
-    fresh = join_lookup(offered, _staged(spark, folder, SCHEMAS[table]).select(key), key, "left_anti")
-    per_piece = math.ceil(offered.count() / (batches * spark.sparkContext.defaultParallelism))
+    # A filter on their time drops the older files before any is opened.
+    since = F.lit(unseen.agg(F.min("modified")).first()[0]).cast("bigint")
+    offered = source.where(F.col(modified) >= F.timestamp_micros(since))
+    count, least, greatest = offered.agg(F.count("*"), F.min(key), F.max(key)).first()
+    staged_keys = _staged(spark, folder, SCHEMAS[table]).where(F.col(key).between(least, greatest)).select(key)
+    fresh = join_lookup(offered, staged_keys, key, "left_anti")
+    per_piece = math.ceil(count / (batches * spark.sparkContext.defaultParallelism))
     fresh.write.mode("append").option("maxRecordsPerFile", per_piece).parquet(folder)
     unseen.write.mode("append").parquet(record)
     pieces = len(_staged(spark, folder, SCHEMAS[table]).inputFiles())

@@ -15,7 +15,7 @@ from cityclimate.incremental.monthly import MonthlyLedger
 from cityclimate.sources.archive import table_path
 from cityclimate.sources.queries import load_weather_files
 from cityclimate.storage import files
-from cityclimate.storage.upserts import UpsertTable
+from cityclimate.storage.upserts import UpsertTable, bucket_of
 from cityclimate.streaming.air_quality import PollutionAlerts, WeeklyAirQuality
 from cityclimate.streaming.boards import CurrentConditions, MonthlyLeaders
 from cityclimate.streaming.feeds import follow_folder, follow_tree
@@ -210,3 +210,15 @@ def test_a_much_updated_partition_is_compacted_by_itself(spark, tmp_path, monkey
         stored.apply(spark.sql(f"SELECT 0 AS key, {value} AS value"))
     assert [value for _, value in tuples(stored.read())] == values
     assert untouched in stored.read().inputFiles() and len(stored.read().inputFiles()) == 3
+
+
+def test_a_hashed_table_gains_buckets_so_that_a_batch_reads_a_small_share_of_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cityclimate.storage.upserts.BUCKET_BYTES", 8_000)
+    stored = UpsertTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], bucket_of("key"))
+    stored.apply(spark.range(60_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    batch = spark.range(10).selectExpr("id AS key", "0L AS value")
+    assert len(stored.read(matching=batch).inputFiles()) > len(stored.read().inputFiles()) / 2
+    stored.apply(batch, "small")
+    assert len(stored.read(matching=batch).inputFiles()) < len(stored.read().inputFiles()) / 6
+    assert tuples(stored.read(matching=batch)) == tuples(stored.written_by("small")) == tuples(batch)
+    assert_same_table(stored.read(), spark.range(60_000).selectExpr("id AS key", "if(id < 10, 0L, xxhash64(id)) AS value"))
