@@ -10,6 +10,17 @@ from cityclimate.cleaning.observations import parse, with_city
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.operators.skew import join_lookup
 from cityclimate.schemas import DAILY
+from cityclimate.storage.buckets import BucketedObservations
+from cityclimate.storage.layout import PARTITION
+
+# What is counted while the daily table is written: all rows, and those that later stages will lose or lack.
+COUNTERS = {
+    "row_count": "true",
+    "without_coordinates": "lon IS NULL",
+    "without_province": "province IS NULL",
+    "without_date": "date IS NULL",
+    "without_low": "temp_low IS NULL",
+}
 
 
 def daily_rows(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,6 +40,34 @@ def daily_rows(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS)
     return located.withColumnRenamed("row_id", "id").select(*DAILY.names, "sheet_row")
 
 
+def daily_rows_in_place(observations: BucketedObservations, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+    """``daily_rows`` with their ``PARTITION``, in the tasks of their buckets. No observation is shuffled.
+
+    Lookups that are too large to broadcast are combined per folder and sent to the buckets.
+    """
+    parsed = parse(observations.rows.withColumnRenamed("city", "bucket_city"), settings)
+    if lookups.are_small():
+        located = lookups.locate(parsed)
+    else:
+        places = observations.layout.deal(lookups.locate(observations.folders)).hint("merge")
+        places = places.withColumnsRenamed({name: f"place_{name}" for name in observations.folders.columns})
+        # An equality would make the folder a third key of the join, by which the rows are not bucketed.
+        beside = "bucket_city = place_city AND piece = place_piece AND city_raw BETWEEN place_city_raw AND place_city_raw"
+        located = parsed.join(places, F.expr(beside), "left")
+    return located.withColumnRenamed("row_id", "id").select(*DAILY.names, "sheet_row", PARTITION)
+
+
+def partial_totals_by_city(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], coordinates: DataFrame | None = None
+) -> DataFrame:
+    """Rows that add up to ``totals_by_city``, for a reader that merges them itself."""
+    aggregates = [total.alias(name) for name, total in totals.items()]
+    if coordinates is None:
+        return rows.groupBy("city", *keys).agg(*aggregates)
+    folders = rows.groupBy("city_raw", *keys).agg(*aggregates)
+    return with_city(join_lookup(folders, coordinates.select("city_raw"), "city_raw"))
+
+
 def totals_by_city(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], coordinates: DataFrame | None = None
 ) -> DataFrame:
@@ -38,12 +77,10 @@ def totals_by_city(
     Those are totalled per folder first, and the totals are repeated for each coordinate row of the
     folder. The result is the same, and no observation has to be joined.
     """
-    aggregates = [total.alias(name) for name, total in totals.items()]
+    parts = partial_totals_by_city(rows, keys, totals, coordinates)
     if coordinates is None:
-        return rows.groupBy("city", *keys).agg(*aggregates)
-    folders = rows.groupBy("city_raw", *keys).agg(*aggregates)
-    repeated = with_city(join_lookup(folders, coordinates.select("city_raw"), "city_raw"))
-    return repeated.groupBy("city", *keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
+        return parts
+    return parts.groupBy("city", *keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
 
 
 def missing_coordinates(daily: DataFrame) -> DataFrame:

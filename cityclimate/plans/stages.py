@@ -19,22 +19,36 @@ import logging
 from pyspark.sql import DataFrame
 
 from cityclimate.cleaning import quality
-from cityclimate.cleaning.daily import daily_rows, missing_coordinates
+from cityclimate.cleaning.daily import COUNTERS, daily_rows_in_place, missing_coordinates
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import MissingInput
+from cityclimate.operators.counters import counting
 from cityclimate.reports import maps, points, statistics
 from cityclimate.reports.nesting import write_slot_document
 from cityclimate.rollups import monthly, provinces, yearly
-from cityclimate.storage import files
+from cityclimate.storage import buckets, files
+from cityclimate.storage.buckets import BucketedObservations
+from cityclimate.storage.layout import write_by_city
+from cityclimate.storage.scratch import application_folder
 from cityclimate.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def _begin_run(warehouse: Warehouse, settings: Settings) -> None:
-    record = json.dumps(dataclasses.asdict(settings))
-    warehouse.publish("run", lambda path: files.write_note(warehouse.spark, f"{path}/settings.json", record))
+    def save(path: str) -> None:
+        files.write_note(warehouse.spark, f"{path}/settings.json", json.dumps(dataclasses.asdict(settings)))
+        files.write_note(warehouse.spark, f"{path}/scratch.txt", application_folder(warehouse.spark))
+
+    warehouse.publish("run", save)
+
+
+def scratch_folders(warehouse: Warehouse) -> list[str]:
+    """The scratch folders of the stored runs, oldest first, as far as they are still there."""
+    spark, runs = warehouse.spark, warehouse.folder("run")
+    noted = (files.read_note(spark, f"{runs}/{version}/scratch.txt") for version in warehouse.versions("run"))
+    return [folder for folder in noted if folder and files.exists(spark, folder)]
 
 
 def run_settings(warehouse: Warehouse) -> Settings:
@@ -48,17 +62,45 @@ def check_strictly(raw: DataFrame, settings: Settings) -> None:
         quality.require_no_offence(quality.offences(raw))
 
 
-def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
-    """Store ``daily``, and list the cities that lack coordinates in ``missing_coordinates``."""
-    check_strictly(raw, settings)
+def _store_days(
+    warehouse: Warehouse, observations: BucketedObservations, lookups: Lookups, settings: Settings, *sources: str
+) -> None:
     _begin_run(warehouse, settings)
-    # The order lets a reader of one city skip the row groups and pages of all others.
-    daily = warehouse.write_table("daily", daily_rows(raw, lookups, settings).sortWithinPartitions("city"), ["run"])
-    unplaced = warehouse.write_table("missing_coordinates", missing_coordinates(daily), ["daily"])
-    if not unplaced.isEmpty():
+    rows, observed = counting(daily_rows_in_place(observations, lookups, settings), **COUNTERS)
+    write_by_city(warehouse, "daily", rows, observations.layout, ["run", *sources])
+    counts, daily = observed.get, warehouse.read_table("daily")
+
+    def note_counts(path: str) -> None:
+        files.write_note(warehouse.spark, f"{path}/part-00000.json", json.dumps(counts))
+
+    warehouse.publish("daily_counters", note_counts, ["daily"])
+    unplaced = missing_coordinates(daily if counts["without_coordinates"] else daily.limit(0))
+    warehouse.write_table("missing_coordinates", unplaced, ["daily"])
+    if counts["without_coordinates"]:
         logger.warning("Some cities have no coordinates; see %s", warehouse.location("missing_coordinates"))
 
 
+def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
+    """Store ``daily``, laid out by city, with its ``daily_counters`` and the cities with ``missing_coordinates``.
+
+    One shuffle of the observations serves both the layout and the join with lookups of any size.
+    """
+    check_strictly(raw, settings)
+    _store_days(warehouse, BucketedObservations.deal(raw), lookups, settings)
+
+
+def store_daily_from_buckets(warehouse: Warehouse, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
+    """Like ``store_daily``, from the stored bucketed observations, which are not shuffled at all."""
+    observations = BucketedObservations.load(warehouse)
+    check_strictly(observations.rows, settings)
+    _store_days(warehouse, observations, lookups, settings, buckets.OUTPUT)
+
+
+def read_counters(warehouse: Warehouse) -> DataFrame:
+    """One row: what was counted while the daily table was written."""
+    return warehouse.read_document("daily_counters", ", ".join(f"{name} bigint" for name in COUNTERS))
+
+
 def store_monthly(warehouse: Warehouse) -> None:
     """Store ``monthly`` from the stored daily table."""
     if not warehouse.is_current("daily"):
