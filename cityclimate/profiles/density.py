@@ -1,93 +1,66 @@
-"""Smooth distributions of each city's highs and lows: Gaussian kernels with Scott's bandwidth."""
+"""Smooth distributions of highs and lows: Gaussian kernels with Scott's bandwidth."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.cleaning.daily import totals_by_city
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.cleaning.daily import partial_totals_by_city
+from cityclimate.cleaning.lookups import within_provinces
+from cityclimate.operators.histograms import merge_histograms, merge_in_shards
+from cityclimate.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 POINTS = 200
 
 # How many bandwidths the curve extends beyond the least and the greatest value.
 MARGIN = 3
 
-# Tenths of a degree up to 100 share one shard of a curve. Other readings are hashed over this many.
-FINE_SHARDS = 1024
-
-_CURVE = ["city", "measure"]
+_KERNELS_PER_BLOCK = 1024
 
 
-def _kernel_sums():
-    """The Arrow function that adds up one shard's kernels at every point of its curve."""
-    points, block = POINTS, 1024
+def curve(values: np.ndarray, weights: np.ndarray) -> tuple:
+    """The first point, the step and the densities of a histogram's curve; all None if its values do not vary."""
+    n = weights.sum()
+    with np.errstate(all="ignore"):
+        h = np.sqrt(weights @ (values - weights @ values / n) ** 2 / (n - 1)) * n**-0.2
+        if len(values) < 2 or h == 0:
+            return None, None, None
+        start, step = values[0] - MARGIN * h, (values[-1] - values[0] + 2 * MARGIN * h) / (POINTS - 1)
+        grid, sums = start + step * np.arange(POINTS), np.zeros(POINTS)
+        for first in range(0, len(values), _KERNELS_PER_BLOCK):
+            block = slice(first, first + _KERNELS_PER_BLOCK)
+            sums += weights[block] @ np.exp(-0.5 * ((grid - values[block, None]) / h) ** 2)
+        return start, step, np.maximum(sums, 0) / (n * h * np.sqrt(2 * np.pi))
 
-    @F.arrow_udf("array<double>")
-    def kernel_sums(values: pa.Array, weights: pa.Array, start: pa.Array, step: pa.Array, h: pa.Array) -> pa.Array:
-        centres, copies = values.flatten().to_numpy(), weights.flatten().to_numpy().astype(float)
-        bounds = np.cumsum([0, *values.value_lengths().to_numpy()])
-        grids = start.to_numpy()[:, None] + step.to_numpy()[:, None] * np.arange(points)
-        sums = np.zeros_like(grids)
-        for shard, width in enumerate(h.to_numpy()):
-            for first in range(bounds[shard], bounds[shard + 1], block):
-                part = slice(first, min(first + block, bounds[shard + 1]))
-                z = (grids[shard] - centres[part, None]) / width
-                sums[shard] += copies[part] @ np.exp(-0.5 * z * z)
-        return pa.ListArray.from_arrays(np.arange(len(sums) + 1, dtype=np.int32) * points, sums.ravel())
 
-    return kernel_sums
+def temperature_histograms(daily: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
+    """One or more histograms per city and ``measure``. See ``totals_by_city`` for ``coordinates``.
 
-
-def _shards(daily: DataFrame, coordinates: DataFrame | None) -> DataFrame:
-    """Each curve's distinct values with their number of ``copies``, as one list per shard."""
+    Equal readings are counted where they are read, so all later work depends on a city's distinct
+    values and not on its rows. Tenths of a degree are few; finer readings are spread over tasks.
+    """
     readings = daily.selectExpr("*", "stack(2, 'high', temp_high, 'low', temp_low) AS (measure, value)")
     known = readings.where("value IS NOT NULL")
-    counts = totals_by_city(known, ["measure", "value"], {"copies": F.count("*")}, coordinates)
-    shard = F.expr(f"if(abs(value) < 100 AND rint(value * 10) / 10 = value, -1, pmod(hash(value), {FINE_SHARDS}))")
-    return counts.groupBy(*_CURVE, shard.alias("shard")).agg(
-        F.sort_array(F.collect_list(F.struct("value", "copies"))).alias("kernels"),
-        F.sum("copies").alias("n"),
-        F.expr("sum(value * copies) / sum(copies) AS mean"),
-    )
-
-
-def _grids(shards: DataFrame) -> DataFrame:
-    """For every shard, its curve's bandwidth ``h``, first point, step and the ``mass`` to divide by."""
-    spread = "aggregate(kernels, 0D, (total, kernel) -> total + kernel.copies * pow(kernel.value - mean, 2))"
-    curves = shards.groupBy(*_CURVE).agg(
-        F.expr(f"collect_list(struct(shard, n, mean, {spread} AS spread)) AS parts"),
-        F.expr("sum(n) AS n"),
-        F.expr("sum(n * mean) / sum(n) AS centre"),
-        F.expr("min(kernels[0].value) AS least"),
-        F.expr("max(element_at(kernels, -1).value) AS greatest"),
-    )
-    squares = "aggregate(parts, 0D, (total, part) -> total + part.spread + part.n * pow(part.mean - centre, 2))"
-    return curves.withColumn("h", F.expr(f"sqrt(try_divide({squares}, n - 1)) * pow(n, -0.2D)")).selectExpr(
-        *_CURVE,
-        "explode(if(least < greatest AND h > 0, parts.shard, NULL)) AS shard",
-        "h",
-        f"least - {MARGIN} * h AS start",
-        f"(greatest - least + {2 * MARGIN} * h) / {POINTS - 1} AS step",
-        "n * h * sqrt(2 * pi()) AS mass",
-    )
+    counts = partial_totals_by_city(known, ["measure", "value"], {"copies": F.count("*")}, coordinates)
+    points = counts.selectExpr("*", "array(value) AS values", "array(double(copies)) AS weights")
+    finer = F.expr("if(abs(value) < 100 AND rint(value * 10) / 10 = value, NULL, value)")
+    return merge_in_shards(points, ["city", "measure"], finer)
+
+
+def density_curves(histograms: DataFrame, *keys: str) -> DataFrame:
+    """``POINTS`` rows of ``point``, ``x`` and ``density`` per key that has at least two distinct values."""
+    curves = merge_histograms(histograms, keys, curve, "start double, step double, densities array<double>")
+    points = curves.selectExpr("*", "posexplode(densities) AS (point, density)")
+    return points.selectExpr(*keys, "point", "start + step * point AS x", "density")
 
 
 def temperature_density(daily: DataFrame, coordinates: DataFrame | None = None) -> DataFrame:
-    """``POINTS`` rows per city and measure that has at least two distinct values.
+    """The curves of each city's highs and lows, from one pass over its rows."""
+    return density_curves(temperature_histograms(daily, coordinates), "city", "measure")
 
-    Equal readings are counted first, so the work per curve depends on its distinct values and not
-    on its rows. Those values are split into shards whose partial curves are added up, so a city
-    with very many of them is still shared between tasks. See ``totals_by_city`` for ``coordinates``.
-    """
-    shards = checkpoint(_shards(daily, coordinates))
-    # Were the shards broadcast, their kernels would be summed in as few tasks as the small grids need.
-    placed = shards.join(_grids(shards).hint("shuffle_hash"), [*_CURVE, "shard"])
-    partial = placed.withColumn("sums", _kernel_sums()("kernels.value", "kernels.copies", "start", "step", "h"))
-    curves = partial.groupBy(*_CURVE).agg(
-        F.collect_list("sums").alias("parts"), *(F.max(name).alias(name) for name in ("start", "step", "mass"))
-    )
-    total = "aggregate(slice(parts, 2, size(parts)), parts[0], (sums, part) -> zip_with(sums, part, (a, b) -> a + b))"
-    return curves.selectExpr("*", f"posexplode({total}) AS (point, total)").selectExpr(
-        *_CURVE, "point", "start + step * point AS x", "total / mass AS density"
-    )
+
+def province_density(histograms: DataFrame, provinces: DataFrame) -> DataFrame:
+    """The curves of all highs and all lows of each province, from ``temperature_histograms`` alone."""
+    placed, keys = within_provinces(histograms, provinces), ["province", "measure"]
+    return density_curves(merge_in_shards(placed, keys, F.col("city")), *keys)
