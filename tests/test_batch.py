@@ -23,8 +23,10 @@ from tests.support import (
     assert_same_table,
     delivered_files,
     document,
+    jobs_run,
     newest,
     observation,
+    plan,
     run_sql,
     stored_table,
     tuples,
@@ -212,6 +214,24 @@ def test_the_parts_of_a_large_map_form_one_complete_document(spark, sample, copy
     assert layers["comfort_cities"] == document(copy / "points") and len(layers["province_data"]["12"]) == 35
 
 
+def test_a_map_is_read_by_its_index_without_a_shuffle_and_one_month_from_its_own_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(nesting, "LINES_PER_PART", 50)
+    entries = spark.range(1100).selectExpr("int(id % 11) + 2 AS slot", "int(id DIV 11) + 1 AS position", "string(id) AS entry")
+    warehouse = Warehouse(spark, str(tmp_path))
+    nesting.write_slot_document(warehouse, "map", {"few": entries.where("position = 1"), "all": entries})
+    assert document(tmp_path / "map")["all"]["2"] == list(range(0, 1100, 11))
+    with jobs_run(spark) as jobs:
+        whole, may, january = (nesting.read_slot_document(warehouse, "map", slots) for slots in (range(1, 13), [5], [1]))
+    assert not jobs and "partitioning" not in plan(whole) and "Sort" not in plan(whole)
+    assert_same_table(whole.where("layer = 1").drop("layer"), entries)
+    assert_same_table(may, whole.where("slot = 5"))
+    assert january.isEmpty() and len(may.inputFiles()) <= 5 and len(whole.inputFiles()) > 20
+    (newest(tmp_path / "map") / nesting.INDEX).unlink()
+    assert_same_table(nesting.read_slot_document(warehouse, "map", [5]), may)
+    with pytest.raises(InvalidInput, match="month numbers"):
+        nesting.read_slot_document(warehouse, "map", [13])
+
+
 def test_downloads_are_marked_bounded_and_complete(spark, copy):
     warehouse = Warehouse(spark, str(copy))
     downloads.publish_downloads(warehouse, {"yearly": warehouse.read_table("yearly")}, 1)
