@@ -1,6 +1,4 @@
-"""From newly arrived station files to the published dashboard, without reading earlier files again."""
-
-import uuid
+"""From new, rewritten and withdrawn station files to the published dashboard, without reading the others again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,103 +6,144 @@ from pyspark.sql import functions as F
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import InvalidInput
-from cityclimate.operators.reshape import stack
+from cityclimate.operators.counters import materialize_counting
+from cityclimate.operators.reshape import side_by_side, stack
 from cityclimate.operators.skew import join_lookup
 from cityclimate.plans import refresh, stages
 from cityclimate.reports import dashboard
 from cityclimate.rollups import monthly
 from cityclimate.sources import weather_files
-from cityclimate.sources.text_files import fetch_files, list_files, read_files
+from cityclimate.sources.stations import station_files
+from cityclimate.sources.text_files import read_files
 from cityclimate.storage.scratch import materialize
-from cityclimate.storage.upserts import UpsertTable, bucket_of
+from cityclimate.storage.upserts import UpsertTable
 from cityclimate.storage.warehouse import Warehouse
 
-_VERSION = ["file_path", "intake"]
+_FOLDER_MONTH = ["city_raw", "year_month"]
+
+# What a file's own entry has in place of a month.
+_ENTRIES = "files"
 
 
 class FileTallies:
-    """All that the rollups need of the files taken in so far: each file's status, and its tally per month.
+    """All that the rollups need of the files taken in so far, in two tables that are partitioned by month.
+
+    ``table`` has an entry for each file and its tally for each month, stored in one step, so a file is
+    either counted and known or neither. ``folders`` has their sum per folder and month. An extreme cannot
+    be taken back out of a sum, so an intake merges the folder months that it touches anew from their
+    files' tallies. It reads no other month, and writes no other folder.
 
-    Both are stored in one step, so a file is either counted and known or neither. The tallies hold
-    nothing from the lookups, which may therefore change between runs. Every row names the ``intake``
-    that read its file, and a row with the status ``replaced`` retracts what that intake stored of it.
+    The tallies hold nothing from the lookups, which may therefore change between runs.
     """
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
-        schema = (
-            "file_path string, intake string, modified_at timestamp_ntz, status string, "
-            f"city_raw string, year_month string, {monthly.PARTS_DDL}"
+        tally = f"city_raw string, year_month string, {monthly.PARTS_DDL}"
+        entry = "file_path string, version string, status string, months array<string>, earlier_months array<string>"
+        self.table = UpsertTable(
+            spark,
+            f"{root}/files",
+            f"{entry}, {tally}",
+            [*_FOLDER_MONTH, "file_path"],
+            "year_month",
+            still_needed=lambda rows: rows.where("NOT status <=> 'withdrawn'"),
         )
-        self.table = UpsertTable(spark, root, schema, partition=bucket_of("file_path", 8), still_needed=self._standing)
+        self.folders = UpsertTable(spark, f"{root}/folders", f"id string, {tally}", _FOLDER_MONTH, "year_month")
         self.settings = settings
 
-    def take_in(self, weather: str, cutoff: str | None = None, rewritten: bool = False) -> None:
+    def take_in(
+        self,
+        weather: str,
+        cutoff: str | None = None,
+        rewritten: bool = False,
+        withdrawn: bool = False,
+        changes: str | None = None,
+    ) -> None:
         """Read those files of a tree or a table that are new, and were modified before ``cutoff`` if it is given.
 
-        With ``rewritten``, a known file with another time of modification is read too, and replaces its old self.
+        With ``rewritten``, a known file in another version is read too, and replaces all of its old self,
+        even if it no longer loads. With ``withdrawn``, a known file that is gone stops counting. A table
+        of ``changes`` implies both; see ``StationTable``.
         """
-        progress = {"comfort": [self.settings.comfort_low, self.settings.comfort_high]}
-        if self.table.progress().get("comfort") not in (None, progress["comfort"]):
+        progress = self.table.progress()
+        bounds = [self.settings.comfort_low, self.settings.comfort_high]
+        if progress.get("comfort", bounds) != bounds:
             raise InvalidInput(f"the files at {self.table.root} were counted under other comfort bounds")
-        listed = list_files(self.table.spark, weather)
-        if cutoff is not None:
-            listed = listed.where(F.col("modified_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        known = self.statuses().withColumnRenamed("modified_at", "known_at")
-        is_due = F.isnull("status") | F.lit(rewritten) & ~F.col("modified_at").eqNullSafe(F.col("known_at"))
-        unseen = materialize(join_lookup(listed, known, "file_path").where(is_due))
-        if unseen.isEmpty():
-            return
-        inspected = materialize(weather_files.inspect_files(fetch_files(unseen, weather)))
-        raw = weather_files.file_rows(inspected).withColumn("row_id", F.monotonically_increasing_id())
-        stages.check_strictly(raw, self.settings)
-        tallies = monthly.tally_folders(raw, self.settings, "file_path")
-        times = unseen.select("file_path", "modified_at")
-        statuses = join_lookup(inspected.select("file_path", "status"), times, "file_path")
-        rows = stack([statuses, tallies]).withColumn("intake", F.lit(uuid.uuid4().hex))
-        replaced = unseen.where("intake IS NOT NULL").selectExpr(*_VERSION, "'replaced' AS status")
-        if rewritten and not replaced.isEmpty():
-            rows, progress["has_replaced"] = stack([rows, replaced]), True
-        self.table.apply(rows, progress=progress)
+        self._merge_touched_folders()
+
+        source = station_files(self.table.spark, weather, changes)
+        known = self.statuses().selectExpr("file_path", "version AS known", "months AS earlier_months")
+        listed = source.versions(cutoff).withColumn("is_there", F.lit(True))
+        compared = listed.join(known, "file_path", "full" if withdrawn or changes else "left")
+        differs = "NOT version <=> known" if rewritten or changes else "known IS NULL"
+        due = compared.where(f"is_there IS NULL OR version IS NOT NULL AND {differs}")
+        due, counts = materialize_counting(due.selectExpr("*", weather_files.FOLDER), files="true")
+        if counts["files"]:
+            number = progress.get("intake", 0) + 1
+            rows = self._counted(due, weather_files.inspect_delivery(source.fetch(due.where("is_there"))).files)
+            retracted = due.selectExpr("city_raw", "explode(earlier_months) AS year_month", "file_path")
+            self.table.apply(rows, f"intake-{number}", retracted, {"comfort": bounds, "intake": number})
+            self._merge_touched_folders()
 
     def statuses(self) -> DataFrame:
-        """``file_path``, ``intake``, ``modified_at`` and ``status`` of every file taken in."""
-        return self._standing(self.table.read()).where("status IS NOT NULL").select(*_VERSION, "modified_at", "status")
+        """``file_path``, ``version``, ``status`` and ``months`` of every file that is taken in and not withdrawn."""
+        entries = self.table.read_partitions([_ENTRIES]).where("status != 'withdrawn'")
+        return entries.select("file_path", "version", "status", "months")
 
     def located(self, lookups: Lookups) -> DataFrame:
         """The tallies of city months. Files stand in the order of their paths, whenever they arrived."""
-        tallies = self._standing(self.table.read()).where("status IS NULL").withColumnRenamed("file_path", "id")
-        return monthly.locate_tallies(tallies, lookups, spread_by="id")
+        return monthly.locate_tallies(self.folders.read(), lookups)
 
-    def _standing(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not retracted. Replaced files are few, so this seldom takes a shuffle."""
-        if not self.table.progress().get("has_replaced"):
-            return rows
-        replaced = materialize(rows.where("status = 'replaced'").select(*_VERSION))
-        return join_lookup(rows, replaced, _VERSION, "left_anti")
+    def _counted(self, due: DataFrame, inspected: DataFrame) -> DataFrame:
+        """The entries of the files that are due, and the tallies of those that load."""
+        raw = weather_files.file_rows(inspected).withColumn("row_id", F.monotonically_increasing_id())
+        stages.check_strictly(raw, self.settings)
+        tallies = materialize(monthly.tally_folders(raw, self.settings, "file_path"))
+        facts = [
+            due.select("file_path", "city_raw", "version", "earlier_months"),
+            inspected.select("file_path", "status"),
+            tallies.groupBy("file_path").agg(F.collect_list("year_month").alias("months")),
+        ]
+        entries = side_by_side(facts, "file_path").fillna("withdrawn", "status")
+        return stack([entries.withColumn("year_month", F.lit(_ENTRIES)), tallies])
+
+    def _merge_touched_folders(self) -> None:
+        """Carry the latest intake into ``folders``, unless that is done. An interrupted run is finished so."""
+        label = f"intake-{self.table.progress().get('intake')}"
+        if not self.table.has(label) or self.folders.has(label):
+            return
+        months = "explode(flatten(array_compact(array(months, earlier_months)))) AS year_month"
+        touched = materialize(self.table.written_by(label).selectExpr("city_raw", months).distinct())
+        tallies = join_lookup(self.table.read_around(touched), touched, _FOLDER_MONTH, "left_semi", "file_path")
+        merged = tallies.groupBy(*_FOLDER_MONTH).agg(F.min("file_path").alias("id"), *monthly.merged_parts())
+        self.folders.apply(merged, label, clearing=touched)
 
 
 def update_dashboard(
     warehouse: Warehouse,
     weather: str,
-    lookups: str,
+    lookups: str | Lookups,
     regions: DataFrame,
     cutoff: str | None = None,
     settings: Settings = DEFAULTS,
-    rewritten: bool = False,
-) -> None:
-    """Take in the new files, then replace the three rollups, both reports and the four payloads.
+    **corrections: bool | str | None,
+) -> DataFrame:
+    """Take in the files, replace the three rollups, both reports and the four payloads, and return the tallies.
 
     Each output is replaced in one step and the payloads come last, so an interrupted run leaves the
-    dashboard usable. It is finished by running it again. See ``FileTallies.take_in`` for ``rewritten``.
+    dashboard usable. It is finished by running it again. ``lookups`` is where the lookup files are, or
+    what they say. ``corrections`` are the options of ``FileTallies.take_in``.
 
     Raises:
         NothingToLoad: If no file, old or new, loads. Nothing is published then.
     """
-    places = Lookups.from_files(read_files(warehouse.spark, lookups))
+    places = Lookups.from_files(read_files(warehouse.spark, lookups)) if isinstance(lookups, str) else lookups
     tallies = FileTallies(warehouse.spark, warehouse.folder("file_tallies"), settings)
-    tallies.take_in(weather, cutoff, rewritten)
-    weather_files.require_loaded(tallies.statuses())
-    warehouse.write_table("rejected_files", weather_files.rejected_files(tallies.statuses()))
-    stages.store_monthly_directly(warehouse, tallies.located(places), settings)
+    tallies.take_in(weather, cutoff, **corrections)
+    verdicts = weather_files.Inspection.of(tallies.statuses())
+    verdicts.require_loaded()
+    warehouse.write_table("rejected_files", weather_files.rejected_files(verdicts.files))
+    located = tallies.located(places)
+    stages.store_monthly_directly(warehouse, located, settings)
     refresh.finish(warehouse)
     dashboard.write_payloads(warehouse, regions, settings)
+    return located

@@ -17,6 +17,7 @@ SCHEMAS = {
     "city_coord_changes": "change_id bigint, city_raw string, lon string, lat string, changed_at timestamp_ntz",
     "map_regions": "region_no bigint, province string",
     "weather_files": "file_path string, file_bytes binary, modified_at timestamp_ntz",
+    "weather_file_changes": "change_id bigint, file_path string, file_bytes binary, modified_at timestamp_ntz",
     "lookup_files": "file_path string, file_bytes binary",
 }
 

@@ -1,7 +1,7 @@
 """A tree of uniform station files: ``<root>/<city>/*.csv``, all UTF-8 and in one column order.
 
-Such a tree needs no inspection file by file, so Spark's own CSV reader streams through it,
-however large the files are. The few names that it would pass over are read separately.
+No file of such a tree is set aside and no row is numbered, so its rows stream from one listing
+straight to their reader, however large the files are, without being stored on the way.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cityclimate.schemas import RAW_HEADERS
 from cityclimate.sources import trees
+from cityclimate.sources.byte_ranges import RANGE_BYTES, read_in_pieces
 from cityclimate.sources.weather_files import STATION_FILE, file_rows, inspect_files
-from cityclimate.storage import files
-from cityclimate.storage.csv_tables import READ_OPTIONS, WRITE_OPTIONS
+from cityclimate.storage.csv_tables import WRITE_OPTIONS
 
 # How Spark's writer names the folder of a value, and that of the empty string.
 _ESCAPED_PREFIX = "city_raw="
@@ -33,34 +33,18 @@ def write_city_folders(observations: DataFrame, root: str) -> None:
     writer.options(**WRITE_OPTIONS).csv(root)
 
 
-def _scanned_cells(spark: SparkSession, root: str) -> DataFrame:
-    depth = files.qualified(spark, root).rstrip("/").count("/") + 2
-    schema = ", ".join(f"`{title}` string" for title in RAW_HEADERS.values())
-    reader = spark.read.schema(schema).options(**READ_OPTIONS, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    with files.pooled_listing(spark):
-        cells = reader.csv(root).where(f"regexp_count(_metadata.file_path, '/') = {depth}")
-    path = "substring_index(_metadata.file_path, '/', -2)"
-    folder = _unescaped(f"substring_index({path}, '/', 1)")
-    return cells.where(f"{path} NOT RLIKE r'{trees.HIDDEN_FROM_SPARK}'").selectExpr(folder, "*")
-
-
-def _hidden_cells(spark: SparkSession, root: str) -> DataFrame:
-    path = F.col("file_path")
-    hidden = trees.list_tree(spark, root).where(path.rlike(STATION_FILE) & path.rlike(trees.HIDDEN_FROM_SPARK))
-    is_uniform = (F.col("status") == "empty") | (F.col("header") == F.lit(list(RAW_HEADERS.values())))
-    records = F.when(is_uniform, F.col("records")).otherwise(F.raise_error(F.concat(path, F.lit(" is not uniform"))))
-    inspected = inspect_files(trees.read_listed(hidden, root)).withColumn("records", records)
-    return file_rows(inspected).drop("file_path")
-
-
-def read_city_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_city_folders(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """The raw cells of the CSV files one level below ``root``, with the folder as ``city_raw``.
 
     Folders may carry the plain name or that of ``write_city_folders``. Loose files in the root
-    and files in deeper folders are ignored. A file with another header fails the scan.
+    and files in deeper folders are ignored. The columns are the declared ones of ``RAW_HEADERS``;
+    a file with another header, or one that cannot be read, fails the scan.
     """
-    files.require_tree(spark, root, "folder of cities")
-    named = _scanned_cells(spark, root).union(_hidden_cells(spark, root)).toDF("folder", *RAW_HEADERS)
+    listed = trees.list_tree(spark, root, levels=2).where(F.col("file_path").rlike(STATION_FILE))
+    is_uniform = (F.col("status") == "empty") | (F.col("header") == F.lit(list(RAW_HEADERS.values())))
+    records = F.when(is_uniform, F.col("records")).otherwise(F.expr("raise_error(file_path || ' is not uniform')"))
+    checked = inspect_files(read_in_pieces(listed, root, range_bytes)).withColumn("records", records)
+    named = file_rows(checked).drop("file_path").withColumnRenamed("city_raw", "folder")
     city = F.expr(
         f"""CASE WHEN folder = '{_ESCAPED_PREFIX}{_EMPTY_NAME}' THEN ''
                  WHEN startswith(folder, '{_ESCAPED_PREFIX}')

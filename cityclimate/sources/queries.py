@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cityclimate.sources import lookup_files, weather_files
 from cityclimate.sources.archive import read_table, table_path
-from cityclimate.sources.text_files import read_files
+from cityclimate.sources.stations import station_files
 from cityclimate.storage import files
 from cityclimate.storage.warehouse import Warehouse
 
@@ -12,7 +12,7 @@ from cityclimate.storage.warehouse import Warehouse
 def _station_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's table of files or, if there is none, the city folders in ``data_dir``."""
     table = table_path(data_dir, "weather_files")
-    return read_files(spark, table if files.exists(spark, table) else data_dir)
+    return station_files(spark, table if files.exists(spark, table) else data_dir).read()
 
 
 def load_weather_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,7 +29,7 @@ def load_weather_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 def weather_file_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """For every delivered file, whether it loads and why not. Stores the audit and the rejects."""
     warehouse = Warehouse(spark, output_dir)
-    inspected = weather_files.inspect_files(_station_files(spark, data_dir))
+    inspected = weather_files.inspect_delivery(_station_files(spark, data_dir)).files
     audit = warehouse.write_table("file_audit", weather_files.audit(inspected))
     warehouse.write_table("rejected_files", weather_files.rejected_files(audit))
     return audit

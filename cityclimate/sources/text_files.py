@@ -1,8 +1,8 @@
 """Delivered files as rows, and the steps from their bytes to their cells.
 
 Spark's CSV reader wants one encoding and one column order for a whole scan, and cannot set a
-bad file aside. Deliveries are many small files that agree on neither, so each file travels as
-one row and is decoded and split by built-in expressions.
+bad file aside. Deliveries are many small files that agree on neither, so each file, or piece
+of a large one, travels as one row and is decoded and split by built-in expressions.
 """
 
 import threading
@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cityclimate.operators.skew import join_lookup
 from cityclimate.session import session_options
 from cityclimate.sources import trees
 from cityclimate.storage import files
@@ -28,7 +27,7 @@ _QUOTES_CLOSED = rf"\A(?:{_CELL}(?:,|\r?\n))*+{_CELL}\z"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 
 
-def _file_table(spark: SparkSession, location: str) -> DataFrame | None:
+def file_table(spark: SparkSession, location: str) -> DataFrame | None:
     """The table of files at a location that ends in ``.parquet``. Any other location is a folder tree."""
     if not location.rstrip("/").endswith(".parquet"):
         return None
@@ -38,40 +37,25 @@ def _file_table(spark: SparkSession, location: str) -> DataFrame | None:
 
 def read_files(spark: SparkSession, location: str) -> DataFrame:
     """``file_path`` and ``file_bytes`` of every file in a folder tree or a table of files."""
-    if (table := _file_table(spark, location)) is None:
+    if (table := file_table(spark, location)) is None:
         return trees.read_listed(trees.list_tree(spark, location), location)
     return table.select("file_path", "file_bytes")
 
 
-def list_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_path`` and ``modified_at`` of the same files, without reading them."""
-    table = _file_table(spark, location)
-    return (trees.list_tree(spark, location) if table is None else table).select("file_path", "modified_at")
-
-
-def fetch_files(listed: DataFrame, location: str) -> DataFrame:
-    """Like ``read_files``, for only some stored rows of ``list_files``."""
-    if (table := _file_table(listed.sparkSession, location)) is None:
-        return trees.read_listed(listed, location)
-    # The bound reaches the scan, which then skips the row groups of older files.
-    since = F.lit(listed.selectExpr("string(min(modified_at))").first()[0]).cast("timestamp_ntz")
-    recent = table.where(F.col("modified_at") >= since).select("file_path", "file_bytes")
-    return join_lookup(recent, listed.select("file_path"), "file_path", "left_semi")
-
-
-def decode_files(delivered: DataFrame) -> DataFrame:
+def decode_files(delivered: DataFrame, may_be_utf8: str = "true") -> DataFrame:
     """Replace ``file_bytes`` by ``encoding`` and ``text``; both are null if nothing decodes them.
 
-    Valid UTF-8 is taken as such. Anything else is tried as GB18030, which covers GBK and GB2312,
-    and counts as valid if encoding it again gives the same bytes. A byte-order mark is dropped.
+    Valid UTF-8 is taken as such where the condition ``may_be_utf8`` holds. Anything else is tried as
+    GB18030, which covers GBK and GB2312, and counts as valid if encoding it again gives the same bytes.
+    A byte-order mark is dropped.
     """
     # The expressions keep the settings that they were analysed under, so the session need not.
     with _CHARSET_LOCK, session_options(delivered.sparkSession, _LENIENT_CHARSETS):
         detected = delivered.selectExpr(
             "*",
-            """CASE WHEN is_valid_utf8(string(file_bytes)) THEN 'utf-8'
-                    WHEN encode(decode(file_bytes, 'GB18030'), 'GB18030') = file_bytes THEN 'gb18030'
-               END AS encoding""",
+            f"""CASE WHEN {may_be_utf8} AND is_valid_utf8(string(file_bytes)) THEN 'utf-8'
+                     WHEN encode(decode(file_bytes, 'GB18030'), 'GB18030') = file_bytes THEN 'gb18030'
+                END AS encoding""",
         )
         decoded = detected.selectExpr(
             "* EXCEPT (file_bytes)",

@@ -7,29 +7,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.errors import NothingToLoad
+from cityclimate.operators.counters import materialize_counting
 from cityclimate.operators.ordering import running_total
 from cityclimate.operators.skew import join_lookup
 from cityclimate.schemas import RAW_HEADERS
+from cityclimate.sources.byte_ranges import as_pieces
 from cityclimate.sources.text_files import bind_columns, csv_records, decode_files
 from cityclimate.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 STATION_FILE = r"\A[^/]+/[^/]+\.csv\z"
+FOLDER = "substring_index(file_path, '/', 1) AS city_raw"
 
-_FOLDER = "substring_index(file_path, '/', 1) AS city_raw"
 _REJECTED = "status NOT IN ('loaded', 'ignored')"
 
 
+def _with_contents_if_loaded(judged: DataFrame, row_count: str, header: str, records: str) -> DataFrame:
+    return judged.selectExpr(
+        "file_path",
+        "piece",
+        "status",
+        f"if(status = 'loaded', {row_count}, 0L) AS row_count",
+        "if(status = 'loaded', encoding, NULL) AS encoding",
+        f"if(status = 'loaded', {header}, NULL) AS header",
+        f"if(status = 'loaded', {records}, NULL) AS records",
+    )
+
+
 def inspect_files(delivered: DataFrame) -> DataFrame:
-    """Judge and split each file. Works on a stream as well; a bad file never stops the others.
+    """Judge and split each file or piece. Works on a stream as well; a bad file never stops the others.
 
-    Gives ``file_path``, ``status`` and ``row_count``, and for a file that loads also its
+    Gives ``file_path``, ``piece``, ``status`` and ``row_count``, and for one that loads also its
     ``encoding``, ``header`` and data ``records``. The status is ``ignored`` (not a station file),
     ``undecodable``, ``empty``, ``malformed`` (an open quote, or a record wider than the header)
     or ``loaded``.
     """
-    split = decode_files(delivered).withColumn("records", csv_records("text"))
+    split = decode_files(as_pieces(delivered), "may_be_utf8").withColumn("records", csv_records("text"))
     judged = split.selectExpr(
         "*",
         f"""CASE WHEN file_path NOT RLIKE r'{STATION_FILE}' THEN 'ignored'
@@ -39,27 +53,19 @@ def inspect_files(delivered: DataFrame) -> DataFrame:
                  WHEN exists(records, cells -> size(cells) > size(records[0])) THEN 'malformed'
                  ELSE 'loaded' END AS status""",
     )
-    return judged.selectExpr(
-        "file_path",
-        "status",
-        "if(status = 'loaded', size(records) - 1L, 0L) AS row_count",
-        "if(status = 'loaded', encoding, NULL) AS encoding",
-        "if(status = 'loaded', records[0], NULL) AS header",
-        "if(status = 'loaded', slice(records, 2, size(records)), NULL) AS records",
-    )
+    return _with_contents_if_loaded(judged, "size(records) - 1L", "records[0]", "slice(records, 2, size(records))")
 
 
 def audit(inspected: DataFrame) -> DataFrame:
     """One row per file: its status, encoding, header, absent columns and number of records."""
     absent = F.array_except(F.lit(list(RAW_HEADERS.values())), "header")
-    return inspected.select(
+    return inspected.groupBy(
         "file_path",
         "status",
         "encoding",
         F.array_join("header", ",").alias("header"),
         F.array_size(absent).alias("missing_columns"),
-        "row_count",
-    )
+    ).agg(F.sum("row_count").alias("row_count"))
 
 
 def rejected_files(inspected: DataFrame) -> DataFrame:
@@ -69,16 +75,50 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
 
 def file_rows(inspected: DataFrame) -> DataFrame:
     """One row of raw cells per data record, with the folder name as ``city_raw``."""
-    return bind_columns(inspected, RAW_HEADERS).selectExpr("file_path", _FOLDER, *RAW_HEADERS)
+    return bind_columns(inspected, RAW_HEADERS).selectExpr("file_path", FOLDER, *RAW_HEADERS)
+
+
+@dataclass(frozen=True)
+class Inspection:
+    """Stored ``files`` with their ``status``, and how many of them are ``loaded`` and ``rejected``."""
+
+    files: DataFrame
+    loaded: int
+    rejected: int
 
+    @classmethod
+    def of(cls, files: DataFrame, once_each: str = "true") -> "Inspection":
+        """Count the files by a job of its own, each by its row that meets the condition ``once_each``."""
+        counts = files.where(once_each).selectExpr("count_if(status = 'loaded')", f"count_if({_REJECTED})")
+        return cls(files, *counts.first())
 
-def require_loaded(verdicts: DataFrame) -> None:
-    """Raise ``NothingToLoad`` unless some file has the ``status`` loaded, and warn of those that are skipped."""
-    loaded, rejected = verdicts.selectExpr("count_if(status = 'loaded')", f"count_if({_REJECTED})").first()
-    if not loaded:
-        raise NothingToLoad(f"no weather file could be loaded ({rejected} rejected)")
-    if rejected:
-        logger.warning("Skipped %d unreadable weather files and loaded %d", rejected, loaded)
+    def require_loaded(self) -> None:
+        """Raise ``NothingToLoad`` unless some file loads, and warn of those that are skipped."""
+        if not self.loaded:
+            raise NothingToLoad(f"no weather file could be loaded ({self.rejected} rejected)")
+        if self.rejected:
+            logger.warning("Skipped %d unreadable weather files and loaded %d", self.rejected, self.loaded)
+
+
+def inspect_delivery(delivered: DataFrame) -> Inspection:
+    """Store the rows of ``inspect_files``, counting them in the same job.
+
+    A file in pieces loads only if all of them do. Otherwise just its piece 0 is left, with the file's status.
+    """
+    stored, counts = materialize_counting(
+        inspect_files(delivered),
+        loaded="piece = 0 AND status = 'loaded'",
+        rejected=f"piece = 0 AND {_REJECTED}",
+        faults=_REJECTED,
+        later_pieces="piece > 0",
+    )
+    if not (counts["faults"] and counts["later_pieces"]):
+        return Inspection(stored, counts["loaded"], counts["rejected"])
+    # Of two faults, the one that takes precedence is also the later in the alphabet.
+    faults = materialize(stored.where(_REJECTED).groupBy("file_path").agg(F.max("status").alias("fault")))
+    marked = join_lookup(stored, faults, "file_path", spread_by="piece").where("fault IS NULL OR piece = 0")
+    judged = marked.withColumn("status", F.coalesce("fault", "status"))
+    return Inspection.of(_with_contents_if_loaded(judged, "row_count", "header", "records"), "piece = 0")
 
 
 @dataclass(frozen=True)
@@ -93,15 +133,16 @@ def load_files(delivered: DataFrame) -> Delivery:
     """Read station files into raw rows whose ``id`` runs from 0 by path, then position.
 
     Files are split once, where their bytes lie. Only their paths and row counts are sorted, to give
-    each file its first id.
+    each file, or piece of one, its first id.
 
     Raises:
         NothingToLoad: If no file loads.
     """
-    stored = materialize(inspect_files(delivered.select("file_path", "file_bytes")))
-    require_loaded(stored)
-    counts = stored.select("file_path", "row_count").where("row_count > 0")
-    first_ids = materialize(running_total(counts, ["file_path"], "row_count", "first_id").drop("row_count"))
-    rows = bind_columns(join_lookup(stored, first_ids, "file_path", "inner"), RAW_HEADERS, "first_id")
-    numbered = rows.selectExpr("first_id + line_no AS id", "file_path", _FOLDER, *RAW_HEADERS)
-    return Delivery(numbered, rejected_files(stored))
+    inspection = inspect_delivery(delivered)
+    inspection.require_loaded()
+    order = ["file_path", "piece"]
+    counts = inspection.files.select(*order, "row_count").where("row_count > 0")
+    first_ids = materialize(running_total(counts, order, "row_count", "first_id").drop("row_count"))
+    rows = bind_columns(join_lookup(inspection.files, first_ids, order, "inner"), RAW_HEADERS, "first_id")
+    numbered = rows.selectExpr("first_id + line_no AS id", "file_path", FOLDER, *RAW_HEADERS)
+    return Delivery(numbered, rejected_files(inspection.files))

@@ -16,12 +16,7 @@ from cityclimate.session import session_options
 from cityclimate.sources.queries import load_weather_files
 from cityclimate.spatial import neighbours, zones
 from cityclimate.storage import scratch
-from tests.support import as_on_a_cluster, assert_same_table, observation, run_sql, tuples, write_archive
-
-
-def plan(rows) -> str:
-    with session_options(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import as_on_a_cluster, assert_same_table, observation, plan, run_sql, tuples, write_archive
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +78,7 @@ def test_ids_are_assigned_by_sorting_only_paths_and_counts(spark, sample, monkey
     monkeypatch.setattr(ordering, "checkpoint", lambda rows: sorted_tables.append(rows) or scratch.checkpoint(rows))
     assert "rangepartitioning" not in plan(load_weather_files(spark, sample))
     (counts,) = map(plan, sorted_tables)
-    assert "rangepartitioning" in counts and "ReadSchema: struct<file_path:string,row_count:bigint>" in counts
+    assert "rangepartitioning" in counts and "ReadSchema: struct<file_path:string,piece:int,row_count:bigint>" in counts
 
 
 def test_no_task_holds_a_whole_hub_of_cities_at_one_position(spark, monkeypatch):
