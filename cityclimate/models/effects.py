@@ -19,6 +19,16 @@ def _connected(overlap: np.ndarray) -> np.ndarray:
     return linked
 
 
+def monthly_shares(days: DataFrame, min_days: int = 10) -> DataFrame:
+    """The ``share`` of comfortable days of each ``city`` and ``month`` that has ``min_days`` lows."""
+    months = days.groupBy("city", F.trunc("date", "month").alias("month")).agg(
+        F.count("temp_low").alias("lows"), count_comfortable().alias("comfortable")
+    )
+    return months.where(F.col("lows") >= min_days).select(
+        "city", year_month("month").alias("month"), F.expr("comfortable / lows AS share")
+    )
+
+
 def adjust_for_coverage(days: DataFrame, min_days: int = 10) -> DataFrame:
     """Each city's share of comfortable days as observed, and as if it had reported in every month.
 
@@ -26,13 +36,7 @@ def adjust_for_coverage(days: DataFrame, min_days: int = 10) -> DataFrame:
     Subtracting each city's own mean removes the city effects exactly. What remains is one equation
     per month, so the fit needs no iteration, however many cities there are.
     """
-    months = days.groupBy("city", F.trunc("date", "month").alias("month")).agg(
-        F.count("temp_low").alias("lows"), count_comfortable().alias("comfortable")
-    )
-    shares = months.where(F.col("lows") >= min_days).select(
-        "city", year_month("month").alias("month"), F.expr("comfortable / lows AS share")
-    )
-    city = Window.partitionBy("city")
+    shares, city = monthly_shares(days, min_days), Window.partitionBy("city")
     cells = checkpoint(
         shares.withColumns(
             {"excess": F.col("share") - F.avg("share").over(city), "weight": F.pow(F.count("*").over(city), -0.5)}

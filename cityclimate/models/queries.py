@@ -5,12 +5,13 @@ The forecasts store their results below ``output_dir``, with their error beside
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityclimate.cleaning.lookups import read_provinces
+from cityclimate.cleaning.lookups import read_coordinates, read_provinces
 from cityclimate.cleaning.queries import latest_city_day
 from cityclimate.config import DEFAULTS, Settings
-from cityclimate.models import effects, forecasts, trends, unusual, zones
+from cityclimate.models import effects, forecasts, trends, unobserved, unusual, zones
 from cityclimate.models.forecasts import TEST_START
 from cityclimate.models.regression import store_results
+from cityclimate.spatial.neighbours import places
 from cityclimate.storage.warehouse import Warehouse
 
 
@@ -76,3 +77,13 @@ def aqi_imputation(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Estimates of missing air quality values, tested on three hidden days of every month."""
     results = forecasts.impute_air_quality(latest_city_day(spark, data_dir))
     return store_results(Warehouse(spark, output_dir), "aqi_imputation", results, "estimate")
+
+
+def unobserved_city_comfort(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each month's share of comfortable days where a place has too few observations, tested on every fifth place."""
+    shares = effects.monthly_shares(latest_city_day(spark, data_dir, settings))
+    positions = places(read_coordinates(spark, data_dir), "sheet_row").selectExpr("*", "sheet_row % 5 = 0 AS hidden")
+    results = unobserved.estimate_shares(shares, positions)
+    return store_results(Warehouse(spark, output_dir), "unobserved_comfort", results, "estimate")

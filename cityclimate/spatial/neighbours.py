@@ -15,10 +15,10 @@ from cityclimate.storage.scratch import checkpoint, materialize
 NEIGHBOURS = 3
 
 
-def places(coordinates: DataFrame) -> DataFrame:
-    """One position per normalised city: its first row of the sheet that lies on the globe."""
+def places(coordinates: DataFrame, *carried: str) -> DataFrame:
+    """One position per normalised city: its first row of the sheet that lies on the globe, with its ``carried``."""
     named = with_city(coordinates.where("city_raw != ''").where(is_on_globe()))
-    return named.groupBy("city").agg(*(F.min_by(axis, "sheet_row").alias(axis) for axis in ("lon", "lat")))
+    return named.groupBy("city").agg(*(F.min_by(name, "sheet_row").alias(name) for name in ("lon", "lat", *carried)))
 
 
 def nearest_places(positions: DataFrame, k: int = NEIGHBOURS) -> DataFrame:

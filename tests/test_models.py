@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.queries import latest_city_day
-from cityclimate.definitions import definition
-from cityclimate.models import effects, forecasts, queries, unusual
+from cityclimate.definitions import definition, standalone
+from cityclimate.models import effects, forecasts, queries, unobserved, unusual
 from cityclimate.storage.scratch import materialize
 from tests.support import assert_rows_close, run_sql, sample_archive, tuples
 
@@ -187,3 +187,39 @@ def test_an_absurd_reading_becomes_a_pattern_instead_of_an_error(spark):
     )
     patterns = effects.temperature_patterns(days, days.selectExpr("city", "city AS province").distinct(), 1)
     assert_rows_close(tuples(patterns), [(1, "0", 1.0, 1.0), (1, "1", 0.0, 1.0)])
+
+
+UNSEEN_CELLS_SQL = """-- Uses: latest_city_day, clean_coordinates
+WITH hiding AS (
+    SELECT regexp_replace(if(city_raw LIKE '%市', city_raw, city_raw || '市'), '(县|地区)市$', '市') AS city,
+           min(sheet_row) % 5 = 0 AS hidden
+    FROM clean_coordinates WHERE city_raw != '' AND abs(lon) <= 180 AND abs(lat) <= 90 GROUP BY ALL
+), cells AS (
+    SELECT city, hidden, strftime(date, '%Y-%m') AS year_month, count_if(comfort = '舒适') / count(temp_low) AS share
+    FROM latest_city_day JOIN hiding USING (city) GROUP BY ALL HAVING count(temp_low) >= 10
+), months AS (SELECT year_month, avg(share) AS baseline FROM cells WHERE NOT hidden GROUP BY ALL)
+SELECT city, year_month, share AS actual, baseline
+FROM (FROM hiding, months) LEFT JOIN cells USING (city, hidden, year_month)
+WHERE hidden OR share IS NULL
+"""
+
+
+def test_hidden_places_are_estimated_better_than_by_the_mean_of_the_month(spark, data_dir):
+    results = queries.unobserved_city_comfort(spark, data_dir)
+    assert_rows_close(tuples(results.drop("estimate")), tuples(run_sql(data_dir, standalone(UNSEEN_CELLS_SQL))))
+    found = results.toPandas()
+    assert found.estimate.between(0, 1).all()
+    assert (found.estimate - found.actual).abs().mean() <= 0.85 * (found.baseline - found.actual).abs().mean()
+
+
+def test_estimates_ignore_hidden_shares_and_reach_remote_places(spark):
+    places = spark.range(40).selectExpr("string(id) AS city", "100D AS lon", "if(id = 0, -80D, id) AS lat", "id % 5 = 0 AS hidden")
+
+    def estimates(hidden_share: float) -> list[tuple]:
+        shares = places.selectExpr("city", "'2024-05' AS month", f"if(hidden, {hidden_share}D, lat / 40) AS share")
+        return tuples(unobserved.estimate_shares(shares, places).select("city", "estimate"))
+
+    found = estimates(0)
+    assert found == estimates(1) and 0 <= found[0][1] <= 1
+    assert [share for _, share in found[1:]] == pytest.approx([int(city) / 40 for city, _ in found[1:]], abs=0.03)
+    assert unobserved.estimate_shares(places.selectExpr("city", "'' AS month", "1D AS share").limit(0), places).isEmpty()
