@@ -10,14 +10,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from cityclimate.cleaning.lookups import Lookups
 from cityclimate.config import Settings
 from cityclimate.errors import InvalidInput, MissingInput
 from cityclimate.incremental import nightly, restatements
-from cityclimate.plans import refresh, stages
+from cityclimate.plans import refresh, retention, stages
 from cityclimate.profiles import profile
 from cityclimate.reports import dashboard, maps
 from cityclimate.schemas import TABLES
 from cityclimate.session import build_session
+from cityclimate.sources.text_files import read_files
 from cityclimate.storage import csv_tables, downloads, files
 from cityclimate.storage.warehouse import Warehouse
 
@@ -40,13 +42,21 @@ def _regions(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild the four tables and both reports from station files and lookup files."""
-    refresh.refresh_from_files(warehouse.spark, args.weather, args.lookups, warehouse.root, _settings(args))
+    spark, settings = warehouse.spark, _settings(args)
+    refresh.refresh_from_files(spark, args.weather, args.lookups, warehouse.root, settings, args.keep_observations)
+
+
+def _relocate(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Rebuild all outputs for other lookup files or rules, from the observations that a refresh has kept."""
+    lookups = Lookups.from_files(read_files(warehouse.spark, args.lookups))
+    refresh.refresh_from_buckets(warehouse, lookups, _settings(args))
 
 
 def _update(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Carry the station files that no earlier update has read through to the dashboard."""
     regions, settings = _regions(warehouse, args), _settings(args)
-    nightly.update_dashboard(warehouse, args.weather, args.lookups, regions, args.before, settings, args.rewritten)
+    corrections = {name: getattr(args, name) for name in ("rewritten", "withdrawn", "changes")}
+    nightly.update_dashboard(warehouse, args.weather, args.lookups, regions, args.before, settings, **corrections)
 
 
 def _resume(warehouse: Warehouse, _args: argparse.Namespace) -> None:
@@ -64,7 +74,7 @@ def _profile(warehouse: Warehouse, args: argparse.Namespace) -> None:
     if args.city is None:
         profile.store_profiles(warehouse)
     else:
-        warehouse.write_table("city_profile", profile.chart_points(warehouse.read_table("daily"), args.city))
+        warehouse.write_table("city_profile", profile.profile_city(warehouse, args.city))
 
 
 def _dashboard(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -94,6 +104,12 @@ def _locate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     print(warehouse.location(args.name))
 
 
+def _leftovers(warehouse: Warehouse, _args: argparse.Namespace) -> None:
+    """Print the old versions, compacted updates and scratch tables that nothing current needs."""
+    for folder in retention.inventory(warehouse).where("NOT needed").orderBy("path").collect():
+        print(folder.path)
+
+
 def _query_option(query: Callable, assignment: str) -> tuple[str, object]:
     """``name=value`` as an argument of the query, typed like its default. Commas separate a list."""
     name, _, text = assignment.partition("=")
@@ -126,13 +142,13 @@ def _find_query(name: str) -> Callable:
 
 
 def _parser() -> argparse.ArgumentParser:
-    rules, inputs, regions = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    rules, weather, lookups, regions = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     for field in dataclasses.fields(Settings):
         kind = {"action": "store_true"} if field.type is bool else {"type": field.type}
         option = f"--{field.name.replace('_', '-')}"
         rules.add_argument(option, default=field.default, help="default: %(default)s", **kind)
-    inputs.add_argument("--weather", required=True, help="a tree of <city>/*.csv, or a Parquet table of files")
-    inputs.add_argument("--lookups", required=True, help="where city.txt, province.txt and coordinates.csv are")
+    weather.add_argument("--weather", required=True, help="a tree of <city>/*.csv, or a Parquet table of files")
+    lookups.add_argument("--lookups", required=True, help="where city.txt, province.txt and coordinates.csv are")
     regions.add_argument("--regions", help="a Parquet table; default: the map of China")
 
     parser = argparse.ArgumentParser(prog="cityclimate", description="Daily city weather on Spark.")
@@ -144,10 +160,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("refresh", _refresh, inputs, rules)
-    update = command("update", _update, inputs, regions, rules)
+    full = command("refresh", _refresh, weather, lookups, rules)
+    full.add_argument("--keep-observations", action="store_true", help="also store them in buckets, for relocate")
+    command("relocate", _relocate, lookups, rules)
+    update = command("update", _update, weather, lookups, regions, rules)
     update.add_argument("--before", help="leave later files (UTC) unread")
     update.add_argument("--rewritten", action="store_true", help="also replace known files that were modified since")
+    update.add_argument("--withdrawn", action="store_true", help="also stop counting known files that are gone")
+    update.add_argument("--changes", help="a Parquet table of later writes and withdrawals, for a table of files")
     command("resume", _resume)
     command("stage", _stage).add_argument("name", choices=refresh.DERIVED_STAGES)
     command("profile", _profile).add_argument("--city", help="a stored city name, ending in 市")
@@ -160,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     compare.add_argument("old", help="such as out/monthly/v000001")
     compare.add_argument("new")
     command("locate", _locate).add_argument("name", help="such as yearly or dashboard/map_data")
+    command("leftovers", _leftovers)
     query = command("query", _query, rules)
     query.add_argument("query", type=_find_query, help="such as analytics.heat_waves")
     query.add_argument("--archive", required=True, help="the folder of the input tables")

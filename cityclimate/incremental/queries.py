@@ -11,15 +11,18 @@ from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cleaning.queries import read_observations
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import NothingToLoad
-from cityclimate.incremental.backfill import LookupBackfill
+from cityclimate.incremental.backfill import LookupBackfill, corrected
 from cityclimate.incremental.deliveries import DeliveryStore, file_summary, latest_deliveries
 from cityclimate.incremental.monthly import MonthlyLedger
 from cityclimate.incremental.nightly import update_dashboard
 from cityclimate.incremental.restatements import store_differences
 from cityclimate.operators.reshape import stack
+from cityclimate.plans import retention, stages
 from cityclimate.reports import dashboard
-from cityclimate.rollups.monthly import monthly_table, tally_observations
+from cityclimate.rollups.monthly import KEYS, monthly_table, tally_observations
+from cityclimate.schemas import DAILY, MEASURES, MONTHLY
 from cityclimate.sources.archive import read_table, table_path
+from cityclimate.storage.buckets import BucketedObservations
 from cityclimate.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,6 +83,17 @@ def lookup_change_backfill(
     return backfill.table.read()
 
 
+def corrected_daily_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the observations in buckets, and build from them the daily table under all corrections to the lookups."""
+    warehouse = Warehouse(spark, output_dir)
+    BucketedObservations.deal(read_observations(spark, data_dir)).store(warehouse)
+    tables = (read_table(spark, data_dir, name) for name in ("city_code_changes", "city_coord_changes", "province_codes"))
+    stages.store_daily_from_buckets(warehouse, corrected(Lookups.from_archive(spark, data_dir), *tables), settings)
+    return warehouse.read_table("daily").select(*DAILY.names)
+
+
 def monthly_restatements(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +110,22 @@ def monthly_restatements(
     return store_differences(warehouse, *map(warehouse.location, versions))
 
 
+def _nightly_runs(
+    warehouse: Warehouse, data_dir: str, cutoffs: Sequence[str], settings: Settings, changes: str | None = None
+) -> Iterator[tuple[int, DataFrame]]:
+    """Update the dashboard at each cutoff and then without one. Yields the number and tallies of each that publishes."""
+    spark, weather = warehouse.spark, table_path(data_dir, "weather_files")
+    regions = read_table(spark, data_dir, "map_regions")
+    lookups = Lookups.from_files(read_table(spark, data_dir, "lookup_files"))
+    for run, cutoff in enumerate([*sorted(cutoffs), None], start=1):
+        try:
+            tallies = update_dashboard(warehouse, weather, lookups, regions, cutoff, settings, changes=changes)
+        except NothingToLoad as error:
+            logger.error("Run %d published nothing: %s", run, error)
+        else:
+            yield run, tallies
+
+
 def nightly_dashboard_update(
     spark: SparkSession,
     data_dir: str,
@@ -107,15 +137,42 @@ def nightly_dashboard_update(
 
     A run that sees no loadable file logs an error and has no rows.
     """
-    root, regions = Warehouse(spark, output_dir).root, read_table(spark, data_dir, "map_regions")
-    weather, lookups = table_path(data_dir, "weather_files"), table_path(data_dir, "lookup_files")
+    warehouse = Warehouse(spark, output_dir)
     published = [spark.createDataFrame([], f"run int, {dashboard.ENTRY_SCHEMA}").limit(0)]
-    for run, cutoff in enumerate([*sorted(cutoffs), None], start=1):
-        warehouse = Warehouse(spark, root)
-        try:
-            update_dashboard(warehouse, weather, lookups, regions, cutoff, settings)
-        except NothingToLoad as error:
-            logger.error("Run %d published nothing: %s", run, error)
-        else:
-            published.append(dashboard.payload_entries(warehouse).withColumn("run", F.lit(run)))
+    for run, _ in _nightly_runs(warehouse, data_dir, cutoffs, settings):
+        published.append(dashboard.payload_entries(warehouse).withColumn("run", F.lit(run)))
     return stack(published)
+
+
+def nightly_corrected_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2024-12-01", "2025-05-01"),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Update the dashboard while files are also rewritten and withdrawn; return the monthly table after each ``run``.
+
+    ``row_count`` is the number of daily rows behind a city month. A run that sees no loadable file
+    logs an error and has no rows.
+    """
+    warehouse, changes = Warehouse(spark, output_dir), table_path(data_dir, "weather_file_changes")
+    published = [spark.createDataFrame([], f"run int, row_count bigint, {MONTHLY.ddl}").limit(0)]
+    for run, tallies in _nightly_runs(warehouse, data_dir, cutoffs, settings, changes):
+        counts = tallies.groupBy(*KEYS).agg(F.sum("days").alias("row_count"))
+        published.append(warehouse.read_table("monthly").join(counts, KEYS).withColumn("run", F.lit(run)))
+    return stack(published).select("run", *KEYS, "row_count", *MEASURES)
+
+
+def output_cleanup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2024-12-01",),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Run the nightly updates, and list all that is then stored with whether it is still needed."""
+    warehouse = Warehouse(spark, output_dir)
+    for run, _ in _nightly_runs(warehouse, data_dir, cutoffs, settings):
+        logger.info("Run %d is published", run)
+    return retention.inventory(warehouse)

@@ -50,6 +50,16 @@ def daily_table(
     return warehouse_with_daily(spark, data_dir, output_dir, settings).read_table("daily").select(*DAILY.names)
 
 
+def daily_counters(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many daily rows there are, and how many lack coordinates, a province, a date or a low.
+
+    The figures are taken while the table is written, so watching them from run to run costs no scan.
+    """
+    return stages.read_counters(warehouse_with_daily(spark, data_dir, output_dir, settings))
+
+
 def monthly_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -95,6 +105,15 @@ def comfort_city_points(
     return points.read_points(warehouse)
 
 
+def comfort_points_of_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, slot: int = 5, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the map points of all months, and read one month back from only its own parts, as the map does."""
+    warehouse = warehouse_with_monthly(spark, data_dir, output_dir, settings)
+    stages.store_points(warehouse, settings)
+    return points.read_points(warehouse, [slot])
+
+
 def dashboard_datasets(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

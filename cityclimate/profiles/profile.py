@@ -1,15 +1,17 @@
-"""The six datasets together: stored for every city, or as chart points for one."""
+"""The six datasets together: stored for every city, or as chart points for a few."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import InvalidInput
 from cityclimate.operators.reshape import side_by_side, stack
 from cityclimate.profiles import charts, density
+from cityclimate.reports.rankings import top_cities
 from cityclimate.session import run_together
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.storage.layout import read_cities
 from cityclimate.storage.warehouse import Warehouse
 
 # Each dataset by its stored name: how it is built, and the summary column that counts its rows.
@@ -41,39 +43,50 @@ def store_profiles(warehouse: Warehouse) -> DataFrame:
     return warehouse.write_table("profiles/summary", summary, ["daily"])
 
 
-def chart_points(daily: DataFrame, city: str) -> DataFrame:
-    """Every point of one city's charts, as ``series``, ``label``, ``x`` and ``value``.
-
-    The daily table is scanned once, with the city pushed down to its files.
-
-    Raises:
-        InvalidInput: If the city has no rows.
-    """
-    rows = checkpoint(daily.where(F.col("city") == city).drop("weather"))
-    if rows.isEmpty():
-        raise InvalidInput(f"there are no observations of {city!r}; stored city names end in 市")
+def chart_points(daily: DataFrame) -> DataFrame:
+    """Every point of the charts of these rows' cities, as ``city``, ``series``, ``label``, ``x`` and ``value``."""
     cells = ", ".join(f"{day}, d{day}" for day in charts.DAYS_OF_MONTH)
-    calendar = charts.comfort_calendar(rows).selectExpr(
-        "month", f"stack({len(charts.DAYS_OF_MONTH)}, {cells}) AS (day, value)"
+    calendar = charts.comfort_calendar(daily).selectExpr(
+        "city", "month", f"stack({len(charts.DAYS_OF_MONTH)}, {cells}) AS (day, value)"
     )
     series = [
-        charts.temperature_band(rows).selectExpr(
+        charts.temperature_band(daily).selectExpr(
+            "city",
             "string(date) AS label",
             "stack(3, 'high', temp_high, 'low', temp_low, 'comfortable', double(is_comfort)) AS (series, value)",
         ),
-        charts.aqi_timeline(rows).selectExpr("'aqi' AS series", "string(date) AS label", "aqi AS value"),
+        charts.aqi_timeline(daily).selectExpr("city", "'aqi' AS series", "string(date) AS label", "aqi AS value"),
         calendar.where("value IS NOT NULL").selectExpr(
-            "'calendar' AS series", "format_string('%02d-%02d', month, day) AS label", "value"
+            "city", "'calendar' AS series", "format_string('%02d-%02d', month, day) AS label", "value"
         ),
-        charts.wind_rose(rows).selectExpr("'wind' AS series", "direction AS label", "double(days) AS value"),
-        charts.comfort_by_month(rows).selectExpr(
-            "'comfort_days' AS series", "year_month AS label", "double(days) AS value"
+        charts.wind_rose(daily).selectExpr("city", "'wind' AS series", "direction AS label", "double(days) AS value"),
+        charts.comfort_by_month(daily).selectExpr(
+            "city", "'comfort_days' AS series", "year_month AS label", "double(days) AS value"
         ),
-        density.temperature_density(rows).selectExpr(
-            "'density_' || measure AS series", "string(point) AS label", "x", "density AS value"
+        density.temperature_density(daily).selectExpr(
+            "city", "'density_' || measure AS series", "string(point) AS label", "x", "density AS value"
         ),
-        charts.temperature_means(rows).selectExpr(
-            "'mean' AS series", "stack(2, 'high', mean_high, 'low', mean_low) AS (label, value)"
+        charts.temperature_means(daily).selectExpr(
+            "city", "'mean' AS series", "stack(2, 'high', mean_high, 'low', mean_low) AS (label, value)"
         ),
     ]
-    return stack(series).select("series", "label", "x", "value")
+    return stack(series).select("city", "series", "label", "x", "value")
+
+
+def profile_city(warehouse: Warehouse, city: str) -> DataFrame:
+    """The ``chart_points`` of one city, from its own partition of the stored daily table.
+
+    Raises:
+        InvalidInput: If the city has no rows.
+    """
+    rows = read_cities(warehouse, "daily", [city])
+    if rows.isEmpty():
+        raise InvalidInput(f"there are no observations of {city!r}; stored city names end in 市")
+    return chart_points(rows).drop("city")
+
+
+def profile_leaders(warehouse: Warehouse, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``chart_points`` of the cities that lead the stored yearly table, with their ``rank``."""
+    leaders = [row.city for row in sorted(top_cities(warehouse.read_table("yearly"), settings).collect())]
+    rank = F.array_position(F.lit(leaders).cast("array<string>"), F.col("city")).cast("int")
+    return chart_points(read_cities(warehouse, "daily", leaders)).select(rank.alias("rank"), "*")

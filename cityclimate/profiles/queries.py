@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityclimate.cleaning.lookups import read_coordinates
+from cityclimate.cleaning.lookups import read_coordinates, read_provinces
 from cityclimate.cleaning.observations import parse
 from cityclimate.cleaning.queries import read_daily, read_observations
 from cityclimate.config import DEFAULTS, Settings
+from cityclimate.plans import refresh
 from cityclimate.plans.queries import warehouse_with_daily
 from cityclimate.profiles import charts, density, profile
 
@@ -40,6 +41,12 @@ def temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.temperature_density(*_unjoined(spark, data_dir))
 
 
+def province_temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same distributions for each whole province, to set a city's curves against."""
+    histograms = density.temperature_histograms(*_unjoined(spark, data_dir))
+    return density.province_density(histograms, read_provinces(spark, data_dir))
+
+
 def aqi_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's daily air quality as numbers."""
     return charts.aqi_timeline(read_daily(spark, data_dir))
@@ -60,4 +67,13 @@ def single_city_profile(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Store the daily table and return the chart points of one city, named exactly as it is stored."""
-    return profile.chart_points(warehouse_with_daily(spark, data_dir, output_dir, settings).read_table("daily"), city)
+    return profile.profile_city(warehouse_with_daily(spark, data_dir, output_dir, settings), city)
+
+
+def top_city_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store the daily table and its rollups, and return the chart points of the ten most comfortable cities."""
+    warehouse = warehouse_with_daily(spark, data_dir, output_dir, settings)
+    refresh.rebuild(warehouse, ["monthly", "yearly"])
+    return profile.profile_leaders(warehouse, settings)

@@ -3,11 +3,13 @@
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from cityclimate import InvalidInput, Settings
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cli import main
+from cityclimate.definitions import standalone
 from cityclimate.incremental import queries
 from cityclimate.incremental.backfill import LookupBackfill
 from cityclimate.incremental.nightly import FileTallies
@@ -17,7 +19,19 @@ from cityclimate.rollups.monthly import publish
 from cityclimate.sources.archive import read_table, table_path
 from cityclimate.storage.warehouse import Warehouse
 from cityclimate.streaming.resends import ResentFiles
-from tests.support import assert_same_table, document, frame, observation, table, tuples, write_archive, write_tree
+from tests import plain_files
+from tests.support import (
+    assert_same_table,
+    delivered_files,
+    document,
+    frame,
+    observation,
+    run_sql,
+    table,
+    tuples,
+    write_archive,
+    write_tree,
+)
 
 APRIL, MAY = datetime(2025, 4, 1), datetime(2025, 5, 1)
 
@@ -155,3 +169,56 @@ def test_a_rewritten_file_replaces_what_was_counted_for_it(spark, corrections, t
         ("甲/a.csv", None, 9),
         ("甲/a.csv", "loaded", None),
     ]
+
+
+COUNTED_MONTHS_SQL = """-- Uses: daily_table, monthly_table
+SELECT city, province, year_month, row_count, monthly_table.* EXCLUDE (id, city, province, year_month)
+FROM monthly_table
+JOIN (SELECT city, strftime(date, '%Y-%m') AS year_month, count(*) AS row_count FROM daily_table GROUP BY ALL)
+USING (city, year_month)
+"""
+
+
+def test_each_night_of_rewrites_and_withdrawals_equals_a_rebuild_from_the_files_it_sees(spark, sample, tmp_path):
+    writes = [row for name in ("weather_files", "weather_file_changes") for row in pq.read_table(table_path(sample, name)).to_pylist()]
+    writes.sort(key=lambda row: (row["modified_at"], "change_id" in row, row.get("change_id")))
+    lists = {
+        table: [row | {"line_no": n} for n, row in enumerate(plain_files.lookup_rows(delivered_files(sample, "lookup_files"), name))]
+        for table, name in {"city_codes": "city.txt", "province_codes": "province.txt", "city_coords": "coordinates.csv"}.items()
+    }
+    runs = queries.nightly_corrected_files(spark, sample)
+    for run, cutoff in enumerate([datetime(2024, 12, 1), MAY, datetime.max], start=1):
+        latest = {row["file_path"]: row["file_bytes"] for row in writes if row["modified_at"] < cutoff}
+        rows = plain_files.station_rows({path: data for path, data in latest.items() if data is not None})
+        rebuilt = write_archive(tmp_path / str(run), weather_rows=rows, **lists)
+        assert_same_table(runs.where(f"run = {run}").drop("run"), run_sql(rebuilt, standalone(COUNTED_MONTHS_SQL)))
+
+
+def test_a_tree_is_corrected_month_by_month_also_after_an_interruption(spark, corrections, tmp_path, monkeypatch):
+    def day(month: int, low: int) -> bytes:
+        return f"日期,最低温\n2024-0{month}-01 周一,{low}°".encode()
+
+    def after_intake(**options) -> list[tuple]:
+        tallies.take_in(weather, rewritten=True, **options)
+        return tuples(publish(tallies.located(lookups)).select("city", "year_month", "temp_min"))
+
+    tallies, lookups = FileTallies(spark, str(tmp_path / "tallies")), Lookups.from_archive(spark, corrections)
+    files = {"甲/3.csv": day(3, 3), "甲/5.csv": day(5, 1), "甲/copy.csv": day(5, 7), "乙/5.csv": day(5, 2)}
+    weather = write_tree(tmp_path / "weather", files)
+    first = after_intake()
+    (tmp_path / "weather/甲/5.csv").unlink()
+    write_tree(tmp_path / "weather", {"乙/5.csv": day(6, 2)})
+    assert after_intake(cutoff="2000-01-01") == first == [("乙市", "2024-05", 2), ("甲市", "2024-03", 3), ("甲市", "2024-05", 1)]
+
+    march = {path: path.read_bytes() for path in tmp_path.glob("tallies/*/updates/*/_part=2024-03/*.parquet")}
+    for path, intact in march.items():
+        # Corrupted for the test: any read of March now fails.
+        path.write_bytes(bytes(len(intact)))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tallies.folders, "apply", lambda *_, **__: 1 / 0)
+        tallies.take_in(weather, rewritten=True, withdrawn=True)
+    tallies.take_in(weather, rewritten=True, withdrawn=True)
+    for path, intact in march.items():
+        path.write_bytes(intact)
+    assert after_intake(withdrawn=True) == [("乙市", "2024-06", 2), ("甲市", "2024-03", 3), ("甲市", "2024-05", 7)]
+    assert len(march) == 2 and tallies.table.progress()["intake"] == 2
