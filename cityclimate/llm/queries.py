@@ -11,10 +11,13 @@ from cityclimate.llm.periodic_runs import collapse_runs
 from cityclimate.llm.suffix_dedup import remove_repeats
 from cityclimate.llm.tasks import text_of
 from cityclimate.llm.tokens import tokenizer_file
+from cityclimate.llm.windows import Windows
 
 # The classifiers look at the texts of at most this many labelled documents.
 MAX_LABELS = 30_000
 
+REPEATED_PASSAGE_WORDS = 50
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One table of the folder."""
@@ -102,15 +105,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_sequences(read_corpus(spark, data_dir)).drop("ids")
 
 
+def _span_bytes(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.end - span.start)")
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes or more, and a digest of the rest."""
-    cut = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"), min_length=400, unit="bytes")
-    return cut.select(
+    """What each document loses to repeats of 400 bytes or more, and a digest of the rest.
+
+    A passage of fifty words can be shorter than that. So the input is also cut by words, as the pipeline
+    cuts it: ``text`` is what remains without repeated passages, and ``n_passage_bytes`` what they took.
+    """
+    docs, by_words = read_corpus(spark, data_dir).select("doc_id", "text"), Windows(REPEATED_PASSAGE_WORDS, "words")
+    return remove_repeats(docs, min_length=400, unit="bytes", also={"passage": by_words}).select(
         "doc_id",
         F.octet_length(text_of("text")).cast("long").alias("n_bytes"),
-        F.expr("aggregate(removed, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed"),
+        _span_bytes("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        _span_bytes("passage_removed").alias("n_passage_bytes"),
+        F.col("passage_kept").cast("string").alias("text"),
     )
 
 

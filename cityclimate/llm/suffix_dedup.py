@@ -14,7 +14,7 @@ over a third of the buckets. Equal windows have equal leading tokens, so a corpu
 buckets is sorted in several passes, divided by a hash of those tokens. That bounds the splitters.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import batched
 
@@ -213,6 +213,7 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     suffixes_per_bucket: int = 40_000,
+    also: Mapping[str, Windows] | None = None,
 ) -> DataFrame:
     """Remove all that is covered by ``min_length`` bytes, or words, which also start anywhere else.
 
@@ -221,20 +222,28 @@ def remove_repeats(
     text; a match never crosses texts. With ``unit="words"`` the white space between words does not
     matter and ``kept`` is valid UTF-8; with bytes, a cut can fall inside a character.
 
+    For each ``name: windows`` of ``also``, the whole input is cut by that rule too, which adds
+    ``<name>_removed`` and ``<name>_kept``. The texts are shuffled once to meet all their cuts.
+
     A null text counts as empty. The integer id only spreads the rows and may be null or repeated:
     each row is a document, so repeated rows are copies of each other. Columns of the added names
     are replaced. A task needs about 3 kB for each of the ``suffixes_per_bucket``.
     """
     limit_batches(docs.sparkSession)
-    windows = Windows(min_length, unit)
+    rules = {"": Windows(min_length, unit)} | {f"{name}_": windows for name, windows in (also or {}).items()}
     text = text_of(text_col).cast("binary")
     identity = {"id": F.coalesce(F.col(id_col).cast("long"), F.lit(0)), "mark": F.xxhash64(text)}
     texts = docs.select(*(column.alias(name) for name, column in identity.items()), text.alias("text"))
-    found = _repeated_windows(texts, windows, suffixes_per_bucket)
-
-    *keys, runs = names = [spare_name(docs, name) for name in found.columns]
-    keyed = docs.withColumns(dict(zip(keys, identity.values())))
-    joined = keyed.join(found.toDF(*names).hint("shuffle_hash"), keys, "left")
-    inputs = [F.when(F.isnotnull(runs), text), F.col(runs)]
-    cut = annotate(joined, inputs, partial(_cut, windows), "removed array<struct<start: long, end: long>>, kept binary")
-    return cut.drop(*names).withColumn("kept", F.coalesce("kept", text))
+
+    keys, runs = [spare_name(docs, name) for name in identity], [spare_name(docs, f"{rule}runs") for rule in rules]
+    cut = docs.withColumns(dict(zip(keys, identity.values())))
+    for windows, found in zip(rules.values(), runs):
+        repeated = _repeated_windows(texts, windows, suffixes_per_bucket)
+        cut = cut.join(repeated.toDF(*keys, found).hint("shuffle_hash"), keys, "left")
+
+    def cut_by_each(texts: pa.Array, *found: pa.Array) -> list[list]:
+        return [column for windows, own in zip(rules.values(), found) for column in _cut(windows, texts, own)]
+
+    schema = ", ".join(f"{rule}removed array<struct<start: long, end: long>>, {rule}kept binary" for rule in rules)
+    cut = annotate(cut, [F.when(F.isnotnull(F.coalesce(*runs)), text), *map(F.col, runs)], cut_by_each, schema)
+    return cut.drop(*keys, *runs).withColumns({f"{rule}kept": F.coalesce(f"{rule}kept", text) for rule in rules})

@@ -116,6 +116,18 @@ def test_an_empty_table(spark):
 def test_the_sample_corpus(spark, sample):
     texts = {row.doc_id: row.text.encode() for row in queries.read_corpus(spark, sample).collect()}
     found = by_id(queries.suffix_dedup(spark, sample))
-    for (doc, text), mask in zip(texts.items(), covered_tokens(list(texts.values()), 400)):
+    by_words = covered_tokens([tuple(text.split()) for text in texts.values()], 50)
+    for (doc, text), mask, word_mask in zip(texts.items(), covered_tokens(list(texts.values()), 400), by_words):
         digest = hashlib.sha256(np.frombuffer(text, np.uint8)[~mask].tobytes()).hexdigest()
-        assert tuple(found[doc]) == (doc, len(text), mask.sum(), len(runs(mask)), digest)
+        words, rest = [word.span() for word in re.finditer(rb"\S+", text)], text
+        for first, end in reversed(runs(word_mask)):
+            rest = rest[: words[first][0]] + rest[words[end - 1][1] :]
+        passages = len(text) - len(rest), rest.decode()
+        assert tuple(found[doc]) == (doc, len(text), mask.sum(), len(runs(mask)), digest, *passages)
+
+
+def test_the_report_cuts_a_passage_of_many_words_in_few_bytes(spark, tmp_path):
+    passage = " ".join(map(str, range(51)))
+    documents(spark, [f"a {passage}", f"{passage} b", None]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.suffix_dedup(spark, str(tmp_path)).orderBy("doc_id").select("n_removed", "n_passage_bytes", "text")
+    assert list(map(tuple, found.collect())) == [(0, len(passage), "a "), (0, len(passage), " b"), (0, 0, "")]
