@@ -13,9 +13,10 @@ from cityclimate.operators.skew import join_lookup
 def labelled_texts(docs: DataFrame, labels: DataFrame, label_col: str, max_labels: int) -> DataFrame:
     """``text`` and ``label_col`` of at most ``max_labels`` labelled ``doc_id``, chosen by hash.
 
-    The bound makes it safe to broadcast them, so the corpus is not shuffled. Null labels are left out.
+    The bound makes it safe to broadcast them, so the corpus is not shuffled. Null labels, and those of
+    absent documents, are left out and do not use up the bound.
     """
-    known = labels.select("doc_id", label_col).dropna()
+    known = labels.select("doc_id", label_col).dropna().join(docs.select("doc_id").hint("merge"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), label_col).limit(max_labels)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", label_col)
 

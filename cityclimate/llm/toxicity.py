@@ -5,31 +5,45 @@ therefore be estimated as the loss on the mixture less the prior times that on t
 A flexible model would drive this estimate below zero by memorising the examples; non-negative
 positive-unlabelled learning (Kiryo et al., 2017) steps back whenever that happens.
 
-The model is linear in the presence of words, word stems and word families. Its weights are not
-negative, so no amount of harmless text can outweigh a toxic passage. Each step of training hides some
-terms of every example, so that weight reaches all telling terms and not only the first that suffice.
+The model is linear in the presence of words, word stems and word families, and of runs of characters in
+scripts without spaces. Its weights are not negative, so no amount of harmless text can outweigh a toxic
+passage. Each step of training hides some terms of every example, so that weight reaches all telling terms
+and not only the first that suffice.
+
+Every unlabelled text takes part. The tasks count the toxic examples' terms in all of them. The texts are
+then dealt to shards, each shard is fitted against the toxic examples, and the weights are averaged.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.llm.arrays import binary_array, distinct, offsets_of, owners_of, string_bytes
+from cityclimate.llm.arrays import binary_array, distinct, offsets_of, owners_of, ranges, string_bytes
+from cityclimate.llm.bloom import split_by_repeats
 from cityclimate.llm.examples import add_scores, collect_features, sample_examples
 from cityclimate.llm.fitting import descend, sigmoid
-from cityclimate.llm.tasks import limit_batches, share, text_slices
-from cityclimate.llm.words import split_words
+from cityclimate.llm.tasks import annotate, limit_batches, share, task_count, text_slices, unicode_of
+from cityclimate.llm.words import Words, split_words
 
 STEM_LETTERS = (4, 5, 6, 7)
 
 # A text holds the family of a stem if it has two different words with it, and uses it once in this many words.
 _WORDS_PER_USE = 250
-_STEM_MARK, _FAMILY_MARK = "-", "+"
+_STEM_MARK, _FAMILY_MARK, _GRAM_MARK = "-", "+", "#"
+
+# The scripts that are written without spaces, and the lengths of the runs of characters that stand for their words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_GRAM_CHARACTERS = (2, 3)
+
+# A shard is fitted by one task, on the telling terms of about this many unlabelled texts.
+TEXTS_PER_SHARD = 40_000
 
 # With many examples even slight differences are certain, so a term must also be this many times
 # as frequent in toxic texts as in the clean part of the mixture.
@@ -48,13 +62,30 @@ def _beginnings(terms: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(pc.ascii_rtrim(terms, _STEM_MARK + _FAMILY_MARK), 0, min(STEM_LETTERS))
 
 
+def _grams(words: Words) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct runs of characters in words of unspaced scripts, and which text holds which."""
+    is_unspaced = pc.match_substring_regex(words.vocabulary, _UNSPACED).to_numpy(zero_copy_only=False)
+    lists = [
+        [word[at : at + size] + _GRAM_MARK for size in _GRAM_CHARACTERS for at in range(len(word) - size + 1)]
+        for word in words.vocabulary.filter(is_unspaced).to_pylist()
+    ]
+    grams, bounds = pa.array(lists, pa.list_(pa.string())).flatten().dictionary_encode(), offsets_of([*map(len, lists)])
+    uses = np.flatnonzero(is_unspaced[words.ids])
+    used = (np.cumsum(is_unspaced) - 1)[words.ids[uses]]
+    counts, size = np.diff(bounds)[used], len(grams.dictionary)
+    holders = np.repeat(np.searchsorted(words.offsets, uses, side="right") - 1, counts)
+    pairs = distinct(holders * size + grams.indices.to_numpy()[ranges(bounds[used], counts)])
+    return grams.dictionary, *np.divmod(pairs, size)
+
+
 def _terms(texts: pa.Array, wanted: pa.Array | None = None) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For words, and for the stems and the families of each length: the distinct terms, and which text holds which.
+    """For each kind of term: the distinct ones, and which text holds which.
 
     Words that begin like none of the ``wanted`` terms cannot give one, and are passed over.
     """
     data, offsets = string_bytes(texts)
     words = split_words(binary_array(_BLANK_PUNCTUATION[data], offsets).view(pa.string()))
+    yield _grams(words)
     often = np.diff(words.offsets) / _WORDS_PER_USE
     spellings = pc.utf8_lower(pc.utf8_trim(words.vocabulary, _CLINGING))
     if wanted is not None:
@@ -76,20 +107,24 @@ def _terms(texts: pa.Array, wanted: pa.Array | None = None) -> Iterator[tuple[pa
 
 def _presence(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text and known term that it holds, once, ordered by text."""
-    pairs = []
-    for terms, rows, columns in _terms(texts, known):
-        columns = pc.index_in(terms, known).fill_null(-1).to_numpy()[columns]
-        pairs.append(rows[columns >= 0] * len(known) + columns[columns >= 0])
-    return np.divmod(np.sort(np.concatenate(pairs)), len(known))
+    terms, rows, columns = zip(*_terms(texts, known))
+    numbers = pc.index_in(pa.concat_arrays(terms), known).fill_null(-1).to_numpy()
+    firsts = offsets_of([*map(len, terms)])
+    rows, columns = np.concatenate(rows), numbers[np.concatenate([first + own for first, own in zip(firsts, columns)])]
+    return np.divmod(np.sort(rows[columns >= 0] * len(known) + columns[columns >= 0]), len(known))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are ``bias`` plus the ``weights`` of the ``terms`` that it holds."""
+    """The log-odds of a text are ``bias`` plus the ``weights`` of the ``terms`` that it holds.
+
+    ``unlabelled_texts`` tells from how many distinct ones it was learned.
+    """
 
     terms: pa.Array
     weights: np.ndarray
     bias: float
+    unlabelled_texts: int = 0
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -108,35 +143,82 @@ def risk_slopes(margins: np.ndarray, is_positive: np.ndarray, prior: float) -> n
     return chances * (1 - chances) * (-as_negative if as_negative @ chances < 0 else as_negative - as_positive)
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        for terms, _, columns in _terms(part["text"]):
+            holders = np.bincount(columns, minlength=len(terms))
+            yield pa.record_batch({"term": terms, "holders": holders}).filter(holders > 0)
+
+
+def _count_known_terms(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    holders = np.zeros(len(known.value) + 1, np.int64)
     for part in text_slices(batches):
-        labels = part["label"].to_numpy(zero_copy_only=False)
-        for terms, rows, columns in _terms(part["text"]):
-            toxic = np.bincount(columns[labels[rows]], minlength=len(terms))
-            other = np.bincount(columns, minlength=len(terms)) - toxic
-            yield pa.record_batch({"term": terms, "toxic": toxic, "other": other}).filter(toxic + other > 0)
+        holders[:-1] += np.bincount(_presence(part["text"], known.value)[1], minlength=len(known.value))
+        holders[-1] += len(part)
+    yield pa.record_batch({"term": np.flatnonzero(holders), "amount": holders[holders > 0].astype(float)})
+
+
+def _summed(amounts: DataFrame, size: int) -> np.ndarray:
+    """The sum of the ``amount`` of each numbered ``term``."""
+    terms, sums = (column.to_numpy() for column in amounts.groupBy("term").sum("amount").toArrow().columns)
+    return np.bincount(terms, sums, size)
+
+
+def count_holders(texts: DataFrame, terms: pa.Array) -> tuple[np.ndarray, float]:
+    """How many distinct values of ``text`` hold each term, and how many there are. Only likely copies are shuffled."""
+    unique, suspects = split_by_repeats(texts.select("text"), F.col("text"))
+    count = partial(_count_known_terms, share(texts.sparkSession, terms))
+    holders = _summed(unique.union(suspects.distinct()).mapInArrow(count, "term long, amount double"), len(terms) + 1)
+    return holders[:-1], holders[-1]
 
 
 def _telling_terms(
-    examples: DataFrame, prior: float, max_terms: int, min_evidence: float, min_family_evidence: float
+    positives: DataFrame, mixture: DataFrame, prior: float, min_evidence: float, min_family_evidence: float
 ) -> pa.Array:
-    """The terms that the toxic examples hold most clearly more often than the others, by a likelihood ratio."""
+    """All terms that the toxic examples hold clearly more often than the other texts, by a likelihood ratio."""
+    examples = positives.count()
+    counts = positives.select("text").mapInArrow(_count_all_terms, "term string, holders long")
+    needed = F.when(F.col("term").endswith(_FAMILY_MARK), min_family_evidence).otherwise(min_evidence)
+    totals = counts.groupBy("term").agg(F.sum("holders").alias("toxic")).withColumn("needed", needed)
+    # The others would lack the evidence even if no further text held them.
+    at_best = F.col("toxic") * float(np.log1p(mixture.count() / examples))
+    candidates = totals.where(at_best >= F.col("needed")).toArrow().sort_by("term")
+    terms, toxic = candidates["term"].combine_chunks(), candidates["toxic"].to_numpy()
+
     # A toxic example that is also among the unlabelled texts counts as toxic only.
-    toxic_marks = examples.where("label").select(F.xxhash64("text").alias("mark"))
-    once = examples.join(F.broadcast(toxic_marks), (F.xxhash64("text") == F.col("mark")) & ~F.col("label"), "left_anti")
-    share_toxic = once.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    counts = once.select("text", "label").mapInArrow(_count_holders, "term string, toxic long, other long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    holders = F.col("toxic") + F.col("other")
+    marks = F.broadcast(positives.select(F.xxhash64("text").alias("mark")))
+    other, others = count_holders(mixture.join(marks, "mark", "left_anti"), terms)
 
-    def surprise(count: str, expected_share: float) -> Column:
-        return F.coalesce(F.col(count) * F.log(F.try_divide(count, holders * expected_share)), F.lit(0.0))
+    def surprise(holders: np.ndarray, texts: float) -> np.ndarray:
+        expected = (toxic + other) * texts / (examples + others)
+        return holders * np.log(np.divide(holders, expected, out=np.ones(len(terms)), where=holders > 0))
 
-    evidence = surprise("toxic", share_toxic) + surprise("other", 1 - share_toxic)
-    needed = F.when(F.col("term").endswith(_FAMILY_MARK), min_family_evidence).otherwise(min_evidence)
-    in_toxic, in_mixture = F.col("toxic") * (1 - share_toxic), F.col("other") * share_toxic
-    telling = totals.where((in_mixture < in_toxic * (prior + (1 - prior) / _LEAST_LIFT)) & (evidence >= needed))
-    return telling.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+    is_certain = surprise(toxic, examples) + surprise(other, others) >= candidates["needed"].to_numpy()
+    return terms.filter(is_certain & (other * examples < toxic * others * (prior + (1 - prior) / _LEAST_LIFT)))
+
+
+def _held_terms(terms: Broadcast, texts: pa.Array) -> pa.Array:
+    rows, columns = _presence(texts, terms.value)
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), columns)
+
+
+def _fit_shard(positives: pa.Array, shard: pa.Table, size: int, prior: float, sparsity: float) -> pa.Table:
+    """The ``size`` weights and the bias that suit one shard, times its number of texts; and last that number."""
+    lists = [positives, shard.sort_by("mark")["features"].combine_chunks()]
+    rows = owners_of(offsets_of(np.concatenate([part.value_lengths().to_numpy() for part in lists])))
+    columns = np.concatenate([part.flatten().to_numpy() for part in lists]).astype(np.int64)
+    is_positive = np.arange(len(positives) + len(shard)) < len(positives)
+    price, random = sparsity * prior / len(positives), np.random.default_rng(0)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        shown = random.random(len(rows)) >= _HIDDEN_SHARE
+        margins = weights[-1] + np.bincount(rows, weights[columns] * shown, len(is_positive))
+        slopes = risk_slopes(margins, is_positive, prior)
+        return np.append(np.bincount(columns, slopes[rows] * shown, size) + price, slopes.sum())
+
+    fitted = descend(gradient, np.zeros(size + 1), _STEPS, _RATE, floor=np.append(np.zeros(size), -np.inf))
+    amounts = np.append(fitted, 1) * len(shard)
+    return pa.table({"term": np.flatnonzero(amounts), "amount": amounts[amounts != 0]})
 
 
 def fit_toxicity(
@@ -145,45 +227,39 @@ def fit_toxicity(
     prior: float,
     text_col: str = "text",
     max_examples: int = 20_000,
-    max_terms: int = 5_000,
     min_evidence: float = 9.0,
     min_family_evidence: float = 2.5,
     sparsity: float = 0.03,
 ) -> ToxicityModel:
-    """Fit on at most ``max_examples`` distinct texts of each table; ``prior`` is the toxic share of the second.
+    """Fit on at most ``max_examples`` toxic texts and on all unlabelled ones, of which ``prior`` is the toxic share.
+
+    Every term with a log-likelihood ratio of ``min_evidence`` or more is used. It must occur in the
+    toxic examples, so they bound the model. Chance seldom makes a family, so ``min_family_evidence`` is
+    lower. ``sparsity`` is the price of a unit of weight, counted in toxic examples.
 
-    Spark picks at most ``max_terms`` terms with a log-likelihood ratio of ``min_evidence`` or more,
-    and only their presence is collected. Chance seldom makes a family, so ``min_family_evidence`` is
-    lower. ``sparsity`` is the price of a unit of weight, counted in toxic examples. Null texts count
-    as empty. If a table is empty or the prior is 0, nothing can be learned, and every text scores 0.
+    Copies of a text count once, and null texts as empty. If a table is empty or the prior is 0, nothing
+    can be learned, and every text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must be from 0 to 1")
-    limit_batches(toxic.sparkSession)
+    limit_batches(spark := toxic.sparkSession)
     positives = sample_examples(toxic, text_col, F.lit(True), max_examples)
-    mixture = sample_examples(unlabelled, text_col, F.lit(False), max_examples)
-    if not prior or positives.isEmpty() or mixture.isEmpty():
+    mixture = unlabelled.select(unicode_of(text_col).alias("text")).withColumn("mark", F.xxhash64("text"))
+    shards = -(-mixture.count() // TEXTS_PER_SHARD)
+    if not prior or not shards or positives.isEmpty():
         return ToxicityModel(pa.array([], pa.string()), np.zeros(0), -np.inf)
-    examples = positives.union(mixture)
-    terms = _telling_terms(examples, prior, max_terms, min_evidence, min_family_evidence)
-
-    def held_terms(texts: pa.Array) -> pa.Array:
-        rows, columns = _presence(texts, terms)
-        return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), columns)
-
-    sample = collect_features(examples, held_terms, "array<int>")
-    rows, columns = owners_of(sample["features"].offsets.to_numpy()), sample["features"].flatten().to_numpy()
-    is_positive = sample["label"].to_numpy(zero_copy_only=False)
-    price, random = sparsity * prior / is_positive.sum(), np.random.default_rng(0)
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        shown = random.random(len(rows)) >= _HIDDEN_SHARE
-        slopes = risk_slopes(weights[-1] + np.bincount(rows, weights[columns] * shown, len(sample)), is_positive, prior)
-        return np.append(np.bincount(columns, slopes[rows] * shown, len(terms)) + price, slopes.sum())
-
-    fitted = descend(gradient, np.zeros(len(terms) + 1), _STEPS, _RATE, floor=np.append(np.zeros(len(terms)), -np.inf))
-    used = np.flatnonzero(fitted[:-1])
-    return ToxicityModel(terms.take(used), fitted[used], fitted[-1])
+    terms = _telling_terms(positives, mixture, prior, min_evidence, min_family_evidence)
+    held_terms, size = partial(_held_terms, share(spark, terms)), len(terms)
+    examples = share(spark, collect_features(positives, held_terms, "array<int>")["features"])
+
+    described = annotate(mixture, [F.col("text")], lambda texts: [held_terms(texts)], "features array<int>")
+    dealt = described.select("mark", "features").distinct().withColumn("shard", F.pmod("mark", F.lit(shards)))
+    fits = dealt.repartition(task_count(spark, 2 * shards, 1), "shard").groupBy("shard").applyInArrow(
+        lambda shard: _fit_shard(examples.value, shard, size, prior, sparsity), "term long, amount double"
+    )
+    weights, (bias, texts) = np.split(_summed(fits, size + 2), [size])
+    used = np.flatnonzero(weights)
+    return ToxicityModel(terms.take(used), weights[used] / texts, bias / texts, int(texts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
