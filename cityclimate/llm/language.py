@@ -3,11 +3,11 @@
 A word's features are its spelling, its prefixes and suffixes, its byte n-grams and the language
 under which a lexicon lists it. Transition weights between neighbouring words are learned with them.
 Documents have only one label each, so code-switched training chains are spliced from short runs of
-words out of different documents.
+words out of different documents. The runs cover every sampled text whole.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityclimate.llm.arrays import GOLDEN, owners_of, run_starts, scramble, string_bytes
+from cityclimate.llm.arrays import GOLDEN, offsets_of, owners_of, ranges, run_starts, scramble, string_bytes
 from cityclimate.llm.crf import Posterior
 from cityclimate.llm.examples import collect_features, sample_examples
 from cityclimate.llm.fitting import descend
@@ -27,7 +27,7 @@ UNDETERMINED = "und"
 _FEATURE_BITS = 17
 _AFFIX_BYTES, _GRAM_BYTES = (1, 2, 3, 4), (2, 4)
 _LEXICON_USES = 3
-_RUNS_PER_TEXT, _RUN_WORDS, _RUNS_PER_CHAIN = 3, 14, 4
+_RUN_WORDS, _RUNS_PER_CHAIN, _RUNS_PER_BATCH = 14, 4, 4_000
 _STEPS, _RATE, _DECAY = 40, 0.1, 1.0
 
 
@@ -112,40 +112,56 @@ class LanguageModel:
         return names.take(best), shares.max(axis=0).clip(0, 1), segments
 
 
-def _training_runs(texts: pa.Array) -> list[list[str]]:
-    """A few runs of words from evenly spaced places of each text."""
+def _training_runs(texts: pa.Array) -> pa.Array:
+    """All words of each text, cut into runs."""
     words = _letter_words(texts).without_empty()
-    spellings = words.vocabulary.to_numpy(zero_copy_only=False)
-    parts = (np.array_split(words.ids[start:end], _RUNS_PER_TEXT) for start, end in pairwise(words.offsets))
-    return [[" ".join(spellings[ids[len(ids) // 2 :][:_RUN_WORDS]]) for ids in own if len(ids)] for own in parts]
+    counts = -(-np.diff(words.offsets) // _RUN_WORDS)
+    starts = np.repeat(words.offsets[:-1], counts) + ranges(np.zeros_like(counts), counts) * _RUN_WORDS
+    runs = pa.ListArray.from_arrays(np.append(starts, len(words.ids)), words.vocabulary.take(words.ids))
+    return pa.ListArray.from_arrays(offsets_of(counts), pc.binary_join(runs, " "))
 
 
-def _train(words: Words, labels: np.ndarray, languages: tuple[str, ...]) -> LanguageModel:
-    """Maximise the likelihood of the words' ``labels``, with a Gaussian prior on the weights."""
-    states, size = len(languages), len(words.vocabulary)
-    uses = np.bincount(words.ids * states + labels, minlength=size * states).reshape(size, states)
+def _uses(words: Words, labels: np.ndarray, states: int) -> np.ndarray:
+    """How often each distinct word has each label, given the label of each run."""
+    cells = words.ids.astype(np.int64) * states + np.repeat(labels, np.diff(words.offsets))
+    return np.bincount(cells, minlength=len(words.vocabulary) * states).reshape(-1, states)
+
+
+def _slopes(runs: pa.Array, labels: np.ndarray, lexicon: Lexicon, weights: np.ndarray) -> np.ndarray:
+    """The gradient of the loss on chains spliced from these runs. The transitions are the first rows of the weights."""
+    words, states = split_words(runs), weights.shape[1]
+    features = WordFeatures(words.vocabulary, lexicon)
+    chains = np.append(words.offsets[:-1:_RUNS_PER_CHAIN], len(words.ids))
+    of_words, later = np.repeat(labels, np.diff(words.offsets)), np.flatnonzero(~run_starts(owners_of(chains)))
+    moves = np.bincount(of_words[later - 1] * states + of_words[later], minlength=states**2).reshape(states, states)
+    posterior = Posterior(features.scores(weights[states:]).take(words.ids, axis=0), chains, weights[:states])
+    expected = [np.bincount(words.ids, column, len(words.vocabulary)) for column in posterior.marginals().T]
+    slopes = np.column_stack([features.spread(excess) for excess in expected - _uses(words, labels, states).T])
+    return np.vstack([posterior.expected_transitions() - moves, slopes], dtype=np.float32)
+
+
+def _train(runs: pa.Array, labels: np.ndarray, languages: tuple[str, ...]) -> LanguageModel:
+    """Maximise the likelihood of the runs' ``labels`` under a Gaussian prior, in whole rounds of mini-batches."""
+    words, states = split_words(runs), len(languages)
+    uses = _uses(words, labels, states)
     listed = np.flatnonzero(uses.sum(axis=1) >= _LEXICON_USES)
     lexicon = Lexicon(words.vocabulary.take(listed), uses[listed].argmax(axis=1))
-    features = WordFeatures(words.vocabulary, lexicon)
-    later = np.flatnonzero(~run_starts(owners_of(words.offsets)))
-    moves = np.bincount(labels[later - 1] * states + labels[later], minlength=states**2).reshape(states, states)
+    count = -(-len(runs) // _RUNS_PER_BATCH)
+    batches = cycle(np.array_split(np.random.default_rng(0).permutation(len(runs)), count))
 
-    # The transitions are the first rows of the weights.
     def gradient(weights: np.ndarray) -> np.ndarray:
-        emissions = features.scores(weights[states:]).take(words.ids, axis=0)
-        posterior = Posterior(emissions, words.offsets, weights[:states])
-        expected = [np.bincount(words.ids, column, size) for column in posterior.marginals().T]
-        slopes = np.column_stack([features.spread(excess) for excess in expected - uses.T])
-        return np.vstack([posterior.expected_transitions() - moves, slopes], dtype=np.float32) + _DECAY * weights
+        batch = next(batches)
+        return _slopes(runs.take(batch), labels[batch], lexicon, weights) + _DECAY / count * weights
 
-    weights = descend(gradient, np.zeros((states + (1 << _FEATURE_BITS), states), np.float32), _STEPS, _RATE)
+    start = np.zeros((states + (1 << _FEATURE_BITS), states), np.float32)
+    weights = descend(gradient, start, -(-_STEPS // count) * count, _RATE)
     return LanguageModel(languages, lexicon, weights[states:], weights[:states])
 
 
 def fit_languages(
     labelled: DataFrame, label_col: str = "lang", text_col: str = "text", max_examples: int = 4_000
 ) -> LanguageModel:
-    """Fit on runs of words from at most ``max_examples`` distinct texts, about equally many per language.
+    """Fit on all words of at most ``max_examples`` distinct texts, about equally many per language.
 
     Rows with a null label, or without a letter, teach nothing. If no row is left, the model knows
     only the language ``und``. A model takes half a megabyte per language.
@@ -154,13 +170,10 @@ def fit_languages(
     sample = collect_features(examples, _training_runs, "array<string>")
     runs = sample["features"].flatten()
     if not len(runs):
-        return _train(split_words(pa.array([UNDETERMINED])), np.zeros(1, int), (UNDETERMINED,))
+        return _train(pa.array([UNDETERMINED]), np.zeros(1, int), (UNDETERMINED,))
     names = sample["label"].take(sample["features"].value_parent_indices()).to_numpy(zero_copy_only=False)
     languages, labels = np.unique(names, return_inverse=True)
-    order = np.random.default_rng(0).permutation(len(runs))
-    words = split_words(runs.take(order))
-    chains = Words(words.vocabulary, words.ids, np.append(words.offsets[:-1:_RUNS_PER_CHAIN], len(words.ids)))
-    return _train(chains, np.repeat(labels[order], np.diff(words.offsets)), tuple(languages))
+    return _train(runs, labels, tuple(languages))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

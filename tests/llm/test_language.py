@@ -1,12 +1,15 @@
 """The conditional random field, against enumeration, and language identification on held-out texts."""
 
+from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cityclimate.llm import queries
+from cityclimate.llm import language, queries
 from cityclimate.llm.crf import Posterior
 from cityclimate.llm.language import fit_languages, identify_languages
 from tests.llm.corpora import by_id, documents, prose
@@ -16,14 +19,14 @@ from tests.support import sample_archive
 SYLLABLES = {"aa": ("ka", "lo", "mi", "na"), "bb": ("str", "ün", "ge", "na"), "cc": ("да", "ло", "ми")}
 
 
-def speech(language: str, seed: int, words: int) -> str:
-    return prose(seed, words, SYLLABLES[language])
+def speech(name: str, seed: int, words: int) -> str:
+    return prose(seed, words, SYLLABLES[name])
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     labels = ["aa"] * 300 + ["bb"] * 30 + ["cc"] * 10
-    texts = [speech(language, seed, 50) for seed, language in enumerate(labels)]
+    texts = [speech(name, seed, 50) for seed, name in enumerate(labels)]
     return fit_languages(documents(spark, [*texts, None, "12", "x"], lang=[*labels, "aa", "dd", None]), max_examples=90)
 
 
@@ -68,6 +71,48 @@ def test_bytes_that_are_not_utf8_are_no_letters(spark, model):
     assert identify_languages(docs, model).first().lang_pred == "aa"
 
 
+def test_every_word_of_a_sampled_text_reaches_the_fit_equally_often(spark, monkeypatch):
+    fitted, slopes = Counter(), language._slopes
+
+    def noting_slopes(runs: pa.Array, *others) -> np.ndarray:
+        fitted.update(" ".join(runs.to_pylist()).split())
+        return slopes(runs, *others)
+
+    monkeypatch.setattr(language, "_slopes", noting_slopes)
+    monkeypatch.setattr(language, "_RUNS_PER_BATCH", 10)
+    texts = ["a b c d e f", speech("aa", 1, 15), speech("bb", 2, 2_750)]
+    fit_languages(documents(spark, texts, lang=["aa", "aa", "bb"]))
+    assert fitted == Counter(" ".join(texts).split() * 2)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    names, scores, _ = undecided.identify(pa.array([speech("cc", 1, 5)]))
+    assert (names.to_pylist(), scores.tolist()) == (["aa"], [pytest.approx(1 / 3)])
+
+
+def test_the_languages_of_the_sample_corpus_follow_from_a_plain_pass_over_each_text(spark, sample, monkeypatch):
+    models = []
+    monkeypatch.setattr(language, "fit_languages", lambda docs: models.append(fit_languages(docs)) or models[0])
+    found, (fitted,) = by_id(queries.document_languages(spark, sample)), models
+
+    def incoming(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        messages = [np.zeros(len(transitions))]
+        for scores in emissions[:-1]:
+            messages.append(np.logaddexp.reduce((messages[-1] + scores)[:, None] + transitions))
+        return np.array(messages)
+
+    for row in queries.read_corpus(spark, sample).collect():
+        words = list(filter(None, ("".join(filter(str.isalpha, word)).lower() for word in row.text.split())))
+        name, share = "und", 0
+        if words:
+            own = language.WordFeatures(pa.array(words), fitted.lexicon).scores(fitted.weights)
+            joint = own + incoming(own, fitted.transitions) + incoming(own[::-1], fitted.transitions.T)[::-1]
+            shares = np.exp(joint - np.logaddexp.reduce(joint, axis=1, keepdims=True)).mean(axis=0)
+            name, share = fitted.languages[shares.argmax()], shares.max()
+        assert found[row.doc_id][1:4] == (crc32(b"%d" % row.doc_id) % 4 == 2, name, pytest.approx(share, abs=1e-4))
+
+
 def test_empty_tables(spark, model):
     empty = documents(spark, [], lang=pa.array([], pa.string()))
     assert identify_languages(empty, model).collect() == []
