@@ -4,22 +4,28 @@ import re
 from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 from html.parser import HTMLParser
+from operator import or_
 
 import numpy as np
 
-# HTML elements by their part in a page's text.
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rb ruby s samp small "
-    "span strike strong sub sup time tt u var".split()
+# HTML elements by their part in a page's text. Any other element stands inside a run of text.
+_BLOCKS = frozenset(
+    "address article aside blockquote caption center dd details dialog dir div dl dt fieldset figcaption figure "
+    "footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main marquee menu nav ol option p pre search "
+    "section summary table tbody td tfoot th thead tr ul".split()
 )
 _EMPTY = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object rp rt script select style svg template textarea title "
-    "video".split()
+    "annotation annotation-xml audio button canvas datalist iframe noscript object rp rt script select style svg "
+    "template textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# The blocks whose whole text is often wrapped for styling, under any name.
+_LABELLED = frozenset("h1 li dd dt td th".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -37,6 +43,7 @@ TAG_TRAITS = {
     "heading": "h2 h3 h4 h5 h6",
     "list": "ul ol dl table tbody thead tr",
     "item": "li dd dt td th",
+    "section": "section",
     "article": "article",
     "main": "main",
     "chrome": "nav aside footer dialog menu",
@@ -59,7 +66,11 @@ TOKEN_TRAITS = {
     "modifier": "enabled has layout no open with wrap wrapper",
 }
 
-TRAITS = {name: 1 << bit for bit, name in enumerate({"text": "", **TAG_TRAITS, **TOKEN_TRAITS})}
+# Words that say only what shape a part of a page has.
+SHAPE_WORDS = "area bar block box buttons container form icons links list panel section slot thread".split()
+
+# An ``anchor`` has an id such as "side-effects", in which a telling word may be part of a topic instead.
+TRAITS = {name: 1 << bit for bit, name in enumerate({"text": "", "anchor": "", **TAG_TRAITS, **TOKEN_TRAITS})}
 _BY_TAG = {tag: TRAITS[name] for name, tags in TAG_TRAITS.items() for tag in tags.split()}
 _BY_TOKEN = {token: TRAITS[name] for name, tokens in TOKEN_TRAITS.items() for token in tokens.split()}
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -71,8 +82,10 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[int, boo
     traits, hidden = 0, False
     for name, value in attributes:
         if name in ("class", "id", "role", "itemprop"):
-            for token in _TOKEN.findall(value or ""):
-                traits |= _BY_TOKEN.get(token.lower(), 0)
+            tokens = [token.lower() for token in _TOKEN.findall(value or "")]
+            traits |= (told := reduce(or_, (_BY_TOKEN.get(token, 0) for token in tokens), 0))
+            if name == "id" and told and any(token not in _BY_TOKEN and token not in SHAPE_WORDS for token in tokens):
+                traits |= TRAITS["anchor"]
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hidden = True
     return traits, hidden
@@ -85,8 +98,10 @@ class _PageReader(HTMLParser):
         super().__init__()
         self._nodes, self._texts = nodes, texts
         self._open: list[tuple[str, int, bool]] = []
-        self._open_tags = Counter()
-        self._run, self._linked, self._link_depth = [], 0, 0
+        self._open_tags, self._inline_tags = Counter(), Counter()
+        # The open inline elements that have traits: their tag, all traits so far, and the blocks around them.
+        self._inline: list[tuple[str, int, int]] = []
+        self._run, self._run_traits, self._linked, self._link_depth = [], -1, 0, 0
         self._open.append(("", self._add(0), False))
 
     def read(self, html: str) -> None:
@@ -103,11 +118,26 @@ class _PageReader(HTMLParser):
         self._texts.append(text)
         return node
 
+    def _inline_traits(self) -> int:
+        """The traits of the inline elements that are open in the innermost block."""
+        return self._inline[-1][1] if self._inline and self._inline[-1][2] == len(self._open) else 0
+
     def _end_run(self) -> None:
-        if self._run:
-            if text := " ".join("".join(self._run).split()):
-                self._add(TRAITS["text"], text)
-            self._run, self._linked = [], 0
+        """A sentence is never split. Only what inline elements say of all of a run makes a node around it."""
+        if not self._run:
+            return
+        if text := " ".join("".join(self._run).split()):
+            if is_marked := self._run_traits & TRAITS["clutter"] and self._open[-1][0] not in _LABELLED:
+                self._open.append(("", self._add(self._run_traits), False))
+            self._add(TRAITS["text"], text)
+            if is_marked:
+                self._nodes[self._open.pop()[1]][1] = len(self._nodes)
+        self._run, self._run_traits, self._linked = [], -1, 0
+
+    def _end_inline(self) -> str:
+        tag = self._inline.pop()[0]
+        self._inline_tags[tag] -= 1
+        return tag
 
     def _end(self) -> str:
         if not self._open[-1][2]:
@@ -117,6 +147,8 @@ class _PageReader(HTMLParser):
         self._nodes[node][1] = len(self._nodes)
         if len(self._open) < self._link_depth:
             self._link_depth = 0
+        while self._inline and self._inline[-1][2] > len(self._open):
+            self._end_inline()
         return tag
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -124,19 +156,23 @@ class _PageReader(HTMLParser):
             return self.handle_data(" ")
         if tag in _EMPTY:
             return
-        traits, hidden = _read_attributes(attrs)
-        is_block = tag not in _INLINE and tag not in _UNSEEN
+        # A custom element is named like a class.
+        traits, hidden = _read_attributes([("class", tag), *attrs] if "-" in tag else attrs)
+        is_block = tag in _BLOCKS
         while is_block and (self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ())):
             self._end()
         _, node, unseen = self._open[-1]
         unseen = unseen or hidden or tag in _UNSEEN
-        if unseen or is_block or traits & TRAITS["clutter"]:
+        if unseen or is_block:
             if not unseen:
                 self._end_run()
-                node = self._add(traits | _BY_TAG.get(tag, 0))
+                node = self._add(traits | _BY_TAG.get(tag, 0) | self._inline_traits())
             name = "h1" if tag in _HEADINGS else tag
             self._open.append((name, node, unseen))
             self._open_tags[name] += 1
+        elif traits or self._inline_tags[tag]:
+            self._inline.append((tag, traits | self._inline_traits(), len(self._open)))
+            self._inline_tags[tag] += 1
         if tag == "a":
             self._link_depth = len(self._open)
 
@@ -147,12 +183,17 @@ class _PageReader(HTMLParser):
         if self._open_tags[tag]:
             while self._end() != tag:
                 pass
+        elif self._inline and self._inline_tags[tag]:
+            while self._end_inline() != tag:
+                pass
         elif tag in ("p", "br"):
             self.handle_data(" ")
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._run.append(data)
+            if self._run_traits and not data.isspace():
+                self._run_traits &= self._inline_traits()
             self._linked += len(data) if self._link_depth else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:

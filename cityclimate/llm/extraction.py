@@ -61,16 +61,12 @@ def _training_rows(pages: Iterable[str], wanted: Iterable[str]) -> np.ndarray:
 
 
 def fit_extractor(
-    labelled: DataFrame,
-    html_col: str = "html",
-    text_col: str = "text",
-    max_pages: int = 5_000,
-    max_nodes: int = 200_000,
+    labelled: DataFrame, html_col: str = "html", text_col: str = "text", max_pages: int = 1_000
 ) -> BoostedTrees:
-    """Learn from pages whose main text is known: at most ``max_pages`` of them, and ``max_nodes`` of their nodes.
+    """Learn from all nodes of at most ``max_pages`` pages whose main text is known.
 
-    Tasks parse and label the pages, and only the sampled nodes are collected. Rows with a null text
-    are left out; if none remains, the result is the ``standard_extractor``.
+    Tasks parse and label the pages, and about half a kilobyte per node is collected. Rows with a null
+    text are left out; if none remains, the result is the ``standard_extractor``.
     """
 
     def describe(pages: pa.Array, wanted: pa.Array) -> list[list]:
@@ -79,8 +75,7 @@ def fit_extractor(
 
     examples = sample_examples(labelled, html_col, F.col(text_col), max_pages)
     described = annotate(examples, [F.col("text"), F.col("label")], describe, "nodes array<binary>")
-    nodes = described.select("draw", F.explode("nodes").alias("node"))
-    sample = nodes.orderBy(F.xxhash64("draw", "node")).limit(max_nodes).toArrow()["node"].combine_chunks()
+    sample = described.select("draw", "nodes").toArrow().sort_by("draw")["nodes"].combine_chunks().flatten()
     if not len(sample):
         return standard_extractor()
     rows = string_bytes(sample)[0].view(np.float32).reshape(len(sample), -1)

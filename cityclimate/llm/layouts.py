@@ -1,14 +1,15 @@
 """Made-up pages whose main text is known, from which the standard extractor learns.
 
 Crawled pages come without labels. These are composed from the usual parts of a page, marked up with
-semantic tags, with telling class names or with neither, and nested and sized at random.
+semantic tags, with telling class names or with neither, and nested and sized at random. Names also
+mislead: an article's own sections and phrases bear clutter words, and clutter bears unlisted ones.
 """
 
 from collections.abc import Iterator
 from random import Random
 from string import ascii_lowercase
 
-from cityclimate.llm.dom import TOKEN_TRAITS
+from cityclimate.llm.dom import SHAPE_WORDS, TOKEN_TRAITS
 
 
 class _Composer:
@@ -36,13 +37,26 @@ class _Composer:
     def _name(self, trait: str) -> str:
         return self._pick(*TOKEN_TRAITS[trait].split())
 
+    def _topic(self) -> str:
+        """A name in which a word for clutter is only part of a subject."""
+        telling, other = self._name(self._pick("clutter", "clutter", "comments", "header")), self._pick(*self._words)
+        return self._pick(f"{telling}-{other}", f"{other}-{telling}", f"{other}-{telling}-{self._pick(*self._words)}")
+
+    def _anchor(self) -> str:
+        return self._pick("", f' id="{self._topic()}"')
+
     def _box(self, inner: str, tag: str | None, trait: str) -> str:
         """Wrap a part in the page's style, or now and then in another."""
         style = self._style if self._chance(0.8) else self._pick("tags", "names")
-        name = self._name(trait) + self._pick("", "", "", "", "-box", "-content", "-wrapper", " post", " top")
+        shape, unlisted = self._pick(*SHAPE_WORDS), self._pick(*self._words)
+        name = self._name(trait) + self._pick("", "", "", "", f"-{shape}", "-content", "-wrapper", " post", " top")
         if style == "tags" and tag:
-            return f'<{tag} class="{self._pick("", "", name)}">{inner}</{tag}>'
-        return f'<div class="{"x1" if style == "bare" else name}">{inner}</div>'
+            return f'<{tag} class="{self._pick("", unlisted, name)}">{inner}</{tag}>'
+        if style == "bare":
+            return f'<div class="{unlisted}">{inner}</div>'
+        if self._chance(0.2):
+            return f'<section {self._pick("class", "id")}="{name}">{inner}</section>'
+        return f'<div {self._pick("class", "class", "id")}="{name}{self._pick("", "", f"-{unlisted}")}">{inner}</div>'
 
     def _links(self) -> str:
         item, most = self._pick("<li>{}</li>", "<li>{}</li>", "{} | ", "{} ", "<div>{}</div>"), self._pick(2, 3, 10)
@@ -57,9 +71,14 @@ class _Composer:
         return self._pick("", f"<h3>{self._prose(1, 5)}</h3>")
 
     def _notice(self) -> str:
+        if self._style != "bare" and self._chance(0.2):
+            tag = self._pick("p", "span")
+            return f'<div></div><{tag} class="{self._name("clutter")}">{self._prose(1, 25)}</{tag}><div></div>'
         return self._box(self._some(self._blurb, 1, 2), self._pick(None, None, "aside"), "clutter")
 
     def _menu(self) -> str:
+        if self._style != "bare" and self._chance(0.1):
+            return f'<section id="{self._topic()}">{self._subhead()}{self._links()}</section>'
         return self._box(self._links(), "nav", "clutter")
 
     def _header(self) -> str:
@@ -93,7 +112,8 @@ class _Composer:
         if self._chance(0.25):
             words = text.split()
             cut = self._random.randint(1, min(len(words), 8))
-            return f'<a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'
+            name = self._topic() if cut < len(words) else ""
+            return f'<a class="{name}" href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}'
         return text
 
     def _passage(self) -> str:
@@ -102,15 +122,18 @@ class _Composer:
             return f"<ul>{self._some(lambda: f'<li>{self._main(1, 25)}</li>', 2, 5)}</ul>"
         if kind == 1:
             rows = self._some(lambda: f"<tr><td>{self._main(1, 5)}<td>{self._main(1, 12)}", 1, 3)
-            return f"<table>{rows}</table>"
-        if kind == 2:
-            return f"<section><h2>{self._main(1, 9)}</h2>{self._some(self._passage, 1, 3)}</section>"
+            return f"<table{self._anchor()}>{rows}</table>"
+        if kind in (2, 11):
+            opening = f"<h2>{self._main(1, 9)}</h2><p>{self._main(10, 120)}</p>"
+            return f"<section{self._anchor()}>{opening}{self._some(self._passage, 0, 2)}</section>"
         if kind == 3:
-            return f"<h2>{self._main(1, 9)}</h2>"
+            name = self._pick(self._anchor(), self._anchor(), f' id="{self._name("clutter")}"')
+            return f"<h2{name}>{self._main(1, 9)}</h2>"
         if kind == 4 and self._style != "bare":
             return self._pick(self._notice, self._notice, self._sidebar, self._form, self._menu)()
         shapes = "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<div>{}</div>", "<div></div>{}<div></div>"
-        return (self._pick(*shapes) if kind < 7 else "<p>{}</p>").format(self._main(2, 250))
+        paragraph = f"<p{self._anchor() * (kind == 7)}>{{}}</p>" if kind >= 7 else self._pick(*shapes)
+        return paragraph.format(self._main(2, 250))
 
     def _extras(self) -> str:
         parts = self._sidebar, self._comments, self._form, self._footer
@@ -126,7 +149,7 @@ class _Composer:
     def _blocks(self, least_words: int) -> str:
         shape = self._pick("<p>{}</p>", "<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}<br>")
         opening = self._some(lambda: shape.format(self._main(least_words, 300)), 1, self._pick(1, 4))
-        return opening + self._some(self._passage, 0, self._pick(0, 0, 4, 8, 30))
+        return opening + self._some(self._passage, 0, self._pick(0, 2, 4, 8, 24))
 
     def _article(self) -> str:
         if self._style != "bare":

@@ -65,7 +65,12 @@ class _Measures:
         forest, has = self.forest, self.forest.has
         yield from (has(trait) | has(trait)[forest.parent] & has("text") for trait in TRAITS)
         yield from (self._within(has(trait)) for trait in _INHERITED)
-        is_clutter = has("chrome") | has("clutter") | has("comments")
+        # The id of a section or a heading is often made from its title.
+        is_topic = has("anchor") & (has("section") | has("heading") | has("headline") | has("paragraph") | has("list"))
+        is_named = has("clutter") | has("comments")
+        is_clutter = has("chrome") | is_named & ~is_topic
+        topic = forest.nearest(is_named & is_topic)
+        yield from (np.where(is_topic[topic], values[topic], -1) for values in (self.link_density, self.run_length))
         is_content = (has("article") | has("main") | has("story")) & ~is_clutter
         contents = forest.subtree_sums(is_content)
         distances = []

@@ -54,6 +54,71 @@ def test_references_white_space_and_unseen_content():
     assert main_texts(standard_extractor(), [page]) == [f"Fish & chips! unbroken <b> café {FIRST} one two"]
 
 
+MISLEADING = {
+    'It closed at <span class="share-price">42 dollars</span>.': "It closed at 42 dollars.",
+    '<p>See <a class="related-link" href="/">the earlier report</a>, too.</p>': "See the earlier report, too.",
+    f'<section id="social-impact"><h2>Social impact</h2><p>{CHATTER}</p></section>': f"Social impact {CHATTER}",
+    '<section id="legal-history"><h2>Courts</h2><p>The law was changed twice.</p></section>': (
+        "Courts The law was changed twice."
+    ),
+    '<h2 id="side-effects">Side effects</h2>': "Side effects",
+    '<h2><span class="headline" id="Popular_culture">In popular culture</span></h2>': "In popular culture",
+    "<p>It is un<my-x>break</my-x>able.</p>": "It is unbreakable.",
+    "<p>Take 2<math><mi>x</mi><annotation>tex</annotation></math>+1 of them.</p>": "Take 2x+1 of them.",
+    '<span class="ad">Advertisement</span>': "",
+    f"<cookie-banner><p>{CHATTER}</p></cookie-banner>": "",
+    f'<section class="newsletter"><h3>Stay in touch</h3><p>{CHATTER}</p></section>': "",
+}
+
+
+@pytest.mark.parametrize("part", MISLEADING, ids=range(len(MISLEADING)))
+def test_a_name_alone_takes_nothing_out_of_an_article(part):
+    pages = [f"<article><h1>Title</h1><p>{FIRST}</p>{part}{rest}</article>" for rest in ("", f"<p>{SECOND}</p>")]
+    expected = [" ".join(filter(None, ["Title", FIRST, MISLEADING[part], rest])) for rest in ("", SECOND)]
+    assert main_texts(standard_extractor(), pages) == expected
+
+
+# Whole pages in the manner of common sites, each with its main text.
+SITES = {
+    "encyclopedia": (
+        f'<div id="mw-navigation">{MENU}</div><main id="content"><h1>Otters</h1><div id="bodyContent"><p>{FIRST}'
+        f'<sup class="reference">[1]</sup></p><h2 id="Social_behaviour">Social behaviour</h2><p>{SECOND}</p></div>'
+        f'</main><footer id="footer"><ul><li>{CHATTER}</li></ul></footer>',
+        f"Otters {FIRST}[1] Social behaviour {SECOND}",
+    ),
+    "manual": (
+        f'<nav class="side-nav">{MENU}</nav><div role="main"><section id="search-syntax"><h1>Search syntax</h1>'
+        f'<p>{FIRST}</p><section id="skip-lists"><h2>Skip lists</h2><p>{SECOND}</p><pre>find --all</pre></section>'
+        '</section></div><div class="footer">Built with care.</div>',
+        f"Search syntax {FIRST} Skip lists {SECOND} find --all",
+    ),
+    "market report": (
+        f'<header class="masthead">{MENU}</header><article><h1>Markets</h1><p>{FIRST}</p><table id="share-prices">'
+        f'<tr><th>Firm<th>Price<tr><td>Acme<td><span class="share-price">42</span></table><p>{SECOND}</p>'
+        f'<div class="share-buttons">{MENU}</div></article><div id="comments-area"><p>{CHATTER}</p></div>',
+        f"Markets {FIRST} Firm Price Acme 42 {SECOND}",
+    ),
+    "web components": (
+        f"<app-root><app-navbar>{MENU}</app-navbar><app-post><h1>Bread</h1><p>{FIRST}</p><ol><li>Mix the flour.</li>"
+        f"<li>Bake for <x-timer>40</x-timer> minutes.</li></ol></app-post><app-comments><p>{CHATTER}</p></app-comments>"
+        "<app-footer><p>All rights reserved.</p></app-footer></app-root>",
+        f"Bread {FIRST} Mix the flour. Bake for 40 minutes.",
+    ),
+    "blog": (
+        f'<div id="cookie-law-info"><p>{CHATTER}</p></div><div class="post"><h1 id="top-ten-walks">Top ten walks</h1>'
+        f'<p>{FIRST}</p><blockquote><p>{SECOND}</p></blockquote></div><section id="related-reading"><h3>More</h3>'
+        f"{MENU}</section>",
+        f"Top ten walks {FIRST} {SECOND}",
+    ),
+}
+
+
+@pytest.mark.parametrize("site", SITES)
+def test_hand_written_sites(site):
+    page, expected = SITES[site]
+    assert main_texts(standard_extractor(), [page]) == [expected]
+
+
 def test_held_out_layouts():
     pages, wanted = zip(*composed_pages(200, first_seed=50_000))
     assert np.mean(np.array(main_texts(standard_extractor(), list(pages)), object) == wanted) > 0.85
