@@ -6,7 +6,9 @@
    candidates, so that texts which share many signatures are not compared many times.
 4. A group is compared in blocks of bounded size, which all include the same few members, its panel.
    Those that reach the most reached panellist are connected and are not compared with each other
-   again, so a huge group of near copies takes linear work. Only the others meet the whole group.
+   again, so a huge group of near copies takes linear work.
+5. While many members stay apart from their group's largest component, the links of all groups are united
+   and those members meet ever more of its blocks. Only the ones that are then left meet the whole group.
 
 A task hands on one root per member, never pairs, and the roots are united into components. Only
 ``similar_pairs`` lists the links themselves, and so lets every block meet every other of its group.
@@ -40,6 +42,9 @@ _SHINGLES_PER_BLOCK = 400_000
 # The panel takes up about one part in this many of a block.
 _BLOCK_PER_PANEL = 32
 
+# With no more blocks than this apart from the largest component, all of them may meet the whole group.
+_FEW_BLOCKS = 2
+
 _TILE_OF_BLOCKS = "shiftleft(least(own, other), 32) + greatest(own, other)"
 
 
@@ -146,31 +151,68 @@ def _roots(tiles: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     return stored(members.applyInArrow(compare, "pivot long, member long, root long"))
 
 
+def _unsettled(standing: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The groups of several blocks and roots: the most frequent root, and the blocks ``near`` it and ``far``."""
+    followings = standing.groupBy("pivot", "root").count().groupBy("pivot")
+    reach = followings.agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("total"))
+    split = reach.where("largest.count < total").join(sizes.where("blocks > 1"), "pivot")
+    far, near = "ceil((total - largest.count) / capacity) AS far", "ceil(largest.count / capacity) AS near"
+    return stored(split.selectExpr("pivot", "largest.root AS hub", far, near))
+
+
+def _trial_tiles(members: DataFrame, meetings: int) -> DataFrame:
+    """Tiles in which each far block meets that many near blocks, drawn anew for every number."""
+    turns = members.selectExpr(
+        "*",
+        "root = hub AS on_panel",
+        f"pmod(xxhash64(pivot, member, {meetings}), if(root = hub, near, far)) AS own",
+        f"explode(sequence(0, least({meetings}, near) - 1)) AS turn",
+    )
+    # In a turn, far block b meets near block (b + turn) % near.
+    first = "pmod(own - turn, near)"
+    met = f"CASE WHEN NOT on_panel THEN array(own) WHEN {first} < far THEN sequence({first}, far - 1, near) END"
+    return turns.withColumn("block", F.explode(F.expr(met))).withColumn("tile", F.expr("shiftleft(block, 32) + turn"))
+
+
+def _exhaustive_tiles(members: DataFrame) -> DataFrame:
+    """Tiles in which the far blocks, which come first, meet all blocks, and near blocks meet only them."""
+    meetings = members.selectExpr(
+        "pivot",
+        "member",
+        "false AS on_panel",
+        "if(root = hub, far + pmod(xxhash64(member), near), pmod(xxhash64(member), far)) AS own",
+        "explode(sequence(0, if(root = hub, far, far + near) - 1)) AS other",
+    )
+    return meetings.withColumn("tile", F.expr(_TILE_OF_BLOCKS))
+
+
 def _spanning_links(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``a``, ``b`` that connect exactly the members which links connect."""
     sizes = _block_counts(groups, sets, similarity)
-    on_panel = F.expr(f"member = pivot OR pmod(xxhash64(member), {_BLOCK_PER_PANEL} * blocks) = 0")
-    own_blocks = F.expr("explode(if(on_panel, sequence(0, blocks - 1), array(pmod(xxhash64(member), blocks))))")
+    draw = "xxhash64(pivot, member)"
+    on_panel = F.expr(f"member = pivot OR pmod({draw}, {_BLOCK_PER_PANEL} * blocks) = 0")
+    own_blocks = F.expr(f"explode(if(on_panel, sequence(0, blocks - 1), array(pmod({draw}, blocks))))")
     sized = join_lookup(groups, sizes, "pivot", "inner", spread_by="member")
     roots = _roots(sized.withColumn("on_panel", on_panel).withColumn("tile", own_blocks), sets, similarity.ratio)
 
-    followings = roots.groupBy("pivot", "root").count().groupBy("pivot")
-    reach = followings.agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("total"))
-    split = reach.where("largest.count < total").join(sizes.where("blocks > 1"), "pivot")
-    far, near = "ceil((total - largest.count) / capacity) AS far", "ceil(largest.count / capacity) AS near"
-    unsettled = stored(split.selectExpr("pivot", "largest.root AS hub", far, near))
+    def edges() -> DataFrame:
+        return roots.where("member != root").selectExpr("member AS a", "root AS b")
+
+    def members_of(chosen: DataFrame) -> DataFrame:
+        return join_lookup(standing, chosen, "pivot", "inner", spread_by="member").distinct()
+
+    # The trials stop before they would together cost more than meeting the whole group.
+    standing, meetings, unsettled = roots, 0, _unsettled(roots, sizes)
+    while not (costly := unsettled.where(f"far > {_FEW_BLOCKS} AND far + near >= {4 * meetings}")).isEmpty():
+        if meetings:
+            roots = roots.union(_roots(_trial_tiles(members_of(costly), meetings), sets, similarity.ratio))
+        waiting = members_of(unsettled).selectExpr("pivot", "member AS node").distinct()
+        united = connected_components(waiting, edges())
+        standing = stored(united.selectExpr("pivot", "node AS member", "component AS root"))
+        meetings, unsettled = max(2 * meetings, 1), _unsettled(standing, sizes)
     if not unsettled.isEmpty():
-        # The blocks of members far from the hub come first. They meet all blocks, and near blocks meet only them.
-        meetings = join_lookup(roots, unsettled, "pivot", "inner", spread_by="member").distinct().selectExpr(
-            "pivot",
-            "member",
-            "false AS on_panel",
-            "if(root = hub, far + pmod(xxhash64(member), near), pmod(xxhash64(member), far)) AS own",
-            "explode(sequence(0, if(root = hub, far, far + near) - 1)) AS other",
-        )
-        tiles = meetings.withColumn("tile", F.expr(_TILE_OF_BLOCKS))
-        roots = roots.union(_roots(tiles, sets, similarity.ratio))
-    return roots.where("member != root").selectExpr("member AS a", "root AS b")
+        roots = roots.union(_roots(_exhaustive_tiles(members_of(unsettled)), sets, similarity.ratio))
+    return edges()
 
 
 def _leaders(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -78,6 +78,23 @@ def test_near_copies_take_linear_work_even_under_a_pivot_that_is_none_of_them(sp
     assert sum(compared) < 2.2 * 4000
 
 
+def test_loosely_linked_variants_of_one_template_take_far_less_than_quadratic_work(spark, monkeypatch):
+    compare, compared, totals = jaccard_join._roots, [], []
+    monkeypatch.setattr(jaccard_join, "_roots", lambda *args: compared.append(args[0].count()) or compare(*args))
+    for count in (2000, 4000):
+        changed = np.zeros((count, 200), bool)
+        changed[np.arange(count)[:, None], np.random.default_rng(0).integers(200, size=(count, 3))] = True
+        texts = [" ".join(f"{doc}x{at}" if changed[doc, at] else str(at) for at in range(200)) for doc in range(count)]
+        intact = 1 - np.lib.stride_tricks.sliding_window_view(changed, 4, axis=1).any(axis=2).astype(np.float32)
+        links, labels = 185 * (intact @ intact.T) >= 85 * 2 * 197, np.arange(count)
+        while not np.array_equal(nearer := np.where(links, labels, labels[:, None]).min(axis=1), labels):
+            labels = nearer
+        found = similarity_components(documents(spark, texts), Similarity(4, 0.85))
+        assert labels_of(found) == [(197, label) for label in labels]
+        totals.append(sum(compared) - sum(totals))
+    assert totals[1] < 2.4 * totals[0]
+
+
 def test_the_join_lists_every_link_between_distinct_texts_once(spark):
     rng = random.Random(0)
     texts = [edited(prose(seed % 3, 120), rng.randrange(5), rng) for seed in range(90)]
