@@ -2,20 +2,24 @@
 
 Rows are dealt to shards of bounded size by a hash of their id, so equal vectors do not pile up. In
 a shard, vectors of one direction share a node. The index is a table with one row of flat arrays per
-shard, which can be written as Parquet and searched later. Queries visit every shard in blocks; what
-they find there is scored exactly, and the best of all shards are merged.
+shard, which can be written as Parquet and searched later. Shards stay where they are stored, and the
+queries are sent past them in blocks; what they find is scored exactly, and the best of all shards are merged.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityclimate.llm.arrays import offsets_of, ranges, run_starts
 from cityclimate.llm.hnsw import Graph
-from cityclimate.llm.tasks import stored, task_count
+from cityclimate.llm.tasks import limit_batches, share, stored, task_count
+from cityclimate.operators.reshape import stack
 from cityclimate.operators.skew import join_lookup
 
 # Node ``n`` stands for the rows from ``node_starts[n]`` to ``node_starts[n + 1]`` of ``ids`` and ``vectors``.
@@ -24,6 +28,11 @@ INDEX_SCHEMA = (
     "node_starts array<long>, ids array<long>, vectors binary"
 )
 
+# A block of queries is broadcast, so it has about this many bytes at most.
+BLOCK_BYTES = 32 << 20
+
+_QUERIES_AT_ONCE = 4_096
+
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """``id``, ``vector`` and ``dimension`` of the rows that have an id and a direction."""
@@ -95,9 +104,7 @@ def build_index(
     return stored(shards.applyInArrow(lambda shard: _index_shard(degree, beam, shard), INDEX_SCHEMA))
 
 
-def _search_shard(k: int, beam: int, index: pa.Table, queries: pa.Table) -> pa.Table:
-    if not len(index) or not len(queries):
-        return pa.table({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})
+def _search_shard(k: int, beam: int, index: pa.RecordBatch, queries: pa.Table) -> pa.RecordBatch:
     flat = ("layer_sizes", "layer_degrees", "neighbours", "node_starts", "ids")
     sizes, degrees, neighbours, node_starts, ids = (index[name][0].values.to_numpy() for name in flat)
     vectors = np.frombuffer(index["vectors"][0].as_buffer(), np.float64).reshape(len(ids), -1)
@@ -114,7 +121,20 @@ def _search_shard(k: int, beam: int, index: pa.Table, queries: pa.Table) -> pa.T
     order = np.lexsort((ids[rows], -scores, asking))
     order = order[ids[rows[order]] != query_ids[asking[order]]]
     best = order[np.arange(len(order)) - np.searchsorted(asking[order], asking[order]) < k]
-    return pa.table({"query_id": query_ids[asking[best]], "vec_id": ids[rows[best]], "score": scores[best]})
+    return pa.record_batch({"query_id": query_ids[asking[best]], "vec_id": ids[rows[best]], "score": scores[best]})
+
+
+def _search_shards(k: int, beam: int, block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        queries = block.value.filter(pc.field("dimension") == shard["dimension"][0])
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            yield _search_shard(k, beam, shard, queries.slice(start, _QUERIES_AT_ONCE))
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    """Each query's best ``k``. Spark applies the limit before the shuffle too."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
 
 
 def search_index(
@@ -124,25 +144,27 @@ def search_index(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     beam: int = 160,
-    block_rows: int = 4_096,
+    block_rows: int = 100_000,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine as ``score``.
 
     Scores are exact, in double precision, and ties go to the smaller ``vec_id``. A query never finds
     its own id, nor vectors of another length. A wider ``beam`` raises recall and cost alike. Queries
     are usable by the rules of ``build_index``; those that share an id are answered together.
+
+    The index is read once for each block of about ``block_rows`` queries, and is never shuffled.
     """
-    targets = _usable(queries, id_col, vector_col)
-    blocks = max(-(-targets.count() // block_rows), 1)
-    last_shards = stored(index.groupBy("dimension").agg(F.max("shard").alias("last_shard")))
-    visits = join_lookup(targets, last_shards, "dimension", "inner", spread_by="id").selectExpr(
-        "*", "explode(sequence(0, last_shard)) AS shard", f"pmod(xxhash64(id), {blocks}) AS block"
-    )
-    copies = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-    keys, tasks = ("dimension", "shard", "block"), task_count(index.sparkSession, index.count() * blocks, 1)
-    search = partial(_search_shard, k, beam)
-    meetings = copies.repartition(tasks, *keys).groupBy(*keys).cogroup(visits.repartition(tasks, *keys).groupBy(*keys))
-    found = meetings.applyInArrow(lambda shard, block: search(shard, block), "query_id long, vec_id long, score double")
-    # Spark applies the limit before the shuffle too. A repeated query row only repeats its ranks.
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
+    limit_batches(spark := index.sparkSession)
+    targets = stored(_usable(queries, id_col, vector_col).distinct())
+    count, size = targets.selectExpr("count(*)", "coalesce(8 * sum(dimension + 2), 0)").first()
+    blocks = max(count // block_rows, size // BLOCK_BYTES) + 1
+    dealt = targets.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks)))
+    if blocks > 1:
+        dealt = stored(dealt.repartition("block"), "block")
+    answers = []
+    for number in range(blocks):
+        block = share(spark, dealt.where(F.col("block") == number).toArrow())
+        found = index.mapInArrow(partial(_search_shards, k, beam, block), "query_id long, vec_id long, score double")
+        answers.append(stored(_nearest(found, k)))
+        block.unpersist()
+    return _nearest(stack(answers), k) if blocks > 1 else answers[0]
