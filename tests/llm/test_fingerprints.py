@@ -6,7 +6,10 @@ import xxhash
 
 from cityclimate.llm import fingerprints
 from cityclimate.llm.fingerprints import Chunking, add_containment, add_fingerprints, chunk_sets
+from cityclimate.llm.queries import read_corpus
+from cityclimate.llm.succession import with_next_text
 from tests.llm.corpora import by_id, documents, prose
+from tests.support import tuples
 
 
 def byte_by_byte(text: str, sizes: Chunking) -> set[int]:
@@ -46,4 +49,21 @@ def test_nulls_repeated_rows_and_clashing_columns(spark):
 
 
 def test_an_empty_table(spark):
-    assert add_fingerprints(documents(spark, [])).collect() == []
+    assert add_fingerprints(documents(spark, [])).collect() == with_next_text(documents(spark, [])).collect() == []
+
+
+def test_repeated_and_null_ids_have_their_place_in_the_succession(spark):
+    docs = documents(spark, ["a", "b", "c", "c", None, "e"], [2**62, 2, 2, 2, -900, None], run=["own"] * 6)
+    expected = [(None, "e", "a"), (-900, "", "e"), (2, "b", ""), (2, "c", "b"), (2, "c", "c"), (2**62, "a", "c")]
+    assert tuples(with_next_text(docs)) == expected
+
+
+def test_each_sample_document_is_compared_with_the_next_as_by_the_plain_loop(spark, sample):
+    docs = read_corpus(spark, sample)
+    found = by_id(add_fingerprints(with_next_text(docs), against={"next": "next_text"}))
+    ids, texts = zip(*tuples(docs.select("doc_id", "text")))
+    chunks = [byte_by_byte(text, Chunking()) for text in texts]
+    for place, doc in enumerate(ids):
+        own, shared = ([chunk % 2**16 for chunk in part] for part in (chunks[place], chunks[place] & chunks[place - 1]))
+        assert (found[doc].next_text, found[doc].near_next) == (texts[place - 1], sum(shared) / max(sum(own), 1))
+        assert found[doc].fingerprint == "".join(f"{chunk:016x}" for chunk in sorted(chunks[place]))

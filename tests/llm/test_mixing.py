@@ -8,6 +8,7 @@ import pytest
 from cityclimate.llm import mixing, queries
 from cityclimate.session import session_options
 from tests.llm.corpora import by_id, documents
+from tests.support import sample_archive
 
 
 def targets_of(spark, sources: list[tuple], **options) -> dict:
@@ -61,6 +62,33 @@ def test_the_report_has_a_row_for_each_repeat_and_for_a_document_that_is_left_ou
     assert taken in ([(1, 2), (1, 2), (2, 0)], [(1, 4), (1, 4), (2, 0)])
 
 
+def test_a_very_long_text_is_counted_whole(spark):
+    docs = documents(spark, ["word\n" * 500_000], source=["s"])
+    assert {row.size for row in mixing.mix_sources(docs, queries.standard_targets(docs)).collect()} == {500_000}
+
+
+def test_each_source_of_the_sample_corpus_gets_its_target_within_the_spread_of_the_draws(spark):
+    folder = sample_archive("sf0.01")
+    docs, totals = queries.read_corpus(spark, folder).collect(), Counter()
+    found = by_id(queries.source_mix(spark, folder))
+    sizes = {row.doc_id: len(row.text.encode().split()) for row in docs}
+    for row in docs:
+        totals[row.source] += sizes[row.doc_id]
+    weights, targets = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(totals))}, {}
+    while weights:
+        per_weight = (1.5 * totals.total() - sum(targets.values())) / sum(weights.values())
+        full = {source: 2 * totals[source] for source in weights if weights[source] * per_weight > 2 * totals[source]}
+        targets |= full or {source: weight * per_weight for source, weight in weights.items()}
+        weights = {source: weight for source, weight in weights.items() if source not in targets}
+    for source, target in targets.items():
+        rows = [found[row.doc_id] for row in docs if row.source == source]
+        whole, chance = divmod(target / totals[source], 1)
+        assert all(row[1:4] == (sizes[row.doc_id], totals[source], pytest.approx(target)) for row in rows)
+        assert all(row.taken in (whole * row.size, (whole + (chance > 0)) * row.size) for row in rows)
+        spread = (chance * (1 - chance) * sum(row.size**2 for row in rows)) ** 0.5
+        assert abs(sum(row.taken for row in rows) - target) <= 4 * spread
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [], source=pa.array([], pa.string()))
     assert mixing.mix_sources(docs, queries.standard_targets(docs)).collect() == []
