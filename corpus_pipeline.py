@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns of ``documents``.
+
+Every stage gives no rows for an empty table and reads whole texts of any length. Further columns
+are carried along unchanged, also where an operator has an output of the same name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +12,18 @@ from pyspark.sql import functions as F
 
 from cityclimate.llm.jaccard_join import Similarity, drop_near_duplicates
 from cityclimate.llm.mixing import mix_sources
-from cityclimate.llm.queries import read_corpus, standard_sequences, standard_targets, standard_toxicity
+from cityclimate.llm.queries import (
+    REPEATED_PASSAGE_WORDS,
+    read_corpus,
+    standard_sequences,
+    standard_targets,
+    standard_toxicity,
+)
 from cityclimate.llm.suffix_dedup import remove_repeats
 from cityclimate.llm.tasks import stored
 from cityclimate.llm.toxicity import score_toxicity
 from cityclimate.llm.words import WORD
 
-REPEATED_PASSAGE_WORDS = 50
-
 
 def _with_row(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's input columns beside the whole ``row``, where its outputs cannot replace anything."""
@@ -54,12 +61,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents to give the standard mix of sources. Copies keep their ``doc_id``."""
+    """Repeat or leave out documents to give the standard mix of sources. Copies keep their ``doc_id``.
+
+    Null and empty texts add no words to their source, and are repeated at its rate. Null is a source too.
+    """
     return mix_sources(_with_row(docs, "doc_id", "source", "text"), standard_targets(docs)).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, copies included, into sequences of token ids whose lengths are powers of two."""
+    """Cut every row, copies included, into sequences of token ids whose lengths are powers of two.
+
+    A null or empty text is one sequence of only the end mark. Further columns are left behind.
+    """
     return standard_sequences(docs)
 
 
