@@ -40,7 +40,9 @@ def daily_rows(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS)
     return located.withColumnRenamed("row_id", "id").select(*DAILY.names, "sheet_row")
 
 
-def daily_rows_in_place(observations: BucketedObservations, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_rows_in_place(
+    observations: BucketedObservations, lookups: Lookups, settings: Settings = DEFAULTS
+) -> DataFrame:
     """``daily_rows`` with their ``PARTITION``, in the tasks of their buckets. No observation is shuffled.
 
     Lookups that are too large to broadcast are combined per folder and sent to the buckets.
@@ -52,8 +54,8 @@ def daily_rows_in_place(observations: BucketedObservations, lookups: Lookups, se
         places = observations.layout.deal(lookups.locate(observations.folders)).hint("merge")
         places = places.withColumnsRenamed({name: f"place_{name}" for name in observations.folders.columns})
         # An equality would make the folder a third key of the join, by which the rows are not bucketed.
-        beside = "bucket_city = place_city AND piece = place_piece AND city_raw BETWEEN place_city_raw AND place_city_raw"
-        located = parsed.join(places, F.expr(beside), "left")
+        same_folder = F.col("city_raw").between(F.col("place_city_raw"), F.col("place_city_raw"))
+        located = parsed.join(places, F.expr("bucket_city = place_city AND piece = place_piece") & same_folder, "left")
     return located.withColumnRenamed("row_id", "id").select(*DAILY.names, "sheet_row", PARTITION)
 
 

@@ -89,7 +89,8 @@ def corrected_daily_table(
     """Store the observations in buckets, and build from them the daily table under all corrections to the lookups."""
     warehouse = Warehouse(spark, output_dir)
     BucketedObservations.deal(read_observations(spark, data_dir)).store(warehouse)
-    tables = (read_table(spark, data_dir, name) for name in ("city_code_changes", "city_coord_changes", "province_codes"))
+    names = "city_code_changes", "city_coord_changes", "province_codes"
+    tables = (read_table(spark, data_dir, name) for name in names)
     stages.store_daily_from_buckets(warehouse, corrected(Lookups.from_archive(spark, data_dir), *tables), settings)
     return warehouse.read_table("daily").select(*DAILY.names)
 
@@ -113,7 +114,7 @@ def monthly_restatements(
 def _nightly_runs(
     warehouse: Warehouse, data_dir: str, cutoffs: Sequence[str], settings: Settings, changes: str | None = None
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Update the dashboard at each cutoff and then without one. Yields the number and tallies of each that publishes."""
+    """Update the dashboard at each cutoff and then without one; yield each run that publishes, with its tallies."""
     spark, weather = warehouse.spark, table_path(data_dir, "weather_files")
     regions = read_table(spark, data_dir, "map_regions")
     lookups = Lookups.from_files(read_table(spark, data_dir, "lookup_files"))

@@ -113,5 +113,11 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     if not files.exists(warehouse.spark, warehouse.root):
         return warehouse.spark.createDataFrame([], SCHEMA).limit(0)
     return stack([_stored_folders(warehouse), *_scratch_folders(warehouse)]).selectExpr(
-        "concat(root, '/', folder) AS path", "owner", "kind", "state", "state != 'superseded' AS needed", "files", "bytes"
+        "concat(root, '/', folder) AS path",
+        "owner",
+        "kind",
+        "state",
+        "state != 'superseded' AS needed",
+        "files",
+        "bytes",
     )

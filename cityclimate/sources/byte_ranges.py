@@ -64,7 +64,8 @@ def _scan_ranges(tree: Tree, range_bytes: int, ranges: Iterable[tuple]) -> Itera
     """
     for path, size, start in ranges:
         data = tree.read(path, start, min(start + range_bytes + 3, size))
-        is_utf8 = _is_utf8(data[start and _CONTINUATION.match(data).end() : _CONTINUATION.match(data, range_bytes).end()])
+        first_character = _CONTINUATION.match(data).end() if start else 0
+        is_utf8 = _is_utf8(data[first_character : _CONTINUATION.match(data, range_bytes).end()])
         skipped = 0 if start else _MARK.match(data).end()
         texts, end = [lead + data[skipped:range_bytes] for lead in _LEAD_INS], start + len(data[:range_bytes])
         record_ends = [(record := _RECORD.match(text)) and end - len(text) + record.end() for text in texts]

@@ -47,7 +47,8 @@ class CityLayout:
         """A layout that suits these rows, from one pass over their ``city``."""
         totals = Observation()
         sizes = rows.groupBy("city").count().observe(totals, F.expr("coalesce(sum(count), 0) AS rows"))
-        largest = sizes.where(f"count > {HOT_KEY_ROWS}").orderBy(F.desc("count"), "city").limit(MAX_HOT_CITIES).collect()
+        large = sizes.where(f"count > {HOT_KEY_ROWS}")
+        largest = large.orderBy(F.desc("count"), "city").limit(MAX_HOT_CITIES).collect()
         total, cores = totals.get["rows"], rows.sparkSession.sparkContext.defaultParallelism
         needed = max(total // ROWS_PER_BUCKET + 1, min(cores, total // _LEAST_ROWS_PER_BUCKET))
         buckets = min(buckets or needed, MAX_BUCKETS)
@@ -73,7 +74,8 @@ class CityLayout:
         }
         known = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(listed))), "city", "left")
         cut = known.withColumn("piece", F.pmod(F.xxhash64(spread_by), F.coalesce("pieces", F.lit(1))).cast("int"))
-        return cut.withColumn(PARTITION, F.coalesce(PARTITION, F.pmod(F.hash(*BUCKET_KEYS), self.buckets))).drop("pieces")
+        bucket = F.pmod(F.hash(*BUCKET_KEYS), self.buckets)
+        return cut.withColumn(PARTITION, F.coalesce(PARTITION, bucket)).drop("pieces")
 
     def deal(self, placed: DataFrame) -> DataFrame:
         """Send placed rows to the tasks of their buckets, by the hash that Spark's bucketed tables use."""

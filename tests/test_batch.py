@@ -216,12 +216,15 @@ def test_the_parts_of_a_large_map_form_one_complete_document(spark, sample, copy
 
 def test_a_map_is_read_by_its_index_without_a_shuffle_and_one_month_from_its_own_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(nesting, "LINES_PER_PART", 50)
-    entries = spark.range(1100).selectExpr("int(id % 11) + 2 AS slot", "int(id DIV 11) + 1 AS position", "string(id) AS entry")
+    entries = spark.range(1100).selectExpr(
+        "int(id % 11) + 2 AS slot", "int(id DIV 11) + 1 AS position", "string(id) AS entry"
+    )
     warehouse = Warehouse(spark, str(tmp_path))
     nesting.write_slot_document(warehouse, "map", {"few": entries.where("position = 1"), "all": entries})
     assert document(tmp_path / "map")["all"]["2"] == list(range(0, 1100, 11))
     with jobs_run(spark) as jobs:
-        whole, may, january = (nesting.read_slot_document(warehouse, "map", slots) for slots in (range(1, 13), [5], [1]))
+        whole = nesting.read_slot_document(warehouse, "map")
+        may, january = (nesting.read_slot_document(warehouse, "map", [slot]) for slot in (5, 1))
     assert not jobs and "partitioning" not in plan(whole) and "Sort" not in plan(whole)
     assert_same_table(whole.where("layer = 1").drop("layer"), entries)
     assert_same_table(may, whole.where("slot = 5"))

@@ -180,11 +180,14 @@ USING (city, year_month)
 
 
 def test_each_night_of_rewrites_and_withdrawals_equals_a_rebuild_from_the_files_it_sees(spark, sample, tmp_path):
-    writes = [row for name in ("weather_files", "weather_file_changes") for row in pq.read_table(table_path(sample, name)).to_pylist()]
+    tables = (pq.read_table(table_path(sample, name)) for name in ("weather_files", "weather_file_changes"))
+    writes = [row for rows in tables for row in rows.to_pylist()]
     writes.sort(key=lambda row: (row["modified_at"], "change_id" in row, row.get("change_id")))
+    lookups = delivered_files(sample, "lookup_files")
+    lookup_names = {"city_codes": "city.txt", "province_codes": "province.txt", "city_coords": "coordinates.csv"}
     lists = {
-        table: [row | {"line_no": n} for n, row in enumerate(plain_files.lookup_rows(delivered_files(sample, "lookup_files"), name))]
-        for table, name in {"city_codes": "city.txt", "province_codes": "province.txt", "city_coords": "coordinates.csv"}.items()
+        name: [row | {"line_no": n} for n, row in enumerate(plain_files.lookup_rows(lookups, file))]
+        for name, file in lookup_names.items()
     }
     runs = queries.nightly_corrected_files(spark, sample)
     for run, cutoff in enumerate([datetime(2024, 12, 1), MAY, datetime.max], start=1):
@@ -208,7 +211,8 @@ def test_a_tree_is_corrected_month_by_month_also_after_an_interruption(spark, co
     first = after_intake()
     (tmp_path / "weather/甲/5.csv").unlink()
     write_tree(tmp_path / "weather", {"乙/5.csv": day(6, 2)})
-    assert after_intake(cutoff="2000-01-01") == first == [("乙市", "2024-05", 2), ("甲市", "2024-03", 3), ("甲市", "2024-05", 1)]
+    assert first == [("乙市", "2024-05", 2), ("甲市", "2024-03", 3), ("甲市", "2024-05", 1)]
+    assert after_intake(cutoff="2000-01-01") == first
 
     march = {path: path.read_bytes() for path in tmp_path.glob("tallies/*/updates/*/_part=2024-03/*.parquet")}
     for path, intact in march.items():

@@ -83,7 +83,8 @@ def test_a_hot_city_has_its_own_partition_which_many_tasks_write_and_read(stored
 def test_bucketed_observations_meet_large_lookups_without_an_exchange(spark, lookups, stored):
     session = spark.newSession()
     with as_on_a_cluster(session):
-        shared = Lookups(*(session.createDataFrame(rows.toArrow()) for rows in (lookups.coordinates, lookups.provinces)))
+        tables = lookups.coordinates.toArrow(), lookups.provinces.toArrow()
+        shared = Lookups(*map(session.createDataFrame, tables))
         rebuild = plan(daily_rows_in_place(BucketedObservations.load(Warehouse(session, stored.root)), shared))
     to_observations, scan = re.match(r"(?s)(.*?)(FileScan[^\n]*)", rebuild).groups()
     assert "SortMergeJoin" in to_observations and "Exchange" not in to_observations

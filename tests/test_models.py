@@ -213,7 +213,9 @@ def test_hidden_places_are_estimated_better_than_by_the_mean_of_the_month(spark,
 
 
 def test_estimates_ignore_hidden_shares_and_reach_remote_places(spark):
-    places = spark.range(40).selectExpr("string(id) AS city", "100D AS lon", "if(id = 0, -80D, id) AS lat", "id % 5 = 0 AS hidden")
+    places = spark.range(40).selectExpr(
+        "string(id) AS city", "100D AS lon", "if(id = 0, -80D, id) AS lat", "id % 5 = 0 AS hidden"
+    )
 
     def estimates(hidden_share: float) -> list[tuple]:
         shares = places.selectExpr("city", "'2024-05' AS month", f"if(hidden, {hidden_share}D, lat / 40) AS share")
@@ -222,4 +224,5 @@ def test_estimates_ignore_hidden_shares_and_reach_remote_places(spark):
     found = estimates(0)
     assert found == estimates(1) and 0 <= found[0][1] <= 1
     assert [share for _, share in found[1:]] == pytest.approx([int(city) / 40 for city, _ in found[1:]], abs=0.03)
-    assert unobserved.estimate_shares(places.selectExpr("city", "'' AS month", "1D AS share").limit(0), places).isEmpty()
+    nothing = places.selectExpr("city", "'' AS month", "1D AS share").limit(0)
+    assert unobserved.estimate_shares(nothing, places).isEmpty()

@@ -39,7 +39,7 @@ def cut(data: bytes, range_bytes: int) -> list[tuple]:
     return list(byte_ranges._read_pieces(tree, pieces))
 
 
-TEXTS = st.lists(st.sampled_from(['"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "晴", "﻿", "\U00020000"]), min_size=1)
+TEXTS = st.lists(st.sampled_from(['"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "晴", "\N{BOM}", "\U00020000"]), min_size=1)
 
 
 @settings(deadline=None, max_examples=1500)
@@ -49,7 +49,7 @@ def test_pieces_hold_the_records_of_the_whole_file_wherever_ranges_begin(first,
     found_encoding, text = plain_files.decode(data)
     pieces = cut(data, range_bytes)
     assert {may_be_utf8 for *_, may_be_utf8 in pieces} == {found_encoding == "utf-8"}
-    parts = [plain_files.split_csv(piece.decode(found_encoding).removeprefix("﻿")) for _, piece, *_ in pieces]
+    parts = [plain_files.split_csv(piece.decode(found_encoding).removeprefix("\N{BOM}")) for _, piece, *_ in pieces]
     if (records := plain_files.split_csv(text)) is None:
         assert None in parts
     else:
@@ -64,7 +64,7 @@ def test_no_piece_holds_the_rest_of_a_file_after_an_open_quote():
 def test_large_files_span_tasks_with_the_same_rows_ids_and_verdicts(spark, tmp_path, caplog):
     text = history(1500)
     files = {
-        "甲/gb.csv": f"﻿{text}".encode("gb18030"),
+        "甲/gb.csv": f"\N{BOM}{text}".encode("gb18030"),
         "甲/small.csv": history(2).encode(),
         "乙/utf8.csv": text.encode("utf-8-sig"),
         # All but its last piece would pass for UTF-8, as other letters.
@@ -104,7 +104,7 @@ def test_files_are_judged_and_counted_in_one_job(spark, caplog):
 def test_a_uniform_tree_is_listed_once_and_its_large_files_are_read_in_pieces(spark, tmp_path, monkeypatch):
     files = {"甲/a.csv": history(400).encode(), "_乙/.b.csv": history(3).encode(), "乙/deeper/c.csv": b"\xff"}
     root, listings, list_tree = write_tree(tmp_path, files), [], trees.list_tree
-    monkeypatch.setattr(trees, "list_tree", lambda *args, **options: listings.append(args) or list_tree(*args, **options))
+    monkeypatch.setattr(trees, "list_tree", lambda *args, **named: listings.append(args) or list_tree(*args, **named))
     rows = city_folders.read_city_folders(spark, root, range_bytes=1000)
     write_tree(tmp_path, {"丙/late.csv": "最低温,日期\n1,2".encode()})
     assert tuples(rows) == tuples(pa.Table.from_pylist(plain_files.station_rows(files)).drop_columns("file_path"))
@@ -124,7 +124,8 @@ def test_the_deeper_folders_of_one_city_are_listed_by_many_tasks(spark, tmp_path
 
 def test_other_file_systems_give_the_entries_of_a_local_one(tmp_path):
     root = write_tree(tmp_path, {"甲/a.csv": b"abc", "甲/深/b.csv": b"", "甲/.c": b""})
-    local, other = trees.Tree(fs.LocalFileSystem(), root), trees.Tree(fs.SubTreeFileSystem("/", fs.LocalFileSystem()), root[1:])
+    local = trees.Tree(fs.LocalFileSystem(), root)
+    other = trees.Tree(fs.SubTreeFileSystem("/", local.system), root[1:])
     assert sorted(local.entries("甲")) == sorted(other.entries("甲"))
     assert local.read("甲/a.csv", 1, 9) == other.read("甲/a.csv", 1) == b"bc"
     assert list(trees._list_folders(local, [("gone",)])) == []

@@ -221,4 +221,5 @@ def test_a_hashed_table_gains_buckets_so_that_a_batch_reads_a_small_share_of_it(
     stored.apply(batch, "small")
     assert len(stored.read(matching=batch).inputFiles()) < len(stored.read().inputFiles()) / 6
     assert tuples(stored.read(matching=batch)) == tuples(stored.written_by("small")) == tuples(batch)
-    assert_same_table(stored.read(), spark.range(60_000).selectExpr("id AS key", "if(id < 10, 0L, xxhash64(id)) AS value"))
+    rebuilt = spark.range(60_000).selectExpr("id AS key", "if(id < 10, 0L, xxhash64(id)) AS value")
+    assert_same_table(stored.read(), rebuilt)
