@@ -68,11 +68,17 @@ class Lookups:
     @classmethod
     def from_files(cls, delivered: DataFrame) -> "Lookups":
         """From lookup files. The files of one kind form one list, in the order of their paths."""
-        position = F.struct("file_path", "line_no")
-        cities = lookup_files.read_city_lists(delivered).withColumn("line_no", position)
-        provinces = lookup_files.read_province_lists(delivered).withColumn("line_no", position)
-        sheet = number_rows(lookup_files.read_coordinate_sheets(delivered), ["file_path", "line_no"], "sheet_row")
-        return cls(usable_coordinates(sheet), city_provinces(cities, provinces)).materialized()
+        position = ["file_path", "line_no"]
+
+        def coordinates() -> DataFrame:
+            sheet = number_rows(lookup_files.read_coordinate_sheets(delivered), position, "sheet_row")
+            return materialize(usable_coordinates(sheet))
+
+        def provinces() -> DataFrame:
+            lists = lookup_files.read_city_lists(delivered), lookup_files.read_province_lists(delivered)
+            return materialize(city_provinces(*(lines.withColumn("line_no", F.struct(*position)) for lines in lists)))
+
+        return cls(*reversed(run_together(delivered.sparkSession, provinces, coordinates)))
 
     def materialized(self) -> "Lookups":
         """The same lookups, computed once for a job that uses them repeatedly."""

@@ -27,6 +27,8 @@ SQL_DEFAULTS = {
     # Raw rows compress to a few bytes each, so even a small file is worth splitting among the cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Python gets long texts and whole files in batches of a bounded size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Equal stages share their code wherever they stand in a plan.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -1,8 +1,11 @@
 """The archive: a folder that holds each input as the Parquet table ``<name>.parquet``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cityclimate.errors import InvalidInput
+from cityclimate.session import run_together
 from cityclimate.storage import files
 
 SCHEMAS = {
@@ -36,9 +39,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def check_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
     """Fail unless the tables exist with all their columns; an absent one would read as nulls."""
-    for name in names:
+
+    def check(name: str) -> None:
         declared = read_table(spark, data_dir, name).columns
         found = spark.read.parquet(table_path(data_dir, name)).columns
         absent = [column for column in declared if column not in found]
         if absent:
             raise InvalidInput(f"table {name} lacks the columns {', '.join(absent)}")
+
+    run_together(spark, *(partial(check, name) for name in names))

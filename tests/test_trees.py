@@ -39,7 +39,8 @@ def cut(data: bytes, range_bytes: int) -> list[tuple]:
     return list(byte_ranges._read_pieces(tree, pieces))
 
 
-TEXTS = st.lists(st.sampled_from(['"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "晴", "\N{BOM}", "\U00020000"]), min_size=1)
+PARTS = st.sampled_from(['"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "晴", "\N{BOM}", "\U00020000"])
+TEXTS = st.lists(PARTS, min_size=1)
 
 
 @settings(deadline=None, max_examples=1500)
