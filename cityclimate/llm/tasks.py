@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cityclimate.operators.reshape import spare_name
-from cityclimate.session import session_options
+from cityclimate.session import SQL_DEFAULTS, session_options
 from cityclimate.storage.scratch import materialize
 
 # A task works on about this much text at a time. Each row counts for a little more than its text,
@@ -22,13 +22,13 @@ from cityclimate.storage.scratch import materialize
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 512
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python in small batches, unless the session has a size of its own."""
+    """Give a session that was built elsewhere the default size of Arrow batches, unless it has one of its own."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+        spark.conf.set(_BATCH_SETTING, SQL_DEFAULTS[_BATCH_SETTING])
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

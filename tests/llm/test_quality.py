@@ -1,10 +1,12 @@
 """Nearest-neighbour voting, against a plain loop and on held-out texts."""
 
+from zlib import crc32
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cityclimate.llm import queries
+from cityclimate.llm import quality, queries
 from cityclimate.llm.quality import fit_quality, score_quality
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import sample_archive
@@ -61,3 +63,25 @@ def test_held_out_documents_of_the_sample_corpus(spark):
     checked = scored.join(queries.read_corpus(spark, folder, "labels"), "doc_id")
     rates = dict(checked.groupBy("quality").avg("predicted").collect())
     assert rates[1] > 0.97 and rates[0] < 0.1
+
+
+def test_the_scores_of_the_sample_corpus_follow_from_a_plain_decomposition_and_vote(spark, sample):
+    texts = dict(queries.read_corpus(spark, sample).select("doc_id", "text").collect())
+    held_out = {doc: crc32(b"%d" % doc) % 3 == 1 for doc in texts}
+    labels = queries.read_corpus(spark, sample, "labels").collect()
+    voters, good = zip(*{(texts[row.doc_id], row.quality) for row in labels if not held_out[row.doc_id]})
+    known, asked = (quality.term_counts(pa.array(list(group))).astype(float) for group in (voters, texts.values()))
+    rarity = 1 + np.log((1 + len(known)) / (1 + (known > 0).sum(axis=0)))
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / np.linalg.norm(vector)
+
+    def weighted(counts: np.ndarray) -> np.ndarray:
+        return np.concatenate([*map(unit, np.split(np.sqrt(counts) * rarity, [quality.WORD_COLUMNS]))])
+
+    basis = np.linalg.svd(np.array([*map(weighted, known)]), full_matrices=False).Vh[:48]
+    vectors, found = [unit(basis @ weighted(counts)) for counts in known], by_id(queries.quality_scores(spark, sample))
+    for doc, counts in zip(texts, asked):
+        nearest = sorted(zip(vectors @ unit(basis @ weighted(counts)), good))[-5:]
+        score = sum(cosine * label for cosine, label in nearest) / sum(cosine for cosine, _ in nearest)
+        assert found[doc][1:] == (held_out[doc], pytest.approx(score, abs=1e-4), score >= 0.5)
