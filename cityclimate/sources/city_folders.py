@@ -7,6 +7,7 @@ straight to their reader, however large the files are, without being stored on t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cityclimate.operators.filters import where_known
 from cityclimate.schemas import RAW_HEADERS
 from cityclimate.sources import trees
 from cityclimate.sources.byte_ranges import RANGE_BYTES, read_in_pieces
@@ -44,7 +45,7 @@ def read_city_folders(spark: SparkSession, root: str, range_bytes: int = RANGE_B
     is_uniform = (F.col("status") == "empty") | (F.col("header") == F.lit(list(RAW_HEADERS.values())))
     records = F.when(is_uniform, F.col("records")).otherwise(F.expr("raise_error(file_path || ' is not uniform')"))
     checked = inspect_files(read_in_pieces(listed, root, range_bytes)).withColumn("records", records)
-    named = file_rows(checked).drop("file_path").withColumnRenamed("city_raw", "folder")
+    named = file_rows(where_known(checked, "records")).drop("file_path").withColumnRenamed("city_raw", "folder")
     city = F.expr(
         f"""CASE WHEN folder = '{_ESCAPED_PREFIX}{_EMPTY_NAME}' THEN ''
                  WHEN startswith(folder, '{_ESCAPED_PREFIX}')

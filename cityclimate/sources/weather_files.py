@@ -50,7 +50,7 @@ def inspect_files(delivered: DataFrame) -> DataFrame:
                  WHEN encoding IS NULL THEN 'undecodable'
                  WHEN records IS NULL THEN 'malformed'
                  WHEN size(records) = 0 THEN 'empty'
-                 WHEN exists(records, cells -> size(cells) > size(records[0])) THEN 'malformed'
+                 WHEN array_max(transform(records, cells -> size(cells))) > size(records[0]) THEN 'malformed'
                  ELSE 'loaded' END AS status""",
     )
     return _with_contents_if_loaded(judged, "size(records) - 1L", "records[0]", "slice(records, 2, size(records))")

@@ -1,6 +1,7 @@
 """Listing folder trees and reading large files in pieces. All files, the broken ones too, are made up."""
 
 import random
+import re
 from collections import Counter
 
 import pyarrow as pa
@@ -14,7 +15,7 @@ from cityclimate.sources import byte_ranges, city_folders, trees, weather_files
 from cityclimate.sources.stations import StationTree
 from tests import plain_files
 from tests.plain_files import HEADER
-from tests.support import file_table, jobs_run, tuples, write_tree
+from tests.support import file_table, jobs_run, plan, tuples, write_tree
 
 
 def history(days: int) -> str:
@@ -110,6 +111,7 @@ def test_a_uniform_tree_is_listed_once_and_its_large_files_are_read_in_pieces(sp
     write_tree(tmp_path, {"丙/late.csv": "最低温,日期\n1,2".encode()})
     assert tuples(rows) == tuples(pa.Table.from_pylist(plain_files.station_rows(files)).drop_columns("file_path"))
     assert len(listings) == 1 and not any(root in path for path in rows.inputFiles())
+    assert not re.search("Filter .*regexp_extract_all", plan(rows))
     with pytest.raises(Exception, match="丙/late.csv is not uniform"):
         city_folders.read_city_folders(spark, root).collect()
 
