@@ -15,6 +15,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,15 +100,20 @@ def holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[blocks] & _PATTERNS[patterns] == _PATTERNS[patterns]
 
 
+def may_repeat(shared_filter: Broadcast, hashes: Column) -> Column:
+    """The second pass: whether a broadcast ``repeat_filter`` holds each hash."""
+
+    @F.arrow_udf("boolean")
+    def look_up(values: pa.Array) -> pa.Array:
+        return pa.array(holds(shared_filter.value, values.to_numpy()))
+
+    return look_up(hashes)
+
+
 def split_by_repeats(
     rows: DataFrame, key: Column, max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is surely unique, and all others. Neither is shuffled. Null keys are equal."""
-    hashed = F.xxhash64(key)
-    shared = share(rows.sparkSession, repeat_filter(rows.select(hashed), max_filter_bytes))
-
-    @F.arrow_udf("boolean")
-    def may_repeat(hashes: pa.Array) -> pa.Array:
-        return pa.array(holds(shared.value, hashes.to_numpy()))
-
-    return rows.where(~may_repeat(hashed)), rows.where(may_repeat(hashed))
+    hashes = F.xxhash64(key)
+    is_suspect = may_repeat(share(rows.sparkSession, repeat_filter(rows.select(hashes), max_filter_bytes)), hashes)
+    return rows.where(~is_suspect), rows.where(is_suspect)

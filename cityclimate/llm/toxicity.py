@@ -17,6 +17,7 @@ then dealt to shards, each shard is fitted against the toxic examples, and the w
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityclimate.llm.arrays import binary_array, distinct, offsets_of, owners_of, ranges, string_bytes
-from cityclimate.llm.bloom import split_by_repeats
+from cityclimate.llm.bloom import holds, may_repeat, repeat_filter
 from cityclimate.llm.examples import add_scores, collect_features, sample_examples
 from cityclimate.llm.fitting import descend, sigmoid
 from cityclimate.llm.tasks import annotate, limit_batches, share, task_count, text_slices, unicode_of
@@ -55,6 +56,9 @@ _BLANK_PUNCTUATION = np.array([code if code > 127 or chr(code).isalnum() else 32
 # Punctuation beyond ASCII that clings to words.
 _CLINGING = "“”‘’„«»‹›¡¿…–—。、！？"
 
+# Terms are looked up for this many batches of counts at once, since each look-up indexes all known terms anew.
+_COUNTS_PER_LOOKUP = 30
+
 _STEPS, _RATE, _HIDDEN_SHARE = 300, 0.2, 0.3
 
 
@@ -150,12 +154,23 @@ def _count_all_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.record_batch({"term": terms, "holders": holders}).filter(holders > 0)
 
 
-def _count_known_terms(known: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders = np.zeros(len(known.value) + 1, np.int64)
-    for part in text_slices(batches):
-        holders[:-1] += np.bincount(_presence(part["text"], known.value)[1], minlength=len(known.value))
-        holders[-1] += len(part)
-    yield pa.record_batch({"term": np.flatnonzero(holders), "amount": holders[holders > 0].astype(float)})
+def _count_known_terms(
+    known: Broadcast, repeats: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The holders of each known term, and last all texts. A text that may repeat counts only where it is ``single``."""
+    holders = np.zeros(len(known.value) + 1)
+
+    def once_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        is_counted = batch["single"].to_numpy(zero_copy_only=False) | ~holds(repeats.value, batch["mark"].to_numpy())
+        holders[-1] += is_counted.sum()
+        return batch.filter(is_counted)
+
+    for counts in map(pa.Table.from_batches, batched(_count_all_terms(map(once_each, batches)), _COUNTS_PER_LOOKUP)):
+        numbers = pc.index_in(counts["term"], known.value).fill_null(-1).to_numpy()
+        holders += np.bincount(numbers[numbers >= 0], counts["holders"].to_numpy()[numbers >= 0], len(holders))
+    yield pa.record_batch({"term": np.flatnonzero(holders), "amount": holders[holders > 0]})
+    # The worker lives on for other jobs, which should not find this one's memory taken.
+    pa.default_memory_pool().release_unused()
 
 
 def _summed(amounts: DataFrame, size: int) -> np.ndarray:
@@ -166,9 +181,12 @@ def _summed(amounts: DataFrame, size: int) -> np.ndarray:
 
 def count_holders(texts: DataFrame, terms: pa.Array) -> tuple[np.ndarray, float]:
     """How many distinct values of ``text`` hold each term, and how many there are. Only likely copies are shuffled."""
-    unique, suspects = split_by_repeats(texts.select("text"), F.col("text"))
-    count = partial(_count_known_terms, share(texts.sparkSession, terms))
-    holders = _summed(unique.union(suspects.distinct()).mapInArrow(count, "term long, amount double"), len(terms) + 1)
+    spark, marked = texts.sparkSession, texts.selectExpr("text", "xxhash64(text) AS mark", "false AS single")
+    repeats = share(spark, repeat_filter(marked.select("mark")))
+    singles = marked.where(may_repeat(repeats, F.col("mark"))).distinct().withColumn("single", F.lit(True))
+    # The counting worker applies the filter itself. A step of its own would keep a second worker per core alive.
+    count = partial(_count_known_terms, share(spark, terms), repeats)
+    holders = _summed(marked.union(singles).mapInArrow(count, "term long, amount double"), len(terms) + 1)
     return holders[:-1], holders[-1]
 
 
