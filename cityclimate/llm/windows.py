@@ -6,7 +6,6 @@ Neighbouring windows mostly share an anchor, which makes the anchored suffixes a
 still misses no repeat.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +14,6 @@ import numpy as np
 import xxhash
 
 from cityclimate.llm.arrays import GOLDEN, run_starts, scramble
-from cityclimate.llm.words import WORD
 
 # A long text is anchored this many windows at a time.
 _WINDOWS_PER_BLOCK = 1 << 17
@@ -72,8 +70,10 @@ class Windows:
         """Where spans of tokens start and end in the bytes of their text."""
         if self.unit == "bytes":
             return starts, ends
-        words = np.fromiter((word.span() for word in re.finditer(WORD.encode(), text)), (np.int64, 2))
-        return words[starts, 0], words[ends - 1, 1]
+        data = np.frombuffer(b" " + text + b" ", np.uint8)
+        is_space = (data == 0x20) | (0x09 <= data) & (data <= 0x0D)
+        edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+        return edges[2 * starts], edges[2 * ends - 1]
 
     def anchors(self, tokens: np.ndarray) -> Iterator[Anchors]:
         """The anchors of all windows, in order, block by block."""
