@@ -20,10 +20,13 @@ COMPACT_AFTER = 20
 BUCKET_BYTES = 32 << 20
 FIRST_BUCKETS, MAX_BUCKETS = 8, 32_768
 
+# What stands in a partition rule for the current number of buckets.
+_BUCKETS = "{buckets}"
+
 
 def bucket_of(expression: str) -> str:
     """A partition rule that deals the values of an expression to buckets, whose number grows with the table."""
-    return f"pmod(xxhash64({expression}), {{buckets}})"
+    return f"pmod(xxhash64({expression}), {_BUCKETS})"
 
 
 def _folders(parts: Mapping[str, list[str]]) -> list[str]:
@@ -143,7 +146,7 @@ class UpsertTable:
         if label is not None and self.has(label):
             return
         latest = self.log.latest()
-        can_grow = "{buckets}" in self._partition and latest.buckets < MAX_BUCKETS
+        can_grow = _BUCKETS in self._partition and latest.buckets < MAX_BUCKETS
         if can_grow and latest.written > latest.buckets * BUCKET_BYTES:
             self.compact()
         elif crowded := [part for part, folders in latest.parts.items() if len(folders) >= COMPACT_AFTER]:
@@ -184,7 +187,8 @@ class UpsertTable:
         return self._paths(chosen)
 
     def _part(self, buckets: int) -> Column:
-        return F.expr(f"coalesce(string({self._partition.format(buckets=buckets)}), 'none') AS _part")
+        rule = self._partition.replace(_BUCKETS, str(buckets))
+        return F.expr(f"coalesce(string({rule}), 'none') AS _part")
 
     def _named(self, wanted: Collection[str]) -> dict[str, list[str]]:
         return {part: folders for part, folders in self.log.latest().parts.items() if part in wanted}
