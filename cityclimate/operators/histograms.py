@@ -60,7 +60,8 @@ def condense(parts: Sequence[Histogram]) -> Histogram:
     moments = np.add.reduceat(chebvander(2 * within - 1, NODES - 1) * weights[:, None], np.flatnonzero(opens))
     nodes = chebpts2(NODES)
     points = np.vstack([least + (greatest - least) * (nodes[:-1, None] + 1) / 2, greatest])
-    return _distinct(points.ravel(), np.linalg.solve(chebvander(nodes, NODES - 1).T, moments.T).ravel())
+    # Solving for all bins at once would take a threaded path of OpenBLAS that can hang after a fork.
+    return _distinct(points.T.ravel(), (moments @ np.linalg.inv(chebvander(nodes, NODES - 1))).ravel())
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Histogram]]:
