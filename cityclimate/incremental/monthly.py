@@ -23,26 +23,29 @@ class MonthlyLedger:
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
         schema = ", ".join(f"{name} {kind}" for name, kind in _STORED.items())
-        self.table = UpsertTable(spark, root, schema, monthly.KEYS, "year_month")
+        self.table = UpsertTable(spark, root, schema, monthly.KEYS, "year_month", split_by="city")
         self.lookups = lookups
         self.settings = settings
 
     def add_load(self, load: int, raw: DataFrame) -> None:
         """Add the raw rows of a numbered load, however old their dates.
 
-        The table records the last arrival and the last ``row_id`` that each load has covered. If a
+        The table records the last arrival and the last ``row_id`` that each load has counted. If a
         load is offered again, only rows beyond either count, so a load that is still open can grow.
+        One scan gives both the tallies and these marks, so they always describe the same rows.
         """
         name = f"load-{load}"
         covered = self.table.progress().get(name, [None, None])
         arrival, row_id = F.lit(covered[0]).cast("timestamp_ntz"), F.lit(covered[1]).cast("bigint")
         if covered[1] is not None:
             raw = raw.where((F.col("received_at") > arrival) | (F.col("row_id") > row_id))
-        last_arrival, last_id = F.greatest(F.max("received_at"), arrival), F.greatest(F.max("row_id"), row_id)
-        reached = list(raw.agg(last_arrival.cast("string"), last_id).first())
+        marks = {"last_arrival": F.max("received_at"), "last_id": F.max("id")}
+        marked = checkpoint(monthly.tally_observations(raw, self.lookups, self.settings, **marks))
+        last_arrival, last_id = F.greatest(F.max("last_arrival"), arrival), F.greatest(F.max("last_id"), row_id)
+        reached = list(marked.agg(last_arrival.cast("string"), last_id).first())
         if reached == covered:
             return
-        fresh = checkpoint(monthly.tally_observations(raw, self.lookups, self.settings))
+        fresh = marked.drop(*marks)
         stored = self.table.read(matching=fresh).select(*fresh.columns, "last_load")
         both = stored.unionByName(fresh.withColumn("last_load", F.lit(load)))
         merged = monthly.merge_tallies(both, F.max("last_load").alias("last_load"))

@@ -51,18 +51,19 @@ PARTS_DDL = ", ".join(f"{name} {kind}" for name, kind in _PART_TYPES.items())
 TALLY_TYPES = {"origin": "struct<id bigint, sheet_row bigint, lon double, lat double>"} | _PART_TYPES
 
 
-def _tally(days: DataFrame, *keys: str) -> DataFrame:
+def _tally(days: DataFrame, *keys: str, **further: Column) -> DataFrame:
     """Count dated rows by keys and month. All buffers are numbers, so this is a hash aggregate."""
     parts = (F.expr(f"{aggregate} AS {name}") for name, (aggregate, _) in _PARTS.items())
     # A north-east wind also counts as a north wind and as an east wind.
     winds = {f"from_{suffix}": F.expr(f"contains(wind_dir, '{way}')") for suffix, way in WIND_DIRECTIONS.items()}
     months = days.withColumns(winds).groupBy(*keys, F.trunc("date", "month").alias("month"))
-    return months.agg(F.min("id").alias("id"), *parts).withColumn("year_month", year_month("month"))
+    named = (aggregate.alias(name) for name, aggregate in further.items())
+    return months.agg(F.min("id").alias("id"), *parts, *named).withColumn("year_month", year_month("month"))
 
 
-def _counted(located: DataFrame) -> DataFrame:
+def _counted(located: DataFrame, *further: str) -> DataFrame:
     origin = F.struct("id", "sheet_row", "lon", "lat").alias("origin")
-    return located.where("province IS NOT NULL").select(*KEYS, origin, *_PARTS)
+    return located.where("province IS NOT NULL").select(*KEYS, origin, *_PARTS, *further)
 
 
 def tally_daily(daily: DataFrame) -> DataFrame:
@@ -71,10 +72,12 @@ def tally_daily(daily: DataFrame) -> DataFrame:
     return _counted(_tally(days, "city", "province", "sheet_row", "lon", "lat"))
 
 
-def tally_folders(raw: DataFrame, settings: Settings, *keys: str, keep_undated: bool = False) -> DataFrame:
+def tally_folders(
+    raw: DataFrame, settings: Settings, *keys: str, keep_undated: bool = False, **further: Column
+) -> DataFrame:
     """The tallies of raw rows per folder, further ``keys`` and month, with their least ``row_id`` as ``id``."""
     days = (parse if keep_undated else parse_dated)(raw, settings).withColumnRenamed("row_id", "id")
-    return _tally(days, "city_raw", *keys).drop("month")
+    return _tally(days, "city_raw", *keys, **further).drop("month")
 
 
 def locate_tallies(tallies: DataFrame, lookups: Lookups, spread_by: str | None = None) -> DataFrame:
@@ -82,13 +85,15 @@ def locate_tallies(tallies: DataFrame, lookups: Lookups, spread_by: str | None =
     return _counted(lookups.locate(with_city(tallies), spread_by))
 
 
-def tally_observations(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:
+def tally_observations(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, **further: Column) -> DataFrame:
     """Tallies with the same totals, straight from raw rows.
 
     Rows are counted per folder and month where they are read, and only those counts meet the
     lookups. No observation is shuffled, however large the lookups or one folder may be.
+
+    ``further`` aggregates are taken in the same pass, from rows whose ``row_id`` is named ``id``.
     """
-    return locate_tallies(tally_folders(raw, settings), lookups)
+    return _counted(lookups.locate(with_city(tally_folders(raw, settings, **further))), *further)
 
 
 def comfort_months(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> DataFrame:

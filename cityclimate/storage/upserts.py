@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,12 +23,23 @@ FIRST_BUCKETS, MAX_BUCKETS = 8, 32_768
 # What stands in a partition rule for the current number of buckets.
 _BUCKETS = "{buckets}"
 
+# What stands between the name of a split partition and the number of each of its parts.
+_SPLIT_MARK = "__"
+
 
 def bucket_of(expression: str) -> str:
     """A partition rule that deals the values of an expression to buckets, whose number grows with the table."""
     return f"pmod(xxhash64({expression}), {_BUCKETS})"
 
 
+def _buckets_for(size: int) -> int:
+    return 1 << (size // BUCKET_BYTES).bit_length()
+
+
+def _unsplit(part: str) -> str:
+    return part.partition(_SPLIT_MARK)[0]
+
+
 def _folders(parts: Mapping[str, list[str]]) -> list[str]:
     return [f"{folder}/_part={part}" for part, folders in parts.items() for folder in folders]
 
@@ -37,7 +48,8 @@ def _folders(parts: Mapping[str, list[str]]) -> list[str]:
 class Commit:
     """The table after an update: the folders that make up each partition, oldest first.
 
-    ``written`` counts the bytes of all updates since the table was last rewritten whole.
+    ``written`` counts the bytes of all updates since the table was last rewritten whole. Only such a
+    rewrite changes the number of ``buckets``, or that of the ``splits`` of each partition.
     """
 
     number: int = 0
@@ -48,6 +60,7 @@ class Commit:
     # A note without this number is of a table that has always had 32.
     buckets: int = 32
     written: int = 0
+    splits: int = 1
 
     @property
     def own_parts(self) -> dict[str, list[str]]:
@@ -104,6 +117,9 @@ class UpsertTable:
     months, or else ``bucket_of`` some keys. An update reads and compacts only the partitions that it
     touches. A key should have few rows. Without ``keys`` nothing is replaced, but a compaction keeps
     only what ``still_needed`` returns.
+
+    A month grows with the cities. With ``split_by``, a key such as the city, partitions that outgrow
+    ``BUCKET_BYTES`` on average are all split by its hash, so that an update of a few cities still reads little.
     """
 
     def __init__(
@@ -114,6 +130,7 @@ class UpsertTable:
         keys: Sequence[str] = (),
         partition: str = "0",
         still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        split_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -123,6 +140,7 @@ class UpsertTable:
         self.log = CommitLog(spark, root)
         self._partition = partition
         self._still_needed = still_needed
+        self._split_by = split_by
 
     def has(self, label: str) -> bool:
         """Whether the update of this name has been applied."""
@@ -146,8 +164,7 @@ class UpsertTable:
         if label is not None and self.has(label):
             return
         latest = self.log.latest()
-        can_grow = _BUCKETS in self._partition and latest.buckets < MAX_BUCKETS
-        if can_grow and latest.written > latest.buckets * BUCKET_BYTES:
+        if self._is_outgrown(latest):
             self.compact()
         elif crowded := [part for part, folders in latest.parts.items() if len(folders) >= COMPACT_AFTER]:
             self.compact(crowded)
@@ -175,26 +192,42 @@ class UpsertTable:
     def compact(self, parts: Collection[str] | None = None) -> list[str]:
         """Rewrite these partitions, or all, and return the folders that a retention job may then remove.
 
-        A table that is rewritten whole gets as many buckets as its size then calls for.
+        A table that is rewritten whole gets as many buckets or splits as its size then calls for.
         """
         latest = self.log.latest()
         chosen = latest.parts if parts is None else self._named(parts)
-        rows, buckets = self._current(chosen), None
-        if parts is None:
-            buckets = max(latest.buckets, min(1 << (source_bytes(rows) // BUCKET_BYTES).bit_length(), MAX_BUCKETS))
+        rows = self._current(chosen)
+        resized = self._resized(latest, source_bytes(rows)) if parts is None else None
         kept = self._still_needed(rows).select(*self.columns, F.lit(False).alias("_cleared"))
-        self._commit(kept, replacing=chosen, buckets=buckets)
+        self._commit(kept, replacing=chosen, resized=resized)
         return self._paths(chosen)
 
-    def _part(self, buckets: int) -> Column:
-        rule = self._partition.replace(_BUCKETS, str(buckets))
-        return F.expr(f"coalesce(string({rule}), 'none') AS _part")
+    def _is_outgrown(self, commit: Commit) -> bool:
+        if _BUCKETS in self._partition:
+            return commit.buckets < MAX_BUCKETS and commit.written > commit.buckets * BUCKET_BYTES
+        room = len(set(map(_unsplit, commit.parts))) * commit.splits
+        return self._split_by is not None and 0 < 2 * room <= MAX_BUCKETS and commit.written > room * BUCKET_BYTES
+
+    def _resized(self, commit: Commit, size: int) -> Commit:
+        if _BUCKETS in self._partition:
+            return replace(commit, buckets=max(commit.buckets, min(_buckets_for(size), MAX_BUCKETS)))
+        if self._split_by is None or not commit.parts:
+            return commit
+        named = len(set(map(_unsplit, commit.parts)))
+        return replace(commit, splits=max(commit.splits, min(_buckets_for(size // named), MAX_BUCKETS // named)))
+
+    def _part(self, commit: Commit) -> Column:
+        name = f"coalesce(string({self._partition.replace(_BUCKETS, str(commit.buckets))}), 'none')"
+        if commit.splits > 1:
+            name += f" || '{_SPLIT_MARK}' || pmod(xxhash64({self._split_by}), {commit.splits})"
+        return F.expr(f"{name} AS _part")
 
     def _named(self, wanted: Collection[str]) -> dict[str, list[str]]:
-        return {part: folders for part, folders in self.log.latest().parts.items() if part in wanted}
+        parts = self.log.latest().parts
+        return {part: folders for part, folders in parts.items() if part in wanted or _unsplit(part) in wanted}
 
     def _touched(self, rows: DataFrame) -> dict[str, list[str]]:
-        return self._named({row[0] for row in rows.select(self._part(self.log.latest().buckets)).distinct().collect()})
+        return self._named({row[0] for row in rows.select(self._part(self.log.latest())).distinct().collect()})
 
     def _paths(self, parts: Mapping[str, list[str]]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in _folders(parts)]
@@ -214,17 +247,17 @@ class UpsertTable:
         label: str | None = None,
         replacing: Collection[str] = (),
         progress: Mapping | None = None,
-        buckets: int | None = None,
+        resized: Commit | None = None,
     ) -> None:
-        before = self.log.latest()
+        before = resized or self.log.latest()
         number = before.number + 1
         folder = f"updates/{number:09d}-{uuid.uuid4().hex[:8]}"
-        placed = rows.select("*", F.lit(number).alias("_update"), self._part(buckets or before.buckets))
+        placed = rows.select("*", F.lit(number).alias("_update"), self._part(before))
         placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.root}/{folder}")
         parts = {part: folders for part, folders in before.parts.items() if part not in replacing}
         for name in files.child_names(self.spark, f"{self.root}/{folder}"):
             if (part := name.removeprefix("_part=")) != name:
                 parts[part] = [*parts.get(part, []), folder]
-        written = 0 if buckets else before.written + files.folder_bytes(self.spark, f"{self.root}/{folder}")
+        written = 0 if resized else before.written + files.folder_bytes(self.spark, f"{self.root}/{folder}")
         progress = {**before.progress, **(progress or {})}
-        self.log.add(Commit(number, label, folder, parts, progress, buckets or before.buckets, written))
+        self.log.add(Commit(number, label, folder, parts, progress, before.buckets, written, before.splits))

@@ -223,3 +223,37 @@ def test_a_hashed_table_gains_buckets_so_that_a_batch_reads_a_small_share_of_it(
     assert tuples(stored.read(matching=batch)) == tuples(stored.written_by("small")) == tuples(batch)
     rebuilt = spark.range(60_000).selectExpr("id AS key", "if(id < 10, 0L, xxhash64(id)) AS value")
     assert_same_table(stored.read(), rebuilt)
+
+
+def test_large_months_are_split_so_that_a_few_cities_read_a_small_share_of_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cityclimate.storage.upserts.BUCKET_BYTES", 30_000)
+    schema = "city bigint, month string, value bigint"
+    stored = UpsertTable(spark, str(tmp_path), schema, ["city", "month"], "month", split_by="city")
+
+    def rows(count: int, value: str):
+        month = "'2024-0' || (id % 2 + 4) AS month"
+        return spark.range(count).selectExpr("id div 2 AS city", month, f"{value} AS value")
+
+    stored.apply(rows(60_000, "xxhash64(id)"))
+    batch = rows(4, "0L").where("month = '2024-05'")
+    stored.apply(batch, "small")
+    opened, month = stored.read(matching=batch).inputFiles(), stored.read_partitions(["2024-05"])
+    assert all("_part=2024-05" in path for path in opened) and len(opened) < len(month.inputFiles()) / 3
+    assert month.count() == 30_000 and tuples(stored.read(matching=batch)) == tuples(batch)
+    assert_same_table(stored.read(), rows(60_000, "if(id IN (1, 3), 0L, xxhash64(id))"))
+
+
+def test_a_load_is_scanned_once_and_its_undated_rows_add_nothing(spark, lookups, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    load = table(spark, "weather_rows", [observation("甲", "2024-05-01", row_id=1), observation("甲", None, row_id=2)])
+    ledger = MonthlyLedger(spark, str(tmp_path), lookups)
+    ledger.add_load(1, load.mapInArrow(counted, load.schema))
+    assert seen.value == 2
+    ledger.add_load(1, load)
+    assert tuples(ledger.read().select("comfort_days")) == [(1,)] and ledger.table.log.latest().number == 1
