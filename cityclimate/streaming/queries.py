@@ -67,5 +67,5 @@ def stream_resent_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The monthly table over each file's latest delivery, kept current as files are sent again."""
-    root = Warehouse(spark, output_dir).folder("resent_files")
+    root = Warehouse(spark, output_dir).folder("resent_deliveries")
     return _backfill(ResentFiles(spark, root, Lookups.from_archive(spark, data_dir).materialized(), settings), data_dir)

@@ -13,56 +13,75 @@ from cityclimate.storage.scratch import materialize
 from cityclimate.storage.upserts import UpsertTable, bucket_of
 from cityclimate.streaming.job import LiveJob
 
+_FILE = ("city", "city_raw", "file_name")
 _CITY_MONTH = ["city", "year_month"]
+_DELIVERED_MONTH = [*_FILE, "received_at", "year_month"]
+_DELIVERED_MONTH_DDL = "city string, city_raw string, file_name string, received_at timestamp_ntz, year_month string"
 
 
 class ResentFiles(LiveJob):
-    """Keeps the tally of each file's latest delivery per month in ``table``, and the monthly table in ``months``.
+    """Keeps three tables, which a batch updates in this order. No observation is stored.
 
-    An extreme cannot be taken back out of a total, so a touched city month is merged anew from the
-    tallies of its files. No observation is stored or read twice.
+    - ``table``: the months in which each file's latest delivery has rows. It is narrow, and hashed by file.
+    - ``tallies``: what that delivery adds to each of them. An extreme cannot be taken back out of a
+      total, so a touched city month is merged anew from the tallies of its files.
+    - ``months``: the monthly table.
 
-    A delivery's undated rows have a tally without a month, since they retract as much as any. A
-    tally that a batch retracts is stored once more as ``retracted``, so that the months it left are
-    known even if the job stops between the two tables.
+    The last two are stored by month and then by city, so a batch opens neither for a month that it
+    does not bring or retract.
+
+    A delivery's undated rows are listed without a month, since they retract as much as any. A month
+    that a batch retracts is listed once more as ``retracted``, so that it is known even if the job
+    stops between two tables.
     """
 
-    schema = (
-        "city string, city_raw string, file_name string, received_at timestamp_ntz, year_month string, "
-        f"retracted boolean, touched boolean, id bigint, {monthly.PARTS_DDL}"
-    )
-    keys = ("city", "city_raw", "file_name")
-    partition = bucket_of("city")
+    schema = f"{_DELIVERED_MONTH_DDL}, retracted boolean, touched boolean"
+    keys = _FILE
+    partition = bucket_of("city_raw, file_name")
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)
         self.lookups = lookups
+
+        def by_month(name: str, schema: str, *keys: str) -> UpsertTable:
+            return UpsertTable(spark, f"{root}/{name}", schema, [*keys, "year_month"], "year_month", split_by="city")
+
         columns = (f"{name} {MONTHLY.types.get(name, 'bigint')}" for name in [*monthly.KEYS, "row_count", *MEASURES])
-        self.months = UpsertTable(spark, f"{root}/months", ", ".join(columns), _CITY_MONTH, "year_month")
+        self.tallies = by_month("tallies", f"{_DELIVERED_MONTH_DDL}, id bigint, {monthly.PARTS_DDL}", *_FILE)
+        self.months = by_month("months", ", ".join(columns), "city")
 
     def changes(self, batch: DataFrame) -> DataFrame:
-        counted = monthly.tally_folders(batch, self.settings, "file_name", "received_at", keep_undated=True)
-        fresh = materialize(with_city(counted))
-        held = self.table.read(matching=fresh).where("NOT retracted").select(*fresh.columns)
-        both = held.withColumn("is_new", F.lit(False)).union(fresh.withColumn("is_new", F.lit(True)))
-        merged = both.groupBy(*self.keys, "received_at", "year_month").agg(
-            F.min("id").alias("id"),
-            F.bool_or("is_new").alias("has_new"),
-            F.bool_and("is_new").alias("only_new"),
-            *monthly.merged_parts(),
+        """The months of each file in a tallied batch, with whether the batch has ``touched`` or ``retracted`` them."""
+        held = self.table.read(matching=batch).where("NOT retracted").selectExpr(*_DELIVERED_MONTH, "false AS is_new")
+        both = held.union(batch.selectExpr(*_DELIVERED_MONTH, "true")).repartition(*_FILE)
+        merged = both.groupBy(*_DELIVERED_MONTH).agg(
+            F.bool_or("is_new").alias("has_new"), F.bool_and("is_new").alias("only_new")
         )
-        is_older = F.col("received_at") < F.max("received_at").over(Window.partitionBy(*self.keys))
+        is_older = F.col("received_at") < F.max("received_at").over(Window.partitionBy(*_FILE))
         judged = merged.withColumn("retracted", is_older).where("NOT (retracted AND only_new)")
         return judged.withColumn("touched", F.expr("retracted OR has_new"))
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        super().apply_batch(batch, label)
-        changed = self.table.written_by(label).where("touched AND year_month IS NOT NULL")
-        touched = materialize(changed.select(*_CITY_MONTH).distinct())
-        standing = self.table.read_around(touched).where("NOT retracted")
-        tallies = materialize(join_lookup(standing, touched, _CITY_MONTH, "left_semi", spread_by="file_name"))
-        rows = monthly.with_figures(monthly.merge_tallies(monthly.locate_tallies(tallies, self.lookups, "file_name")))
-        self.months.apply(rows.withColumnRenamed("days", "row_count"), label, clearing=touched)
+        if self.months.has(label):
+            return
+        counted = monthly.tally_folders(batch, self.settings, "file_name", "received_at", keep_undated=True)
+        fresh = materialize(with_city(counted))
+        super().apply_batch(fresh, label)
+        touched = self.table.written_by(label).where("touched AND year_month IS NOT NULL")
+        self._update_tallies(fresh, touched, label)
+        self._update_months(materialize(touched.select(*_CITY_MONTH).distinct()), label)
 
     def read(self) -> DataFrame:
         return self.months.read()
+
+    def _update_tallies(self, fresh: DataFrame, touched: DataFrame, label: str) -> None:
+        both = self.tallies.read_around(touched).unionByName(fresh)
+        standing = join_lookup(both, touched.where("NOT retracted"), _DELIVERED_MONTH, "left_semi")
+        merged = standing.groupBy(*_DELIVERED_MONTH).agg(F.min("id").alias("id"), *monthly.merged_parts())
+        self.tallies.apply(merged, label, clearing=touched.where("retracted"))
+
+    def _update_months(self, touched: DataFrame, label: str) -> None:
+        around = self.tallies.read_around(touched)
+        tallies = materialize(join_lookup(around, touched, _CITY_MONTH, "left_semi", spread_by="file_name"))
+        rows = monthly.with_figures(monthly.merge_tallies(monthly.locate_tallies(tallies, self.lookups, "file_name")))
+        self.months.apply(rows.withColumnRenamed("days", "row_count"), label, clearing=touched)

@@ -15,12 +15,13 @@ from cityclimate.incremental.backfill import LookupBackfill
 from cityclimate.incremental.nightly import FileTallies
 from cityclimate.plans.queries import full_refresh
 from cityclimate.reports import dashboard
-from cityclimate.rollups.monthly import publish
+from cityclimate.rollups.monthly import publish, tally_observations
 from cityclimate.sources.archive import read_table, table_path
 from cityclimate.storage.warehouse import Warehouse
 from cityclimate.streaming.resends import ResentFiles
 from tests import plain_files
 from tests.support import (
+    as_on_a_cluster,
     assert_same_table,
     delivered_files,
     document,
@@ -104,9 +105,10 @@ def test_a_newer_delivery_retracts_the_older_one_batch_by_batch(spark, correctio
     after("first", *first, sent("甲", "2024-05-02", "9°", 7, 3, "b.csv"), sent("乙", "2024-05-01", "5°", 7, 4))
 
     undated = sent("甲", None, "0°", 8, 5)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(job.months, "apply", lambda *_, **__: 1 / 0)
-        after("second", undated)
+    for failing in (job.tallies, job.months):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(failing, "apply", lambda *_, **__: 1 / 0)
+            after("second", undated)
     assert after("second", undated) == [("乙市", "2024-05", 1, 5), ("甲市", "2024-05", 1, 9)]
     assert tuples(job.months.written_by("second").select("city")) == [("甲市",)]
 
@@ -114,6 +116,37 @@ def test_a_newer_delivery_retracts_the_older_one_batch_by_batch(spark, correctio
     assert after("third", older, same_delivery) == [("乙市", "2024-05", 1, 5), ("甲市", "2024-05", 2, 7)]
 
 
+def test_a_batch_of_one_month_opens_no_other_month_and_equals_a_rebuild(spark, tmp_path):
+    def deliveries(arrival: int):
+        return spark.range(300 * 12).selectExpr(
+            f"id + {arrival} * 10000 AS row_id",
+            "'c' || id div 12 AS city_raw",
+            "format_string('2024-%02d.csv', id % 12 + 1) AS file_name",
+            "format_string('2024-%02d-01 周一', id % 12 + 1) AS date_raw",
+            f"id % 23 + {arrival} || '°' AS low_raw",
+            *(f"string(NULL) AS {cell}" for cell in ("high_raw", "weather", "wind_raw", "aqi_raw")),
+            f"timestamp_ntz'2025-01-0{arrival}' AS received_at",
+        )
+
+    sheet = frame(spark, [(1, "c1", 1.0, 2.0)], "sheet_row bigint, city_raw string, lon double, lat double")
+    lookups = Lookups(sheet, spark.range(300).selectExpr("'c' || id || '市' AS city", "'子省' AS province"))
+    job, is_resent = ResentFiles(spark, str(tmp_path), lookups), "file_name = '2024-05.csv' AND length(city_raw) < 4"
+    job.apply_batch(deliveries(1), "year")
+    stored = [path for name in ("tallies", "months") for path in (tmp_path / name).rglob("*.parquet")]
+    others = {path: path.read_bytes() for path in stored if path.parent.name != "_part=2024-05"}
+    assert len(others) >= 0.9 * len(stored)
+    # Corrupted for the test: any read of another month now fails.
+    for path, intact in others.items():
+        path.write_bytes(bytes(len(intact)))
+    with as_on_a_cluster(spark):
+        job.apply_batch(deliveries(2).where(is_resent), "may")
+    for path, intact in others.items():
+        path.write_bytes(intact)
+    assert job.months.written_by("may").count() == 100
+    latest = deliveries(1).where(f"NOT ({is_resent})").union(deliveries(2).where(is_resent))
+    assert_same_table(job.read().drop("row_count"), publish(tally_observations(latest, lookups)))
+
+
 def test_nightly_updates_end_where_a_full_refresh_does(spark, sample, tmp_path, caplog):
     runs = queries.nightly_dashboard_update(spark, sample, cutoffs=("2000-01-01", "2024-12-01"))
     assert "Run 1 published nothing" in caplog.text and tuples(runs.select("run").distinct()) == [(2,), (3,)]
