@@ -46,6 +46,12 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     refresh.refresh_from_files(spark, args.weather, args.lookups, warehouse.root, settings, args.keep_observations)
 
 
+def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Add further station files to the observations that a refresh has kept. The next relocate counts them."""
+    if not refresh.append_files(warehouse, args.weather, args.name, _settings(args)):
+        logger.warning("Nothing was added, since the load %s is there already", args.name or args.weather)
+
+
 def _relocate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild all outputs for other lookup files or rules, from the observations that a refresh has kept."""
     lookups = Lookups.from_files(read_files(warehouse.spark, args.lookups))
@@ -162,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
 
     full = command("refresh", _refresh, weather, lookups, rules)
     full.add_argument("--keep-observations", action="store_true", help="also store them in buckets, for relocate")
+    append = command("append", _append, weather, rules)
+    append.add_argument("--name", help="a load of a known name is not added again; default: its path")
     command("relocate", _relocate, lookups, rules)
     update = command("update", _update, weather, lookups, regions, rules)
     update.add_argument("--before", help="leave later files (UTC) unread")

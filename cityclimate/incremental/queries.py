@@ -22,7 +22,7 @@ from cityclimate.reports import dashboard
 from cityclimate.rollups.monthly import KEYS, monthly_table, tally_observations
 from cityclimate.schemas import DAILY, MEASURES, MONTHLY
 from cityclimate.sources.archive import read_table, table_path
-from cityclimate.storage.buckets import BucketedObservations
+from cityclimate.storage.buckets import BucketedObservations, append_load
 from cityclimate.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -84,11 +84,18 @@ def lookup_change_backfill(
 
 
 def corrected_daily_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2025-01-01",),
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Store the observations in buckets, and build from them the daily table under all corrections to the lookups."""
+    """Keep the observations in buckets, load by load, and build the daily table under all lookup corrections."""
     warehouse = Warehouse(spark, output_dir)
-    BucketedObservations.deal(read_observations(spark, data_dir)).store(warehouse)
+    first, *later = periods(read_observations(spark, data_dir), cutoffs)
+    BucketedObservations.deal(first).store(warehouse)
+    for number, load in enumerate(later, start=2):
+        append_load(warehouse, f"load-{number}", load)
     names = "city_code_changes", "city_coord_changes", "province_codes"
     tables = (read_table(spark, data_dir, name) for name in names)
     stages.store_daily_from_buckets(warehouse, corrected(Lookups.from_archive(spark, data_dir), *tables), settings)

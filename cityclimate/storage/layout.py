@@ -74,8 +74,12 @@ class CityLayout:
         }
         known = rows.join(F.broadcast(rows.sparkSession.createDataFrame(pa.table(listed))), "city", "left")
         cut = known.withColumn("piece", F.pmod(F.xxhash64(spread_by), F.coalesce("pieces", F.lit(1))).cast("int"))
-        bucket = F.pmod(F.hash(*BUCKET_KEYS), self.buckets)
-        return cut.withColumn(PARTITION, F.coalesce(PARTITION, bucket)).drop("pieces")
+        return cut.withColumn(PARTITION, F.coalesce(PARTITION, self._bucket())).drop("pieces")
+
+    def has_room_for(self, rows: DataFrame, spread_by: str) -> bool:
+        """Whether these further rows would add at most a quarter of its intended size to any bucket."""
+        sizes = self.place(rows, spread_by).groupBy(self._bucket()).count()
+        return sizes.where(F.col("count") > ROWS_PER_BUCKET // 4).isEmpty()
 
     def deal(self, placed: DataFrame) -> DataFrame:
         """Send placed rows to the tasks of their buckets, by the hash that Spark's bucketed tables use."""
@@ -86,6 +90,9 @@ class CityLayout:
         named = spark.createDataFrame(pa.table({"city": pa.array(list(cities), pa.string())}))
         return sorted({row[PARTITION] for row in self.place(named, F.lit(0)).collect()})
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*BUCKET_KEYS), self.buckets)
+
 
 def write_by_city(
     warehouse: Warehouse, name: str, dealt: DataFrame, layout: CityLayout, built_from: Sequence[str] = ()

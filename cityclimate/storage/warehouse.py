@@ -76,9 +76,19 @@ class Warehouse:
         versions = self.versions(name)
         receipt = self.receipt(name, versions[-1]) if versions else None
         return receipt is not None and all(
-            self.is_current(source) and self._finished(source) == version for source, version in receipt.items()
+            source == name or (self.is_current(source) and self._finished(source) == version)
+            for source, version in receipt.items()
         )
 
+    def lineage(self, name: str) -> list[str]:
+        """The newest finished version of an output, after those of its earlier versions on which it is built."""
+        versions = [self._finished(name)]
+        while (receipt := self.receipt(name, versions[0])) and name in receipt:
+            versions.insert(0, receipt[name])
+        if receipt is None:
+            raise MissingInput(f"the output {name} needs its earlier version at {self.folder(name)}/{versions[0]}")
+        return versions
+
     def versions(self, name: str) -> list[str]:
         """All versions of an output, finished or not, oldest first."""
         children = files.child_names(self.spark, self.folder(name))

@@ -11,10 +11,10 @@ from cityclimate import InvalidInput, MissingInput
 from cityclimate.cleaning.daily import daily_rows, daily_rows_in_place
 from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cli import main
-from cityclimate.plans import stages
+from cityclimate.plans import retention, stages
 from cityclimate.profiles.profile import profile_city
-from cityclimate.storage import layout
-from cityclimate.storage.buckets import BucketedObservations
+from cityclimate.storage import buckets, layout
+from cityclimate.storage.buckets import BucketedObservations, Loads, append_load
 from cityclimate.storage.layout import CityLayout, read_cities
 from cityclimate.storage.scratch import materialize
 from cityclimate.storage.warehouse import Warehouse
@@ -123,6 +123,57 @@ def test_the_warning_of_missing_coordinates_takes_no_job_of_its_own(spark, looku
     assert len(jobs) == 5 and "Some cities have no coordinates" in caplog.text
 
 
+def test_appended_loads_count_once_and_still_join_without_an_exchange(spark, raw, lookups, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's here"))
+    BucketedObservations.deal(raw.where("row_id % 10 > 0"), buckets=8).store(warehouse)
+    late = raw.where("row_id % 10 = 0")
+    assert append_load(warehouse, "empty", raw.where("row_id < 0"))
+    earlier = next(Path(warehouse.folder(buckets.OUTPUT)).glob("v000001/*.parquet"))
+    intact = earlier.read_bytes()
+    # Corrupted for the test: any read of the earlier rows now fails.
+    earlier.write_bytes(bytes(len(intact)))
+    assert append_load(warehouse, "late", late) and not append_load(warehouse, "late", late)
+    earlier.write_bytes(intact)
+    assert Loads.read(warehouse) == Loads(["empty", "late"], 72_000)
+    with as_on_a_cluster(spark):
+        rebuild = plan(daily_rows_in_place(BucketedObservations.load(warehouse), lookups))
+        stages.store_daily_from_buckets(warehouse, lookups)
+    assert "Exchange" not in rebuild.split("FileScan")[0] and warehouse.is_current("daily")
+    assert_same_table(warehouse.read_table("daily"), daily_rows(raw, lookups))
+    assert read_cities(warehouse, "daily", ["c10市"]).count() == ROWS_PER_CITY
+    assert retention.inventory(warehouse).where("NOT needed").isEmpty()
+
+
+def test_a_new_hot_city_or_many_appends_lay_all_rows_out_anew(spark, raw, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_BUCKET", 10_000)
+    monkeypatch.setattr(buckets, "MAX_APPENDS", 1)
+    warehouse = Warehouse(spark)
+    BucketedObservations.deal(raw.where(f"row_id >= {HOT_ROWS}")).store(warehouse)
+    lineages = []
+    for load in (f"row_id BETWEEN 2 AND {HOT_ROWS - 1}", "row_id = 1", "row_id = 0"):
+        append_load(warehouse, load, raw.where(load))
+        lineages.append(warehouse.lineage(buckets.OUTPUT))
+    assert lineages == [["v000002"], ["v000002", "v000003"], ["v000004"]]
+    kept = BucketedObservations.load(warehouse)
+    assert list(kept.layout.hot) == ["甲市"] and not append_load(warehouse, "row_id = 1", raw)
+    assert_same_table(kept.rows.select(*raw.columns), raw)
+
+
+def test_an_interrupted_append_does_not_count_and_a_lost_version_is_an_error(spark, raw, tmp_path, monkeypatch):
+    warehouse, late = Warehouse(spark, str(tmp_path)), raw.where("row_id = 5")
+    with pytest.raises(MissingInput):
+        append_load(warehouse, "late", late)
+    BucketedObservations.deal(raw.where("row_id < 5")).store(warehouse)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(CityLayout, "write", lambda *_: 1 / 0)
+        append_load(warehouse, "late", late)
+    assert BucketedObservations.load(warehouse).rows.count() == 5
+    assert append_load(warehouse, "late", late) and BucketedObservations.load(warehouse).rows.count() == 6
+    (tmp_path / buckets.OUTPUT / "v000001/_RECEIPT").unlink()
+    with pytest.raises(MissingInput, match="earlier version"):
+        BucketedObservations.load(warehouse)
+
+
 def test_kept_observations_are_relocated_without_their_files(spark, tmp_path):
     def lookup_files(name: str, province: str, lon: str) -> str:
         sheet = f"题\n注\n城市（地区）,经度,纬度\n甲,{lon},2"
@@ -138,3 +189,11 @@ def test_kept_observations_are_relocated_without_their_files(spark, tmp_path):
     assert document(tmp_path / "out/points")["5"] == [{"name": "甲市", "value": [9, 2], "comfort_days": 3}]
     assert document(tmp_path / "out/statistics")["provinces"] == ["丑省"]
     assert newest(tmp_path / "out/bucketed_observations").name == "v000001"
+
+    later = write_tree(tmp_path / "later", {"甲/b.csv": "日期,最低温\n2024-05-04 周六,21°".encode()})
+    for _ in range(2):
+        assert main(["append", "--weather", later, *output]) == 0
+    assert main(["relocate", "--lookups", str(tmp_path / "new"), "--comfort-low", "16", *output]) == 0
+    assert document(tmp_path / "out/points")["5"] == [{"name": "甲市", "value": [9, 2], "comfort_days": 4}]
+    daily = Warehouse(spark, str(tmp_path / "out")).read_table("daily")
+    assert tuples(daily.select("id", "temp_low")) == [(0, 20), (1, 20), (2, 16), (3, 21)]
