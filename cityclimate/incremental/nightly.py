@@ -46,8 +46,11 @@ class FileTallies:
             [*_FOLDER_MONTH, "file_path"],
             "year_month",
             still_needed=lambda rows: rows.where("NOT status <=> 'withdrawn'"),
+            split_by="city_raw",
+        )
+        self.folders = UpsertTable(
+            spark, f"{root}/folders", f"id string, {tally}", _FOLDER_MONTH, "year_month", split_by="city_raw"
         )
-        self.folders = UpsertTable(spark, f"{root}/folders", f"id string, {tally}", _FOLDER_MONTH, "year_month")
         self.settings = settings
 
     def take_in(

@@ -23,6 +23,7 @@ class MonthlyLeaders(LiveJob):
     schema = "city string, province string, year_month string, comfort_days bigint"
     keys = tuple(monthly.KEYS)
     partition = "year_month"
+    split_by = "city"
 
     def __init__(self, spark: SparkSession, root: str, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
         super().__init__(spark, root, settings)

@@ -58,7 +58,7 @@ class DistinctObservations(LiveJob):
     """Appends each dated observation once, with its province, however late a repeat of it comes.
 
     A batch is compared with the stored rows of its own city months. The table is partitioned by
-    month, so one late row adds one month to what is read.
+    month and then by city, so one late row adds one part of one month to what is read.
     """
 
     schema = (
@@ -66,6 +66,7 @@ class DistinctObservations(LiveJob):
         "wind_dir string, wind_force int, aqi double"
     )
     partition = _MONTH
+    split_by = "city"
     identity = ("city", "date", "temp_high", "temp_low", "wind_dir", "wind_force", "aqi")
 
     def __init__(self, spark: SparkSession, root: str, provinces: DataFrame) -> None:

@@ -20,12 +20,13 @@ class LiveJob(ABC):
     schema: str
     keys: tuple[str, ...] = ()
     partition: str
+    split_by: str | None = None
 
     def __init__(self, spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.root = root
         self.settings = settings
-        self.table = UpsertTable(spark, f"{root}/table", self.schema, self.keys, self.partition)
+        self.table = UpsertTable(spark, f"{root}/table", self.schema, self.keys, self.partition, split_by=self.split_by)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """The part of the work that runs on the stream itself."""

@@ -147,6 +147,21 @@ def test_a_batch_of_one_month_opens_no_other_month_and_equals_a_rebuild(spark, t
     assert_same_table(job.read().drop("row_count"), publish(tally_observations(latest, lookups)))
 
 
+def test_nightly_tallies_stay_right_when_their_months_are_split(spark, corrections, tmp_path, monkeypatch):
+    monkeypatch.setattr("cityclimate.storage.upserts.BUCKET_BYTES", 4_000)
+    days = "日期,最低温\n2024-05-01 周三,20°".encode()
+    tree = write_tree(tmp_path / "weather", {f"{city}/a.csv": days for city in "甲乙戊"})
+    tallies = FileTallies(spark, str(tmp_path / "tallies"))
+    tallies.take_in(tree)
+    write_tree(tmp_path / "weather", {"甲/b.csv": days})
+    (tmp_path / "weather/乙/a.csv").unlink()
+    tallies.take_in(tree, withdrawn=True)
+    assert tallies.table.log.latest().splits > 1 and tallies.folders.log.latest().splits > 1
+    assert tuples(tallies.statuses().select("file_path")) == [("戊/a.csv",), ("甲/a.csv",), ("甲/b.csv",)]
+    months = publish(tallies.located(Lookups.from_archive(spark, corrections)))
+    assert tuples(months.select("city", "comfort_days")) == [("戊市", 1), ("甲市", 2)]
+
+
 def test_nightly_updates_end_where_a_full_refresh_does(spark, sample, tmp_path, caplog):
     runs = queries.nightly_dashboard_update(spark, sample, cutoffs=("2000-01-01", "2024-12-01"))
     assert "Run 1 published nothing" in caplog.text and tuples(runs.select("run").distinct()) == [(2,), (3,)]
