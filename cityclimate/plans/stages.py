@@ -91,6 +91,8 @@ def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings
 
 def store_daily_from_buckets(warehouse: Warehouse, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
     """Like ``store_daily``, from the stored bucketed observations, which are not shuffled at all."""
+    if not warehouse.is_current(buckets.OUTPUT):
+        raise MissingInput(f"the last load is absent or unfinished at {warehouse.folder(buckets.OUTPUT)}")
     observations = BucketedObservations.load(warehouse)
     check_strictly(observations.rows, settings)
     _store_days(warehouse, observations, lookups, settings, buckets.OUTPUT)

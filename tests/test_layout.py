@@ -159,7 +159,7 @@ def test_a_new_hot_city_or_many_appends_lay_all_rows_out_anew(spark, raw, monkey
     assert_same_table(kept.rows.select(*raw.columns), raw)
 
 
-def test_an_interrupted_append_does_not_count_and_a_lost_version_is_an_error(spark, raw, tmp_path, monkeypatch):
+def test_an_interrupted_append_adds_nothing_and_a_lost_version_is_an_error(spark, raw, lookups, tmp_path, monkeypatch):
     warehouse, late = Warehouse(spark, str(tmp_path)), raw.where("row_id = 5")
     with pytest.raises(MissingInput):
         append_load(warehouse, "late", late)
@@ -168,6 +168,9 @@ def test_an_interrupted_append_does_not_count_and_a_lost_version_is_an_error(spa
         patch.setattr(CityLayout, "write", lambda *_: 1 / 0)
         append_load(warehouse, "late", late)
     assert BucketedObservations.load(warehouse).rows.count() == 5
+    with pytest.raises(MissingInput, match="last load"):
+        stages.store_daily_from_buckets(warehouse, lookups)
+    assert not warehouse.versions("run")
     assert append_load(warehouse, "late", late) and BucketedObservations.load(warehouse).rows.count() == 6
     (tmp_path / buckets.OUTPUT / "v000001/_RECEIPT").unlink()
     with pytest.raises(MissingInput, match="earlier version"):
