@@ -10,11 +10,12 @@ record splits no character. Each piece gets the file's header in front, and read
 
 import re
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.operators.records import map_records
@@ -26,6 +27,7 @@ ship_with_tasks(__name__)
 
 RANGE_BYTES = 1 << 20
 _RANGES_PER_TASK = 16
+_PIECE_SCHEMA = "file_path string, file_bytes binary, piece int, may_be_utf8 boolean"
 
 # The states between two bytes, each with a text that leads to it. A closing quote leads to the first,
 # because a quote after it opens the quoted stretch again.
@@ -108,9 +110,39 @@ def _read_pieces(tree: Tree, pieces: Iterable[tuple]) -> Iterator[tuple]:
         yield path, tree.read(path, 0, header_end) + tree.read(path, start, end), piece, may_be_utf8
 
 
+@dataclass(frozen=True)
+class _HeldFile:
+    """Bytes in memory, read like a file of a ``Tree``."""
+
+    data: bytes
+
+    def read(self, _path: str, start: int, end: int) -> bytes:
+        return self.data[start:end]
+
+
+def _cut_held_files(range_bytes: int, files: Iterable[tuple]) -> Iterator[tuple]:
+    for path, data in files:
+        held, ranges = _HeldFile(data), ((path, len(data), start) for start in range(0, len(data), range_bytes))
+        yield from _read_pieces(held, _plan_pieces(held, _scan_ranges(held, range_bytes, ranges)))
+
+
+def _check_range(range_bytes: int) -> None:
+    if range_bytes < 4:
+        raise ValueError("a range must hold at least one character of four bytes")
+
+
+def _task_count(spark: SparkSession, total_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, total_bytes // (_RANGES_PER_TASK * RANGE_BYTES))
+
+
+def is_in_pieces(delivered: DataFrame) -> bool:
+    """Whether the large ones of these files have been cut already."""
+    return "may_be_utf8" in delivered.columns
+
+
 def as_pieces(delivered: DataFrame) -> DataFrame:
     """Files or pieces of files, with the columns of ``read_in_pieces``. A whole file is its own piece 0."""
-    given = ("piece", "may_be_utf8") if "may_be_utf8" in delivered.columns else ("0 AS piece", "true AS may_be_utf8")
+    given = ("piece", "may_be_utf8") if is_in_pieces(delivered) else ("0 AS piece", "true AS may_be_utf8")
     return delivered.selectExpr("file_path", "file_bytes", *given)
 
 
@@ -120,14 +152,12 @@ def read_in_pieces(listed: DataFrame, root: str, range_bytes: int = RANGE_BYTES)
     A piece has its ``file_path``, its ``file_bytes``, its number ``piece`` from 0, and ``may_be_utf8``,
     which is false if any part of the file rules that encoding out. Only a single record cannot be cut.
     """
-    if range_bytes < 4:
-        raise ValueError("a range must hold at least one character of four bytes")
+    _check_range(range_bytes)
     spark, large = listed.sparkSession, listed.where(F.col("size") > range_bytes)
     whole = as_pieces(read_listed(listed.where(F.col("size") <= range_bytes), root))
     if not (large_bytes := large.agg(F.sum("size")).first()[0]):
         return whole
-    tree = open_tree(spark, root)
-    tasks = max(spark.sparkContext.defaultParallelism, large_bytes // (_RANGES_PER_TASK * RANGE_BYTES))
+    tree, tasks = open_tree(spark, root), _task_count(spark, large_bytes)
     # In two steps, so that no row lists all the ranges of a file.
     stretch = 1024 * range_bytes
     stretches = large.selectExpr("file_path", "size", f"explode(sequence(0L, size - 1, {stretch}L)) AS start")
@@ -144,5 +174,15 @@ def read_in_pieces(listed: DataFrame, root: str, range_bytes: int = RANGE_BYTES)
         "file_path string, piece int, may_be_utf8 boolean, header_end bigint, start bigint, end bigint",
     )
     dealt = materialize(pieces).repartition(tasks, "file_path", "piece")
-    schema = "file_path string, file_bytes binary, piece int, may_be_utf8 boolean"
-    return whole.union(map_records(dealt, partial(_read_pieces, tree), schema))
+    return whole.union(map_records(dealt, partial(_read_pieces, tree), _PIECE_SCHEMA))
+
+
+def cut_into_pieces(large: DataFrame, total_bytes: int, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The same pieces of files that arrive as rows, from a table or a stream, dealt to all tasks.
+
+    The task that holds a row only looks for the cuts. Its cells, which take many times the room of its
+    bytes, are made piece by piece elsewhere.
+    """
+    _check_range(range_bytes)
+    pieces = map_records(large.select("file_path", "file_bytes"), partial(_cut_held_files, range_bytes), _PIECE_SCHEMA)
+    return pieces.repartition(_task_count(large.sparkSession, total_bytes), "file_path", "piece")

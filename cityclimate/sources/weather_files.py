@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cityclimate.errors import NothingToLoad
@@ -11,7 +11,7 @@ from cityclimate.operators.counters import materialize_counting
 from cityclimate.operators.ordering import running_total
 from cityclimate.operators.skew import join_lookup
 from cityclimate.schemas import RAW_HEADERS
-from cityclimate.sources.byte_ranges import as_pieces
+from cityclimate.sources.byte_ranges import RANGE_BYTES, as_pieces, cut_into_pieces, is_in_pieces
 from cityclimate.sources.text_files import bind_columns, csv_records, decode_files
 from cityclimate.storage.scratch import materialize
 
@@ -100,18 +100,38 @@ class Inspection:
             logger.warning("Skipped %d unreadable weather files and loaded %d", self.rejected, self.loaded)
 
 
-def inspect_delivery(delivered: DataFrame) -> Inspection:
-    """Store the rows of ``inspect_files``, counting them in the same job.
-
-    A file in pieces loads only if all of them do. Otherwise just its piece 0 is left, with the file's status.
-    """
-    stored, counts = materialize_counting(
+def _store_inspected(delivered: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return materialize_counting(
         inspect_files(delivered),
         loaded="piece = 0 AND status = 'loaded'",
         rejected=f"piece = 0 AND {_REJECTED}",
         faults=_REJECTED,
         later_pieces="piece > 0",
     )
+
+
+def _store_small_then_large(delivered: DataFrame, range_bytes: int) -> tuple[DataFrame, dict[str, int]]:
+    """The job for the small files notes the large ones that it passes over. Only if there are any does one follow."""
+    size, passed_over = F.coalesce(F.octet_length("file_bytes"), F.lit(0)), Observation()
+    is_large = (size > range_bytes) & F.col("file_path").rlike(STATION_FILE)
+    path = F.when(is_large, F.col("file_path"))
+    notes = F.sum(F.when(is_large, size)).alias("bytes"), F.min(path).alias("first"), F.max(path).alias("last")
+    stored, counts = _store_inspected(delivered.observe(passed_over, *notes).where(~is_large))
+    if not (noted := passed_over.get)["bytes"]:
+        return stored, counts
+    # The bounds let a scan skip the row groups of other paths.
+    large = delivered.where(is_large & F.col("file_path").between(noted["first"], noted["last"]))
+    pieces, more = _store_inspected(cut_into_pieces(large, noted["bytes"], range_bytes))
+    return stored.union(pieces), {name: count + more[name] for name, count in counts.items()}
+
+
+def inspect_delivery(delivered: DataFrame, range_bytes: int = RANGE_BYTES) -> Inspection:
+    """Store the rows of ``inspect_files``, counting them in the same job. Whole files beyond ``range_bytes`` are cut.
+
+    A file in pieces loads only if all of them do. Otherwise just its piece 0 is left, with the file's status.
+    """
+    is_cut = is_in_pieces(delivered)
+    stored, counts = _store_inspected(delivered) if is_cut else _store_small_then_large(delivered, range_bytes)
     if not (counts["faults"] and counts["later_pieces"]):
         return Inspection(stored, counts["loaded"], counts["rejected"])
     # Of two faults, the one that takes precedence is also the later in the alphabet.
@@ -129,7 +149,7 @@ class Delivery:
     rejected: DataFrame
 
 
-def load_files(delivered: DataFrame) -> Delivery:
+def load_files(delivered: DataFrame, range_bytes: int = RANGE_BYTES) -> Delivery:
     """Read station files into raw rows whose ``id`` runs from 0 by path, then position.
 
     Files are split once, where their bytes lie. Only their paths and row counts are sorted, to give
@@ -138,7 +158,7 @@ def load_files(delivered: DataFrame) -> Delivery:
     Raises:
         NothingToLoad: If no file loads.
     """
-    inspection = inspect_delivery(delivered)
+    inspection = inspect_delivery(delivered, range_bytes)
     inspection.require_loaded()
     order = ["file_path", "piece"]
     counts = inspection.files.select(*order, "row_count").where("row_count > 0")

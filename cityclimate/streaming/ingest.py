@@ -16,7 +16,7 @@ _MONTH = "trunc(date, 'month')"
 
 
 class FileIngest(LiveJob):
-    """Parses station files as they arrive, and sets the unreadable ones aside in ``rejects``."""
+    """Parses station files as they arrive, a large one in many tasks, and sets unreadable ones aside in ``rejects``."""
 
     schema = (
         "file_path string, city string, date date, weekday string, temp_high double, temp_low double, "
@@ -29,18 +29,15 @@ class FileIngest(LiveJob):
         self.rejects = UpsertTable(spark, f"{root}/rejects", "file_path string, reason string")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return weather_files.inspect_files(feed)
+        return feed.select("file_path", "file_bytes")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         return parse(weather_files.file_rows(batch), self.settings)
 
     def apply_batch(self, batch: DataFrame, label: str) -> None:
-        batch.persist()
-        try:
-            self.rejects.apply(weather_files.rejected_files(batch), label)
-            super().apply_batch(batch, label)
-        finally:
-            batch.unpersist()
+        inspected = weather_files.inspect_delivery(batch).files
+        self.rejects.apply(weather_files.rejected_files(inspected), label)
+        super().apply_batch(inspected, label)
 
 
 def city_coverage(ingested: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from cityclimate.sources import byte_ranges, city_folders, trees, weather_files
 from cityclimate.sources.stations import StationTree
+from cityclimate.streaming.feeds import follow_tree
+from cityclimate.streaming.ingest import FileIngest
 from tests import plain_files
 from tests.plain_files import HEADER
 from tests.support import file_table, jobs_run, plan, tuples, write_tree
@@ -24,20 +26,8 @@ def history(days: int) -> str:
     return "\r\n".join([HEADER, *lines])
 
 
-class OneFile:
-    """Stands in for a tree that holds these bytes under every name."""
-
-    def __init__(self, data: bytes) -> None:
-        self.data = data
-
-    def read(self, _path: str, start: int, end: int) -> bytes:
-        return self.data[start:end]
-
-
 def cut(data: bytes, range_bytes: int) -> list[tuple]:
-    tree, ranges = OneFile(data), [("甲/a.csv", len(data), start) for start in range(0, len(data), range_bytes)]
-    pieces = byte_ranges._plan_pieces(tree, byte_ranges._scan_ranges(tree, range_bytes, ranges))
-    return list(byte_ranges._read_pieces(tree, pieces))
+    return list(byte_ranges._cut_held_files(range_bytes, [("甲/a.csv", data)]))
 
 
 PARTS = st.sampled_from(['"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "晴", "\N{BOM}", "\U00020000"])
@@ -63,9 +53,9 @@ def test_no_piece_holds_the_rest_of_a_file_after_an_open_quote():
     assert max(len(piece) for _, piece, *_ in cut(b'a,b\n1,"2\n' + b"3,4\n" * 1000, 100)) < 210
 
 
-def test_large_files_span_tasks_with_the_same_rows_ids_and_verdicts(spark, tmp_path, caplog):
+def large_files() -> dict[str, bytes]:
     text = history(1500)
-    files = {
+    return {
         "甲/gb.csv": f"\N{BOM}{text}".encode("gb18030"),
         "甲/small.csv": history(2).encode(),
         "乙/utf8.csv": text.encode("utf-8-sig"),
@@ -77,6 +67,10 @@ def test_large_files_span_tasks_with_the_same_rows_ids_and_verdicts(spark, tmp_p
         "丙/wide_at_once.csv": f"\n{HEADER}\n,,,,,,\n{text}".encode(),
         "丙/large.zip": bytes(50_000),
     }
+
+
+def test_large_files_span_tasks_with_the_same_rows_ids_and_verdicts(spark, tmp_path, caplog):
+    files = large_files()
     delivered = StationTree(spark, write_tree(tmp_path, files), range_bytes=4001).read()
     pieces = delivered.selectExpr("*", "spark_partition_id() AS task").toPandas().groupby("file_path")
     assert pieces.task.nunique()["甲/gb.csv"] > 1 and pieces.size()["甲/gb.csv"] > 10
@@ -90,6 +84,29 @@ def test_large_files_span_tasks_with_the_same_rows_ids_and_verdicts(spark, tmp_p
     assert "Skipped 4 unreadable weather files and loaded 4" in caplog.text
 
 
+def test_large_files_of_a_table_span_tasks_too(spark, caplog):
+    files = large_files()
+    delivery = weather_files.load_files(file_table(spark, files), range_bytes=4001)
+    assert tuples(delivery.rows) == [(n, *row.values()) for n, row in enumerate(plain_files.station_rows(files))]
+    assert "Skipped 4 unreadable weather files and loaded 4" in caplog.text
+    inspected = weather_files.inspect_delivery(file_table(spark, files), range_bytes=4001).files
+    audit = [plain_files.read_station_file(path, files[path])[0] for path in sorted(files)]
+    assert tuples(weather_files.audit(inspected)) == audit
+    assert inspected.where("file_path = '甲/gb.csv'").agg(F.max("row_count")).first()[0] < 200
+    pieces = byte_ranges.cut_into_pieces(file_table(spark, {"甲/gb.csv": files["甲/gb.csv"]}), 0, range_bytes=4001)
+    assert len(set(tuples(pieces.select(F.spark_partition_id())))) > 1
+
+
+def test_a_stream_takes_a_large_file_whole_or_not_at_all(spark, tmp_path):
+    data = "\n".join([HEADER, *['2024-05-01 周三,28°,18°,"雨,\n大",东风1级,52'] * 30_000]).encode("gb18030")
+    assert len(data) > byte_ranges.RANGE_BYTES
+    files = {"甲/large.csv": data, "甲/wide.csv": data + b",", "乙/small.csv": history(2).encode()}
+    job = FileIngest(spark, str(tmp_path / "live"))
+    job.start(follow_tree(spark, write_tree(tmp_path / "tree", files), str(tmp_path / "staging"))).awaitTermination()
+    assert dict(tuples(job.read().groupBy("file_path").count())) == {"甲/large.csv": 30_000, "乙/small.csv": 2}
+    assert tuples(job.rejects.read()) == [("甲/wide.csv", "malformed")]
+
+
 def test_a_fault_in_the_first_piece_alone_rejects_the_whole_file(spark, tmp_path):
     files = {"甲/a.csv": f"\n{HEADER}\n,,,,,,\n{history(200)}".encode()}
     inspection = weather_files.inspect_delivery(StationTree(spark, write_tree(tmp_path, files), 1000).read())
