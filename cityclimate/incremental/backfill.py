@@ -1,8 +1,9 @@
 """A monthly table that follows corrections to the city list and to the coordinate sheet."""
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.cleaning.lookups import Lookups, city_provinces, usable_coordinates
@@ -10,6 +11,7 @@ from cityclimate.cleaning.observations import with_city
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import MissingInput
 from cityclimate.functions.parsing import strip
+from cityclimate.operators.counters import materialize_counting
 from cityclimate.operators.ordering import top_per_group
 from cityclimate.operators.skew import join_lookup
 from cityclimate.rollups import monthly
@@ -17,12 +19,15 @@ from cityclimate.schemas import MEASURES, MONTHLY
 from cityclimate.session import run_together
 from cityclimate.sources.archive import SCHEMAS
 from cityclimate.storage import files
-from cityclimate.storage.scratch import materialize
+from cityclimate.storage.scratch import materialize, new_folder
 from cityclimate.storage.upserts import UpsertTable, bucket_of
 from cityclimate.storage.warehouse import Warehouse
 
 _SCHEMA = ", ".join(f"{name} {MONTHLY.types.get(name, 'int')}" for name in [*monthly.KEYS, "last_round", *MEASURES])
 
+# Spark holds the names of a scan's files on the driver, so one scan is given at most this many.
+FILES_PER_SCAN = 50_000
+
 
 def _latest(changes: DataFrame, name: str) -> DataFrame:
     return top_per_group(changes.where(f"{name} IS NOT NULL"), [name], [F.desc("changed_at"), F.desc("change_id")], 1)
@@ -89,12 +94,25 @@ class LookupBackfill:
         self._replace(number, self.observations_of(cities), paths, cities)
 
     def observations_of(self, cities: DataFrame) -> DataFrame:
-        """The stored observations of these cities, read from only the files that hold any."""
+        """The stored observations of these cities, read from only the files that hold any.
+
+        Beyond ``FILES_PER_SCAN`` files, their names are fetched as they are needed, and the rows gathered scan by scan.
+        """
         wanted = materialize(join_lookup(self.inputs.read_table("index"), cities, "city", "left_semi"))
-        folder = self.inputs.location("observations")
-        paths = [f"{folder}/{row.stored_in}" for row in wanted.select("stored_in").distinct().collect()]
-        rows = files.read_parquet(self.spark, SCHEMAS["weather_rows"], paths)
-        return join_lookup(rows, wanted.select("city_raw").distinct(), "city_raw", "left_semi", spread_by="row_id")
+        names, counts = materialize_counting(wanted.select("stored_in").distinct(), files="true")
+        folder, schema = self.inputs.location("observations"), SCHEMAS["weather_rows"]
+
+        def scan(named: Sequence[Row]) -> DataFrame:
+            rows = files.read_parquet(self.spark, schema, [f"{folder}/{row.stored_in}" for row in named])
+            return join_lookup(rows, wanted.select("city_raw").distinct(), "city_raw", "left_semi", spread_by="row_id")
+
+        if counts["files"] <= FILES_PER_SCAN:
+            return scan(names.collect())
+        gathered, last = new_folder(self.spark, "table"), ""
+        while named := names.where(F.col("stored_in") > last).orderBy("stored_in").take(FILES_PER_SCAN):
+            scan(named).write.mode("append").parquet(gathered)
+            last = named[-1].stored_in
+        return files.read_parquet(self.spark, schema, [gathered])
 
     def _store(self, lookups: Lookups) -> dict[str, str]:
         tables = {"coordinates": lookups.coordinates, "provinces": lookups.provinces}

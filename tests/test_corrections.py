@@ -79,6 +79,16 @@ def test_a_round_opens_only_the_files_of_its_cities(spark, corrections, tmp_path
     assert sum("/observations/" in path for path in rows.inputFiles()) == 1
 
 
+def test_the_files_of_a_large_round_are_named_to_one_bounded_scan_after_another(spark, corrections, monkeypatch):
+    raw, backfill = read_table(spark, corrections, "weather_rows"), LookupBackfill(spark, Warehouse(spark).root)
+    backfill.start(raw, Lookups.from_archive(spark, corrections), 1)
+    monkeypatch.setattr("cityclimate.incremental.backfill.FILES_PER_SCAN", 2)
+    others = backfill.inputs.read_table("index").select("city").where("city != '丙市'")
+    rows = backfill.observations_of(others)
+    assert not any("/observations/" in path for path in rows.inputFiles())
+    assert tuples(rows.select(*raw.columns)) == tuples(raw.where("city_raw != '丙'"))
+
+
 def test_restatements_name_what_differs_and_can_be_found_alone(spark, tmp_path):
     rows = [sent(name, "2024-05-01", "20°", 6, row) for row, name in enumerate("甲乙戊")]
     rows += [sent("甲", "2024-05-01", "10°", 12, 3), sent("乙", "2024-06-01", "20°", 12, 4)]
