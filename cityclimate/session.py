@@ -31,6 +31,8 @@ SQL_DEFAULTS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
     # Equal stages share their code wherever they stand in a plan.
     "spark.sql.codegen.useIdInClassName": "false",
+    # An adaptive query describes its plan anew after every stage, which takes long in the detailed form.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
