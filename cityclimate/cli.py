@@ -53,7 +53,7 @@ def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _relocate(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rebuild all outputs for other lookup files or rules, from the observations that a refresh has kept."""
+    """Update all outputs for appended loads, other lookup files or other rules, from the kept observations."""
     lookups = Lookups.from_files(read_files(warehouse.spark, args.lookups))
     refresh.refresh_from_buckets(warehouse, lookups, _settings(args))
 
@@ -106,8 +106,8 @@ def _compare(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _locate(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Print the folder that holds the current version of an output."""
-    print(warehouse.location(args.name))
+    """Print the folder that holds an output now; for a patched table, each of its folders on a line."""
+    print(*warehouse.data_folders(args.name), sep="\n")
 
 
 def _leftovers(warehouse: Warehouse, _args: argparse.Namespace) -> None:

@@ -18,6 +18,7 @@ from cityclimate.incremental.nightly import update_dashboard
 from cityclimate.incremental.restatements import store_differences
 from cityclimate.operators.reshape import stack
 from cityclimate.plans import retention, stages
+from cityclimate.plans.patches import update_daily, update_monthly
 from cityclimate.reports import dashboard
 from cityclimate.rollups.monthly import KEYS, monthly_table, tally_observations
 from cityclimate.schemas import DAILY, MEASURES, MONTHLY
@@ -102,6 +103,47 @@ def corrected_daily_table(
     return warehouse.read_table("daily").select(*DAILY.names)
 
 
+def _patched(warehouse: Warehouse, data_dir: str, cutoffs: Sequence[str], settings: Settings) -> Iterator[Warehouse]:
+    """Take in the new loads and corrections at each cutoff and at the end; yield after each update of ``daily``."""
+    spark = warehouse.spark
+    lookups, province_list = Lookups.from_archive(spark, data_dir), read_table(spark, data_dir, "province_codes")
+    changes = [read_table(spark, data_dir, name) for name in ("city_code_changes", "city_coord_changes")]
+    loads = zip(periods(read_observations(spark, data_dir), cutoffs), [*sorted(cutoffs), None])
+    for number, (load, cutoff) in enumerate(loads, start=1):
+        if number == 1:
+            BucketedObservations.deal(load).store(warehouse)
+        else:
+            append_load(warehouse, f"load-{number}", load)
+        known = [next(periods(table, [cutoff], "changed_at")) for table in changes] if cutoff else changes
+        update_daily(warehouse, corrected(lookups, *known, province_list).materialized(), settings)
+        yield warehouse
+
+
+def patched_daily_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2025-01-01", "2025-03-01", "2025-05-31"),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Keep the stored daily table current, by adding each load's rows and redoing the corrected cities' partitions."""
+    *_, warehouse = _patched(Warehouse(spark, output_dir), data_dir, cutoffs, settings)
+    return warehouse.read_table("daily").select(*DAILY.names)
+
+
+def patched_monthly_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoffs: Sequence[str] = ("2025-01-01", "2025-03-01", "2025-05-31"),
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Keep the monthly table in step with ``patched_daily_table``, reading only the days that each update wrote."""
+    for warehouse in _patched(Warehouse(spark, output_dir), data_dir, cutoffs, settings):
+        update_monthly(warehouse)
+    return warehouse.read_table("monthly")
+
+
 def monthly_restatements(
     spark: SparkSession,
     data_dir: str,

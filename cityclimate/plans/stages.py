@@ -36,7 +36,9 @@ from cityclimate.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _begin_run(warehouse: Warehouse, settings: Settings) -> None:
+def begin_run(warehouse: Warehouse, settings: Settings) -> None:
+    """Store the settings of a new run, and where its scratch tables are."""
+
     def save(path: str) -> None:
         files.write_note(warehouse.spark, f"{path}/settings.json", json.dumps(dataclasses.asdict(settings)))
         files.write_note(warehouse.spark, f"{path}/scratch.txt", application_folder(warehouse.spark))
@@ -51,9 +53,9 @@ def scratch_folders(warehouse: Warehouse) -> list[str]:
     return [folder for folder in noted if folder and files.exists(spark, folder)]
 
 
-def run_settings(warehouse: Warehouse) -> Settings:
-    """The settings with which the latest run was begun."""
-    return Settings(**json.loads(files.read_note(warehouse.spark, f"{warehouse.location('run')}/settings.json")))
+def run_settings(warehouse: Warehouse, version: str | None = None) -> Settings:
+    """The settings with which a run was begun, by default the latest."""
+    return Settings(**files.read_json(warehouse.spark, f"{warehouse.location('run', version)}/settings.json"))
 
 
 def check_strictly(raw: DataFrame, settings: Settings) -> None:
@@ -62,40 +64,57 @@ def check_strictly(raw: DataFrame, settings: Settings) -> None:
         quality.require_no_offence(quality.offences(raw))
 
 
-def _store_days(
+def store_days(
     warehouse: Warehouse, observations: BucketedObservations, lookups: Lookups, settings: Settings, *sources: str
 ) -> None:
-    _begin_run(warehouse, settings)
+    """Begin a run and store its whole daily table. ``sources`` are the outputs that it is built from."""
+    begin_run(warehouse, settings)
     rows, observed = counting(daily_rows_in_place(observations, lookups, settings), **COUNTERS)
     write_by_city(warehouse, "daily", rows, observations.layout, ["run", *sources])
     counts, daily = observed.get, warehouse.read_table("daily")
+    store_findings(warehouse, counts, missing_coordinates(daily if counts["without_coordinates"] else daily.limit(0)))
+
+
+def store_findings(warehouse: Warehouse, counts: dict[str, int], unplaced: DataFrame) -> None:
+    """Store the ``daily_counters`` and the cities with ``missing_coordinates`` of the newest daily table."""
 
     def note_counts(path: str) -> None:
         files.write_note(warehouse.spark, f"{path}/part-00000.json", json.dumps(counts))
 
     warehouse.publish("daily_counters", note_counts, ["daily"])
-    unplaced = missing_coordinates(daily if counts["without_coordinates"] else daily.limit(0))
     warehouse.write_table("missing_coordinates", unplaced, ["daily"])
     if counts["without_coordinates"]:
         logger.warning("Some cities have no coordinates; see %s", warehouse.location("missing_coordinates"))
 
 
+def has_findings(warehouse: Warehouse) -> bool:
+    """Whether ``store_findings`` has finished for the newest daily table."""
+    version = warehouse.finished_version("missing_coordinates")
+    receipt = version and warehouse.receipt("missing_coordinates", version)
+    return receipt == {"daily": warehouse.finished_version("daily")}
+
+
+def require_loads(warehouse: Warehouse) -> None:
+    """Raise ``MissingInput`` unless observations are kept in buckets and their last load has finished."""
+    if not warehouse.is_current(buckets.OUTPUT):
+        raise MissingInput(f"the last load is absent or unfinished at {warehouse.folder(buckets.OUTPUT)}")
+
+
 def store_daily(warehouse: Warehouse, raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
     """Store ``daily``, laid out by city, with its ``daily_counters`` and the cities with ``missing_coordinates``.
 
     One shuffle of the observations serves both the layout and the join with lookups of any size.
     """
     check_strictly(raw, settings)
-    _store_days(warehouse, BucketedObservations.deal(raw), lookups, settings)
+    store_days(warehouse, BucketedObservations.deal(raw), lookups, settings)
 
 
 def store_daily_from_buckets(warehouse: Warehouse, lookups: Lookups, settings: Settings = DEFAULTS) -> None:
     """Like ``store_daily``, from the stored bucketed observations, which are not shuffled at all."""
-    if not warehouse.is_current(buckets.OUTPUT):
-        raise MissingInput(f"the last load is absent or unfinished at {warehouse.folder(buckets.OUTPUT)}")
+    require_loads(warehouse)
     observations = BucketedObservations.load(warehouse)
     check_strictly(observations.rows, settings)
-    _store_days(warehouse, observations, lookups, settings, buckets.OUTPUT)
+    store_days(warehouse, observations, lookups, settings, buckets.OUTPUT)
 
 
 def read_counters(warehouse: Warehouse) -> DataFrame:
@@ -103,17 +122,22 @@ def read_counters(warehouse: Warehouse) -> DataFrame:
     return warehouse.read_document("daily_counters", ", ".join(f"{name} bigint" for name in COUNTERS))
 
 
-def store_monthly(warehouse: Warehouse) -> None:
-    """Store ``monthly`` from the stored daily table."""
+def require_daily(warehouse: Warehouse) -> None:
+    """Raise ``MissingInput`` unless the latest run has finished its daily table."""
     if not warehouse.is_current("daily"):
         raise MissingInput(f"the last daily table of this run is absent or unfinished at {warehouse.folder('daily')}")
+
+
+def store_monthly(warehouse: Warehouse) -> None:
+    """Store ``monthly`` from the stored daily table."""
+    require_daily(warehouse)
     tallies = monthly.tally_daily(warehouse.read_table("daily"))
     warehouse.write_table("monthly", monthly.monthly_table(tallies), ["daily"])
 
 
 def store_monthly_directly(warehouse: Warehouse, tallies: DataFrame, settings: Settings = DEFAULTS) -> None:
     """Begin a run that has no use for the daily table, and store the same ``monthly`` from tallies."""
-    _begin_run(warehouse, settings)
+    begin_run(warehouse, settings)
     warehouse.write_table("monthly", monthly.monthly_table(tallies), ["run"])
 
 

@@ -11,7 +11,8 @@ from cityclimate.session import session_options
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    # Named in one piece, the class takes one call to the JVM and not one for each package.
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -94,8 +95,8 @@ def pooled_listing(spark: SparkSession) -> AbstractContextManager:
     return session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
-def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], recursive: bool = False) -> DataFrame:
     """The rows of any number of Parquet files and folders, also of none, under a declared schema."""
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", recursive)
     with pooled_listing(spark):
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cityclimate.operators.skew import HOT_KEY_ROWS
 from cityclimate.storage import files
-from cityclimate.storage.warehouse import STORED_SCHEMAS, Warehouse
+from cityclimate.storage.warehouse import Warehouse
 
 BUCKET_KEYS = ["city", "piece"]
 PARTITION = "city_part"
@@ -87,31 +87,55 @@ class CityLayout:
 
     def partitions_of(self, spark: SparkSession, cities: Collection[str]) -> list[int]:
         """The folders that would hold these cities."""
-        named = spark.createDataFrame(pa.table({"city": pa.array(list(cities), pa.string())}))
-        return sorted({row[PARTITION] for row in self.place(named, F.lit(0)).collect()})
+        return self.partitions_holding(spark.createDataFrame(pa.table({"city": pa.array(list(cities), pa.string())})))
+
+    def partitions_holding(self, cities: DataFrame) -> list[int]:
+        """The same for a column ``city`` of any length. Only the folders are collected, which are bounded."""
+        return sorted(row[PARTITION] for row in self.place(cities, F.lit(0)).select(PARTITION).distinct().collect())
 
     def _bucket(self) -> Column:
         return F.pmod(F.hash(*BUCKET_KEYS), self.buckets)
 
 
+def _subfolders(partitions: Collection[int]) -> list[str]:
+    return [f"{PARTITION}={number}" for number in partitions]
+
+
 def write_by_city(
-    warehouse: Warehouse, name: str, dealt: DataFrame, layout: CityLayout, built_from: Sequence[str] = ()
+    warehouse: Warehouse,
+    name: str,
+    dealt: DataFrame,
+    layout: CityLayout,
+    built_from: Sequence[str] = (),
+    replacing: Collection[int] = (),
 ) -> str:
-    """Store dealt rows in their folders, and return the path. Their order lets a reader skip other cities' pages."""
+    """Store dealt rows in their folders, and return the path. Their order lets a reader skip other cities' pages.
+
+    If the table is ``built_from`` itself, the rows are added to it, ``replacing`` any partitions that are named.
+    """
 
     def save(path: str) -> None:
         dealt.drop("piece").sortWithinPartitions(PARTITION, "city").write.partitionBy(PARTITION).parquet(path)
         layout.write(warehouse.spark, path)
 
-    return warehouse.publish(name, save, built_from)
+    return warehouse.publish(name, save, built_from, _subfolders(replacing))
+
+
+def replaced_partitions(warehouse: Warehouse, name: str) -> list[int]:
+    """The partitions that the newest version of a table has written anew, if it adds to an earlier one."""
+    subfolders = warehouse.replaced_by(name, warehouse.finished_version(name))
+    return [int(subfolder.removeprefix(f"{PARTITION}=")) for subfolder in subfolders]
+
+
+def read_partitions(warehouse: Warehouse, name: str, partitions: Collection[int]) -> DataFrame:
+    """All rows in these partitions of a stored table."""
+    return warehouse.read_folders(name, warehouse.data_folders(name, _subfolders(partitions)))
 
 
 def read_cities(warehouse: Warehouse, name: str, cities: Collection[str]) -> DataFrame:
     """The rows of a few cities in a stored table. Other cities' folders are neither listed nor opened."""
-    spark, folder = warehouse.spark, warehouse.location(name)
-    if layout := CityLayout.read(spark, folder):
-        paths = (f"{folder}/{PARTITION}={number}" for number in layout.partitions_of(spark, cities))
-        rows = files.read_parquet(spark, STORED_SCHEMAS[name], [path for path in paths if files.exists(spark, path)])
+    if layout := CityLayout.read(warehouse.spark, warehouse.location(name)):
+        rows = read_partitions(warehouse, name, layout.partitions_of(warehouse.spark, cities))
     else:
         rows = warehouse.read_table(name)
     return rows.where(F.col("city").isin(list(cities)))

@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ STORED_SCHEMAS = {name: layout.ddl for name, layout in schemas.TABLES.items()} |
 }
 
 RECEIPT = "_RECEIPT"
+_REPLACES = "_REPLACES"
 
 
 class Warehouse:
@@ -26,6 +27,9 @@ class Warehouse:
     lists the versions it was built from. The newest version with a receipt is the output. So an
     output is replaced in one step, a failed write leaves the earlier one readable, and an output
     left over from older inputs can be recognised. ``plans.retention`` tells which versions may go.
+
+    A version that is built from an earlier one of its own output adds to that, and may replace some
+    of its subfolders. ``data_folders`` names all that then make up the output.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -36,16 +40,38 @@ class Warehouse:
         """The folder of an output, which holds all its versions."""
         return f"{self.root}/{name}"
 
-    def location(self, name: str) -> str:
-        """The folder of an output's newest finished version; ``MissingInput`` if there is none."""
-        return f"{self.folder(name)}/{self._finished(name)}"
-
-    def publish(self, name: str, save: Callable[[str], None], built_from: Sequence[str] = ()) -> str:
+    def location(self, name: str, version: str | None = None) -> str:
+        """The folder of a version, by default of the newest finished one; ``MissingInput`` if there is none."""
+        return f"{self.folder(name)}/{version or self._finished(name)}"
+
+    def data_folders(self, name: str, only: Collection[str] | None = None) -> list[str]:
+        """The folders that together hold an output, or ``only`` some of its subfolders."""
+        folders, replaced = [], set()
+        for version in reversed(self.lineage(name)):
+            path = self.location(name, version)
+            if only is None and not replaced:
+                folders.append(path)
+            else:
+                children = files.child_names(self.spark, path) if only is None else only
+                standing = (f"{path}/{child}" for child in children if child[0] not in "._" and child not in replaced)
+                folders += [folder for folder in standing if only is None or files.exists(self.spark, folder)]
+            replaced.update(self.replaced_by(name, version))
+        return folders
+
+    def replaced_by(self, name: str, version: str) -> list[str]:
+        """The subfolders of earlier versions whose place a version takes."""
+        return files.read_json(self.spark, f"{self.location(name, version)}/{_REPLACES}") or []
+
+    def publish(
+        self, name: str, save: Callable[[str], None], built_from: Sequence[str] = (), replacing: Sequence[str] = ()
+    ) -> str:
         """Replace an output by whatever ``save`` writes to the path that it is given, and return that path."""
         receipt = {source: self._finished(source) for source in built_from}
         number = 1 + max((int(version[1:]) for version in self.versions(name)), default=0)
         path = f"{self.folder(name)}/v{number:06d}"
         save(path)
+        if replacing:
+            files.write_note(self.spark, f"{path}/{_REPLACES}", json.dumps(replacing))
         files.write_note(self.spark, f"{path}/{RECEIPT}", json.dumps(receipt))
         return path
 
@@ -60,8 +86,11 @@ class Warehouse:
         """A finished table; those of the batch are read under their declared schema."""
         if name not in STORED_SCHEMAS:
             return self.spark.read.parquet(self.location(name))
-        with files.pooled_listing(self.spark):
-            return self.spark.read.schema(STORED_SCHEMAS[name]).parquet(self.location(name), recursiveFileLookup=True)
+        return self.read_folders(name, self.data_folders(name))
+
+    def read_folders(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows that a table of the batch has in and below some of its folders."""
+        return files.read_parquet(self.spark, STORED_SCHEMAS[name], folders, recursive=True)
 
     def write_document(self, name: str, document: DataFrame, built_from: Sequence[str] = ()) -> None:
         """Store a one-row DataFrame as an indented JSON file, keeping nulls and non-ASCII text."""
