@@ -19,7 +19,7 @@ from cityclimate.profiles import profile
 from cityclimate.reports import dashboard, maps
 from cityclimate.schemas import TABLES
 from cityclimate.session import build_session
-from cityclimate.sources.text_files import read_files
+from cityclimate.sources.lookup_files import read_lookup_files
 from cityclimate.storage import csv_tables, downloads, files
 from cityclimate.storage.warehouse import Warehouse
 
@@ -54,7 +54,7 @@ def _append(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _relocate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Update all outputs for appended loads, other lookup files or other rules, from the kept observations."""
-    lookups = Lookups.from_files(read_files(warehouse.spark, args.lookups))
+    lookups = Lookups.from_files(read_lookup_files(warehouse.spark, args.lookups))
     refresh.refresh_from_buckets(warehouse, lookups, _settings(args))
 
 

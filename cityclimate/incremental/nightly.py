@@ -13,8 +13,8 @@ from cityclimate.plans import refresh, stages
 from cityclimate.reports import dashboard
 from cityclimate.rollups import monthly
 from cityclimate.sources import weather_files
+from cityclimate.sources.lookup_files import read_lookup_files
 from cityclimate.sources.stations import station_files
-from cityclimate.sources.text_files import read_files
 from cityclimate.storage.scratch import materialize
 from cityclimate.storage.upserts import UpsertTable
 from cityclimate.storage.warehouse import Warehouse
@@ -139,7 +139,7 @@ def update_dashboard(
     Raises:
         NothingToLoad: If no file, old or new, loads. Nothing is published then.
     """
-    places = Lookups.from_files(read_files(warehouse.spark, lookups)) if isinstance(lookups, str) else lookups
+    places = Lookups.from_files(read_lookup_files(warehouse.spark, lookups)) if isinstance(lookups, str) else lookups
     tallies = FileTallies(warehouse.spark, warehouse.folder("file_tallies"), settings)
     tallies.take_in(weather, cutoff, **corrections)
     verdicts = weather_files.Inspection.of(tallies.statuses())

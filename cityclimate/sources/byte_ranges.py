@@ -38,13 +38,21 @@ _LEAD_INS = b"", b"x", b'"'
 _QUOTE = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
 _CLOSED_TEXT = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTE)
 _RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTE)
-_HEADER = re.compile(rb"(?:\r?\n)*+" + _RECORD.pattern)
+_HEADER = rb"(?:\r?\n)*+" + _RECORD.pattern
 
 # The byte-order marks of UTF-8 and GB18030, and the bytes that go on with a UTF-8 character.
 _MARK = re.compile(rb"(?:\xef\xbb\xbf|\x84\x31\x95\x33)?")
 _CONTINUATION = re.compile(rb"[\x80-\xbf]{0,3}")
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """Whether a file may have ``quoted`` cells, and how many records, not counting empty ones, are its ``head``."""
+
+    quoted: bool = True
+    head: int = 1
+
+
 def _state_after(text: bytes) -> int:
     if not _CLOSED_TEXT.fullmatch(text):
         return _IN_QUOTES
@@ -59,13 +67,15 @@ def _is_utf8(data: bytes) -> bool:
     return True
 
 
-def _scan_ranges(tree: Tree, range_bytes: int, ranges: Iterable[tuple]) -> Iterator[tuple]:
+def _scan_ranges(tree: Tree, dialect: Dialect, range_bytes: int, ranges: Iterable[tuple]) -> Iterator[tuple]:
     """For each range and each state that it may begin in: where its first record ends, and the state after it.
 
     A range vouches for the UTF-8 characters that begin in it.
     """
     for path, size, start in ranges:
         data = tree.read(path, start, min(start + range_bytes + 3, size))
+        if not dialect.quoted:
+            data = data.replace(b'"', b" ")
         first_character = _CONTINUATION.match(data).end() if start else 0
         is_utf8 = _is_utf8(data[first_character : _CONTINUATION.match(data, range_bytes).end()])
         skipped = 0 if start else _MARK.match(data).end()
@@ -75,17 +85,18 @@ def _scan_ranges(tree: Tree, range_bytes: int, ranges: Iterable[tuple]) -> Itera
         yield path, size, start, is_utf8, line_end, record_ends, list(map(_state_after, texts))
 
 
-def _header_end(tree: Tree, path: str, cuts: list[int]) -> int:
-    """Where the first record that is not empty ends; 0 if none does before the last cut."""
+def _header_end(tree: Tree, dialect: Dialect, path: str, cuts: list[int]) -> int:
+    """Where the head of a file ends; 0 if it does not before the last cut."""
+    head = re.compile(rb"(?:%s){%d}" % (_HEADER, dialect.head))
     for cut in cuts:
         data = tree.read(path, 0, cut)
         skipped = _MARK.match(data).end()
-        if header := _HEADER.match(data[skipped:]):
+        if header := head.match(data[skipped:]):
             return skipped + header.end()
     return 0
 
 
-def _plan_pieces(tree: Tree, scans: Iterable[tuple]) -> Iterator[tuple]:
+def _plan_pieces(tree: Tree, dialect: Dialect, scans: Iterable[tuple]) -> Iterator[tuple]:
     """Carry the state through the ordered ranges of each file, and cut at the first end of a record in each."""
     for (path, size), ranges in groupby(scans, itemgetter(0, 1)):
         state, may_be_utf8, cuts, quoted_breaks = _CELL_START, True, [], []
@@ -96,8 +107,8 @@ def _plan_pieces(tree: Tree, scans: Iterable[tuple]) -> Iterator[tuple]:
             elif line_end:
                 quoted_breaks.append(line_end)
             state, may_be_utf8 = states_after[state], may_be_utf8 and is_utf8
-        header_end = _header_end(tree, path, cuts)
-        cuts = [cut for cut in cuts if 0 < header_end <= cut]
+        header_end = _header_end(tree, dialect, path, cuts)
+        cuts = [cut for cut in cuts if 0 < header_end <= cut or not dialect.head]
         if state == _IN_QUOTES:
             # The first piece of a record that never ends gets the file rejected, so no task need hold all of it.
             cuts += quoted_breaks
@@ -107,7 +118,9 @@ def _plan_pieces(tree: Tree, scans: Iterable[tuple]) -> Iterator[tuple]:
 
 def _read_pieces(tree: Tree, pieces: Iterable[tuple]) -> Iterator[tuple]:
     for path, piece, may_be_utf8, header_end, start, end in pieces:
-        yield path, tree.read(path, 0, header_end) + tree.read(path, start, end), piece, may_be_utf8
+        # Without a head, an empty line keeps a later piece's first character from passing for a byte-order mark.
+        head = (tree.read(path, 0, header_end) or b"\n") if piece else b""
+        yield path, head + tree.read(path, start, end), piece, may_be_utf8
 
 
 @dataclass(frozen=True)
@@ -120,10 +133,10 @@ class _HeldFile:
         return self.data[start:end]
 
 
-def _cut_held_files(range_bytes: int, files: Iterable[tuple]) -> Iterator[tuple]:
+def _cut_held_files(dialect: Dialect, range_bytes: int, files: Iterable[tuple]) -> Iterator[tuple]:
     for path, data in files:
         held, ranges = _HeldFile(data), ((path, len(data), start) for start in range(0, len(data), range_bytes))
-        yield from _read_pieces(held, _plan_pieces(held, _scan_ranges(held, range_bytes, ranges)))
+        yield from _read_pieces(held, _plan_pieces(held, dialect, _scan_ranges(held, dialect, range_bytes, ranges)))
 
 
 def _check_range(range_bytes: int) -> None:
@@ -146,8 +159,10 @@ def as_pieces(delivered: DataFrame) -> DataFrame:
     return delivered.selectExpr("file_path", "file_bytes", *given)
 
 
-def read_in_pieces(listed: DataFrame, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """These CSV files of ``list_tree``, with those beyond ``range_bytes`` in pieces of about that size.
+def read_in_pieces(
+    listed: DataFrame, root: str, range_bytes: int = RANGE_BYTES, dialect: Dialect = Dialect()
+) -> DataFrame:
+    """These files of ``list_tree``, with those beyond ``range_bytes`` in pieces of about that size.
 
     A piece has its ``file_path``, its ``file_bytes``, its number ``piece`` from 0, and ``may_be_utf8``,
     which is false if any part of the file rules that encoding out. Only a single record cannot be cut.
@@ -164,13 +179,13 @@ def read_in_pieces(listed: DataFrame, root: str, range_bytes: int = RANGE_BYTES)
     starts = F.expr(f"explode(sequence(start, least(start + {stretch}, size) - 1, {range_bytes}L))")
     scans = map_records(
         stretches.withColumn("start", starts).repartition(tasks, "file_path", "start"),
-        partial(_scan_ranges, tree, range_bytes),
+        partial(_scan_ranges, tree, dialect, range_bytes),
         "file_path string, size bigint, start bigint, is_utf8 boolean, line_end bigint, "
         "record_ends array<bigint>, states_after array<tinyint>",
     )
     pieces = map_records(
         scans.repartition(tasks, "file_path").sortWithinPartitions("file_path", "start"),
-        partial(_plan_pieces, tree),
+        partial(_plan_pieces, tree, dialect),
         "file_path string, piece int, may_be_utf8 boolean, header_end bigint, start bigint, end bigint",
     )
     dealt = materialize(pieces).repartition(tasks, "file_path", "piece")
@@ -184,5 +199,6 @@ def cut_into_pieces(large: DataFrame, total_bytes: int, range_bytes: int = RANGE
     bytes, are made piece by piece elsewhere.
     """
     _check_range(range_bytes)
-    pieces = map_records(large.select("file_path", "file_bytes"), partial(_cut_held_files, range_bytes), _PIECE_SCHEMA)
+    cut = partial(_cut_held_files, Dialect(), range_bytes)
+    pieces = map_records(large.select("file_path", "file_bytes"), cut, _PIECE_SCHEMA)
     return pieces.repartition(_task_count(large.sparkSession, total_bytes), "file_path", "piece")

@@ -2,14 +2,19 @@
 
 Unlike a station file, a lookup that cannot be read stops the job: skipping it would quietly
 drop its cities from every rollup.
+
+The lookups grow with the cities, so a large one in a folder tree is read in pieces. Its ``line_no`` then
+still gives the order of the lines, but leaps from one piece to the next.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.errors import InvalidInput, MissingInput
 from cityclimate.schemas import COORDINATE_HEADERS
-from cityclimate.sources.text_files import bind_columns, csv_records, decode_files, tab_records
+from cityclimate.sources.byte_ranges import RANGE_BYTES, Dialect, as_pieces, read_in_pieces
+from cityclimate.sources.text_files import bind_columns, csv_records, decode_files, file_table, tab_records
+from cityclimate.sources.trees import list_tree
 
 CITY_LIST = "city.txt"
 PROVINCE_LIST = "province.txt"
@@ -18,10 +23,27 @@ COORDINATE_SHEET = "coordinates.csv"
 # The records above the header of a coordinate sheet.
 SHEET_TITLES = 2
 
+_POSITION = "shiftleft(bigint(piece), 32) + line_no AS line_no"
+
+
+def _is_named(name: str) -> Column:
+    return F.col("file_path").endswith(f"/{name}") | (F.col("file_path") == name)
+
+
+def read_lookup_files(spark: SparkSession, location: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The lookups in a table of files or anywhere in a folder tree, whose other files are never opened."""
+    if (table := file_table(spark, location)) is not None:
+        return table.select("file_path", "file_bytes")
+    listed = list_tree(spark, location)
+    lists = listed.where(_is_named(CITY_LIST) | _is_named(PROVINCE_LIST))
+    sheets = listed.where(_is_named(COORDINATE_SHEET))
+    return read_in_pieces(lists, location, range_bytes, Dialect(quoted=False, head=0)).union(
+        read_in_pieces(sheets, location, range_bytes, Dialect(head=SHEET_TITLES + 1))
+    )
+
 
 def _files_named(delivered: DataFrame, name: str) -> DataFrame:
-    path = F.col("file_path")
-    return decode_files(delivered.where(path.endswith(f"/{name}") | (path == name)))
+    return decode_files(as_pieces(delivered).where(_is_named(name)), "may_be_utf8")
 
 
 def _require_usable(decoded: DataFrame, name: str, other_fault: Column | None = None) -> None:
@@ -36,10 +58,10 @@ def _require_usable(decoded: DataFrame, name: str, other_fault: Column | None =
 def _read_list(delivered: DataFrame, name: str, columns: list[str]) -> DataFrame:
     decoded = _files_named(delivered, name)
     _require_usable(decoded, name)
-    lines = decoded.select("file_path", F.posexplode(tab_records("text")).alias("line_no", "cells"))
+    lines = decoded.select("file_path", "piece", F.posexplode(tab_records("text")).alias("line_no", "cells"))
     return lines.selectExpr(
         "file_path",
-        "bigint(line_no) AS line_no",
+        _POSITION,
         *(f"nullif(get(cells, {index}), '') AS {column}" for index, column in enumerate(columns)),
     )
 
@@ -59,6 +81,7 @@ def read_coordinate_sheets(delivered: DataFrame) -> DataFrame:
     split = _files_named(delivered, COORDINATE_SHEET).withColumn("records", csv_records("text"))
     sheets = split.selectExpr(
         "file_path",
+        "piece",
         "encoding",
         f"coalesce(get(records, {SHEET_TITLES}), array()) AS header",
         f"slice(records, {SHEET_TITLES + 2}, array_size(records)) AS records",
@@ -68,4 +91,4 @@ def read_coordinate_sheets(delivered: DataFrame) -> DataFrame:
         F.size(absent) > 0, F.concat(F.lit("lacks the header "), F.array_join(absent, ", "))
     )
     _require_usable(sheets, COORDINATE_SHEET, fault)
-    return bind_columns(sheets, COORDINATE_HEADERS)
+    return bind_columns(sheets, COORDINATE_HEADERS, "piece").selectExpr("file_path", _POSITION, *COORDINATE_HEADERS)

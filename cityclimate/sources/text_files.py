@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.session import session_options
-from cityclimate.sources import trees
 from cityclimate.storage import files
 
 # Let ``decode`` accept GB18030, and replace bad bytes instead of failing the job.
@@ -35,13 +34,6 @@ def file_table(spark: SparkSession, location: str) -> DataFrame | None:
     return spark.read.parquet(location)
 
 
-def read_files(spark: SparkSession, location: str) -> DataFrame:
-    """``file_path`` and ``file_bytes`` of every file in a folder tree or a table of files."""
-    if (table := file_table(spark, location)) is None:
-        return trees.read_listed(trees.list_tree(spark, location), location)
-    return table.select("file_path", "file_bytes")
-
-
 def decode_files(delivered: DataFrame, may_be_utf8: str = "true") -> DataFrame:
     """Replace ``file_bytes`` by ``encoding`` and ``text``; both are null if nothing decodes them.
 

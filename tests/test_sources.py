@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from cityclimate import InvalidInput, MissingInput
 from cityclimate.schemas import RAW_HEADERS
 from cityclimate.sources import archive, city_folders, lookup_files, queries, weather_files
-from cityclimate.sources.text_files import read_files
+from cityclimate.sources.stations import station_files
 from tests import plain_files
 from tests.awkward import FOLDERS, SKIES
 from tests.plain_files import HEADER
@@ -111,7 +111,7 @@ def test_encoding_and_column_order_do_not_matter_in_a_real_tree(spark, tmp_path)
 
 def test_a_tree_and_a_table_give_the_same_rows_and_rejects_whatever_the_names(spark, tmp_path):
     files = dict.fromkeys(["甲/a.csv", "甲/_b.csv", "_乙/a.csv", "甲/.c.csv"], GOOD.encode()) | {"甲/e.csv": b""}
-    from_tree = weather_files.load_files(read_files(spark, write_tree(tmp_path, files)))
+    from_tree = weather_files.load_files(station_files(spark, write_tree(tmp_path, files)).read())
     from_table = weather_files.load_files(file_table(spark, files))
     assert tuples(from_tree.rows) == tuples(from_table.rows) and from_tree.rows.count() == 4
     assert tuples(from_tree.rejected) == tuples(from_table.rejected) == [("甲/e.csv", "empty")]

@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from cityclimate.sources import byte_ranges, city_folders, trees, weather_files
+from cityclimate import InvalidInput
+from cityclimate.cleaning.lookups import Lookups
+from cityclimate.sources import byte_ranges, city_folders, lookup_files, trees, weather_files
 from cityclimate.sources.stations import StationTree
 from cityclimate.streaming.feeds import follow_tree
 from cityclimate.streaming.ingest import FileIngest
@@ -26,27 +28,37 @@ def history(days: int) -> str:
     return "\r\n".join([HEADER, *lines])
 
 
-def cut(data: bytes, range_bytes: int) -> list[tuple]:
-    return list(byte_ranges._cut_held_files(range_bytes, [("甲/a.csv", data)]))
+def cut(data: bytes, range_bytes: int, **dialect) -> list[tuple]:
+    return list(byte_ranges._cut_held_files(byte_ranges.Dialect(**dialect), range_bytes, [("甲/a.csv", data)]))
 
 
 PARTS = st.sampled_from(['"', '""', ",", "\n", "\n", "\r\n", "\r", "a", "晴", "\N{BOM}", "\U00020000"])
 TEXTS = st.lists(PARTS, min_size=1)
 
 
-@settings(deadline=None, max_examples=1500)
-@given(TEXTS, TEXTS, st.sampled_from(["utf-8", "gb18030"]), st.integers(4, 9))
-def test_pieces_hold_the_records_of_the_whole_file_wherever_ranges_begin(first, second, encoding, range_bytes):
+@settings(deadline=None, max_examples=2250)
+@given(TEXTS, TEXTS, st.sampled_from(["utf-8", "gb18030"]), st.integers(4, 9), st.sampled_from([1, 1, 3]))
+def test_pieces_hold_the_records_of_the_whole_file_wherever_ranges_begin(first, second, encoding, range_bytes, head):
     data = "".join(first + second).encode(encoding)
     found_encoding, text = plain_files.decode(data)
-    pieces = cut(data, range_bytes)
+    pieces = cut(data, range_bytes, head=head)
     assert {may_be_utf8 for *_, may_be_utf8 in pieces} == {found_encoding == "utf-8"}
     parts = [plain_files.split_csv(piece.decode(found_encoding).removeprefix("\N{BOM}")) for _, piece, *_ in pieces]
     if (records := plain_files.split_csv(text)) is None:
         assert None in parts
     else:
-        assert all(part[:1] == records[:1] for part in parts)
-        assert [record for part in parts for record in part[1:]] == records[1:]
+        assert all(part[:head] == records[:head] for part in parts)
+        assert [record for part in parts for record in part[head:]] == records[head:]
+
+
+@settings(deadline=None, max_examples=500)
+@given(TEXTS, TEXTS, st.sampled_from(["utf-8", "gb18030"]), st.integers(4, 9))
+def test_pieces_of_a_list_without_quotes_or_head_hold_its_lines(first, second, encoding, range_bytes):
+    data = "".join(first + second).encode(encoding)
+    found_encoding, text = plain_files.decode(data)
+    parts = [piece.decode(found_encoding) for _, piece, *_ in cut(data, range_bytes, quoted=False, head=0)]
+    lines = [line for part in parts for line in re.split("\r?\n", part.removeprefix("\N{BOM}")) if line]
+    assert lines == [line for line in re.split("\r?\n", text) if line]
 
 
 def test_no_piece_holds_the_rest_of_a_file_after_an_open_quote():
@@ -107,6 +119,27 @@ def test_a_stream_takes_a_large_file_whole_or_not_at_all(spark, tmp_path):
     assert tuples(job.rejects.read()) == [("甲/wide.csv", "malformed")]
 
 
+def test_large_lookups_span_tasks_and_their_last_listing_still_wins(spark, tmp_path):
+    listings = "\r\n".join(f'"{line}\t城{line % 100}市\t{line // 100}' for line in range(1200))
+    places = "\n".join(f'{line},"注\n释",城{line},{line}.5' for line in range(600))
+    files = {
+        "a/city.txt": listings.encode("gb18030"),
+        "province.txt": "10\t子省\n11\t丑省".encode(),
+        "a/coordinates.csv": f'"题\n目"\n\n注\n经度,注,城市（地区）,纬度\n{places}'.encode("utf-8-sig"),
+    }
+    delivered = lookup_files.read_lookup_files(spark, write_tree(tmp_path, files | {"a/old.zip": b"\xff"}), 1000)
+    pieces = delivered.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert set(pieces.file_path) == set(files) and max(map(len, pieces.file_bytes)) < 2100
+    assert (pieces.groupby("file_path").task.nunique() > 1).tolist() == [True, True, False]
+    lookups = Lookups.from_files(delivered)
+    assert dict(tuples(lookups.provinces)) == {f"城{city}市": "丑省" for city in range(100)}
+    assert tuples(lookups.coordinates) == [(line, f"城{line}", line, line + 0.5) for line in range(600)]
+
+    write_tree(tmp_path, {"a/city.txt": files["a/city.txt"][:-1] + b"\xff"})
+    with pytest.raises(InvalidInput, match="a/city.txt is neither"):
+        lookup_files.read_city_lists(delivered)
+
+
 def test_a_fault_in_the_first_piece_alone_rejects_the_whole_file(spark, tmp_path):
     files = {"甲/a.csv": f"\n{HEADER}\n,,,,,,\n{history(200)}".encode()}
     inspection = weather_files.inspect_delivery(StationTree(spark, write_tree(tmp_path, files), 1000).read())
