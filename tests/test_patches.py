@@ -103,7 +103,8 @@ def test_a_load_and_then_a_correction_cost_only_their_own_rows(spark, raw, wareh
         update_monthly(warehouse)
     assert rows_written(warehouse) < 1800
     assert_as_rebuilt(warehouse, raw, corrected)
-    assert_same_table(warehouse.read_table("monthly"), monthly.monthly_table(monthly.tally_observations(raw, corrected)))
+    months = monthly.monthly_table(monthly.tally_observations(raw, corrected))
+    assert_same_table(warehouse.read_table("monthly"), months)
     positions = read_cities(warehouse, "daily", ["c7市", "c2市", "甲市"]).groupBy("city", "lon").count()
     assert tuples(positions) == [("c2市", 9, 50), ("c7市", 3, 50), ("甲市", None, 1000)]
 
