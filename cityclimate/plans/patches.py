@@ -147,9 +147,8 @@ def _tallies(warehouse: Warehouse) -> DataFrame:
 
 
 def update_monthly(warehouse: Warehouse) -> None:
-    """Make ``monthly`` that of the daily table which ``update_daily`` has left, unless it is already."""
+    """Store ``monthly`` for the daily table that ``update_daily`` has left, and keep its tallies."""
     stages.require_daily(warehouse)
     if not warehouse.is_current(_TALLIES):
         warehouse.write_table(_TALLIES, monthly.merge_tallies(_tallies(warehouse)), ["daily"])
-    if not warehouse.is_current("monthly"):
-        warehouse.write_table("monthly", monthly.monthly_table(warehouse.read_table(_TALLIES)), ["daily"])
+    warehouse.write_table("monthly", monthly.monthly_table(warehouse.read_table(_TALLIES)), ["daily"])
