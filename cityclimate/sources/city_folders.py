@@ -4,19 +4,30 @@ No file of such a tree is set aside and no row is numbered, so its rows stream f
 straight to their reader, however large the files are, without being stored on the way.
 """
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.operators.filters import where_known
 from cityclimate.schemas import RAW_HEADERS
+from cityclimate.session import ship_with_tasks
 from cityclimate.sources import trees
 from cityclimate.sources.byte_ranges import RANGE_BYTES, read_in_pieces
-from cityclimate.sources.weather_files import STATION_FILE, file_rows, inspect_files
-from cityclimate.storage.csv_tables import WRITE_OPTIONS
+from cityclimate.sources.text_files import bind_columns
+from cityclimate.sources.weather_files import STATION_FILE, inspect_files
+from cityclimate.storage.csv_tables import csv_line, quoted
+
+ship_with_tasks(__name__)
 
 # How Spark's writer names the folder of a value, and that of the empty string.
 _ESCAPED_PREFIX = "city_raw="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+_UNSAFE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def _folder_name(city: str) -> str:
+    return _ESCAPED_PREFIX + (_UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", city) or _EMPTY_NAME)
 
 
 def _unescaped(text: str) -> str:
@@ -29,9 +40,10 @@ def write_city_folders(observations: DataFrame, root: str) -> None:
 
     Folders are named ``city_raw=<escaped name>``, which is safe for any name on any file system.
     """
-    titled = observations.select("city_raw", *RAW_HEADERS).withColumnsRenamed(RAW_HEADERS)
-    writer = titled.hint("rebalance", "city_raw").write.partitionBy("city_raw")
-    writer.options(**WRITE_OPTIONS).csv(root)
+    line = csv_line(quoted(F.col(cell)) for cell in RAW_HEADERS)
+    lines = observations.select(F.expr("coalesce(city_raw, '') AS city_raw"), line.alias("line"))
+    by_city = lines.hint("rebalance", "city_raw").sortWithinPartitions("city_raw")
+    trees.write_folders(by_city, root, "csv", ",".join(RAW_HEADERS.values()) + "\n", _folder_name)
 
 
 def read_city_folders(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -45,14 +57,15 @@ def read_city_folders(spark: SparkSession, root: str, range_bytes: int = RANGE_B
     is_uniform = (F.col("status") == "empty") | (F.col("header") == F.lit(list(RAW_HEADERS.values())))
     records = F.when(is_uniform, F.col("records")).otherwise(F.expr("raise_error(file_path || ' is not uniform')"))
     checked = inspect_files(read_in_pieces(listed, root, range_bytes)).withColumn("records", records)
-    named = file_rows(where_known(checked, "records")).drop("file_path").withColumnRenamed("city_raw", "folder")
+    in_folders = where_known(checked, "records").withColumn("folder", F.substring_index("file_path", "/", 1))
     city = F.expr(
         f"""CASE WHEN folder = '{_ESCAPED_PREFIX}{_EMPTY_NAME}' THEN ''
                  WHEN startswith(folder, '{_ESCAPED_PREFIX}')
                  THEN {_unescaped(f"substring(folder, {len(_ESCAPED_PREFIX) + 1})")}
                  ELSE folder END"""
     )
-    return named.select(city.alias("city_raw"), *RAW_HEADERS)
+    named = where_known(in_folders.withColumn("city_raw", city), "city_raw")
+    return bind_columns(named, RAW_HEADERS, "city_raw").select("city_raw", *RAW_HEADERS)
 
 
 def folder_inventory(observations: DataFrame) -> DataFrame:

@@ -157,6 +157,20 @@ def test_any_name_and_text_survives_the_folder_layout(spark, tmp_path):
     assert tuples(city_folders.read_city_folders(spark, str(tmp_path / "tree"))) == tuples(raw)
 
 
+def test_city_folders_are_written_in_place_and_never_over_an_earlier_tree(spark, tmp_path):
+    rows = [observation(name, "2024-05-01", weather='a,"b"') for name in ("甲", "a/b", "", "甲")]
+    raw, root = table(spark, "weather_rows", rows), tmp_path / "tree"
+    city_folders.write_city_folders(raw, str(root))
+    with pytest.raises(FileExistsError):
+        city_folders.write_city_folders(raw, str(root))
+    header, line = ",".join(RAW_HEADERS.values()) + "\n", '2024-05-01 周一,28°,20°,"a,""b""",东风2级,40 优\n'
+    assert sorted((path.parent.name, path.read_bytes().decode()) for path in root.rglob("*") if path.is_file()) == [
+        ("city_raw=__HIVE_DEFAULT_PARTITION__", header + line),
+        ("city_raw=a%2Fb", header + line),
+        ("city_raw=甲", header + 2 * line),
+    ]
+
+
 def test_archive_tables_must_exist_with_their_columns(spark, tmp_path):
     with pytest.raises(MissingInput, match="city_codes"):
         archive.read_table(spark, str(tmp_path), "city_codes")
