@@ -104,6 +104,18 @@ def test_buckets_grow_with_the_table(raw, monkeypatch):
     assert CityLayout.measure(raw.selectExpr("replace(city_raw, '县') AS city")) == CityLayout(103, {"甲": 275})
 
 
+def test_a_bucket_stays_small_enough_to_sort_in_memory_however_few_the_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    rows = spark.range(3_500_000).selectExpr("id", "string(id % 5000) AS city")
+    measured = CityLayout.measure(rows)
+    assert max(count for _, count in measured.place(rows, "id").groupBy(layout.PARTITION).count().collect()) < 1_000_000
+
+
+def test_the_days_and_the_kept_observations_are_strongly_compressed(stored):
+    paths = [*daily_files(stored), *Path(stored.location(buckets.OUTPUT)).glob("*.parquet")]
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in paths} == {"ZSTD"}
+
+
 def test_an_empty_table_and_one_without_a_layout(spark, raw, lookups, caplog):
     warehouse = Warehouse(spark)
     with pytest.raises(MissingInput):
