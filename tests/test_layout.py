@@ -13,12 +13,24 @@ from cityclimate.cleaning.lookups import Lookups
 from cityclimate.cli import main
 from cityclimate.plans import retention, stages
 from cityclimate.profiles.profile import profile_city
+from cityclimate.schemas import RAW_HEADERS
 from cityclimate.storage import buckets, layout
 from cityclimate.storage.buckets import BucketedObservations, Loads, append_load
 from cityclimate.storage.layout import CityLayout, read_cities
 from cityclimate.storage.scratch import materialize
 from cityclimate.storage.warehouse import Warehouse
-from tests.support import as_on_a_cluster, assert_same_table, document, jobs_run, newest, plan, tuples, write_tree
+from tests.support import (
+    as_on_a_cluster,
+    assert_same_table,
+    document,
+    jobs_run,
+    newest,
+    observation,
+    plan,
+    table,
+    tuples,
+    write_tree,
+)
 
 HOT_ROWS, OTHER_CITIES, ROWS_PER_CITY = 24_000, 200, 240
 
@@ -99,6 +111,16 @@ def test_unstored_observations_are_shuffled_once_for_both_the_join_and_the_layou
     assert re.search(r"hashpartitioning\(city#\d+, piece#\d+, 5\)", exchange)
 
 
+def test_cells_cross_the_shuffle_as_one_text_and_arrive_unchanged(spark):
+    texts = [None, "", " ", "\x1f", "晴\x1f阴", "雨" * 5000]
+    rows = [observation("甲", "2024-05-01") | {cell: text} for cell in RAW_HEADERS for text in texts]
+    rows += [observation("乙", None) | dict.fromkeys(RAW_HEADERS, text) for text in texts]
+    raw = materialize(table(spark, "weather_rows", rows).select("row_id", "city_raw", *RAW_HEADERS))
+    dealt = BucketedObservations.deal(raw, buckets=3).rows
+    assert "substring_index(joined" in plan(dealt).split("Exchange")[0]
+    assert_same_table(dealt.select(*raw.columns), raw)
+
+
 def test_buckets_grow_with_the_table(raw, monkeypatch):
     monkeypatch.setattr(layout, "ROWS_PER_BUCKET", 700)
     assert CityLayout.measure(raw.selectExpr("replace(city_raw, '县') AS city")) == CityLayout(103, {"甲": 275})
