@@ -32,6 +32,7 @@ class DeliveryStore:
 
     A merge consults only the manifest. It appends its rows to the log, and they count from the moment
     that the manifest names the merge. Compaction drops the rows that the manifest does not name.
+    Nothing looks a file up in the log, so it is not partitioned, and rows are written where they are read.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -39,7 +40,7 @@ class DeliveryStore:
         entry = "city_raw string, file_name string, received_at timestamp_ntz, merge_id string"
         self.manifest = UpsertTable(spark, f"{root}/manifest", entry, FILE, bucket)
         logged = f"{SCHEMAS['weather_rows']}, merge_id string"
-        self.log = UpsertTable(spark, f"{root}/log", logged, partition=bucket, still_needed=self._named)
+        self.log = UpsertTable(spark, f"{root}/log", logged, still_needed=self._named)
 
     def merge(self, raw: DataFrame) -> None:
         """Store, in one step, those whole deliveries in ``raw`` that are the newest of their file.
@@ -60,8 +61,10 @@ class DeliveryStore:
         return self._named(self.log.read()).drop("merge_id")
 
     def _named(self, rows: DataFrame) -> DataFrame:
-        named = materialize(self.manifest.read().select(*FILE, "merge_id"))
-        return join_lookup(rows, named, named.columns, "left_semi", spread_by="row_id").select(*rows.columns)
+        """The rows that the manifest names. The other files are few, so this usually shuffles no row."""
+        keys = [*FILE, "merge_id"]
+        replaced = materialize(rows.select(*keys).distinct().join(self.manifest.read(), keys, "left_anti"))
+        return join_lookup(rows.dropna(subset=keys), replaced, keys, "left_anti", "row_id").select(*rows.columns)
 
 
 def file_summary(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -23,6 +23,9 @@ FIRST_BUCKETS, MAX_BUCKETS = 8, 32_768
 # What stands in a partition rule for the current number of buckets.
 _BUCKETS = "{buckets}"
 
+# The rule of a table that is not partitioned.
+_ONE_PARTITION = "0"
+
 # What stands between the name of a split partition and the number of each of its parts.
 _SPLIT_MARK = "__"
 
@@ -116,7 +119,7 @@ class UpsertTable:
     ``partition`` is a SQL expression over the keys, whose values are plain folder names, such as
     months, or else ``bucket_of`` some keys. An update reads and compacts only the partitions that it
     touches. A key should have few rows. Without ``keys`` nothing is replaced, but a compaction keeps
-    only what ``still_needed`` returns.
+    only what ``still_needed`` returns. Without a ``partition`` either, rows are appended with no shuffle.
 
     A month grows with the cities. With ``split_by``, a key such as the city, partitions that outgrow
     ``BUCKET_BYTES`` on average are all split by its hash, so that an update of a few cities still reads little.
@@ -128,7 +131,7 @@ class UpsertTable:
         root: str,
         schema: str,
         keys: Sequence[str] = (),
-        partition: str = "0",
+        partition: str = _ONE_PARTITION,
         still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         split_by: str | None = None,
     ) -> None:
@@ -253,7 +256,10 @@ class UpsertTable:
         number = before.number + 1
         folder = f"updates/{number:09d}-{uuid.uuid4().hex[:8]}"
         placed = rows.select("*", F.lit(number).alias("_update"), self._part(before))
-        placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        if self.keys or self._partition != _ONE_PARTITION:
+            placed.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.root}/{folder}")
+        else:
+            placed.drop("_part").write.parquet(f"{self.root}/{folder}/_part={_ONE_PARTITION}")
         parts = {part: folders for part, folders in before.parts.items() if part not in replacing}
         for name in files.child_names(self.spark, f"{self.root}/{folder}"):
             if (part := name.removeprefix("_part=")) != name:
