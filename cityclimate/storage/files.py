@@ -95,6 +95,11 @@ def pooled_listing(spark: SparkSession) -> AbstractContextManager:
     return session_options(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def unsorted_writing(spark: SparkSession, folders: int) -> AbstractContextManager:
+    """A block in which a task keeps a file open in each of a few ``folders``, and does not sort its rows by folder."""
+    return session_options(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(folders + 1)})
+
+
 def read_parquet(spark: SparkSession, schema: str, paths: Sequence[str], recursive: bool = False) -> DataFrame:
     """The rows of any number of Parquet files and folders, also of none, under a declared schema."""
     reader = spark.read.schema(schema).option("recursiveFileLookup", recursive)

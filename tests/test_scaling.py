@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cityclimate.analytics import queries as analytics
@@ -73,6 +74,21 @@ def test_the_latest_days_come_from_one_scan_that_is_reduced_before_its_shuffle(s
     assert days.count("FileScan") == days.count("Exchange") == 1 and re.search(r"WindowGroupLimit .*Partial", days)
 
 
+def test_rows_are_set_aside_without_being_sorted_by_verdict(spark, tmp_path, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def noted_write(writer, path):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    rows = [observation("甲", "2024-05-01", low) for low in ["20°", "warm"] * 3]
+    found = cleaning.strict_validation(spark, write_archive(tmp_path / "in", weather_rows=rows), str(tmp_path / "out"))
+    assert tuples(found.select("row_id")) == [(1,), (3,), (5,)]
+    # Spark falls back on sorting as soon as the open files reach the limit.
+    assert open_files == [3] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_ids_are_assigned_by_sorting_only_paths_and_counts(spark, sample, monkeypatch):
     sorted_tables = []
     monkeypatch.setattr(ordering, "checkpoint", lambda rows: sorted_tables.append(rows) or scratch.checkpoint(rows))
