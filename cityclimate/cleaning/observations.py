@@ -8,6 +8,7 @@ from cityclimate.functions import parsing
 from cityclimate.functions.comfort import comfort_label
 from cityclimate.operators.filters import where_known
 from cityclimate.operators.ordering import top_per_group
+from cityclimate.storage.layout import CityLayout
 
 CITY_DAY_COLUMNS = [
     "city",
@@ -54,11 +55,27 @@ def parse_dated(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return _with_other_cells(where_known(_with_date(raw), "date"), settings)
 
 
-def latest_city_days(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def _latest(dated: DataFrame) -> DataFrame:
+    return top_per_group(dated, ["city", "date"], [F.desc("received_at"), F.desc("row_id")], 1).drop("rank")
+
+
+def _dealt_by_city(raw: DataFrame, settings: Settings) -> DataFrame:
+    """``parse_dated`` with whole cities in tasks of a bounded size. A hot city is first reduced to its latest days."""
+    layout = CityLayout.measure(with_city(raw))
+    if not layout.hot:
+        return parse_dated(raw, settings).repartition(layout.buckets, "city")
+    is_hot = parsing.city_name("city_raw").isin(list(layout.hot)).eqNullSafe(True)
+    hot, others = (parse_dated(raw.where(chosen), settings) for chosen in (is_hot, ~is_hot))
+    return others.unionByName(_latest(hot)).repartition(layout.buckets, "city")
+
+
+def latest_city_days(raw: DataFrame, settings: Settings = DEFAULTS, by_city: bool = False) -> DataFrame:
     """One observation per city and date: the last received, then the last loaded, taken whole.
 
     Each task first reduces its own rows to one per city and date, so a folder with very many rows
     adds little to the shuffle, and that is spread by date.
+
+    ``by_city`` gives the same rows with each city in one task and in date order, so that windows per city
+    need no second shuffle. That takes one pass over the folder names, when the function is called.
     """
-    order = [F.desc("received_at"), F.desc("row_id")]
-    return top_per_group(parse_dated(raw, settings), ["city", "date"], order, 1).select(*CITY_DAY_COLUMNS)
+    return _latest(_dealt_by_city(raw, settings) if by_city else parse_dated(raw, settings)).select(*CITY_DAY_COLUMNS)

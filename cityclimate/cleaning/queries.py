@@ -29,9 +29,11 @@ def parse_observations(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
-def latest_city_day(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def latest_city_day(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, by_city: bool = False
+) -> DataFrame:
     """The newest observation of each city and day: the series behind trends and forecasts."""
-    return observations.latest_city_days(read_observations(spark, data_dir), settings)
+    return observations.latest_city_days(read_observations(spark, data_dir), settings, by_city)
 
 
 def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ cities that it has never seen, and an input that is missing counts as no differe
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cityclimate.analytics.faults import IMPLAUSIBLE_DEGREES
@@ -15,7 +15,7 @@ from cityclimate.analytics.series import calendar_days, running_difference
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.functions.comfort import is_comfortable
 from cityclimate.models.regression import LinearModel
-from cityclimate.storage.scratch import checkpoint
+from cityclimate.storage.scratch import checkpoint, materialize
 
 # Dates from this one on are held out: they are predicted, and never trained on.
 TEST_START = "2024-09-01"
@@ -148,20 +148,23 @@ def impute_air_quality(days: DataFrame, hidden_days: tuple[int, ...] = (5, 15, 2
         inputs[f"wind_{name}"] = f"{_on('wind', nearby[name])} - {_mean('wind', -15, -1)}"
         inputs[f"rain_{name}"] = _on("rain", nearby[name])
     before, after = _mean("smog", -15, -1), _mean("smog", 1, 15)
-    cases = checkpoint(
-        _cases(
-            masked,
-            inputs,
-            actual="withheld",
-            visible="aqi",
-            month_mean="avg(aqi) OVER (PARTITION BY city, trunc(date, 'month'))",
-            anchor=f"coalesce(({before} + {after}) / 2, {before}, {after})",
-            target="smog",
-        )
-    )
-    model = LinearModel.fit(cases, list(inputs), F.expr("target - anchor"))
-    overall, typical = cases.agg(F.avg("visible"), F.round(F.avg("target"), 5)).first()
-    return cases.where("visible IS NULL").select(
+    cases = _cases(
+        masked,
+        inputs,
+        actual="withheld",
+        visible="aqi",
+        month_mean="avg(aqi) OVER (PARTITION BY city, trunc(date, 'month'))",
+        anchor=f"coalesce(({before} + {after}) / 2, {before}, {after})",
+        target="smog",
+    ).withColumn("step", F.expr("target - anchor"))
+    # All days are learned from as they pass, so only those that need an estimate are stored.
+    totals = [F.avg("visible"), F.round(F.avg("target"), 5), *LinearModel.sums(list(inputs), "step")]
+    seen = Observation()
+    observed = cases.observe(seen, *(total.alias(f"total_{index}") for index, total in enumerate(totals)))
+    gaps = materialize(observed.where("visible IS NULL").drop("visible", "target", "step"))
+    overall, typical, *sums = map(seen.get.get, (f"total_{index}" for index in range(len(totals))))
+    model = LinearModel.solve(list(inputs), sums)
+    return gaps.select(
         "city",
         "date",
         "actual",

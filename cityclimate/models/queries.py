@@ -49,7 +49,7 @@ def next_day_low_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_start: str = TEST_START
 ) -> DataFrame:
     """Each city's low forecast a day ahead, learned before ``test_start`` and tested from then on."""
-    results = forecasts.forecast_lows(latest_city_day(spark, data_dir), test_start)
+    results = forecasts.forecast_lows(latest_city_day(spark, data_dir, by_city=True), test_start)
     return store_results(Warehouse(spark, output_dir), "low_forecast", results, "predicted")
 
 
@@ -57,7 +57,7 @@ def aqi_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_start: str = TEST_START
 ) -> DataFrame:
     """Each city's air quality forecast a day ahead, learned before ``test_start`` and tested from then on."""
-    results = forecasts.forecast_air_quality(latest_city_day(spark, data_dir), test_start)
+    results = forecasts.forecast_air_quality(latest_city_day(spark, data_dir, by_city=True), test_start)
     return store_results(Warehouse(spark, output_dir), "aqi_forecast", results, "predicted")
 
 
@@ -69,13 +69,13 @@ def comfort_outlook(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The chance of a comfortable day a week ahead, learned before ``test_start`` and tested from then on."""
-    results = forecasts.comfort_outlook(latest_city_day(spark, data_dir, settings), test_start, settings)
+    results = forecasts.comfort_outlook(latest_city_day(spark, data_dir, settings, by_city=True), test_start, settings)
     return store_results(Warehouse(spark, output_dir), "comfort_outlook", results, "probability", squared=True)
 
 
 def aqi_imputation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimates of missing air quality values, tested on three hidden days of every month."""
-    results = forecasts.impute_air_quality(latest_city_day(spark, data_dir))
+    results = forecasts.impute_air_quality(latest_city_day(spark, data_dir, by_city=True))
     return store_results(Warehouse(spark, output_dir), "aqi_imputation", results, "estimate")
 
 

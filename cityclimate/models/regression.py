@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -32,16 +33,24 @@ class LinearModel:
 
         One aggregate gathers the sums of products, which is all that the normal equations need.
         """
-        terms = ["1D", *inputs, "target"]
-        upper = np.triu_indices(len(terms))
-        products = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))
         known = cases.select(*inputs, target.alias("target")).where("target IS NOT NULL")
-        sums = known.selectExpr(f"array({products})").first()[0]
+        return cls.solve(inputs, known.select(F.array(*cls.sums(inputs, "target"))).first()[0])
+
+    @staticmethod
+    def sums(inputs: Sequence[str], target: str) -> list[Column]:
+        """Aggregates: the sums of products over the cases whose column ``target`` is known."""
+        pairs = combinations_with_replacement(["1D", *inputs, target], 2)
+        return [F.expr(f"sum(if({target} IS NULL, NULL, {left} * {right}))") for left, right in pairs]
+
+    @classmethod
+    def solve(cls, inputs: Sequence[str], sums: Sequence[float | None]) -> "LinearModel":
+        """The model of ``fit``, from the values of ``sums``."""
         if sums[0] is None:
             return cls(0.0, {})
-        moments = np.zeros((len(terms), len(terms)))
+        terms = len(inputs) + 2
+        moments, upper = np.zeros((terms, terms)), np.triu_indices(terms)
         moments[upper] = moments.T[upper] = np.array(sums) / sums[0]
-        solution = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(len(terms) - 1), moments[:-1, -1])
+        solution = np.linalg.solve(moments[:-1, :-1] + _RIDGE * np.eye(terms - 1), moments[:-1, -1])
         intercept, *weights = solution.round(_DECIMALS).tolist()
         return cls(intercept, dict(zip(inputs, weights)))
 
