@@ -11,37 +11,37 @@ from cityclimate.config import DEFAULTS, Settings
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days missing from each city's record."""
-    return series.missing_stretches(latest_city_day(spark, data_dir))
+    return series.missing_stretches(latest_city_day(spark, data_dir, by_city=True))
 
 
 def comfort_streaks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's longest unbroken run of comfortable days."""
-    return series.longest_comfort_streaks(latest_city_day(spark, data_dir, settings))
+    return series.longest_comfort_streaks(latest_city_day(spark, data_dir, settings, by_city=True))
 
 
 def heat_waves(spark: SparkSession, data_dir: str, min_high: float = 35.0, min_days: int = 3) -> DataFrame:
     """Every heat wave of every city, with its length and peak."""
-    return series.heat_waves(latest_city_day(spark, data_dir), min_high, min_days)
+    return series.heat_waves(latest_city_day(spark, data_dir, by_city=True), min_high, min_days)
 
 
 def rolling_weather_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each city's temperature, air quality and comfort, smoothed over the last 7 and 30 days."""
-    return series.moving_means(latest_city_day(spark, data_dir, settings))
+    return series.moving_means(latest_city_day(spark, data_dir, settings, by_city=True))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily highs and lows that stand far from the same city's surrounding weeks."""
-    return series.anomalies(latest_city_day(spark, data_dir))
+    return series.anomalies(latest_city_day(spark, data_dir, by_city=True))
 
 
 def fill_short_gaps(spark: SparkSession, data_dir: str, max_gap: int = 3) -> DataFrame:
     """Each city's lows as a continuous series, with short gaps interpolated."""
-    return series.continuous_lows(latest_city_day(spark, data_dir), max_gap)
+    return series.continuous_lows(latest_city_day(spark, data_dir, by_city=True), max_gap)
 
 
 def station_faults(spark: SparkSession, data_dir: str, stuck_days: int = 5) -> DataFrame:
     """The stretches in which a city's temperatures are implausible, swapped or stuck."""
-    return faults.faulty_stretches(latest_city_day(spark, data_dir), stuck_days)
+    return faults.faulty_stretches(latest_city_day(spark, data_dir, by_city=True), stuck_days)
 
 
 def temperature_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

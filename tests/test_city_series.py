@@ -4,9 +4,10 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from cityclimate.analytics.queries import rolling_weather_trends
 from cityclimate.cleaning.queries import latest_city_day
 from cityclimate.models import forecasts
-from tests.support import as_on_a_cluster, assert_same_table, observation, write_archive
+from tests.support import as_on_a_cluster, assert_same_table, observation, plan, write_archive
 
 CITIES, DAYS = 50, 90
 
@@ -39,3 +40,8 @@ def test_days_dealt_by_city_are_the_same_with_a_hot_and_a_nameless_city(spark, t
 def test_imputation_stores_only_the_days_that_it_estimates(spark, even):
     estimates = forecasts.impute_air_quality(latest_city_day(spark, even))
     assert spark.read.parquet(*estimates.inputFiles()).count() == estimates.count() == 9 * CITIES
+
+
+def test_one_shuffle_and_one_sort_serve_both_the_latest_days_and_their_moving_means(spark, even):
+    trends = plan(rolling_weather_trends(spark, even))
+    assert trends.count("Exchange") == trends.count("Sort [") == 1
