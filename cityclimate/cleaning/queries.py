@@ -7,6 +7,7 @@ from cityclimate.cleaning import observations, quality
 from cityclimate.cleaning.daily import daily_rows
 from cityclimate.cleaning.lookups import Lookups, read_coordinates, read_provinces
 from cityclimate.config import DEFAULTS, Settings
+from cityclimate.operators.skew import split_for_sorting
 from cityclimate.sources.archive import read_table
 from cityclimate.storage import files
 from cityclimate.storage.warehouse import Warehouse
@@ -33,7 +34,9 @@ def latest_city_day(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, by_city: bool = False
 ) -> DataFrame:
     """The newest observation of each city and day: the series behind trends and forecasts."""
-    return observations.latest_city_days(read_observations(spark, data_dir), settings, by_city)
+    raw = read_observations(spark, data_dir)
+    split_for_sorting(raw)
+    return observations.latest_city_days(raw, settings, by_city)
 
 
 def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

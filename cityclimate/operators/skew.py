@@ -16,6 +16,9 @@ MAX_HOT_KEYS = 1_000
 # A hot key is cut into more pieces than there are tasks, so that hashing deals them out evenly.
 SALTS_PER_TASK = 4
 
+# Raw rows take some thirty times their stored size in a sort, so a task that sorts them reads about this much.
+SORTED_SCAN_BYTES = 8 << 20
+
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
     """The values of ``key`` with more than ``min_rows`` rows: the ``MAX_HOT_KEYS`` largest.
@@ -32,6 +35,18 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).computeStats().sizeInBytes())) for index in range(sources.size()))
 
 
+def split_for_sorting(rows: DataFrame) -> None:
+    """Have the files of these rows read in enough tasks that each can sort its share without spilling.
+
+    Spark splits a scan only when it is run, and by a setting of the session, so that is raised and stays so.
+    A table that the cores already share in small enough parts leaves it alone.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.files.minPartitionNum"
+    tasks = source_bytes(rows) // SORTED_SCAN_BYTES + 1
+    if tasks > int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism):
+        spark.conf.set(setting, str(tasks))
+
+
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Whether all that a lookup is read from is within the session's broadcast threshold.
 

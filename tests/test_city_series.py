@@ -5,8 +5,10 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from cityclimate.analytics.queries import rolling_weather_trends
-from cityclimate.cleaning.queries import latest_city_day
+from cityclimate.cleaning.queries import latest_city_day, read_observations
 from cityclimate.models import forecasts
+from cityclimate.operators import skew
+from cityclimate.session import session_options
 from tests.support import as_on_a_cluster, assert_same_table, observation, plan, write_archive
 
 CITIES, DAYS = 50, 90
@@ -45,3 +47,14 @@ def test_imputation_stores_only_the_days_that_it_estimates(spark, even):
 def test_one_shuffle_and_one_sort_serve_both_the_latest_days_and_their_moving_means(spark, even):
     trends = plan(rolling_weather_trends(spark, even))
     assert trends.count("Exchange") == trends.count("Sort [") == 1
+
+
+def test_the_tasks_that_sort_observations_grow_in_number_and_not_in_size(spark, even, monkeypatch):
+    def scan_tasks() -> int:
+        assert latest_city_day(spark, even).count() == CITIES * DAYS
+        return read_observations(spark, even).rdd.getNumPartitions()
+
+    with session_options(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}):
+        assert scan_tasks() == 1
+        monkeypatch.setattr(skew, "SORTED_SCAN_BYTES", skew.source_bytes(read_observations(spark, even)) // 12)
+        assert scan_tasks() >= 12
