@@ -42,7 +42,7 @@ def regional_temperature_patterns(spark: SparkSession, data_dir: str, patterns:
 
 def unusual_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each day's mix of temperature, wind, sky and air quality is for its city and season."""
-    return unusual.score_days(latest_city_day(spark, data_dir))
+    return unusual.score_days(latest_city_day(spark, data_dir, by_city=True))
 
 
 def next_day_low_forecast(

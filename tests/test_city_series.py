@@ -7,6 +7,7 @@ import pytest
 from cityclimate.analytics.queries import rolling_weather_trends
 from cityclimate.cleaning.queries import latest_city_day, read_observations
 from cityclimate.models import forecasts
+from cityclimate.models.queries import unusual_day_scores
 from cityclimate.operators import skew
 from cityclimate.session import session_options
 from tests.support import as_on_a_cluster, assert_same_table, observation, plan, write_archive
@@ -58,3 +59,7 @@ def test_the_tasks_that_sort_observations_grow_in_number_and_not_in_size(spark,
         assert scan_tasks() == 1
         monkeypatch.setattr(skew, "SORTED_SCAN_BYTES", skew.source_bytes(read_observations(spark, even)) // 12)
         assert scan_tasks() >= 12
+
+
+def test_days_are_scored_after_a_single_shuffle(spark, even):
+    assert plan(unusual_day_scores(spark, even)).count("Exchange") == 1
