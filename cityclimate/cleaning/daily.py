@@ -43,7 +43,7 @@ def daily_rows(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS)
 def daily_rows_in_place(
     observations: BucketedObservations, lookups: Lookups, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """``daily_rows`` with their ``PARTITION``, in the tasks of their buckets. No observation is shuffled.
+    """``daily_rows`` with their ``piece`` and ``PARTITION``, in the tasks of their buckets. None is shuffled.
 
     Lookups that are too large to broadcast are combined per folder and sent to the buckets.
     """
@@ -56,7 +56,9 @@ def daily_rows_in_place(
         # An equality would make the folder a third key of the join, by which the rows are not bucketed.
         same_folder = F.col("city_raw").between(F.col("place_city_raw"), F.col("place_city_raw"))
         located = parsed.join(places, F.expr("bucket_city = place_city AND piece = place_piece") & same_folder, "left")
-    return located.withColumnRenamed("row_id", "id").select(*DAILY.names, "sheet_row", PARTITION)
+    # The two cities are equal, but Spark knows only of the bucket's that the join leaves it in order.
+    named = located.drop("city").withColumnsRenamed({"row_id": "id", "bucket_city": "city"})
+    return named.select(*DAILY.names, "sheet_row", "piece", PARTITION)
 
 
 def partial_totals_by_city(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cityclimate.operators.skew import HOT_KEY_ROWS
+from cityclimate.session import session_options
 from cityclimate.storage import files
 from cityclimate.storage.warehouse import Warehouse
 
@@ -35,6 +36,9 @@ MAX_HOT_CITIES = 10_000
 # A small table gets a bucket per core, as far as it has this many rows for each.
 _LEAST_ROWS_PER_BUCKET = 2_000
 
+# Unless a join needs the buckets, Spark packs their files into tasks by bytes, some twenty million rows to each.
+_TASK_PER_BUCKET = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+
 _PIECES_PER_BUCKET = 8
 _NOTE = "_LAYOUT"
 
@@ -116,12 +120,16 @@ def write_by_city(
     """Store dealt rows in their folders, and return the path. Their order lets a reader skip other cities' pages.
 
     If the table is ``built_from`` itself, the rows are added to it, ``replacing`` any partitions that are named.
+
+    A task sorts one bucket, by its keys, so that rows which a merge join has ordered are not sorted again.
     """
+    spark = warehouse.spark
 
     def save(path: str) -> None:
-        in_order = dealt.drop("piece").sortWithinPartitions(PARTITION, "city")
-        in_order.write.partitionBy(PARTITION).parquet(path, compression=COMPRESSION)
-        layout.write(warehouse.spark, path)
+        in_order = dealt.sortWithinPartitions(*BUCKET_KEYS).drop("piece")
+        with session_options(spark, _TASK_PER_BUCKET), files.unsorted_writing(spark, layout.buckets + len(layout.hot)):
+            in_order.write.partitionBy(PARTITION).parquet(path, compression=COMPRESSION)
+        layout.write(spark, path)
 
     return warehouse.publish(name, save, built_from, _subfolders(replacing))
 

@@ -14,6 +14,7 @@ from cityclimate.cli import main
 from cityclimate.plans import retention, stages
 from cityclimate.profiles.profile import profile_city
 from cityclimate.schemas import RAW_HEADERS
+from cityclimate.session import session_options
 from cityclimate.storage import buckets, layout
 from cityclimate.storage.buckets import BucketedObservations, Loads, append_load
 from cityclimate.storage.layout import CityLayout, read_cities
@@ -104,6 +105,26 @@ def test_bucketed_observations_meet_large_lookups_without_an_exchange(spark, loo
     assert not session.catalog.listTables(pattern="cityclimate_*")
 
 
+def test_a_task_sorts_only_one_bucket_when_the_lookups_are_broadcast(spark, raw, lookups, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    BucketedObservations.deal(raw, buckets=8).store(warehouse)
+    with session_options(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        stages.store_daily_from_buckets(warehouse, lookups)
+    tasks = [path.name.split("-")[1] for path in daily_files(warehouse) if path.parent.name != "city_part=8"]
+    assert lookups.are_small() and len(tasks) == len(set(tasks)) == 8
+    assert_same_table(warehouse.read_table("daily"), daily_rows(raw, lookups))
+
+
+def test_the_sort_for_large_lookups_also_orders_the_stored_cities(spark, lookups, stored):
+    with as_on_a_cluster(spark):
+        rows = daily_rows_in_place(BucketedObservations.load(stored), lookups)
+        rebuild = plan(rows.sortWithinPartitions(*layout.BUCKET_KEYS))
+    assert rebuild.split("FileScan")[0].count("Sort [") == 1
+    for path in daily_files(stored):
+        cities = pq.read_table(path)["city"].to_pylist()
+        assert cities == sorted(cities)
+
+
 def test_unstored_observations_are_shuffled_once_for_both_the_join_and_the_layout(spark, raw, lookups):
     with as_on_a_cluster(spark):
         build = plan(daily_rows_in_place(BucketedObservations.deal(raw, buckets=5), lookups))
