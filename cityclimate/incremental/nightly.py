@@ -7,11 +7,12 @@ from cityclimate.cleaning.lookups import Lookups
 from cityclimate.config import DEFAULTS, Settings
 from cityclimate.errors import InvalidInput
 from cityclimate.operators.counters import materialize_counting
-from cityclimate.operators.reshape import side_by_side, stack
+from cityclimate.operators.reshape import stack
 from cityclimate.operators.skew import join_lookup
 from cityclimate.plans import refresh, stages
 from cityclimate.reports import dashboard
 from cityclimate.rollups import monthly
+from cityclimate.schemas import MONTHLY
 from cityclimate.sources import weather_files
 from cityclimate.sources.lookup_files import read_lookup_files
 from cityclimate.sources.stations import station_files
@@ -82,32 +83,41 @@ class FileTallies:
         due, counts = materialize_counting(due.selectExpr("*", weather_files.FOLDER), files="true")
         if counts["files"]:
             number = progress.get("intake", 0) + 1
-            rows = self._counted(due, weather_files.inspect_delivery(source.fetch(due.where("is_there"))).files)
+            rows = self._counted(due, source.fetch(due.where("is_there")))
             retracted = due.selectExpr("city_raw", "explode(earlier_months) AS year_month", "file_path")
             self.table.apply(rows, f"intake-{number}", retracted, {"comfort": bounds, "intake": number})
             self._merge_touched_folders()
 
     def statuses(self) -> DataFrame:
         """``file_path``, ``version``, ``status`` and ``months`` of every file that is taken in and not withdrawn."""
-        entries = self.table.read_partitions([_ENTRIES]).where("status != 'withdrawn'")
-        return entries.select("file_path", "version", "status", "months")
+        entries = self.table.read_partitions([_ENTRIES], lambda stored: stored.repartition("file_path"))
+        return entries.where("status != 'withdrawn'").select("file_path", "version", "status", "months")
 
     def located(self, lookups: Lookups) -> DataFrame:
         """The tallies of city months. Files stand in the order of their paths, whenever they arrived."""
-        return monthly.locate_tallies(self.folders.read(), lookups)
+        # One shuffle by folder serves both to pick the newest tallies and to meet large lookups.
+        by_folder = None if lookups.are_small() else lambda stored: stored.repartition("city_raw")
+        return monthly.locate_by_folder(self.folders.read(prepare=by_folder), self.folders.stored_keys(), lookups)
 
-    def _counted(self, due: DataFrame, inspected: DataFrame) -> DataFrame:
+    def _counted(self, due: DataFrame, delivered: DataFrame) -> DataFrame:
         """The entries of the files that are due, and the tallies of those that load."""
-        raw = weather_files.file_rows(inspected).withColumn("row_id", F.monotonically_increasing_id())
-        stages.check_strictly(raw, self.settings)
-        tallies = materialize(monthly.tally_folders(raw, self.settings, "file_path"))
-        facts = [
-            due.select("file_path", "city_raw", "version", "earlier_months"),
-            inspected.select("file_path", "status"),
-            tallies.groupBy("file_path").agg(F.collect_list("year_month").alias("months")),
-        ]
-        entries = side_by_side(facts, "file_path").fillna("withdrawn", "status")
-        return stack([entries.withColumn("year_month", F.lit(_ENTRIES)), tallies])
+
+        def tally(raw: DataFrame, *keys: str) -> DataFrame:
+            unnumbered = raw.withColumn("row_id", F.lit(0))
+            return monthly.tally_folders(unnumbered, self.settings, *keys, keep_undated=True).drop("id")
+
+        if self.settings.strict:
+            raw = weather_files.file_rows(weather_files.inspect_delivery(delivered).files)
+            stages.check_strictly(raw.withColumn("row_id", F.monotonically_increasing_id()), self.settings)
+        tallies = weather_files.total_delivery(delivered, tally)
+        listed = ["city_raw", "version", "earlier_months"]
+        facts = stack([due.select("file_path", *listed), tallies.select("file_path", "status", "year_month")])
+        entries = facts.groupBy("file_path").agg(
+            *(F.first(name, ignorenulls=True).alias(name) for name in [*listed, "status"]),
+            F.expr("nullif(collect_list(year_month), array()) AS months"),
+        )
+        entries = entries.fillna("withdrawn", "status").withColumn("year_month", F.lit(_ENTRIES))
+        return stack([entries, tallies.where("year_month IS NOT NULL").drop("status")])
 
     def _merge_touched_folders(self) -> None:
         """Carry the latest intake into ``folders``, unless that is done. An interrupted run is finished so."""
@@ -115,10 +125,14 @@ class FileTallies:
         if not self.table.has(label) or self.folders.has(label):
             return
         months = "explode(flatten(array_compact(array(months, earlier_months)))) AS year_month"
-        touched = materialize(self.table.written_by(label).selectExpr("city_raw", months).distinct())
-        tallies = join_lookup(self.table.read_around(touched), touched, _FOLDER_MONTH, "left_semi", "file_path")
+        named = self.table.written_by(label).selectExpr("city_raw", "earlier_months", months)
+        retracts = F.expr("bool_or(array_contains(earlier_months, year_month)) AS may_vanish")
+        touched = materialize(named.groupBy(*_FOLDER_MONTH).agg(retracts))
+        tallies = self.table.read_around(
+            touched, lambda stored: join_lookup(stored, touched, _FOLDER_MONTH, "left_semi", "file_path")
+        )
         merged = tallies.groupBy(*_FOLDER_MONTH).agg(F.min("file_path").alias("id"), *monthly.merged_parts())
-        self.folders.apply(merged, label, clearing=touched)
+        self.folders.apply(merged, label, clearing=touched.where("may_vanish"))
 
 
 def update_dashboard(
@@ -146,7 +160,12 @@ def update_dashboard(
     verdicts.require_loaded()
     warehouse.write_table("rejected_files", weather_files.rejected_files(verdicts.files))
     located = tallies.located(places)
-    stages.store_monthly_directly(warehouse, located, settings)
+    stages.store_monthly_directly(warehouse, located, settings, [F.col("days").alias("row_count")])
     refresh.finish(warehouse)
     dashboard.write_payloads(warehouse, regions, settings)
     return located
+
+
+def counted_months(warehouse: Warehouse) -> DataFrame:
+    """The monthly table that ``update_dashboard`` has stored, with the ``row_count`` of daily rows behind each row."""
+    return warehouse.spark.read.schema(f"{MONTHLY.ddl}, row_count bigint").parquet(warehouse.location("monthly"))

@@ -14,7 +14,7 @@ from cityclimate.errors import NothingToLoad
 from cityclimate.incremental.backfill import LookupBackfill, corrected
 from cityclimate.incremental.deliveries import DeliveryStore, file_summary, latest_deliveries
 from cityclimate.incremental.monthly import MonthlyLedger
-from cityclimate.incremental.nightly import update_dashboard
+from cityclimate.incremental.nightly import counted_months, update_dashboard
 from cityclimate.incremental.restatements import store_differences
 from cityclimate.operators.reshape import stack
 from cityclimate.plans import retention, stages
@@ -162,18 +162,18 @@ def monthly_restatements(
 
 def _nightly_runs(
     warehouse: Warehouse, data_dir: str, cutoffs: Sequence[str], settings: Settings, changes: str | None = None
-) -> Iterator[tuple[int, DataFrame]]:
-    """Update the dashboard at each cutoff and then without one; yield each run that publishes, with its tallies."""
+) -> Iterator[int]:
+    """Update the dashboard at each cutoff and then without one; yield the number of each run that publishes."""
     spark, weather = warehouse.spark, table_path(data_dir, "weather_files")
     regions = read_table(spark, data_dir, "map_regions")
     lookups = Lookups.from_files(read_table(spark, data_dir, "lookup_files"))
     for run, cutoff in enumerate([*sorted(cutoffs), None], start=1):
         try:
-            tallies = update_dashboard(warehouse, weather, lookups, regions, cutoff, settings, changes=changes)
+            update_dashboard(warehouse, weather, lookups, regions, cutoff, settings, changes=changes)
         except NothingToLoad as error:
             logger.error("Run %d published nothing: %s", run, error)
         else:
-            yield run, tallies
+            yield run
 
 
 def nightly_dashboard_update(
@@ -189,7 +189,7 @@ def nightly_dashboard_update(
     """
     warehouse = Warehouse(spark, output_dir)
     published = [spark.createDataFrame([], f"run int, {dashboard.ENTRY_SCHEMA}").limit(0)]
-    for run, _ in _nightly_runs(warehouse, data_dir, cutoffs, settings):
+    for run in _nightly_runs(warehouse, data_dir, cutoffs, settings):
         published.append(dashboard.payload_entries(warehouse).withColumn("run", F.lit(run)))
     return stack(published)
 
@@ -208,9 +208,8 @@ def nightly_corrected_files(
     """
     warehouse, changes = Warehouse(spark, output_dir), table_path(data_dir, "weather_file_changes")
     published = [spark.createDataFrame([], f"run int, row_count bigint, {MONTHLY.ddl}").limit(0)]
-    for run, tallies in _nightly_runs(warehouse, data_dir, cutoffs, settings, changes):
-        counts = tallies.groupBy(*KEYS).agg(F.sum("days").alias("row_count"))
-        published.append(warehouse.read_table("monthly").join(counts, KEYS).withColumn("run", F.lit(run)))
+    for run in _nightly_runs(warehouse, data_dir, cutoffs, settings, changes):
+        published.append(counted_months(warehouse).withColumn("run", F.lit(run)))
     return stack(published).select("run", *KEYS, "row_count", *MEASURES)
 
 
@@ -223,6 +222,6 @@ def output_cleanup(
 ) -> DataFrame:
     """Run the nightly updates, and list all that is then stored with whether it is still needed."""
     warehouse = Warehouse(spark, output_dir)
-    for run, _ in _nightly_runs(warehouse, data_dir, cutoffs, settings):
+    for run in _nightly_runs(warehouse, data_dir, cutoffs, settings):
         logger.info("Run %d is published", run)
     return retention.inventory(warehouse)

@@ -15,8 +15,9 @@ outputs descend from that record, so those of an earlier run never pass for curr
 import dataclasses
 import json
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cityclimate.cleaning import quality
 from cityclimate.cleaning.daily import COUNTERS, daily_rows_in_place, missing_coordinates
@@ -135,10 +136,15 @@ def store_monthly(warehouse: Warehouse) -> None:
     warehouse.write_table("monthly", monthly.monthly_table(tallies), ["daily"])
 
 
-def store_monthly_directly(warehouse: Warehouse, tallies: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Begin a run that has no use for the daily table, and store the same ``monthly`` from tallies."""
+def store_monthly_directly(
+    warehouse: Warehouse, tallies: DataFrame, settings: Settings = DEFAULTS, further: Sequence[Column] = ()
+) -> None:
+    """Begin a run that has no use for the daily table, and store the same ``monthly`` from tallies.
+
+    ``further`` columns, as in ``monthly.publish``, lie in its files but are no part of its declared schema.
+    """
     begin_run(warehouse, settings)
-    warehouse.write_table("monthly", monthly.monthly_table(tallies), ["run"])
+    warehouse.write_table("monthly", monthly.monthly_table(tallies, *further), ["run"])
 
 
 def store_yearly(warehouse: Warehouse, settings: Settings = DEFAULTS) -> None:

@@ -85,6 +85,14 @@ def locate_tallies(tallies: DataFrame, lookups: Lookups, spread_by: str | None =
     return _counted(lookups.locate(with_city(tallies), spread_by))
 
 
+def locate_by_folder(tallies: DataFrame, folders: DataFrame, lookups: Lookups) -> DataFrame:
+    """``locate_tallies``, where large lookups are first combined for these ``folders``, so that one join does."""
+    if lookups.are_small():
+        return locate_tallies(tallies, lookups)
+    places = lookups.locate(with_city(folders.select("city_raw").distinct()))
+    return _counted(tallies.join(places, "city_raw"))
+
+
 def tally_observations(raw: DataFrame, lookups: Lookups, settings: Settings = DEFAULTS, **further: Column) -> DataFrame:
     """Tallies with the same totals, straight from raw rows.
 
@@ -132,14 +140,14 @@ def with_figures(tallies: DataFrame) -> DataFrame:
     return tallies.withColumns(means).withColumns(figures)
 
 
-def publish(tallies: DataFrame) -> DataFrame:
-    """The monthly table without its ``id``."""
-    return with_figures(merge_tallies(tallies)).select(*KEYS, *MEASURES)
+def publish(tallies: DataFrame, *further: Column) -> DataFrame:
+    """The monthly table without its ``id``, and any ``further`` columns made of the merged parts."""
+    return with_figures(merge_tallies(tallies)).select(*KEYS, *MEASURES, *further)
 
 
-def monthly_table(tallies: DataFrame) -> DataFrame:
+def monthly_table(tallies: DataFrame, *further: Column) -> DataFrame:
     """The monthly table, numbered by city, province and month. One shuffle both merges and sorts."""
-    return number_rows(publish(tallies.repartitionByRange(*KEYS)), KEYS)
+    return number_rows(publish(tallies.repartitionByRange(*KEYS), *further), KEYS)
 
 
 def wind_by_direction(tallies: DataFrame) -> DataFrame:

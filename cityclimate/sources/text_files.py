@@ -89,12 +89,13 @@ def csv_records(text: str) -> Column:
     return F.expr(f"transform({_csv_lines(text)}, line -> {cells})")
 
 
-def bind_columns(tables: DataFrame, headers: Mapping[str, str], *carried: str) -> DataFrame:
+def bind_columns(tables: DataFrame, headers: Mapping[str, str], *carried: str, keep_empty: bool = False) -> DataFrame:
     """One row per record, from files given as ``file_path``, ``header`` and ``records``.
 
     ``headers`` maps each wanted column to its name in the files, where it may stand anywhere.
     An absent column and a missing or empty cell are null. ``line_no`` counts records from 0.
-    The ``carried`` columns of a file are repeated on its rows.
+    The ``carried`` columns of a file are repeated on its rows. With ``keep_empty``, a file without
+    records has one row of nulls.
     """
     located = tables.select(
         "file_path",
@@ -102,7 +103,8 @@ def bind_columns(tables: DataFrame, headers: Mapping[str, str], *carried: str) -
         "records",
         *((F.array_position("header", title) - 1).cast("int").alias(name) for name, title in headers.items()),
     )
-    lines = located.select("file_path", *carried, *headers, F.posexplode("records").alias("line_no", "cells"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    lines = located.select("file_path", *carried, *headers, explode("records").alias("line_no", "cells"))
     return lines.selectExpr(
         "file_path",
         *carried,

@@ -1,9 +1,10 @@
 """Station files, delivered as ``<city>/<name>.csv`` in mixed encodings and column layouts."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cityclimate.errors import NothingToLoad
@@ -73,9 +74,10 @@ def rejected_files(inspected: DataFrame) -> DataFrame:
     return inspected.where(_REJECTED).selectExpr("file_path", "status AS reason")
 
 
-def file_rows(inspected: DataFrame) -> DataFrame:
-    """One row of raw cells per data record, with the folder name as ``city_raw``."""
-    return bind_columns(inspected, RAW_HEADERS).selectExpr("file_path", FOLDER, *RAW_HEADERS)
+def file_rows(inspected: DataFrame, *carried: str, keep_empty: bool = False) -> DataFrame:
+    """One row of raw cells per data record, with the folder name as ``city_raw``. See ``bind_columns``."""
+    rows = bind_columns(inspected, RAW_HEADERS, *carried, keep_empty=keep_empty)
+    return rows.selectExpr("file_path", *carried, FOLDER, *RAW_HEADERS)
 
 
 @dataclass(frozen=True)
@@ -110,10 +112,13 @@ def _store_inspected(delivered: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     )
 
 
+def _is_large(range_bytes: int) -> Column:
+    return (F.coalesce(F.octet_length("file_bytes"), F.lit(0)) > range_bytes) & F.col("file_path").rlike(STATION_FILE)
+
+
 def _store_small_then_large(delivered: DataFrame, range_bytes: int) -> tuple[DataFrame, dict[str, int]]:
     """The job for the small files notes the large ones that it passes over. Only if there are any does one follow."""
-    size, passed_over = F.coalesce(F.octet_length("file_bytes"), F.lit(0)), Observation()
-    is_large = (size > range_bytes) & F.col("file_path").rlike(STATION_FILE)
+    size, is_large, passed_over = F.octet_length("file_bytes"), _is_large(range_bytes), Observation()
     path = F.when(is_large, F.col("file_path"))
     notes = F.sum(F.when(is_large, size)).alias("bytes"), F.min(path).alias("first"), F.max(path).alias("last")
     stored, counts = _store_inspected(delivered.observe(passed_over, *notes).where(~is_large))
@@ -125,6 +130,11 @@ def _store_small_then_large(delivered: DataFrame, range_bytes: int) -> tuple[Dat
     return stored.union(pieces), {name: count + more[name] for name, count in counts.items()}
 
 
+def _faults(stored: DataFrame) -> DataFrame:
+    # Of two faults, the one that takes precedence is also the later in the alphabet.
+    return materialize(stored.where(_REJECTED).groupBy("file_path").agg(F.max("status").alias("fault")))
+
+
 def inspect_delivery(delivered: DataFrame, range_bytes: int = RANGE_BYTES) -> Inspection:
     """Store the rows of ``inspect_files``, counting them in the same job. Whole files beyond ``range_bytes`` are cut.
 
@@ -134,13 +144,49 @@ def inspect_delivery(delivered: DataFrame, range_bytes: int = RANGE_BYTES) -> In
     stored, counts = _store_inspected(delivered) if is_cut else _store_small_then_large(delivered, range_bytes)
     if not (counts["faults"] and counts["later_pieces"]):
         return Inspection(stored, counts["loaded"], counts["rejected"])
-    # Of two faults, the one that takes precedence is also the later in the alphabet.
-    faults = materialize(stored.where(_REJECTED).groupBy("file_path").agg(F.max("status").alias("fault")))
-    marked = join_lookup(stored, faults, "file_path", spread_by="piece").where("fault IS NULL OR piece = 0")
+    marked = join_lookup(stored, _faults(stored), "file_path", spread_by="piece").where("fault IS NULL OR piece = 0")
     judged = marked.withColumn("status", F.coalesce("fault", "status"))
     return Inspection.of(_with_contents_if_loaded(judged, "row_count", "header", "records"), "piece = 0")
 
 
+def _store_totals(pieces: DataFrame, total: Callable[..., DataFrame]) -> tuple[DataFrame, dict[str, int]]:
+    """A null ``piece`` stands for a large file that is passed over for now."""
+    inspected = inspect_files(pieces).withColumn("passed_over", F.isnull("piece"))
+    rows = file_rows(inspected, "status", "passed_over", keep_empty=True)
+    totals = total(rows, "file_path", "status", "passed_over")
+    return materialize_counting(totals, faults=_REJECTED, passed_over="passed_over")
+
+
+def _totals_of_pieces(pieces: DataFrame, total: Callable[..., DataFrame]) -> DataFrame:
+    """Of a file that does not load whole, only the totals under its foremost fault are left."""
+    stored, counts = _store_totals(pieces, total)
+    if counts["faults"]:
+        marked = join_lookup(stored, _faults(stored), "file_path")
+        stored = marked.where("fault IS NULL OR status = fault").select(*stored.columns)
+    return stored.drop("passed_over")
+
+
+def total_delivery(delivered: DataFrame, total: Callable[..., DataFrame], range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Judge files as ``inspect_delivery`` does, but total their rows in the same tasks and store only the totals.
+
+    ``total`` takes raw rows and some keys, and groups by at least those. The result has each file's ``file_path``
+    and ``status``. So that none is missing, a file that gives no rows counts as one row of null cells.
+    """
+    if is_in_pieces(delivered):
+        return _totals_of_pieces(delivered, total)
+    is_large = _is_large(range_bytes)
+    blanked = {name: F.when(~is_large, F.col(name)) for name in ("file_bytes", "piece")}
+    stored, counts = _store_totals(as_pieces(delivered).withColumns(blanked), total)
+    small = stored.where("NOT passed_over").drop("passed_over")
+    if not counts["passed_over"]:
+        return small
+    # The bounds let a scan skip the row groups of other paths.
+    bounds = stored.where("passed_over").selectExpr("min(file_path)", "max(file_path)").first()
+    large = delivered.where(is_large & F.col("file_path").between(*bounds))
+    pieces = cut_into_pieces(large, large.selectExpr("sum(octet_length(file_bytes))").first()[0], range_bytes)
+    return small.unionByName(_totals_of_pieces(pieces, total))
+
+
 @dataclass(frozen=True)
 class Delivery:
     """What a set of station files yields: the raw rows, and the files that were set aside."""

@@ -29,6 +29,9 @@ _ONE_PARTITION = "0"
 # What stands between the name of a split partition and the number of each of its parts.
 _SPLIT_MARK = "__"
 
+# A step that moves stored rows, or drops whole keys, before the newest are picked. It can save that its own shuffle.
+Prepare = Callable[[DataFrame], DataFrame] | None
+
 
 def bucket_of(expression: str) -> str:
     """A partition rule that deals the values of an expression to buckets, whose number grows with the table."""
@@ -180,17 +183,22 @@ class UpsertTable:
         """The rows of one applied update, whether or not they have been replaced since."""
         return self._current(self.log.labelled(label).own_parts)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, prepare: Prepare = None) -> DataFrame:
         """The current rows, or only those whose key occurs in the stored rows ``matching``."""
-        return self._current(self.log.latest().parts if matching is None else self._touched(matching), matching)
+        parts = self.log.latest().parts if matching is None else self._touched(matching)
+        return self._current(parts, matching, prepare)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
+    def read_around(self, rows: DataFrame, prepare: Prepare = None) -> DataFrame:
         """The current rows of the partitions in which the stored ``rows`` would lie."""
-        return self._current(self._touched(rows))
+        return self._current(self._touched(rows), prepare=prepare)
 
-    def read_partitions(self, parts: Collection[str]) -> DataFrame:
+    def read_partitions(self, parts: Collection[str], prepare: Prepare = None) -> DataFrame:
         """The current rows of the partitions of these names."""
-        return self._current(self._named(parts))
+        return self._current(self._named(parts), prepare=prepare)
+
+    def stored_keys(self) -> DataFrame:
+        """The keys of the current rows, among those of replaced and cleared ones. This takes no shuffle."""
+        return self._stored(self.log.latest().parts).select(*self.keys)
 
     def compact(self, parts: Collection[str] | None = None) -> list[str]:
         """Rewrite these partitions, or all, and return the folders that a retention job may then remove.
@@ -235,8 +243,15 @@ class UpsertTable:
     def _paths(self, parts: Mapping[str, list[str]]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in _folders(parts)]
 
-    def _current(self, parts: Mapping[str, list[str]], matching: DataFrame | None = None) -> DataFrame:
-        rows = files.read_parquet(self.spark, f"{self.schema}, _cleared boolean, _update int", self._paths(parts))
+    def _stored(self, parts: Mapping[str, list[str]]) -> DataFrame:
+        return files.read_parquet(self.spark, f"{self.schema}, _cleared boolean, _update int", self._paths(parts))
+
+    def _current(
+        self, parts: Mapping[str, list[str]], matching: DataFrame | None = None, prepare: Prepare = None
+    ) -> DataFrame:
+        rows = self._stored(parts)
+        if prepare is not None:
+            rows = prepare(rows)
         if matching is not None:
             rows = rows.join(matching.select(*self.keys), self.keys, "left_semi")
         if self.keys and any(len(folders) > 1 for folders in parts.values()):
